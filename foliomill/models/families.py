@@ -1,0 +1,116 @@
+"""Grouping documents without labels: clusters and topics."""
+
+from pyspark.ml import Pipeline
+from pyspark.ml.clustering import LDA, KMeans
+from pyspark.ml.feature import IDF, CountVectorizer, HashingTF, Normalizer
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from foliomill.functions.text import is_term
+from foliomill.operators.corpus import Corpus
+from foliomill.operators.joins import TermLookup
+from foliomill.operators.vectors import tfidf_vectors
+from foliomill.workspace import materialize
+
+# The width of the hashed vectors on which clusters are first worked out.
+ROUGH_FEATURES = 2**15
+# About this many documents, drawn anew from the whole corpus, go into each step of a topic model.
+DOCUMENTS_PER_STEP = 2_048
+
+
+def cluster_documents(
+    corpus: Corpus, k: int = 10, tolerance: float = 0.03, seed: int = 42
+) -> DataFrame:
+    """K-means on TF-IDF vectors. Returns key, ``cluster``, ``cluster_size`` and ``distance``.
+
+    Most iterations run on hashed vectors, whose means have a fixed size. The grouping is then
+    refined over the whole vocabulary, with the means as a table, until no more than ``tolerance``
+    of the documents are nearer to another mean than to their own. ``distance`` is the exact
+    squared distance to the mean of the document's cluster. Documents without terms are left out.
+    """
+    vectors = materialize(tfidf_vectors(corpus).select(corpus.key, "term", "value"))
+    members = materialize(_rough_clusters(corpus, k, seed))
+    while True:
+        measured = materialize(_measure(vectors, members, corpus.key))
+        strays, total = measured.agg(F.count("nearer"), F.count("*")).first()
+        if strays <= tolerance * total:
+            return measured.drop("nearer")
+        members = measured.select(corpus.key, F.coalesce("nearer", "cluster").alias("cluster"))
+
+
+def _rough_clusters(corpus: Corpus, k: int, seed: int) -> DataFrame:
+    documents = _documents_with_terms(corpus)
+    stages = [
+        HashingTF(inputCol="terms", outputCol="counts", numFeatures=ROUGH_FEATURES),
+        IDF(inputCol="counts", outputCol="weights"),
+        Normalizer(inputCol="weights", outputCol="features"),
+        KMeans(k=k, seed=seed, initMode="random", maxIter=8, predictionCol="cluster"),
+    ]
+    return Pipeline(stages=stages).fit(documents).transform(documents).select(corpus.key, "cluster")
+
+
+def _measure(vectors: DataFrame, members: DataFrame, key: str) -> DataFrame:
+    """Each document's distance to its cluster's mean, and the cluster that is ``nearer``, if any."""
+    sizes = dict(sorted(members.groupBy("cluster").count().collect()))
+    slots = range(len(sizes))
+    cells = vectors.join(members.hint("shuffle_hash"), key)
+    mean = [F.sum((F.col("cluster") == c).cast("int") * F.col("value")) / n for c, n in sizes.items()]
+    means = materialize(
+        cells.groupBy("term").agg(F.count("*").alias("doc_freq"), F.array(*mean).alias("mean"))
+    )
+    squared_lengths = means.agg(*(F.sum(F.col("mean")[i] ** 2) for i in slots)).first()
+    distances = [1 + squared_lengths[i] - 2 * F.sum(F.col("value") * F.col("mean")[i]) for i in slots]
+    per_document = (
+        TermLookup(means, "term", "doc_freq")
+        .attach(vectors)
+        .groupBy(key)
+        .agg(F.array(*distances).alias("distances"))
+    )
+    clusters = F.lit(list(sizes))
+    slot = (F.array_position(clusters, F.col("cluster")) - 1).cast("int")
+    own, least = F.col("distances")[slot], F.array_min("distances")
+    nearest = clusters[(F.array_position("distances", least) - 1).cast("int")]
+    return members.join(per_document, key).select(
+        key,
+        "cluster",
+        F.lit(list(sizes.values()))[slot].cast("long").alias("cluster_size"),
+        F.greatest(own, F.lit(0.0)).alias("distance"),
+        F.when(least < own - 1e-12, nearest).alias("nearer"),
+    )
+
+
+def model_topics(
+    corpus: Corpus,
+    k: int = 10,
+    vocabulary_size: int = 2**16,
+    iterations: int = 20,
+    terms_shown: int = 10,
+    seed: int = 42,
+) -> DataFrame:
+    """Latent Dirichlet allocation. Returns key, ``topic``, ``share`` and ``leading_terms``.
+
+    Each document with a term gets one row per topic, and its shares sum to 1. The model has one
+    weight per topic and term, so it covers the ``vocabulary_size`` most frequent terms.
+    """
+    documents = _documents_with_terms(corpus)
+    counter = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=vocabulary_size)
+    counter = counter.fit(documents)
+    counts = counter.transform(documents).drop("terms")
+    rate = min(1.0, DOCUMENTS_PER_STEP / documents.count())
+    lda = LDA(k=k, maxIter=iterations, subsamplingRate=rate, learningOffset=1.0, seed=seed)
+    model = lda.fit(counts)
+    vocabulary = counter.vocabulary
+    topics = model.describeTopics(terms_shown).orderBy("topic").collect()
+    leading_terms = F.lit([[vocabulary[i] for i in topic.termIndices] for topic in topics])
+    mix = F.posexplode(vector_to_array("topicDistribution")).alias("topic", "share")
+    shares = model.transform(counts).select(corpus.key, mix)
+    return shares.withColumn("leading_terms", leading_terms[F.col("topic")])
+
+
+def _documents_with_terms(corpus: Corpus) -> DataFrame:
+    terms = F.filter("tokens", is_term).alias("terms")
+    documents = materialize(corpus.tokens().select(corpus.key, terms)).where(F.size("terms") > 0)
+    if documents.isEmpty():
+        raise ValueError("no document has a term")
+    return documents
