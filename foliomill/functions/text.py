@@ -17,14 +17,14 @@ _SPACE = r"\p{IsWhite_Space}"
 _MARKS = r"""()\[\]{}<>"“”;@#$%&*?!"""
 _CLITIC = r"(?i:n't|'s|'m|'d|'ll|'re|'ve)"
 _PAUSE = r"[,:](?![0-9])"
-_PIECE_END = rf"(?![^{_SPACE}])"
+_PIECE_END = rf"(?:[{_SPACE}{_MARKS}]|{_PAUSE}|\.\.\.|--|\z)"
 
-# Finds the all-letter tokens in one scan. A plain space, by far the commonest boundary, is tried
-# first on both sides.
-_WORD = (
-    rf"(?: |(?<![^{_SPACE}{_MARKS},:]))(\p{{L}}+)"
-    rf"(?= |{_CLITIC}?\.?(?:[{_SPACE}{_MARKS}]|{_PAUSE}|\z))"
+# Each pattern needs one scan of the text. Both try the commonest boundary, a plain space, first.
+_TOKEN = (
+    rf" ?([A-Za-z]++(?= )|\.\.\.|--|[{_MARKS}]|{_PAUSE}|{_CLITIC}(?=\.?{_PIECE_END})"
+    rf"|[^{_SPACE}]+?(?={_CLITIC}?\.?{_PIECE_END}))"
 )
+_WORD = rf"(?: |(?<![^{_SPACE}{_MARKS},:]))(\p{{L}}+)(?= |{_CLITIC}?\.?{_PIECE_END})"
 
 
 def tokens(text: Column | str) -> Column:
@@ -34,10 +34,7 @@ def tokens(text: Column | str) -> Column:
     follows. The rest splits at white space, and each piece gives up one closing period and then
     one ending such as ``n't``. Inner hyphens, slashes and periods stay in their token.
     """
-    spaced = F.regexp_replace(text, rf"\.\.\.|--|[{_MARKS}]|{_PAUSE}", " $0 ")
-    spaced = F.regexp_replace(spaced, rf"\.(?<!\.\.\.){_PIECE_END}", " .")
-    spaced = F.regexp_replace(spaced, _CLITIC + _PIECE_END, " $0")
-    return F.regexp_extract_all(spaced, F.lit(rf"[^{_SPACE}]+"), 0)
+    return F.regexp_extract_all(text, F.lit(_TOKEN), 1)
 
 
 def words(text: Column | str) -> Column:

@@ -24,21 +24,30 @@ class FormClassifier:
         cls,
         documents: DataFrame,
         n_features: int = 2**17,
-        penalty: float = 3e-4,
+        penalty: float = 0.5,
         iterations: int = 25,
     ) -> "FormClassifier":
-        """Learn from the ``text`` of the documents whose boolean ``label`` is not null."""
+        """Learn from the ``text`` of the documents whose boolean ``label`` is not null.
+
+        ``penalty`` weighs against the summed loss, so it matters less the more labels there are.
+        """
         labelled = documents.dropna(subset=["text", "label"])
-        if labelled.isEmpty():
+        examples = materialize(
+            labelled.select(terms("text").alias("terms"), F.col("label").cast("double"))
+        )
+        n_examples = examples.count()
+        if not n_examples:
             raise ValueError("there are no labelled texts to learn from")
         stages = [
             HashingTF(inputCol="terms", outputCol="counts", numFeatures=n_features),
             Normalizer(inputCol="counts", outputCol="features"),
             LogisticRegression(
-                family="binomial", regParam=penalty, maxIter=iterations, standardization=False
+                family="binomial",
+                regParam=penalty / n_examples,
+                maxIter=iterations,
+                standardization=False,
             ),
         ]
-        examples = labelled.select(terms("text").alias("terms"), F.col("label").cast("double"))
         return cls(Pipeline(stages=stages).fit(examples))
 
     @classmethod

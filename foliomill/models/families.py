@@ -15,6 +15,7 @@ from foliomill.workspace import materialize
 
 # The width of the hashed vectors on which clusters are first worked out.
 ROUGH_FEATURES = 2**15
+ROUGH_ITERATIONS = 8
 # About this many documents, drawn anew from the whole corpus, go into each step of a topic model.
 DOCUMENTS_PER_STEP = 2_048
 
@@ -45,9 +46,15 @@ def _rough_clusters(corpus: Corpus, k: int, seed: int) -> DataFrame:
         HashingTF(inputCol="terms", outputCol="counts", numFeatures=ROUGH_FEATURES),
         IDF(inputCol="counts", outputCol="weights"),
         Normalizer(inputCol="weights", outputCol="features"),
-        KMeans(k=k, seed=seed, initMode="random", maxIter=8, predictionCol="cluster"),
     ]
-    return Pipeline(stages=stages).fit(documents).transform(documents).select(corpus.key, "cluster")
+    hashed = Pipeline(stages=stages).fit(documents).transform(documents)
+    # Copies become one weighted point, so that no two starting means are the same.
+    points = materialize(hashed.groupBy("features").count())
+    k = points.limit(k).count()
+    if k == 1:
+        return documents.select(corpus.key, F.lit(0).alias("cluster"))
+    means = KMeans(k=k, seed=seed, initMode="random", maxIter=ROUGH_ITERATIONS, weightCol="count")
+    return means.fit(points).transform(hashed).select(corpus.key, F.col("prediction").alias("cluster"))
 
 
 def _measure(vectors: DataFrame, members: DataFrame, key: str) -> DataFrame:

@@ -1,19 +1,16 @@
 """Multinomial naive Bayes as joins and sums. The weights are a table, so no term is left out."""
 
 import math
-from collections.abc import Callable
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliomill.functions.columns import stable_sum, sum_or_zero
 from foliomill.functions.text import terms
-from foliomill.models.labels import N_FOLDS
-from foliomill.operators.joins import TermLookup
-from foliomill.operators.ordering import newest_per_key, number_rows
-from foliomill.operators.partitioning import partition_by, spread
-from foliomill.operators.vectors import hash_counts, idf, unit_length
+from foliomill.operators.joins import SkewedRows, TermLookup
+from foliomill.operators.ordering import first_per_group, number_rows
+from foliomill.operators.partitioning import spread
 from foliomill.workspace import materialize
 
 
@@ -56,8 +53,13 @@ class NaiveBayes:
             .groupBy(key)
             .agg(stable_sum(F.col("weight")).alias("log_odds"))
         )
-        log_odds = F.when(F.isnotnull("text"), self.prior + F.coalesce("log_odds", F.lit(0.0)))
-        return documents.join(evidence, key, "left").withColumn("log_odds", log_odds)
+        log_odds = F.when(F.col("_has_text"), self.prior + F.coalesce("log_odds", F.lit(0.0)))
+        return (
+            documents.withColumn("_has_text", F.isnotnull("text"))
+            .join(evidence, key, "left")
+            .withColumn("log_odds", log_odds)
+            .drop("_has_text")
+        )
 
     @cached_property
     def _lookup(self) -> TermLookup:
@@ -69,120 +71,16 @@ def least_certain(
 ) -> DataFrame:
     """The ``k`` URLs that nobody has labelled yet and that the model is least sure about."""
     seen_urls = records.join(form_labels, "record_id", "left_semi").select("pdf_url").distinct()
-    candidates = records.where(F.isnotnull("pdf_url") & (F.size(terms("text")) > 0))
+    texts = records.select("record_id", "pdf_url", "text").dropna()
+    unseen = SkewedRows(texts, "pdf_url", ["record_id"]).join(seen_urls, "left_anti")
+    candidates = materialize(unseen.withColumn("n_terms", F.size(terms("text")))).where("n_terms > 0")
     scored = model.score(candidates, "record_id").select("pdf_url", "record_id", "log_odds")
     certainty = F.round(F.abs("log_odds"), 6)
     queue = (
-        newest_per_key(scored, "pdf_url", [-certainty, F.bitwise_not("record_id")])
-        .join(seen_urls, "pdf_url", "left_anti")
+        first_per_group(scored, ["pdf_url"], [certainty, "record_id"], 1, "rank_in_url")
         .withColumn("certainty", certainty)
         .orderBy("certainty", "record_id")
         .limit(k)
     )
     ranked = number_rows(queue, ["certainty", "record_id"], "queue_rank", start=1)
     return ranked.select(F.col("queue_rank").cast("int"), "record_id", "pdf_url", "log_odds")
-
-
-def out_of_fold_scores(documents: DataFrame, key: str, method: str = "counter") -> DataFrame:
-    """Score each document from 0 to 1 with features and a model fitted on the other folds.
-
-    ``documents`` has ``key``, ``text``, a boolean ``label`` and a ``fold``. The model needs only
-    sums, so all folds are fitted side by side in one pass: every cell carries one value for each
-    held-out fold. Evidence is taken per unit of vector length, so long texts do not saturate.
-    """
-    cells = materialize(_FOLD_FEATURES[method](_term_counts(documents, key)))
-    fold, label = F.col("document.fold"), F.col("document.label")
-    sums = materialize(
-        cells.groupBy("feature").agg(
-            F.count("*").alias("frequency"),
-            _per_fold(lambda f: F.count_if(fold != f)).alias("cells"),
-            _per_fold(lambda f: _training_sum(f, label)).alias("yes"),
-            _per_fold(lambda f: _training_sum(f, ~label)).alias("no"),
-        )
-    )
-    weights = sums.select("feature", "frequency", _fold_weights(sums).alias("weights"))
-    value = F.col("values")[fold]
-    evidence = (
-        TermLookup(weights, "feature", "frequency")
-        .attach(cells)
-        .groupBy(F.col("document")[key].alias(key))
-        .agg(F.try_divide(F.sum(value * F.col("weights")[fold]), F.sqrt(F.sum(value * value))))
-        .toDF(key, "evidence")
-    )
-
-    def log_prior(f: int) -> Column:
-        trains = F.col("fold") != f
-        yes, no = F.count_if(trains & F.col("label")), F.count_if(trains & ~F.col("label"))
-        return F.log((yes + 1) / (no + 1))
-
-    priors = F.lit(documents.agg(_per_fold(log_prior)).first()[0])
-    log_odds = priors[F.col("fold")] + F.coalesce("evidence", F.lit(0.0))
-    scored = documents.drop("text").join(evidence, key, "left")
-    return scored.withColumn("score", 1 / (1 + F.exp(-log_odds))).drop("evidence")
-
-
-def _per_fold(value: Callable[[int], Column]) -> Column:
-    return F.array(*map(value, range(N_FOLDS)))
-
-
-def _training_sum(held_out: int, in_class: Column) -> Column:
-    trains = in_class & (F.col("document.fold") != held_out)
-    return sum_or_zero(F.when(trains, F.col("values")[held_out]))
-
-
-def _fold_weights(sums: DataFrame) -> Column:
-    """Each feature's log ratio per held-out fold, smoothed by that fold's mean cell value."""
-    yes, no, cells = F.col("yes"), F.col("no"), F.col("cells")
-    totals = sums.agg(
-        _per_fold(
-            lambda f: F.struct(F.sum(yes[f]), F.sum(no[f]), F.sum(cells[f]), F.count_if(cells[f] > 0))
-        )
-    ).first()[0]
-
-    def weight(f: int) -> Column:
-        yes_total, no_total, n_cells, n_features = totals[f]
-        if not n_cells:
-            return F.lit(0.0)
-        extra = (yes_total + no_total) / n_cells
-        yes_share = (yes[f] + extra) / (yes_total + extra * n_features)
-        no_share = (no[f] + extra) / (no_total + extra * n_features)
-        return F.when(cells[f] > 0, F.log(yes_share / no_share))
-
-    return _per_fold(weight)
-
-
-def _term_counts(documents: DataFrame, key: str) -> DataFrame:
-    texts = documents.select(F.struct(key, "fold", "label").alias("document"), "text")
-    return (
-        partition_by(texts, "document")
-        .select("document", F.explode(terms("text")).alias("term"))
-        .groupBy("document", "term")
-        .agg(F.count("*").alias("occurrences"))
-    )
-
-
-def _same_in_all_folds(cells: DataFrame, feature: str, value: str) -> DataFrame:
-    values = F.array_repeat(F.abs(value).cast("double"), N_FOLDS)
-    return cells.select("document", F.col(feature).alias("feature"), values.alias("values"))
-
-
-def _tfidf_per_fold(counts: DataFrame) -> DataFrame:
-    fold = F.col("document.fold")
-    in_training = _per_fold(lambda f: F.count_if(fold != f))
-    sizes = counts.select("document").distinct().agg(in_training).first()[0]
-    frequencies = counts.groupBy("term").agg(F.count("*").alias("total"), in_training.alias("found"))
-
-    def value(f: int) -> Column:
-        doc_freq = F.col("found")[f]
-        weight = F.when(doc_freq > 0, F.col("occurrences") * idf(F.lit(sizes[f]), doc_freq))
-        return unit_length(weight, "document")
-
-    cells = TermLookup(materialize(frequencies), "term", "total").attach(counts, ["document"])
-    return cells.select("document", F.col("term").alias("feature"), _per_fold(value).alias("values"))
-
-
-_FOLD_FEATURES = {
-    "counter": lambda counts: _same_in_all_folds(counts, "term", "occurrences"),
-    "tfid": _tfidf_per_fold,
-    "hash": lambda counts: _same_in_all_folds(hash_counts(counts, "document"), "bucket", "value"),
-}

@@ -4,11 +4,12 @@
 2. Weighted MinHash bands bring similar vectors together. A pair at cosine 0.7 shares a band about
    19 times in 20, and a pair at 0.8 practically always.
 3. Near-copies of one template crowd their bands. There a document meets only a few typical
-   members, and an exact search then finds any known document that beats these by the tolerance.
+   members, and an exact search then finds any other member that beats these by the tolerance.
 """
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,8 +22,9 @@ from foliomill.workspace import materialize
 
 BANDS = 64
 DRAWS_PER_BAND = 5
-# A band value that more known documents than this share is crowded.
-CROWD = 4
+# A band value that more known documents than this share is crowded. A few stand for the rest.
+CROWD = 32
+CROWD_DELEGATES = 2
 # The exact search sorts known documents into this many levels of weight still to come.
 REACH_LEVELS = 50
 
@@ -67,20 +69,25 @@ def _vectors(documents: DataFrame, key: str, distinct: DataFrame) -> DataFrame:
         by_rarity["value"].alias("values"),
         F.sum(F.col("value") ** 2 * F.log("doc_freq")).alias("typicality"),
     )
-    return packed.join(distinct.select("id", "known"), "id", "left")
+    banded = packed.withColumn("bands", _bands("codes", "values"))
+    return banded.join(distinct.select("id", "known"), "id", "left")
 
 
 def _search(vectors: DataFrame, threshold: float, tolerance: float) -> DataFrame:
     queries = vectors.where(~F.col("known"))
     known = vectors.where("known").withColumnRenamed("id", "known_key")
-    band = F.explode(_bands("codes", "values")).alias("band")
-    members = known.select("known_key", "typicality", band)
-    order = [F.desc("typicality"), "known_key"]
+    members = known.select("known_key", "typicality", F.explode("bands").alias("band"))
+    leading = first_per_group(members, ["band"], [F.desc("typicality"), "known_key"], CROWD + 1, "rank")
+    index = materialize(
+        leading.withColumn("crowded", F.max("rank").over(Window.partitionBy("band")) > CROWD)
+        .where(~F.col("crowded") | (F.col("rank") <= CROWD_DELEGATES))
+        .select("band", "known_key", "crowded")
+    )
     met = (
-        queries.select("id", band)
-        .join(first_per_group(members, ["band"], order, CROWD + 1, "rank").hint("merge"), "band")
+        queries.select("id", F.explode("bands").alias("band"))
+        .join(index.hint("merge"), "band")
         .groupBy("id", "known_key")
-        .agg(F.bool_or(F.col("rank") > CROWD).alias("crowded"))
+        .agg(F.bool_or("crowded").alias("crowded"))
     )
     first_pass = materialize(_compare(met, queries, known))
     open_cases = (
@@ -89,7 +96,11 @@ def _search(vectors: DataFrame, threshold: float, tolerance: float) -> DataFrame
         .where(F.col("crowded") & (F.col("best") + tolerance < 1))
     )
     needed = F.when(F.col("best") >= threshold, F.col("best") + tolerance).otherwise(threshold)
-    rivals = _possible_rivals(queries.join(open_cases, "id").withColumn("needed", needed), known)
+    in_crowds = members.join(index.where("crowded").hint("merge"), "band", "left_semi")
+    rivals = _possible_rivals(
+        queries.join(open_cases, "id").withColumn("needed", needed),
+        known.join(in_crowds.select("known_key").distinct(), "known_key", "left_semi"),
+    )
     compared = first_pass.drop("crowded").unionByName(_compare(rivals, queries, known))
     close = compared.where(F.col("similarity") >= threshold)
     return newest_per_key(close, "id", ["similarity", "known_key"])
@@ -126,18 +137,31 @@ def _reach_level(reach: Column) -> Column:
 
 def _compare(pairs: DataFrame, queries: DataFrame, known: DataFrame) -> DataFrame:
     """Add the exact ``similarity`` to pairs of ``id`` and ``known_key``."""
-    vector = F.map_from_arrays("codes", "values")
-    products = F.map_zip_with("mine", "theirs", lambda code, a, b: F.coalesce(a * b, F.lit(0.0)))
-    cosine = F.aggregate(F.map_values(products), F.lit(0.0), lambda total, part: total + part)
+
+    @F.arrow_udf("double")
+    def dot_products(codes: pa.Array, values: pa.Array, others: pa.Array) -> pa.Array:
+        rows, cells = _cell_ids(codes)
+        matches = pc.index_in(cells, _cell_ids(others.field("codes"))[1])
+        partners = others.field("values").flatten().take(matches).fill_null(0.0)
+        return pa.array(np.bincount(rows, pc.multiply(values.flatten(), partners), len(codes)))
+
+    other = F.struct("codes", "values").alias("other")
+    cosine = dot_products.asNondeterministic()("codes", "values", "other")
     return (
         SkewedRows(materialize(pairs), "known_key", ["id"])
-        .join(known.select("known_key", vector.alias("theirs")))
+        .join(known.select("known_key", other))
         .transform(partition_by, "id")
-        .join(queries.select("id", vector.alias("mine")), "id")
+        .join(queries.select("id", "codes", "values"), "id")
         .select(*pairs.columns, cosine.alias("similarity"))
     )
 
 
+def _cell_ids(codes: pa.ListArray) -> tuple[np.ndarray, pa.Array]:
+    """The row of each term in a batch of vectors, and a hash of that row and term."""
+    rows = np.repeat(np.arange(len(codes)), codes.value_lengths())
+    return rows, pa.array(codes.flatten().to_numpy() + rows)
+
+
 def _bands(codes: str, values: str) -> Column:
     @F.arrow_udf("array<bigint>")
     def minhash_bands(codes: pa.Array, values: pa.Array) -> pa.Array:

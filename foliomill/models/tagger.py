@@ -17,6 +17,7 @@ from foliomill.workspace import materialize
 
 MAX_SPAN_WORDS = 4
 N_FEATURES = 2**14
+MIN_CONFIDENCE = 0.4
 NO_ENTITY = "O"
 
 _WORD = r"(?:\p{Lu}[\p{L}'\-]*+|[$€£]?[0-9]++(?:[.,][0-9]++)*+|&)(?:,(?= [0-9]))?"
@@ -31,7 +32,9 @@ class EntityTagger:
         self._stages = stages
 
     @classmethod
-    def fit(cls, records: DataFrame, key: str, iterations: int = 20) -> "EntityTagger":
+    def fit(
+        cls, records: DataFrame, key: str, penalty: float = 5e-5, iterations: int = 30
+    ) -> "EntityTagger":
         """Learn from records whose ``nlp`` lists the mentions in the first sentence of ``text``."""
         taught = records.dropna(subset=["text", "nlp"])
         covered = F.greatest(F.regexp_instr("text", F.lit(_SENTENCE_END)), F.array_max("nlp.char_end"))
@@ -47,7 +50,9 @@ class EntityTagger:
         stages = [
             StringIndexer(inputCol="kind", outputCol="label", stringOrderType="alphabetAsc"),
             HashingTF(inputCol="clues", outputCol="features", numFeatures=N_FEATURES),
-            LogisticRegression(family="multinomial", regParam=1e-3, maxIter=iterations),
+            LogisticRegression(
+                family="multinomial", regParam=penalty, maxIter=iterations, standardization=False
+            ),
         ]
         return cls(Pipeline(stages=stages).fit(examples))
 
@@ -61,17 +66,15 @@ class EntityTagger:
     def tag(self, documents: DataFrame, key: str) -> DataFrame:
         """``key``, ``char_begin``, ``char_end``, ``text``, ``ner`` and ``confidence`` per mention."""
         kinds, *scoring = self._stages.stages
-        spans = (
-            PipelineModel(scoring)
-            .transform(_candidate_spans(documents, key))
-            .withColumn("ner", F.lit(kinds.labels)[F.col("prediction").cast("int")])
-            .withColumn("confidence", F.array_max(vector_to_array("probability")))
-        )
+        spans = PipelineModel(scoring).transform(_candidate_spans(documents, key))
+        chances = F.posexplode(vector_to_array("probability")).alias("kind", "confidence")
         mention = F.struct("confidence", "char_begin", "char_end", "text", "ner")
-        found = F.collect_list(F.when(F.col("ner") != NO_ENTITY, mention))
         return (
-            spans.groupBy(key, "phrase_no")
-            .agg(F.sort_array(found, asc=False).alias("found"))
+            spans.select(key, "phrase_no", "char_begin", "char_end", "text", chances)
+            .withColumn("ner", F.lit(kinds.labels)[F.col("kind")])
+            .where((F.col("confidence") >= MIN_CONFIDENCE) & (F.col("ner") != NO_ENTITY))
+            .groupBy(key, "phrase_no")
+            .agg(F.sort_array(F.collect_list(mention), asc=False).alias("found"))
             .select(key, F.inline(F.aggregate("found", F.slice("found", 1, 0), _add_if_free)))
             .select(key, "char_begin", "char_end", "text", "ner", "confidence")
         )
@@ -130,19 +133,22 @@ def _candidate_spans(documents: DataFrame, key: str) -> DataFrame:
 def _clues() -> Column:
     first, before, size = F.col("first"), F.col("before"), F.col("size")
     last, after = F.get("words", size - 1), F.get("words", size)
-    clues = {
+    of_shape = {
         "shape": ["shape"],
         "edges": ["shape", before.isNull(), after.isNull()],
         "opening": ["shape", F.when(before.isNull(), F.col("mark")), after.isNull()],
-        "first": [size, first],
-        "last": [size, last],
-        "before": [before],
-        "after": [after],
-        "first ends": [size, F.right(first, F.lit(3))],
-        "last ends": [size, F.right(last, F.lit(4))],
-        "last letters": [size, F.right(last, F.lit(2))],
-        "last letter": [size, F.right(last, F.lit(1))],
     }
+    of_words = {
+        "first": first,
+        "last": last,
+        "before": before,
+        "after": after,
+        "first ends": F.right(first, F.lit(3)),
+        "last ends": F.right(last, F.lit(4)),
+        "last letters": F.right(last, F.lit(2)),
+        "last letter": F.right(last, F.lit(1)),
+    }
+    clues = of_shape | {name: [size, F.lower(word)] for name, word in of_words.items()}
     return F.array(*(F.concat_ws("|", F.lit(name), *parts) for name, parts in clues.items()))
 
 

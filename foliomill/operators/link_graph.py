@@ -122,10 +122,11 @@ def _choose_leaders(edges: DataFrame, step: int) -> DataFrame:
 def _propose_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     chunk = []
     for batch in batches:
-        chunk.append(batch)
-        if sum(map(len, chunk)) >= EDGES_PER_CHUNK:
-            yield _lowest_lots(pa.Table.from_batches(chunk))
-            chunk = []
+        for start in range(0, len(batch), EDGES_PER_CHUNK):
+            chunk.append(batch.slice(start, EDGES_PER_CHUNK))
+            if sum(map(len, chunk)) >= EDGES_PER_CHUNK:
+                yield _lowest_lots(pa.Table.from_batches(chunk))
+                chunk = []
     if chunk:
         yield _lowest_lots(pa.Table.from_batches(chunk))
 

@@ -1,7 +1,7 @@
 """Stemming, lemmatizing and stop word removal, worked out once per distinct word."""
 
 import unicodedata
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
@@ -99,11 +99,11 @@ class Normalizer:
         if isinstance(self.stemmer, str):
             table = table.withColumn("token", STEMMERS[self.stemmer](F.col("token")))
         elif self.stemmer is not None:
-            table = table.withColumn("token", _call_per_word(self.stemmer, "stem")("token"))
+            table = _rewrite_in_python(table, self.stemmer, "stem")
         if isinstance(self.lemmatizer, NounLexicon):
             table = self.lemmatizer.lemmatize(table, "token")
         elif self.lemmatizer is not None:
-            table = table.withColumn("token", _call_per_word(self.lemmatizer, "lemmatize")("token"))
+            table = _rewrite_in_python(table, self.lemmatizer, "lemmatize")
         return self.blank_stop_words(table, "token")
 
     def blank_stop_words(self, table: DataFrame, column: str) -> DataFrame:
@@ -136,11 +136,14 @@ def strip_accents(word: str) -> str:
     return "".join(char for char in decomposed if unicodedata.category(char) != "Mn")
 
 
-def _call_per_word(code: Any, method: str) -> Callable[[str], Column]:
+def _rewrite_in_python(table: DataFrame, code: Any, method: str) -> DataFrame:
     rewrite = getattr(code, method, code)
 
     @F.arrow_udf("string")
     def rewrite_words(words: pa.Array) -> pa.Array:
         return pa.array([w if w is None else rewrite(w) for w in words.to_pylist()], pa.string())
 
-    return rewrite_words
+    # Spark cannot plan a Python call whose argument holds nested lambdas, as the built-in stemmers
+    # do. Passing the tokens through a generator keeps the optimizer from merging the two steps.
+    settled = table.withColumn("token", F.explode(F.array("token")))
+    return settled.withColumn("token", rewrite_words("token"))

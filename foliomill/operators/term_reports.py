@@ -1,8 +1,9 @@
 """Reports on the terms of a corpus: what describes a document, and what makes a good feature."""
 
 from collections.abc import Mapping, Sequence
+from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foliomill.functions.columns import stable_sum, sum_or_zero
@@ -113,34 +114,42 @@ def matrix_sizes(
     Returns ``normalizer``, ``stop_words_removed``, ``n_tokens``, ``n_terms`` and ``n_cells``. The
     texts are read twice, however many normalizers there are.
     """
+    cases = {
+        f"case_{at}": case for at, case in enumerate(product(normalizers, (False, True)))
+    }
+    stop_list = Normalizer(stop_words=stop_words)
     table = corpus.word_frequencies()
-    for index, normalizer in enumerate(normalizers.values()):
-        table = normalizer.word_table(table).withColumnRenamed("token", f"token_{index}")
-    variants = F.array(*(f"token_{index}" for index in range(len(normalizers))))
-    table = materialize(table.select("word", "word_freq", variants.alias("variants")))
-
-    every_word = partition_by(corpus.texts, corpus.key).select(
-        corpus.key, F.explode(words("text")).alias("word")
+    for column, (name, removed) in cases.items():
+        if removed:
+            table = stop_list.blank_stop_words(table, "token")
+        else:
+            table = normalizers[name].word_table(table)
+        table = table.withColumn(column, F.when(is_term("token"), F.col("token")))
+    table = materialize(table.drop("token"))
+
+    distinct_words = partition_by(corpus.texts, corpus.key).select(
+        corpus.key, F.explode(F.array_distinct(words("text"))).alias("word")
     )
-    per_term = (
+    cells = (
         TermLookup(table, "word", "word_freq")
-        .attach(every_word, [corpus.key])
-        .select(corpus.key, F.posexplode("variants").alias("variant", "term"))
-        .where(is_term("term"))
-        .groupBy(corpus.key, "variant", "term")
-        .count()
-        .groupBy("variant", "term")
-        .agg(F.sum("count").alias("n_tokens"), F.lit(1).alias("n_terms"), F.count("*").alias("n_cells"))
+        .attach(distinct_words, [corpus.key])
+        .groupBy(corpus.key)
+        .agg(F.collect_list(F.struct(*cases)).alias("found"))
+        .agg(*(sum_or_zero(_count_distinct(F.col("found")[column])) for column in cases))
+        .first()
     )
-
-    def sizes(index: int, name: str, removed: bool):
-        counted = (F.col("variant") == index) & (F.isnotnull("term") | F.lit(not removed))
-        sums = (
-            sum_or_zero(F.when(counted, F.col(size))).alias(size)
-            for size in ("n_tokens", "n_terms", "n_cells")
+    rows = [
+        F.struct(
+            F.lit(name).alias("normalizer"),
+            F.lit(removed).alias("stop_words_removed"),
+            sum_or_zero(F.when(F.isnotnull(column), F.col("word_freq"))).alias("n_tokens"),
+            F.count_distinct(column).alias("n_terms"),
+            F.lit(n_cells).cast("long").alias("n_cells"),
         )
-        return F.struct(F.lit(name).alias("normalizer"), F.lit(removed).alias("stop_words_removed"), *sums)
+        for (column, (name, removed)), n_cells in zip(cases.items(), cells)
+    ]
+    return table.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+
 
-    cases = [sizes(i, name, removed) for i, name in enumerate(normalizers) for removed in (False, True)]
-    marked = Normalizer(stop_words=stop_words).blank_stop_words(per_term, "term")
-    return marked.agg(F.array(*cases).alias("cases")).select(F.inline("cases"))
+def _count_distinct(items: Column) -> Column:
+    return F.size(F.array_except(items, F.array(F.lit(None))))

@@ -77,19 +77,23 @@ def tfidf_vectors(corpus: Corpus, weighed_by: Corpus | None = None) -> DataFrame
 
 def hashed_vectors(corpus: Corpus) -> DataFrame:
     """Key, ``bucket`` and unit-length ``value``. A document's vector depends on no other."""
-    return hash_counts(corpus.counts(), corpus.key)
+    value = unit_length(F.col("total"), corpus.key).alias("value")
+    return hash_counts(corpus.counts()).select(corpus.key, "bucket", value)
 
 
-def hash_counts(counts: DataFrame, key: str, n_buckets: int = HASH_BUCKETS) -> DataFrame:
-    """Fold term counts into signed buckets, both taken from the first 32 bits of the term's MD5."""
+def hash_counts(counts: DataFrame, n_buckets: int = HASH_BUCKETS) -> DataFrame:
+    """Fold ``term`` and ``occurrences`` into ``bucket`` and a signed, non-zero ``total``.
+
+    Both the bucket and the sign come from the first 32 bits of the term's MD5.
+    """
+    document = counts.drop("term", "occurrences").columns
     code = F.conv(F.substring(F.md5("term"), 1, 8), 16, 10).cast("long")
     signed = F.when(F.col("code") < 2**31, F.col("occurrences")).otherwise(-F.col("occurrences"))
     return (
         counts.withColumn("code", code)
-        .groupBy(key, (F.col("code") % n_buckets).cast("int").alias("bucket"))
+        .groupBy(*document, (F.col("code") % n_buckets).cast("int").alias("bucket"))
         .agg(F.sum(signed).cast("double").alias("total"))
         .where(F.col("total") != 0)
-        .select(key, "bucket", unit_length(F.col("total"), key).alias("value"))
     )
 
 

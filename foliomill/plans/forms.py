@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliomill.models.classifier import FormClassifier
+from foliomill.models.cross_validation import METHODS, CrossValidation
 from foliomill.models.families import cluster_documents, model_topics
 from foliomill.models.labels import area_under_roc, label_texts, url_fold
-from foliomill.models.naive_bayes import NaiveBayes, least_certain, out_of_fold_scores
+from foliomill.models.naive_bayes import NaiveBayes, least_certain
 from foliomill.models.similarity import nearest_known
 from foliomill.plans.features import TERM_COUNTS_SQL
 from foliomill.plans.inputs import record_corpus, stop_list
@@ -80,14 +81,11 @@ def form_classifier_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns the out-of-fold scores, and logs each method's area under the ROC curve.
     """
-    labelled = materialize(
-        _labelled_texts(spark, data_dir)
-        .where(F.isnotnull("label"))
-        .select("record_id", "label", url_fold("pdf_url").alias("fold"), "text")
-    )
+    labelled = _labelled_texts(spark, data_dir).where(F.isnotnull("label"))
+    validation = CrossValidation(labelled.withColumn("fold", url_fold("pdf_url")), "record_id")
     results = []
-    for method in ("counter", "tfid", "hash"):
-        scores = materialize(out_of_fold_scores(labelled, "record_id", method))
+    for method in METHODS:
+        scores = materialize(validation.scores(method))
         log.info("area under the ROC curve with %s features: %.3f", method, area_under_roc(scores))
         results.append(scores.select(F.lit(method).alias("method"), "*"))
     return reduce(DataFrame.union, results)
@@ -106,7 +104,7 @@ def find_flat_forms(spark: SparkSession, data_dir: str) -> DataFrame:
         url_fold("pdf_url").alias("fold"),
         "text",
     )
-    scores = out_of_fold_scores(judged, "record_id").where(~F.col("label")).drop("label")
+    scores = CrossValidation(judged, "record_id").scores().where(~F.col("label")).drop("label")
     verdicts = _labelled_texts(spark, data_dir).select("record_id", "label")
     return scores.join(verdicts, "record_id", "left").select("record_id", "label", "score")
 

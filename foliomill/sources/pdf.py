@@ -11,27 +11,42 @@ import zlib
 PDF_HEADER = b"%PDF-"
 MAX_STREAM_BYTES = 256 << 20
 
-_PLAIN = rb"[^\0\s()<>\[\]{}/%]"
-_TOKEN = re.compile(
-    rb"(?:[\0\s]++|%%[^\r\n]*+)*+(?:/(?P<name>%b*+)"
-    rb"|(?P<pointer>\d++)\s++\d++\s++R(?!%b)"
-    rb"|(?P<number>[+-]?(?:\d++\.?\d*+|\.\d++))(?!%b)"
-    rb"|(?P<keyword>%b++|\Z)"
-    rb"|(?P<literal>\()|(?P<open><<|\[)|(?P<close>>>|\])|<(?P<hex>[0-9A-Fa-f\s]*+)>)"
-    % ((_PLAIN,) * 4)
+_PLAIN = r"[^\0\s()<>\[\]{}/%]"
+_COMMENT = r"%[^\r\n]*+"
+# A literal string, in which unescaped parentheses may nest, or a hexadecimal one.
+_NESTING = 12
+_STRING = r"\((?:[^()\\]++|\\.|" * _NESTING + r"(?!)" + r")*+\)" * _NESTING + r"|<[\dA-Fa-f\s]*+>"
+_OPERAND = rf"{_STRING}|\[(?:[^\[\]()<>]++|{_STRING})*+\]"
+
+_OBJECT_TOKEN = re.compile(
+    rf"""(?:[\0\s]++|{_COMMENT})*+(?:
+        /(?P<name>{_PLAIN}*+)
+      | (?P<pointer>\d++)\s++\d++\s++R
+      | (?P<number>[+-]?\d++)(?!{_PLAIN})
+      | (?P<open><<|\[)
+      | (?P<close>>>|\])
+      | (?P<unused>[+-]?\d*+\.\d*+|true|false|null|{_STRING})
+      | (?P<keyword>{_PLAIN}*+)
+    )""".encode(),
+    re.S | re.X,
 )
-_NEXT_PARENTHESIS = re.compile(rb"(?:[^()\\]++|\\.)*+([()])", re.S)
+# A step of a content stream shows text, starts a text line, does something else, or is malformed.
+_CONTENT_STEP = re.compile(
+    rf"""[\0\s\d.+-]*+(?:
+        ({_OPERAND})\s*+(Tj|TJ|'|")
+      | (BT|Td|TD|Tm|T\*)(?!{_PLAIN})
+      | ID\s.*?\sEI(?!\S) | /{_PLAIN}*+ | (?!T[jJ]){_PLAIN}++ | << | >> | {_OPERAND} | {_COMMENT}
+      | (.+|\Z)
+    )""".encode(),
+    re.S | re.X,
+)
+_STRINGS = re.compile(_STRING.encode(), re.S)
 _ESCAPE = re.compile(rb"\\(?:([0-7]{1,3})|\r\n?|\n|(.))", re.S)
 _ESCAPED = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f", None: b""}
 _XREF_START = re.compile(rb"startxref\s+(\d+)")
 _XREF_LINE = re.compile(rb"\s*(\d+) +\d+(?: +([nf]))?")
 _OBJECT_START = re.compile(rb"\s*(\d+)\s+\d+\s+obj")
 _STREAM_END = re.compile(rb"\s*endstream")
-_IMAGE_END = re.compile(rb"\sEI(?!\S)")
-
-# Content operators that start a text line, and those that show text.
-_LINE_OPERATORS = {b"BT", b"Td", b"TD", b"Tm", b"T*", b"'", b'"'}
-_SHOW_OPERATORS = {b"Tj", b"TJ", b"'", b'"'}
 
 
 class _Pointer(int):
@@ -72,9 +87,9 @@ class PlainPdf:
     def text(self, page_no: int) -> str:
         """The strings that a page shows, with a line feed between lines. Raises if it cannot."""
         page = self._pages[page_no - 1]
-        fonts = self._dictionary(self._dictionary(page["Resources"]).get("Font")).values()
-        if any(self._dictionary(font).get("Subtype") == "Type0" for font in fonts):
-            raise ValueError("composite fonts are not supported")
+        for font in self._dictionary(self._dictionary(page["Resources"]).get("Font")).values():
+            if self._dictionary(font).get("Subtype") == "Type0":
+                raise ValueError("composite fonts are not supported")
         contents = self._resolve(page.get("Contents")) or []
         streams = contents if isinstance(contents, list) else [page["Contents"]]
         return _shown_text(b"\n".join(map(self._stream, streams)))
@@ -92,10 +107,10 @@ class PlainPdf:
                 if state and number not in self._starts:
                     self._starts[number] = self._body(number, value) if state == b"n" else None
                 number = number + 1 if state else value
-            _, keyword, at = _read_operation(content, at)
+            _, keyword, at = _read_values(content, at)
             if keyword != b"trailer":
                 raise ValueError("the xref table has no trailer")
-            trailers[offset] = _read_operation(content, at)[0][0]
+            trailers[offset] = _read_values(content, at)[0][0]
             offset = trailers[offset].get("Prev")
         return next(iter(trailers.values()))
 
@@ -144,7 +159,7 @@ class PlainPdf:
         if value not in self._objects:
             if self._starts.get(value) is None:
                 return None
-            self._objects[value] = _read_operation(self._content, self._starts[value])
+            self._objects[value] = _read_values(self._content, self._starts[value])
         return self._objects[value][0][0]
 
     def _dictionary(self, value) -> dict:
@@ -155,61 +170,56 @@ class PlainPdf:
 
 
 def _shown_text(program: bytes) -> str:
-    pieces, at, new_line, operator = [], 0, False, None
-    while operator != b"":
-        operands, operator, at = _read_operation(program, at)
-        new_line = new_line or operator in _LINE_OPERATORS
-        if operator in _SHOW_OPERATORS:
-            if new_line and pieces:
+    pieces, new_line = [], False
+    for shown, operator, line_start, malformed in _CONTENT_STEP.findall(program):
+        if shown:
+            if pieces and (new_line or operator in b"'\""):
                 pieces.append(b"\n")
-            shown = operands[-1] if operator == b"TJ" else operands[-1:]
-            pieces.append(b"".join(piece for piece in shown if isinstance(piece, bytes)))
+            strings = _STRINGS.findall(shown) if shown.startswith(b"[") else [shown]
+            pieces.extend(map(_string_bytes, strings))
             new_line = False
-        elif operator == b"ID":
-            at = _IMAGE_END.search(program, at).end()
+        elif line_start:
+            new_line = True
+        elif malformed:
+            raise ValueError(f"bad page content at {malformed[:20]!r}")
     return b"".join(pieces).decode("cp1252", "replace")
 
 
-def _read_operation(data: bytes, at: int) -> tuple[list, bytes, int]:
-    """Read values up to the next keyword. Returns them, the keyword and the position after it."""
+def _read_values(data: bytes, at: int) -> tuple[list, bytes, int]:
+    """Read values up to the next keyword. Returns them, the keyword and the position after it.
+
+    Strings, reals and booleans play no part in the structure of a file, and are read as ``None``.
+    """
     values, enclosing = [], []
-    while token := _TOKEN.match(data, at):
-        kind, at = token.lastgroup, token.end()
-        raw = token[kind]
+    for token in _OBJECT_TOKEN.finditer(data, at):
+        kind = token.lastgroup
         if kind == "name":
-            values.append(raw.decode("latin-1"))
-        elif kind == "number":
-            values.append(float(raw) if b"." in raw else int(raw))
+            values.append(token[kind].decode("latin-1"))
         elif kind == "pointer":
-            values.append(_Pointer(raw))
-        elif kind == "literal":
-            string, at = _read_literal(data, at)
-            values.append(string)
-        elif kind == "hex":
-            digits = b"".join(raw.split()).decode()
-            values.append(bytes.fromhex(digits + "0" * (len(digits) % 2)))
+            values.append(_Pointer(token[kind]))
+        elif kind == "number":
+            values.append(int(token[kind]))
         elif kind == "open":
             enclosing.append(values)
             values = []
         elif kind == "close":
             inner, values = values, enclosing.pop()
-            values.append(inner if raw == b"]" else dict(zip(inner[::2], inner[1::2])))
-        elif raw in (b"true", b"false", b"null"):
-            values.append(None if raw == b"null" else raw == b"true")
-        elif enclosing:
-            break
+            values.append(inner if token[kind] == b"]" else dict(zip(inner[::2], inner[1::2])))
+        elif kind == "unused":
+            values.append(None)
+        elif token[kind] and not enclosing:
+            return values, token[kind], token.end()
         else:
-            return values, raw, at
-    raise ValueError(f"bad syntax at byte {at}")
+            break
+    raise ValueError(f"bad syntax in the object at byte {at}")
 
 
-def _read_literal(data: bytes, start: int) -> tuple[bytes, int]:
-    at, depth = start, 1
-    while depth:
-        if not (found := _NEXT_PARENTHESIS.match(data, at)):
-            raise ValueError(f"the string at byte {start} never ends")
-        at, depth = found.end(), depth + (1 if found[1] == b"(" else -1)
-    return _ESCAPE.sub(_unescape, data[start : at - 1]), at
+def _string_bytes(string: bytes) -> bytes:
+    body = string[1:-1]
+    if string.startswith(b"("):
+        return _ESCAPE.sub(_unescape, body) if b"\\" in body else body
+    digits = b"".join(body.split()).decode()
+    return bytes.fromhex(digits + "0" * (len(digits) % 2))
 
 
 def _unescape(escape: re.Match) -> bytes:

@@ -24,6 +24,7 @@ _QUOTED = r'(?:[^"]++|"")*+'
 _BARE = r"(?:[^`\r]++|\r(?!\n))*+"
 _FIELD = rf'(?:"{_QUOTED}"|(?!")){_BARE}'
 _WHOLE_RECORD = rf"{_FIELD}(?:`{_FIELD})*+\r\n"
+_HEADER = r'\A(?:"pdf_id(?:"|\z)|(?:"")?pdf_id)(?:`|\r\n|\z)'
 
 
 def write_result_files(records: DataFrame, folder: str) -> None:
@@ -74,7 +75,7 @@ def parse_result_files(files: DataFrame) -> DataFrame:
     """
     carried = [name for name in files.columns if name != "content"]
     pieces = F.regexp_extract_all("content", F.lit(rf"(?s){_WHOLE_RECORD}|.++"), 0)
-    records = F.filter(pieces, lambda piece: ~piece.rlike(r'\A("?)pdf_id\1(?:`|\r\n|\z)'))
+    records = F.filter(pieces, lambda piece: ~piece.rlike(_HEADER))
     # Each match is a field together with the separator or record ending that closes it.
     closed = F.regexp_extract_all("raw_record", F.lit(rf"\G{_FIELD}(?:`|\r\n)"), 0)
     return (
@@ -99,10 +100,9 @@ def _quoted(field: Column) -> Column:
 
 def _field_value(closed: Column) -> Column:
     def unquote(field: Column) -> Column:
-        inner = F.regexp_replace(field, rf'\A"({_QUOTED})"', "$1")
-        return F.when(~field.startswith('"'), field).otherwise(
-            F.replace(inner, F.lit('""'), F.lit('"'))
-        )
+        inside, after = (F.regexp_extract(field, rf'(?s)"({_QUOTED})"(.*)', n) for n in (1, 2))
+        unquoted = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+        return F.when(field.startswith('"'), unquoted).otherwise(field)
 
     ending = F.when(closed.endswith(SEPARATOR), len(SEPARATOR)).otherwise(len(RECORD_END))
     return let(F.left(closed, F.length(closed) - ending), unquote)
