@@ -71,12 +71,7 @@ def laid_out(page_text: Column) -> Column:
     return F.concat(F.replace(page_text, F.lit("\n"), F.lit(" ")), F.lit("\f"))
 
 
-def has_unreadable_page(pages: Column) -> Column:
-    """True if any member of an array of pages lacks its ``text``."""
-    return F.exists(pages, lambda page: page["text"].isNull())
-
-
 def joined_text(pages: Column) -> Column:
     """The text of an ordered array of pages; null, never partial, if one is unreadable."""
     whole = F.array_join(F.transform(pages, lambda page: laid_out(page["text"])), "")
-    return F.when(~has_unreadable_page(pages), whole)
+    return F.when(F.forall(pages, lambda page: page["text"].isNotNull()), whole)

@@ -36,7 +36,9 @@ class CrossValidation:
             .groupBy(key, "label", "fold", "term")
             .agg(F.count("*").alias("occurrences"))
         )
-        sizes = _per_fold(lambda f: F.array(*(F.count_if(_trains(f, side)) for side in (True, False))))
+        sizes = _per_fold(
+            lambda f: F.array(F.count_if(_trains(f, True)), F.count_if(_trains(f, False)))
+        )
         self._class_sizes = documents.agg(sizes).first()[0]
 
     def scores(self, method: str = "counter") -> DataFrame:

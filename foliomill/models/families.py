@@ -7,6 +7,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foliomill.functions.columns import sum_or_zero
 from foliomill.functions.text import is_term
 from foliomill.operators.corpus import Corpus
 from foliomill.operators.joins import TermLookup
@@ -54,20 +55,22 @@ def _rough_clusters(corpus: Corpus, k: int, seed: int) -> DataFrame:
     if k == 1:
         return documents.select(corpus.key, F.lit(0).alias("cluster"))
     means = KMeans(k=k, seed=seed, initMode="random", maxIter=ROUGH_ITERATIONS, weightCol="count")
-    return means.fit(points).transform(hashed).select(corpus.key, F.col("prediction").alias("cluster"))
+    placed = means.fit(points).transform(hashed)
+    return placed.select(corpus.key, F.col("prediction").alias("cluster"))
 
 
 def _measure(vectors: DataFrame, members: DataFrame, key: str) -> DataFrame:
-    """Each document's distance to its cluster's mean, and the cluster that is ``nearer``, if any."""
+    """Each document's distance to its cluster's mean, and any cluster that is ``nearer``."""
     sizes = dict(sorted(members.groupBy("cluster").count().collect()))
     slots = range(len(sizes))
     cells = vectors.join(members.hint("shuffle_hash"), key)
-    mean = [F.sum((F.col("cluster") == c).cast("int") * F.col("value")) / n for c, n in sizes.items()]
+    value = F.col("value")
+    mean = [sum_or_zero(F.when(F.col("cluster") == c, value)) / n for c, n in sizes.items()]
     means = materialize(
         cells.groupBy("term").agg(F.count("*").alias("doc_freq"), F.array(*mean).alias("mean"))
     )
     squared_lengths = means.agg(*(F.sum(F.col("mean")[i] ** 2) for i in slots)).first()
-    distances = [1 + squared_lengths[i] - 2 * F.sum(F.col("value") * F.col("mean")[i]) for i in slots]
+    distances = [1 + squared_lengths[i] - 2 * F.sum(value * F.col("mean")[i]) for i in slots]
     per_document = (
         TermLookup(means, "term", "doc_freq")
         .attach(vectors)

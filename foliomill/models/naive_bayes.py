@@ -73,7 +73,8 @@ def least_certain(
     seen_urls = records.join(form_labels, "record_id", "left_semi").select("pdf_url").distinct()
     texts = records.select("record_id", "pdf_url", "text").dropna()
     unseen = SkewedRows(texts, "pdf_url", ["record_id"]).join(seen_urls, "left_anti")
-    candidates = materialize(unseen.withColumn("n_terms", F.size(terms("text")))).where("n_terms > 0")
+    sized = materialize(unseen.withColumn("n_terms", F.size(terms("text"))))
+    candidates = sized.where(F.col("n_terms") > 0)
     scored = model.score(candidates, "record_id").select("pdf_url", "record_id", "log_odds")
     certainty = F.round(F.abs("log_odds"), 6)
     queue = (

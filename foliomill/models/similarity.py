@@ -77,7 +77,8 @@ def _search(vectors: DataFrame, threshold: float, tolerance: float) -> DataFrame
     queries = vectors.where(~F.col("known"))
     known = vectors.where("known").withColumnRenamed("id", "known_key")
     members = known.select("known_key", "typicality", F.explode("bands").alias("band"))
-    leading = first_per_group(members, ["band"], [F.desc("typicality"), "known_key"], CROWD + 1, "rank")
+    most_typical = [F.desc("typicality"), "known_key"]
+    leading = first_per_group(members, ["band"], most_typical, CROWD + 1, "rank")
     index = materialize(
         leading.withColumn("crowded", F.max("rank").over(Window.partitionBy("band")) > CROWD)
         .where(~F.col("crowded") | (F.col("rank") <= CROWD_DELEGATES))
@@ -115,8 +116,11 @@ def _possible_rivals(queries: DataFrame, known: DataFrame) -> DataFrame:
     """
     least_reach = F.col("needed") / F.col("reach")
     levels = F.sequence(_reach_level(least_reach), F.lit(REACH_LEVELS - 1))
-    probes = _reaches(queries, "id").where(least_reach <= 1 + 1e-9)
-    probes = probes.select("id", "code", least_reach.alias("least"), F.explode(levels).alias("level"))
+    probes = (
+        _reaches(queries, "id")
+        .where(least_reach <= 1 + 1e-9)
+        .select("id", "code", least_reach.alias("least"), F.explode(levels).alias("level"))
+    )
     index = _reaches(known, "known_key").select(
         "known_key", "code", "reach", _reach_level(F.col("reach")).alias("level")
     )

@@ -37,7 +37,8 @@ class EntityTagger:
     ) -> "EntityTagger":
         """Learn from records whose ``nlp`` lists the mentions in the first sentence of ``text``."""
         taught = records.dropna(subset=["text", "nlp"])
-        covered = F.greatest(F.regexp_instr("text", F.lit(_SENTENCE_END)), F.array_max("nlp.char_end"))
+        sentence_end = F.regexp_instr("text", F.lit(_SENTENCE_END))
+        covered = F.greatest(sentence_end, F.array_max("nlp.char_end"))
         spans = _candidate_spans(taught.withColumn("text", F.left("text", covered)), key)
         mentions = taught.select(key, F.inline("nlp")).drop("text")
         examples = materialize(
@@ -64,7 +65,7 @@ class EntityTagger:
         self._stages.save(folder)
 
     def tag(self, documents: DataFrame, key: str) -> DataFrame:
-        """``key``, ``char_begin``, ``char_end``, ``text``, ``ner`` and ``confidence`` per mention."""
+        """Each mention's ``key``, offsets, ``text``, ``ner`` and ``confidence``."""
         kinds, *scoring = self._stages.stages
         spans = PipelineModel(scoring).transform(_candidate_spans(documents, key))
         chances = F.posexplode(vector_to_array("probability")).alias("kind", "confidence")

@@ -63,7 +63,7 @@ class NameListAnnotator:
 
     @classmethod
     def from_table(cls, names: DataFrame) -> "NameListAnnotator":
-        """Build from ``(entity_name, ner)``. The list is part of the model and goes to all tasks."""
+        """Build from ``(entity_name, ner)``. The list is the model, and goes to every task."""
         listed = names.select("entity_name", "ner").take(MAX_LISTED_NAMES + 1)
         if len(listed) > MAX_LISTED_NAMES:
             raise ValueError(f"a name list holds at most {MAX_LISTED_NAMES} names")

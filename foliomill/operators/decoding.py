@@ -1,10 +1,10 @@
 """Turning a column of PDF bytes into page counts, page texts and annotations.
 
-Only the opening of a file and the reading of its pages happen in Python. Which pages to read,
-what counts as a form and what counts as a failure are decided by column expressions.
+Only the opening of a file and the reading of its pages happen in Python. Drawing the page
+sample, judging the annotations and joining the text are column expressions.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from foliomill.deadline import DEFAULT_SECONDS, Overdue, deadline
-from foliomill.functions.pages import PageSelection, drawn_pages, has_unreadable_page, joined_text
+from foliomill.functions.pages import PageSelection, drawn_pages, joined_text
 from foliomill.records import ANNOTS_TYPE, FAILED, SUCCESS
 from foliomill.sources.pdf import PDF_HEADER, PlainPdf
 
@@ -64,11 +64,7 @@ class Decoder:
             uncounted = F.isnull("_declared")
             page_nos = F.when(uncounted, F.array()).otherwise(drawn)
         decoded = self._decoded(page_nos, selection.max_pages, annotations)
-        reason = F.coalesce(
-            F.when(has_unreadable_page(F.col("pages")), "bad_page"),
-            F.col("reason"),
-            F.when(uncounted, "no_count"),
-        )
+        reason = F.coalesce("reason", F.when(uncounted, "no_count"))
         return (
             _replace_content(files, decoded)
             .withColumn("reason", reason)
@@ -99,25 +95,30 @@ class Decoder:
     ) -> dict:
         if not content or not content.startswith(PDF_HEADER):
             return {"reason": "not_pdf"}
-        found = {}
+        found, texts, problems = {}, {}, []
         try:
             with deadline(self.seconds):
                 pdf = self.reader(content)
                 if pdf.encrypted:
                     return {"reason": "encrypted"}
                 leading = range(1, min(pdf.page_count, max_pages or pdf.page_count) + 1)
-                found.update(_structure(pdf, leading if annotations else ()), pages=[])
-                for page_no in leading if page_nos is None else page_nos:
-                    if page_no <= pdf.page_count:
-                        found["pages"].append((page_no, _page_text(pdf, page_no, found)))
+                found = _structure(pdf, leading if annotations else ())
+                wanted = leading if page_nos is None else page_nos
+                texts = {page_no: None for page_no in wanted if page_no <= pdf.page_count}
+                for page_no in texts:
+                    try:
+                        texts[page_no] = pdf.text(page_no)
+                    except Exception as error:
+                        problems.append(("bad_page", f"page {page_no}: {error!r}"))
         except Overdue:
-            found.update(reason="timeout", detail=f"not done after {self.seconds:g} seconds")
+            problems.append(("timeout", f"not done after {self.seconds:g} seconds"))
         except Exception as error:
-            found.update(reason="broken", detail=repr(error))
-        return found
+            problems.append(("broken", repr(error)))
+        reason, detail = problems[0] if problems else (None, None)
+        return {**found, "reason": reason, "detail": detail, "pages": list(texts.items())}
 
 
-def _structure(pdf: PlainPdf, pages_to_check: range | tuple) -> dict:
+def _structure(pdf: PlainPdf, pages_to_check: Iterable[int]) -> dict:
     checked = ((page_no, *pdf.annotations(page_no)) for page_no in pages_to_check)
     return {
         "num_pages": pdf.declared_pages if abs(pdf.declared_pages or 0) <= _MAX_INT else None,
@@ -126,14 +127,6 @@ def _structure(pdf: PlainPdf, pages_to_check: range | tuple) -> dict:
     }
 
 
-def _page_text(pdf: PlainPdf, page_no: int, found: dict) -> str | None:
-    try:
-        return pdf.text(page_no)
-    except Exception as error:
-        found.setdefault("detail", f"page {page_no}: {error!r}")
-        return None
-
-
 def _replace_content(files: DataFrame, decoded: Column) -> DataFrame:
     others = [name for name in files.columns if name != "content"]
     return files.select(*others, decoded.alias("decoded")).select(*others, "decoded.*")

@@ -99,7 +99,8 @@ def page_spans(pages: DataFrame) -> DataFrame:
     """
     size = (F.coalesce(F.length("text"), F.lit(0)) + 1).alias("size")
     block = F.floor(F.col("page_no") / PAGES_PER_BLOCK).alias("block")
-    blocks = pages.groupBy("pdf_id", block).agg(F.collect_set(F.struct("page_no", size)).alias("held"))
+    held = F.collect_set(F.struct("page_no", size)).alias("held")
+    blocks = pages.groupBy("pdf_id", block).agg(held)
     block_size = F.aggregate("held.size", F.lit(0).cast("long"), lambda total, n: total + n)
     by_block = Window.partitionBy("pdf_id").orderBy("block")
     within_block = Window.partitionBy("pdf_id", "block").orderBy("page_no")

@@ -1,4 +1,4 @@
-"""Downloading the files behind links. Each address is requested once, however often it is linked."""
+"""Downloading the files behind links. An address is requested once, however often it is linked."""
 
 from collections.abc import Sequence
 

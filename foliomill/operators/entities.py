@@ -29,7 +29,7 @@ def unpack_mentions(responses: DataFrame) -> DataFrame:
 
 
 def index_entities(mentions: DataFrame, annotations: DataFrame) -> DataFrame:
-    """For each ``ner`` and lower-case ``entity``: its mentions, documents and fillable documents."""
+    """For each ``ner`` and lower-case ``entity``: its mentions, documents and fillable ones."""
     per_document = materialize(
         mentions.select(MENTION_KEY)
         .dropna(subset=["text", "ner"])
@@ -61,20 +61,19 @@ def cooccurrences(mentions: DataFrame, first_ner: str, second_ner: str) -> DataF
         .select("pdf_id", "ner", F.lower("text").alias("name"))
         .distinct()
     )
-    sides = {
-        side: names.where(F.col("ner") == ner).select("pdf_id", F.col("name").alias(side))
-        for side, ner in (("first", first_ner), ("second", second_ner))
-    }
     firsts, seconds = (
-        SkewedRows(rows, side, ["pdf_id"]).join(
-            rows.groupBy(side).agg(F.count("*").alias(f"{side}_documents"))
-        )
-        for side, rows in sides.items()
+        names.where(F.col("ner") == ner).select("pdf_id", F.col("name").alias(side))
+        for side, ner in (("first", first_ner), ("second", second_ner))
     )
+
+    def with_total(rows: DataFrame, side: str) -> DataFrame:
+        totals = rows.groupBy(side).agg(F.count("*").alias(f"{side}_documents"))
+        return SkewedRows(rows, side, ["pdf_id"]).join(totals)
+
     either = F.col("first_documents") + F.col("second_documents") - F.col("n_documents")
     return (
-        SkewedRows(firsts, "pdf_id", ["first"], NAMES_PER_SLICE)
-        .join(seconds)
+        SkewedRows(with_total(firsts, "first"), "pdf_id", ["first"], NAMES_PER_SLICE, like=firsts)
+        .join(with_total(seconds, "second"))
         .groupBy("first", "second", "first_documents", "second_documents")
         .agg(F.count("*").alias("n_documents"))
         .select("first", "second", "n_documents", (F.col("n_documents") / either).alias("jaccard"))
@@ -87,16 +86,20 @@ def place_on_pages(mentions: DataFrame, pages: DataFrame) -> DataFrame:
     ``aligned`` tells whether the stored pages really hold the mention's text there. A mention
     may run over a page break, so each page it touches checks its own share.
     """
-    begin, end = F.col("char_begin").cast("long"), F.col("char_begin") + F.length("text").cast("long")
+    distinct = materialize(mentions.select(MENTION_KEY).dropna().distinct())
+    begin = F.col("char_begin").cast("long")
+    end = begin + F.length("text")
+    # The part of the document that a mention and a page have in common.
     start, stop = F.greatest(begin, "page_start"), F.least(end, "page_end")
-    wanted = mentions.select(MENTION_KEY).dropna().distinct().withColumn("at", _stretches(begin, end))
-    spans = page_spans(pages).withColumn("at", _stretches(F.col("page_start"), F.col("page_end")))
-    spans = spans.withColumnsRenamed({"pdf_id": "span_pdf_id", "at": "span_at"})
-    meets = (
-        (F.col("pdf_id") == F.col("span_pdf_id"))
-        & (F.col("at") == F.col("span_at"))
-        & (F.col("at") == F.floor(start / STRETCH_CHARS))
-        & (start < F.least(F.greatest(end, begin + 1), "page_end"))
+
+    wanted = distinct.withColumn("stretch", _stretches(begin, end))
+    page_stretches = _stretches(F.col("page_start"), F.col("page_end"))
+    spans = page_spans(pages).withColumn("stretch", page_stretches)
+    touched = materialize(
+        SkewedRows(wanted, ["pdf_id", "stretch"], MENTION_KEY)
+        .join(spans)
+        .where(F.col("stretch") == F.floor(start / STRETCH_CHARS))
+        .where(start < F.least(F.greatest(end, begin + 1), "page_end"))
     )
     page_texts = pages.dropDuplicates(PAGE_KEY).select(
         *PAGE_KEY, laid_out(F.coalesce("text", F.lit(""))).alias("page_text")
@@ -105,18 +108,15 @@ def place_on_pages(mentions: DataFrame, pages: DataFrame) -> DataFrame:
     def share(text: str, text_start: Column) -> Column:
         return F.col(text).substr((start - text_start + 1).cast("int"), (stop - start).cast("int"))
 
-    holds_begin = begin >= F.col("page_start")
-    agreed = F.when(share("page_text", F.col("page_start")) == share("text", begin), stop - start)
-    return (
-        wanted.join(spans, meets, "left")
-        .join(page_texts, PAGE_KEY, "left")
-        .groupBy(MENTION_KEY)
-        .agg(
-            F.max(F.when(holds_begin, F.col("page_no"))).alias("page_no"),
-            F.max(F.when(holds_begin, begin - F.col("page_start"))).cast("int").alias("page_offset"),
-            F.sum(agreed).eqNullSafe(F.length("text")).alias("aligned"),
-        )
+    offset = begin - F.col("page_start")
+    agrees = share("page_text", F.col("page_start")) == share("text", begin)
+    shares = SkewedRows(touched, PAGE_KEY, MENTION_KEY).join(page_texts)
+    placed = shares.groupBy(MENTION_KEY).agg(
+        F.max(F.when(offset >= 0, F.col("page_no"))).alias("page_no"),
+        F.max(F.when(offset >= 0, offset)).cast("int").alias("page_offset"),
+        (F.sum(F.when(agrees, stop - start)) == F.length("text")).alias("aligned"),
     )
+    return distinct.join(placed, MENTION_KEY, "left").fillna(False, ["aligned"])
 
 
 def _stretches(start: Column, end: Column) -> Column:

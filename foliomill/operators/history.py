@@ -22,7 +22,8 @@ def version_history(records: DataFrame) -> DataFrame:
     and then the first records of versions, are numbered across the whole table, so that
     "previous" and "next" become joins on a unique number. Texts travel as SHA-256 digests.
     """
-    scraped = records.where(F.col("scrape_status") == SUCCESS).dropna(subset=["pdf_url", "scraped_at"])
+    dated = records.dropna(subset=["pdf_url", "scraped_at"])
+    scraped = dated.where(F.col("scrape_status") == SUCCESS)
     state = F.struct("pdf_url", "num_pages", "is_fillable", F.sha2("text", 256).alias("digest"))
     timeline = number_rows(
         scraped.select("record_id", "scraped_at", state.alias("state")),

@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foliomill.operators.partitioning import partition_by, task_count
@@ -33,47 +33,51 @@ def keep_matching(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 
 
 class SkewedRows:
-    """Rows prepared for joins on a ``key`` that may be very unevenly used.
+    """Rows prepared for joins on a ``key`` of one or more columns that may be very unevenly used.
 
-    One narrow pass finds the hot keys. The rows of each are dealt into slices by the columns in
-    ``spread_by``, and a join copies the other side's rows for that key to every slice. Without
-    hot keys a join is a plain join. Prepare once to join many times.
+    One narrow pass finds the hot keys, in ``rows`` or in a table ``like`` them that is cheaper to
+    read. The rows of each hot key are dealt into slices by the columns in ``spread_by``, and a
+    join copies the other side's rows for that key to every slice. Without hot keys a join is a
+    plain join. Prepare once to join many times.
     """
 
     def __init__(
         self,
         rows: DataFrame,
-        key: str,
+        key: str | Sequence[str],
         spread_by: Sequence[str],
         rows_per_slice: int | None = None,
+        like: DataFrame | None = None,
     ):
-        self._key = key
-        self._hot_keys = _find_hot_keys(rows, key, rows_per_slice or ROWS_PER_SLICE)
-        if self._hot_keys is not None:
-            slice_no = F.pmod(F.xxhash64(*spread_by), F.col("_slices"))
-            rows = self._with_slice_counts(rows).withColumn("_slice", slice_no).drop("_slices")
+        self._key = [key] if isinstance(key, str) else list(key)
+        counted = rows if like is None else like
+        self._hot_keys = _find_hot_keys(counted, self._key, rows_per_slice or ROWS_PER_SLICE)
         self._rows = rows
+        if self._hot_keys is not None:
+            sliced = self._with_slice(rows, F.pmod(F.xxhash64(*spread_by), F.col("_slices")))
+            # A fixed task count, or Spark would merge slices whose rows are small before the join.
+            self._rows = partition_by(sliced, *self._key, "_slice")
 
     def join(self, other: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``other`` on the key. ``how`` is ``inner`` or one of the left joins."""
         if self._hot_keys is None:
             return self._rows.join(other, self._key, how)
-        every_slice = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
-        copies = self._with_slice_counts(other).withColumn("_slice", every_slice).drop("_slices")
-        return self._rows.join(copies, [self._key, "_slice"], how).drop("_slice")
+        copies = self._with_slice(other, F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)))
+        return self._rows.join(copies, [*self._key, "_slice"], how).drop("_slice")
 
-    def _with_slice_counts(self, rows: DataFrame) -> DataFrame:
+    def _with_slice(self, rows: DataFrame, slice_no: Column) -> DataFrame:
         return (
-            rows.withColumn("_key_hash", F.xxhash64(self._key))
+            rows.withColumn("_key_hash", F.xxhash64(*self._key))
             .join(F.broadcast(self._hot_keys), "_key_hash", "left")
             .withColumn("_slices", F.coalesce("_slices", F.lit(1)))
-            .drop("_key_hash")
+            .withColumn("_slice", slice_no)
+            .drop("_key_hash", "_slices")
         )
 
 
-def _find_hot_keys(rows: DataFrame, key: str, rows_per_slice: int) -> DataFrame | None:
+def _find_hot_keys(rows: DataFrame, key: Sequence[str], rows_per_slice: int) -> DataFrame | None:
     heaviest = (
-        rows.groupBy(F.xxhash64(key))
+        rows.groupBy(F.xxhash64(*key))
         .count()
         .where(F.col("count") > rows_per_slice)
         .orderBy(F.desc("count"))

@@ -33,12 +33,13 @@ def spread_scores(edges: DataFrame, known_scores: DataFrame, iterations: int = 1
     """
     # Nodes travel as 16-byte digests, which shuffle and sort much faster than addresses.
     url, page = (F.unhex(F.md5(name)) for name in ("pdf_url", "from_page"))
-    nodes = materialize(
-        edges.select("pdf_url").distinct().join(known_scores, "pdf_url", "left").withColumn("url", url)
-    )
+    linked_urls = edges.select("pdf_url").distinct().withColumn("url", url)
+    nodes = materialize(linked_urls.join(known_scores, "pdf_url", "left"))
     compact = edges.select(url.alias("url"), page.alias("page"))
     scored = materialize(SkewedRows(compact, "url", ["page"]).join(nodes.select("url", "score")))
-    pages = scored.groupBy("page").agg(sum_or_zero("score").alias("fixed"), F.count("*").alias("size"))
+    pages = scored.groupBy("page").agg(
+        sum_or_zero("score").alias("fixed"), F.count("*").alias("size")
+    )
     unknown = scored.where(F.isnull("score")).drop("score")
     open_edges = materialize(SkewedRows(unknown, "page", ["url"]).join(pages))
     by_url = SkewedRows(open_edges, "url", ["page"])
@@ -73,26 +74,24 @@ def find_collections(edges: DataFrame) -> DataFrame:
         F.count("pdf_url").alias("n_urls"),
         F.count_if(F.isnull("pdf_url")).alias("n_referrers"),
     )
-    return SkewedRows(members.dropna(), "component", ["pdf_url"]).join(collections).drop("component")
+    urls = SkewedRows(members.dropna(), "component", ["pdf_url"])
+    return urls.join(collections).drop("component")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for the nodes of a two-column edge table.
 
-    The graph is contracted until no edge is left: each node picks as its leader the connected
+    The graph is shrunk until no edge is left: each node picks as its leader the connected
     node with the lowest random lot that its task can see, and the edges are redrawn between
     leaders. Lots shrink even a long chain by a constant factor, so the number of steps is
     logarithmic (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
-    edges = edges.toDF("a", "b")
+    edges = materialize(edges.toDF("a", "b"))
     steps = []
     for step in count():
         leaders = materialize(_choose_leaders(edges, step))
         steps.append(leaders)
-        for end, other in (("a", "b"), ("b", "a")):
-            moved = SkewedRows(edges, end, [other]).join(leaders.toDF(end, "leader"))
-            edges = moved.withColumn(end, F.col("leader")).select("a", "b").distinct()
-        edges = materialize(edges.where(F.col("a") != F.col("b")))
+        edges = materialize(_between_leaders(edges, leaders))
         if edges.isEmpty():
             break
 
@@ -106,6 +105,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
+def _between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    redrawn = edges
+    for end, other_end in (("a", "b"), ("b", "a")):
+        led = SkewedRows(redrawn, end, [other_end], like=edges).join(leaders.toDF(end, "leader"))
+        redrawn = led.withColumn(end, F.col("leader")).select("a", "b").distinct()
+    return redrawn.where(F.col("a") != F.col("b"))
+
+
 def _choose_leaders(edges: DataFrame, step: int) -> DataFrame:
     both_ways = edges.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("a", "b"))
     lots = [F.xxhash64(end, F.lit(step)).alias(f"{end}_lot") for end in ("a", "b")]
@@ -144,4 +151,6 @@ def _lowest_lots(edges: pa.Table) -> pa.RecordBatch:
         while (leader != leader[leader]).any():
             leader = leader[leader]
     nodes = ends.dictionary.take(by_lot)
-    return pa.record_batch({"node": nodes, "leader": nodes.take(leader), "lot": lots[by_lot][leader]})
+    return pa.record_batch(
+        {"node": nodes, "leader": nodes.take(leader), "lot": lots[by_lot][leader]}
+    )

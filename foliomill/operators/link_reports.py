@@ -46,7 +46,8 @@ def summarize_referrers(links: DataFrame, web: Web, decoder: Decoder = Decoder()
 
 def catalog_forms(records: DataFrame, links: DataFrame) -> DataFrame:
     """The URLs whose newest clear verdict is fillable, and how widely they are still linked."""
-    judged = records.where(F.isnotnull("pdf_url") & F.col("is_fillable").isin(FILLABLE, NOT_FILLABLE))
+    is_clear = F.col("is_fillable").isin(FILLABLE, NOT_FILLABLE)
+    judged = records.where(F.isnotnull("pdf_url") & is_clear)
     verdicts = judged.select("pdf_url", "record_id", "scraped_at", "num_pages", "is_fillable")
     newest = newest_per_key(verdicts, "pdf_url", ["scraped_at", "record_id"])
     reach = (

@@ -14,7 +14,7 @@ from foliomill.workspace import materialize, scratch_scope
 
 
 def parse_and_sort_out(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Parse result files once. Returns the accepted records, and the rejected with their raw text."""
+    """Parse result files once. Returns the accepted records, and the rejected as raw text."""
     rejected = F.isnotnull("reject_reason")
     parsed = parse_result_files(spread(files, "file_path"))
     stored = materialize(parsed.withColumn("raw_record", F.when(rejected, F.col("raw_record"))))

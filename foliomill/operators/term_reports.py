@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from foliomill.functions.columns import stable_sum, sum_or_zero
@@ -111,12 +111,10 @@ def matrix_sizes(
 ) -> DataFrame:
     """The size of the count matrix under each normalizer, with and without the stop list.
 
-    Returns ``normalizer``, ``stop_words_removed``, ``n_tokens``, ``n_terms`` and ``n_cells``. The
-    texts are read twice, however many normalizers there are.
+    Returns ``normalizer``, ``stop_words_removed``, ``n_tokens``, ``n_terms`` and ``n_cells``. One
+    table holds every word's term under every case, so the texts are read only twice in all.
     """
-    cases = {
-        f"case_{at}": case for at, case in enumerate(product(normalizers, (False, True)))
-    }
+    cases = {f"term_{at}": case for at, case in enumerate(product(normalizers, (False, True)))}
     stop_list = Normalizer(stop_words=stop_words)
     table = corpus.word_frequencies()
     for column, (name, removed) in cases.items():
@@ -127,29 +125,32 @@ def matrix_sizes(
         table = table.withColumn(column, F.when(is_term("token"), F.col("token")))
     table = materialize(table.drop("token"))
 
-    distinct_words = partition_by(corpus.texts, corpus.key).select(
-        corpus.key, F.explode(F.array_distinct(words("text"))).alias("word")
-    )
-    cells = (
-        TermLookup(table, "word", "word_freq")
-        .attach(distinct_words, [corpus.key])
-        .groupBy(corpus.key)
-        .agg(F.collect_list(F.struct(*cases)).alias("found"))
-        .agg(*(sum_or_zero(_count_distinct(F.col("found")[column])) for column in cases))
-        .first()
-    )
+    n_cells = _count_cells(corpus, table, list(cases))
     rows = [
         F.struct(
             F.lit(name).alias("normalizer"),
             F.lit(removed).alias("stop_words_removed"),
             sum_or_zero(F.when(F.isnotnull(column), F.col("word_freq"))).alias("n_tokens"),
             F.count_distinct(column).alias("n_terms"),
-            F.lit(n_cells).cast("long").alias("n_cells"),
+            F.lit(n_cells[column]).cast("long").alias("n_cells"),
         )
-        for (column, (name, removed)), n_cells in zip(cases.items(), cells)
+        for column, (name, removed) in cases.items()
     ]
     return table.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
 
 
-def _count_distinct(items: Column) -> Column:
-    return F.size(F.array_except(items, F.array(F.lit(None))))
+def _count_cells(corpus: Corpus, word_table: DataFrame, columns: Sequence[str]) -> Row:
+    """For each term column of the table, the number of distinct pairs of document and term."""
+    # Within one document, 64-bit hashes tell terms apart as well as the terms themselves.
+    codes = [F.when(F.isnotnull(column), F.xxhash64(column)).alias(column) for column in columns]
+    lookup = TermLookup(word_table.select("word", "word_freq", *codes), "word", "word_freq")
+    distinct_words = partition_by(corpus.texts, corpus.key).select(
+        corpus.key, F.explode(F.array_distinct(words("text"))).alias("word")
+    )
+    return (
+        lookup.attach(distinct_words, [corpus.key])
+        .groupBy(corpus.key)
+        .agg(*(F.size(F.collect_set(column)).alias(column) for column in columns))
+        .agg(*(sum_or_zero(column).alias(column) for column in columns))
+        .first()
+    )

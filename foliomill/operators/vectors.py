@@ -106,7 +106,8 @@ def legacy_vectors(corpus: Corpus) -> DataFrame:
     totals = corpus.token_totals()
     n_tokens = totals.agg(F.sum("corpus_freq")).scalar()
     weights = totals.where(is_term("token")).withColumn("idf", idf(n_tokens, F.col("corpus_freq")))
-    lookup = TermLookup(materialize(weights.withColumnRenamed("token", "term")), "term", "corpus_freq")
+    vocabulary = materialize(weights.withColumnRenamed("token", "term"))
+    lookup = TermLookup(vocabulary, "term", "corpus_freq")
     counts = (
         partition_by(corpus.texts, corpus.key)
         .select(corpus.key, F.explode(alphanumeric_runs("text")).alias("term"))
@@ -134,10 +135,26 @@ def vectorize(
     stemmer: Any = None,
     lemmatizer: Any = None,
 ) -> DataFrame:
-    """Turn a text column into vectors by one of ``METHODS``. See :class:`Normalizer` for the rest."""
+    """Turn a text column into vectors by one of ``METHODS``, after a :class:`Normalizer`."""
     if method not in METHODS:
         raise ValueError(f"unknown method {method!r}; choose from {list(METHODS)}")
-    return METHODS[method](Corpus(documents, key, text, Normalizer(stemmer, lemmatizer, stop_words)))
+    normalizer = Normalizer(stemmer, lemmatizer, stop_words)
+    return METHODS[method](Corpus(documents, key, text, normalizer))
+
+
+def sparse_rows(corpus: Corpus, cells: DataFrame, index: str = "term_id") -> DataFrame:
+    """Pack long-form ``cells`` into one row per document: ascending ``indices`` and ``values``.
+
+    Documents without a cell get empty arrays, so that the matrix has a row for each of them.
+    """
+    ordered = F.sort_array(F.collect_list(F.struct(index, "value")))
+    packed = cells.groupBy(corpus.key).agg(ordered.alias("cells"))
+    every_row = corpus.texts.select(corpus.key).join(packed.hint("merge"), corpus.key, "left")
+    return every_row.select(
+        corpus.key,
+        F.coalesce(F.col("cells")[index], F.array()).alias("indices"),
+        F.coalesce("cells.value", F.array()).alias("values"),
+    )
 
 
 def dense_counts(corpus: Corpus, terms: Sequence[str]) -> DataFrame:

@@ -70,8 +70,10 @@ def fillable_document(spark: SparkSession, data_dir: str) -> DataFrame:
 DOCUMENT_VERDICTS_SQL = f"""
 SELECT pdf_id, count(*) AS pages_checked,
        if(bool_or(fillable), 'Fillable PDF.', 'Not a fillable PDF.') AS is_fillable,
-       coalesce(first(if(fillable_compat, 'Fillable PDF.', 'Fillable Check: Failed') ORDER BY page_no)
-                FILTER (fillable_compat IS NOT FALSE), 'Not a fillable PDF.') AS is_fillable_compat
+       coalesce(
+           first(if(fillable_compat, 'Fillable PDF.', 'Fillable Check: Failed') ORDER BY page_no)
+               FILTER (fillable_compat IS NOT FALSE),
+           'Not a fillable PDF.') AS is_fillable_compat
 FROM ({PAGE_FLAGS_SQL}) GROUP BY pdf_id
 """
 

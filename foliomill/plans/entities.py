@@ -102,7 +102,8 @@ def entity_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 COOCCURRENCES_SQL = f"""
 WITH named AS (
     SELECT *, count(*) OVER (PARTITION BY ner, name) AS total
-    FROM (SELECT DISTINCT pdf_id, ner, lower(text) AS name FROM ({MENTIONS_SQL}) WHERE text IS NOT NULL))
+    FROM (SELECT DISTINCT pdf_id, ner, lower(text) AS name FROM ({MENTIONS_SQL}))
+    WHERE name IS NOT NULL)
 SELECT p.name AS person, o.name AS organization, count(*) AS n_documents,
        count(*) / (max(p.total) + max(o.total) - count(*)) AS jaccard
 FROM named p JOIN named o USING (pdf_id)
@@ -122,7 +123,8 @@ WITH pages AS (
            sum(length(laid)) OVER (PARTITION BY pdf_id ORDER BY page_no) - length(laid) AS lead_in
     FROM (SELECT DISTINCT * FROM pdf_pages)),
 documents AS (SELECT pdf_id, string_agg(laid, '' ORDER BY page_no) AS whole FROM pages GROUP BY 1)
-SELECT DISTINCT m.pdf_id, char_begin, text, ner, page_no, (char_begin - lead_in)::INT AS page_offset,
+SELECT DISTINCT m.pdf_id, char_begin, text, ner, page_no,
+       (char_begin - lead_in)::INT AS page_offset,
        page_no IS NOT NULL AND substr(whole, char_begin + 1, length(text)) = text AS aligned
 FROM ({MENTIONS_SQL}) m
 LEFT JOIN documents USING (pdf_id)

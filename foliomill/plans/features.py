@@ -21,7 +21,8 @@ FITTED_BEFORE = datetime(2023, 10, 1, tzinfo=UTC)
 
 TERM_COUNTS_SQL = f"""
 SELECT record_id, term, count(*) AS occurrences
-FROM (SELECT record_id, unnest(words) AS term FROM ({WORDS_SQL})) WHERE length(term) > 1 GROUP BY ALL
+FROM (SELECT record_id, unnest(words) AS term FROM ({WORDS_SQL}))
+WHERE length(term) > 1 GROUP BY ALL
 """
 _UNIT_WEIGHT_SQL = "weight / sqrt(sum(weight * weight) OVER (PARTITION BY record_id))"
 _RAW_WEIGHTS_SQL = f"""
@@ -73,7 +74,8 @@ HASHED_VECTORS_SQL = f"""
 SELECT record_id, bucket, {_UNIT_WEIGHT_SQL} AS value
 FROM (SELECT record_id, (code % 1048576)::INT AS bucket,
              sum(if(code < 2147483648, occurrences, -occurrences)) AS weight
-      FROM (SELECT *, ('0x' || md5(term)[:8])::BIGINT AS code FROM ({TERM_COUNTS_SQL})) GROUP BY ALL)
+      FROM (SELECT *, ('0x' || md5(term)[:8])::BIGINT AS code FROM ({TERM_COUNTS_SQL}))
+      GROUP BY ALL)
 WHERE weight <> 0
 """
 
@@ -124,14 +126,28 @@ FROM (SELECT *, occurrences * idf AS weight
 """
 
 
+def vectorize_sparse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole count matrix with one sparse row per record, in the shape that learners take."""
+    corpus = record_corpus(spark, data_dir)
+    return vectors.sparse_rows(corpus, vectors.count_vectors(corpus))
+
+
+SPARSE_ROWS_SQL = f"""
+SELECT record_id, coalesce(indices, []) AS indices, coalesce(counts, []) AS "values"
+FROM scrape_records LEFT JOIN (
+    SELECT record_id, list(term_id ORDER BY term) AS indices, list(value ORDER BY term) AS counts
+    FROM ({COUNT_VECTORS_SQL}) GROUP BY record_id) USING (record_id)
+"""
+
+
 def term_matrix(spark: SparkSession, data_dir: str, terms: tuple = MATRIX_TERMS) -> DataFrame:
     """A dense, zero-filled count table with one row per record and one column per chosen term."""
     return vectors.dense_counts(record_corpus(spark, data_dir), terms)
 
 
+_TERM_COLUMN_SQL = "coalesce(max(occurrences) FILTER (term = '{0}'), 0) AS {0}"
 TERM_MATRIX_SQL = f"""
-SELECT record_id,
-       {", ".join(f"coalesce(max(occurrences) FILTER (term = '{t}'), 0) AS {t}" for t in MATRIX_TERMS)}
+SELECT record_id, {", ".join(map(_TERM_COLUMN_SQL.format, MATRIX_TERMS))}
 FROM scrape_records LEFT JOIN ({TERM_COUNTS_SQL}) USING (record_id) GROUP BY record_id
 """
 
@@ -144,7 +160,8 @@ def top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TOP_TERMS_SQL = f"""
 SELECT record_id,
-       row_number() OVER (PARTITION BY record_id ORDER BY round(value, 9) DESC, term)::INT AS term_rank,
+       row_number() OVER (PARTITION BY record_id ORDER BY round(value, 9) DESC, term)::INT
+           AS term_rank,
        term, value
 FROM (SELECT record_id, term, {_UNIT_WEIGHT_SQL} AS value FROM ({_RAW_WEIGHTS_SQL})
       WHERE term NOT IN (SELECT word FROM stop_words))
@@ -166,7 +183,8 @@ scores AS (SELECT search, pdf_url, record_id, sum(value) AS score
 best AS (SELECT * FROM scores QUALIFY row_number() OVER (
              PARTITION BY search, pdf_url ORDER BY round(score, 9) DESC, record_id) = 1)
 SELECT search,
-       row_number() OVER (PARTITION BY search ORDER BY round(score, 9) DESC, record_id)::INT AS hit_rank,
+       row_number() OVER (PARTITION BY search ORDER BY round(score, 9) DESC, record_id)::INT
+           AS hit_rank,
        pdf_url, record_id, score
 FROM best QUALIFY hit_rank <= 20
 """

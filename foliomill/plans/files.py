@@ -8,6 +8,9 @@ from foliomill.operators.decoding import Decoder
 from foliomill.plans.inputs import served_files
 from foliomill.workspace import materialize, new_folder
 
+# A page table should be whole even for a huge file, so only a file that hangs is given up on.
+PATIENT_DECODER = Decoder(seconds=1800)
+
 
 def page_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The page count that each file declares, beside the pages that it really has."""
@@ -15,12 +18,9 @@ def page_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.select("url", "num_pages", "pages_found")
 
 
-def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The text of every page of every readable file; null for a page that cannot be decoded.
-
-    There is no deadline, since a page table with pages missing would pass for a whole one.
-    """
-    files = Decoder(seconds=0).extract(served_files(spark, data_dir), "url", annotations=False)
+def page_text(spark: SparkSession, data_dir: str, decoder: Decoder = PATIENT_DECODER) -> DataFrame:
+    """The text of every page of every readable file; null for a page that cannot be decoded."""
+    files = decoder.extract(served_files(spark, data_dir), "url", annotations=False)
     return files.select("url", F.inline("pages"))
 
 

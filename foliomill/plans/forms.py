@@ -36,7 +36,8 @@ cells AS (SELECT * FROM texts LEFT JOIN ({TERM_COUNTS_SQL}) USING (record_id)),
 smoothed AS (
     SELECT term, 1 + sum(if(label, occurrences, 0)) AS c1, 1 + sum(if(label, 0, occurrences)) AS c0
     FROM cells WHERE label IS NOT NULL AND term IS NOT NULL GROUP BY term),
-weights AS (SELECT term, ln(c1 / sum(c1) OVER ()) - ln(c0 / sum(c0) OVER ()) AS weight FROM smoothed)
+weights AS (
+    SELECT term, ln(c1 / sum(c1) OVER ()) - ln(c0 / sum(c0) OVER ()) AS weight FROM smoothed)
 SELECT record_id, label, coalesce(sum(occurrences * weight), 0)
        + (SELECT ln((1 + count(*) FILTER (label)) / (1 + count(*) FILTER (NOT label))) FROM texts)
        AS log_odds
@@ -56,7 +57,7 @@ WITH candidates AS (
     SELECT record_id, pdf_url, log_odds, round(abs(log_odds), 6) AS certainty
     FROM ({FORM_LOG_ODDS_SQL}) JOIN scrape_records USING (record_id)
     SEMI JOIN ({TERM_COUNTS_SQL}) USING (record_id)
-    ANTI JOIN (SELECT pdf_url FROM scrape_records JOIN form_labels USING (record_id)) USING (pdf_url)
+    ANTI JOIN (FROM scrape_records JOIN form_labels USING (record_id)) USING (pdf_url)
     WHERE pdf_url IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY pdf_url ORDER BY certainty, record_id) = 1)
 SELECT row_number() OVER (ORDER BY certainty, record_id)::INT AS queue_rank,

@@ -40,8 +40,13 @@ def noun_lexicon(spark: SparkSession, data_dir: str) -> NounLexicon:
 
 def fully_normalized_corpus(spark: SparkSession, data_dir: str) -> Corpus:
     """The loaded records with Porter stems, then lemmas, then stop words removed."""
-    lexicon, stop_words = noun_lexicon(spark, data_dir), stop_list(spark, data_dir)
-    return record_corpus(spark, data_dir, stemmer="porter", lemmatizer=lexicon, stop_words=stop_words)
+    return record_corpus(
+        spark,
+        data_dir,
+        stemmer="porter",
+        lemmatizer=noun_lexicon(spark, data_dir),
+        stop_words=stop_list(spark, data_dir),
+    )
 
 
 def name_annotator(spark: SparkSession, data_dir: str) -> NameListAnnotator:

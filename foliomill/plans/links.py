@@ -26,7 +26,9 @@ def url_prepare(spark: SparkSession, data_dir: str) -> DataFrame:
 PREPARED_URLS_SQL = r"""
 WITH escaped AS (SELECT *, replace(pdf_url, ' ', '%20') AS escaped_url FROM pdf_links),
 paths AS (
-    SELECT *, regexp_extract(escaped_url, '^([A-Za-z][A-Za-z0-9+.-]*:)?(//[^/?#]*)?([^?#]*)', 3) AS path
+    SELECT *,
+           regexp_extract(escaped_url, '^([A-Za-z][A-Za-z0-9+.-]*:)?(//[^/?#]*)?([^?#]*)', 3)
+               AS path
     FROM escaped)
 SELECT link_seq, contains(pdf_url, '.pdf') AS is_pdf, escaped_url,
        replace(string_split(string_split(path, '/')[-1], ';')[1], '%20', '_') AS file_name
@@ -61,7 +63,8 @@ FROM ({_ANSWERED_LINKS_SQL})
 def pdf_archive(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Archive every linked file, then list the archive with the number of namesakes of each."""
     archive = open_archive(spark, output or new_folder(spark, "archive"))
-    archive_downloads(read_table(spark, data_dir, "pdf_links"), stored_web(spark, data_dir), archive)
+    links = read_table(spark, data_dir, "pdf_links")
+    archive_downloads(links, stored_web(spark, data_dir), archive)
     entries = archive.read().select("pdf_url", "file_name", *_size_and_digest())
     namesakes = entries.groupBy("file_name").agg(F.count("*").alias("same_name"))
     listing = SkewedRows(entries, "file_name", ["pdf_url"]).join(namesakes)

@@ -89,7 +89,8 @@ def host_status_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 HOST_TOTALS_SQL = """
-SELECT CASE grouping(host, dl_status) WHEN 0 THEN 'status' WHEN 1 THEN 'host' ELSE 'all' END AS level,
+SELECT CASE grouping(host, dl_status) WHEN 0 THEN 'status' WHEN 1 THEN 'host' ELSE 'all' END
+           AS level,
        host, dl_status, count(*) AS n_records, count(DISTINCT pdf_url) AS n_urls,
        count(*) FILTER (scrape_status = 'Success') AS n_scraped,
        count(*) FILTER (is_fillable = 'Fillable PDF.') AS n_fillable,

@@ -35,8 +35,9 @@ _PIECES_OF_TEXT_SQL = rf"""regexp_extract_all(
             '\.\.\.|--|[][(){{}}<>"“”;@#$%&*?!,:]', ' \0 ', 'g'),
         chr(1) || chr(2), ',:'),
     '[^{SPACE_SQL}]+')"""
+_PIECE_PARTS_SQL = r"'(?i)^(\.\.\.|.*?)(n''t|''(?:s|m|d|ll|re|ve))?(\.?)$'"
 _TOKENS_OF_TEXT_SQL = rf"""[t FOR t IN flatten([
-    string_split(regexp_replace(p, '(?i)^(\.\.\.|.*?)(n''t|''(?:s|m|d|ll|re|ve))?(\.?)$', '\1 \2 \3'), ' ')
+    string_split(regexp_replace(p, {_PIECE_PARTS_SQL}, '\1 \2 \3'), ' ')
     FOR p IN {_PIECES_OF_TEXT_SQL}]) IF t <> '']"""
 WORDS_OF_TEXT_SQL = rf"[lower(w) FOR w IN {_TOKENS_OF_TEXT_SQL} IF regexp_full_match(w, '\pL+')]"
 TOKENS_SQL = f"SELECT record_id, {_TOKENS_OF_TEXT_SQL} AS tokens FROM scrape_records"
@@ -83,7 +84,8 @@ def lemmatize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LEMMAS_SQL = f"""
 WITH texts AS ({WORDS_SQL}),
-placed AS (SELECT record_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts),
+placed AS (
+    SELECT record_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts),
 swaps(ending, base) AS (VALUES ('s', ''), ('ses', 's'), ('ves', 'f'), ('xes', 'x'), ('zes', 'z'),
                                ('ches', 'ch'), ('shes', 'sh'), ('men', 'man'), ('ies', 'y')),
 candidates AS (
@@ -125,7 +127,8 @@ SELECT record_id, force_lower,
        len(string_split(searched, 'signature')) - 1 AS sub_count_signature,
        len(string_split(searched, 'date')) - 1 AS sub_count_date,
        len(string_split(searched, '__')) - 1 AS sub_count___
-FROM (SELECT record_id, unnest([false, true]) AS force_lower, unnest([text, lower(text)]) AS searched
+FROM (SELECT record_id, unnest([false, true]) AS force_lower,
+             unnest([text, lower(text)]) AS searched
       FROM scrape_records)
 """
 
@@ -138,8 +141,8 @@ def ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
 NGRAM_FREQUENCIES_SQL = f"""
 SELECT n, ngram, count(*) AS corpus_freq, count(DISTINCT record_id) AS doc_freq
 FROM (SELECT record_id, n,
-             unnest([array_to_string(words[i:i + n - 1], ' ') FOR i IN range(1, len(words) - n + 2)])
-                 AS ngram
+             unnest([array_to_string(words[i:i + n - 1], ' ')
+                     FOR i IN range(1, len(words) - n + 2)]) AS ngram
       FROM (SELECT *, unnest([2, 3]) AS n FROM ({WORDS_SQL})))
 GROUP BY ALL
 """

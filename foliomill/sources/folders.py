@@ -12,23 +12,25 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from foliomill.operators.partitioning import partition_by
 from foliomill.sources.batches import content_batches
-from foliomill.workspace import materialize
+from foliomill.workspace import full_uri, materialize
 
 
-def open_folder(root: str) -> fs.FileSystem:
-    """A file system whose paths are relative to ``root``, an absolute path or a URI."""
-    file_system, base = fs.FileSystem.from_uri(root)
+def open_folder(uri: str) -> fs.FileSystem:
+    """A file system whose paths are relative to the folder at ``uri``."""
+    file_system, base = fs.FileSystem.from_uri(uri)
     return fs.SubTreeFileSystem(base, file_system)
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """One row with the relative ``path`` of each file at any depth under ``root``."""
+    uri = full_uri(spark, root)
 
     def list_children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree = open_folder(root)
+        tree = open_folder(uri)
         for folder in (path for batch in batches for path in batch["path"].to_pylist()):
             children = tree.get_file_info(fs.FileSelector(folder))
             paths = pa.array([child.path for child in children], pa.string())
@@ -51,6 +53,8 @@ def read_files(spark: SparkSession, root: str, suffix: str = ".pdf") -> DataFram
 
     ``content`` is null for a file that cannot be opened.
     """
+    uri = full_uri(spark, root)
+    schema = StructType.fromDDL("path string, content binary")
 
     def read(tree: fs.FileSystem, path: str) -> bytes | None:
         try:
@@ -60,10 +64,9 @@ def read_files(spark: SparkSession, root: str, suffix: str = ".pdf") -> DataFram
             return None
 
     def read_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree = open_folder(root)
+        tree = open_folder(uri)
         paths = (path for batch in batches for path in batch["path"].to_pylist())
         return content_batches(((path, read(tree, path)) for path in paths), schema)
 
     wanted = list_files(spark, root).where(F.lower("path").endswith(suffix.lower()))
-    schema = wanted.withColumn("content", F.lit(None).cast("binary")).schema
     return partition_by(wanted, "path").mapInArrow(read_all, schema)

@@ -1,0 +1,51 @@
+"""A reader for PDF files of any make, which needs ``pdfminer.six`` on the executors.
+
+It adds embedded fonts, object streams, empty-password encryption and reading order over columns,
+at a far higher cost per page. Use it as ``Decoder(reader=FullPdf)``.
+"""
+
+import io
+
+try:
+    from pdfminer.converter import PDFPageAggregator
+    from pdfminer.layout import LAParams, LTTextContainer
+    from pdfminer.pdfdocument import PDFDocument, PDFEncryptionError
+    from pdfminer.pdfinterp import PDFPageInterpreter, PDFResourceManager
+    from pdfminer.pdfpage import PDFPage
+    from pdfminer.pdfparser import PDFParser
+    from pdfminer.pdftypes import PDFObjRef, dict_value, list_value, resolve1
+except ImportError as missing:
+    raise ImportError("this reader needs an extra: pip install 'foliomill[pdf]'") from missing
+
+
+class FullPdf:
+    """An opened file, with the same members as :class:`foliomill.sources.pdf.PlainPdf`."""
+
+    def __init__(self, content: bytes):
+        try:
+            document = PDFDocument(PDFParser(io.BytesIO(content)))
+        except PDFEncryptionError:
+            self.encrypted = True
+            return
+        self._pages = list(PDFPage.create_pages(document))
+        self._fonts = PDFResourceManager()
+        count = resolve1(dict_value(document.catalog["Pages"]).get("Count"))
+        self.encrypted = not document.is_extractable
+        self.declared_pages = count if isinstance(count, int) else None
+        self.page_count = len(self._pages)
+
+    def annotations(self, page_no: int) -> tuple[bool, list[tuple]]:
+        array = self._pages[page_no - 1].annots
+        return isinstance(array, PDFObjRef), list(map(_describe, list_value(array or [])))
+
+    def text(self, page_no: int) -> str:
+        layout = PDFPageAggregator(self._fonts, laparams=LAParams())
+        PDFPageInterpreter(self._fonts, layout).process_page(self._pages[page_no - 1])
+        blocks = (block for block in layout.get_result() if isinstance(block, LTTextContainer))
+        return "".join(block.get_text() for block in blocks).removesuffix("\n")
+
+
+def _describe(member) -> tuple:
+    annot = dict_value(member)
+    values = annot.get("Subtype"), annot.get("FT"), dict_value(annot.get("Parent", {})).get("FT")
+    return isinstance(member, PDFObjRef), *(getattr(resolve1(v), "name", None) for v in values)

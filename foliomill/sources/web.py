@@ -11,6 +11,7 @@ from typing import Protocol
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from foliomill.deadline import DEFAULT_SECONDS, Overdue, deadline
 from foliomill.functions.urls import host
@@ -84,13 +85,14 @@ class LiveWeb:
     make_opener: Callable[[], urllib.request.OpenerDirector] = web_opener
 
     def fetch(self, requests: DataFrame) -> DataFrame:
+        schema = StructType.fromDDL(ANSWER_SCHEMA)
+
         def download_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             opener = self.make_opener()
             urls = (url for batch in batches for url in batch["request_url"].to_pylist())
             answers = ((url, *self._download(opener, url)) for url in urls)
             return content_batches(answers, schema)
 
-        schema = requests.sparkSession.createDataFrame([], ANSWER_SCHEMA).schema
         connection = F.pmod(F.xxhash64("request_url"), self.connections_per_host)
         lanes = partition_by(requests.select("request_url"), host("request_url"), connection)
         return lanes.mapInArrow(download_all, schema)

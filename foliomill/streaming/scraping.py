@@ -80,7 +80,9 @@ class LinkScraper(StreamJob):
 class LinkScorer(StreamJob):
     """Scrapes each link and appends a fixed detector's ``log_odds`` of its being a form."""
 
-    SCHEMA = "link_seq bigint, pdf_url string, dl_status string, is_fillable string, log_odds double"
+    SCHEMA = (
+        "link_seq bigint, pdf_url string, dl_status string, is_fillable string, log_odds double"
+    )
 
     def __init__(self, spark: SparkSession, folder: str, web: Web, model_folder: str):
         super().__init__(spark, folder)

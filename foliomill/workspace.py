@@ -66,6 +66,12 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             file_system.delete(path, True)
 
 
+def full_uri(spark: SparkSession, location: str) -> str:
+    """Spell a path out as Spark understands it, with its scheme, for use outside of Spark."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toUri().toASCIIString()
+
+
 def list_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """Return the sorted paths under ``folder`` that match a glob ``pattern``."""
     literal = "".join(f"\\{char}" if char in "\\*?[]{}" else char for char in folder)

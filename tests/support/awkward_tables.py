@@ -84,9 +84,9 @@ def _files() -> list[tuple]:
         "UPPER.PDF": make_pdf(["skipped"]),
         "get?f=a.pdf": make_pdf(["by query"]),
     }
-    served = [(f"http://h.example/{name}", 200, body) for name, body in bodies.items()]
-    refused = [("http://h.example/gone.pdf", 404, b"gone"), ("http://h.example/mute.pdf", None, None)]
-    return served + refused
+    answers = [(name, 200, body) for name, body in bodies.items()]
+    answers += [("gone.pdf", 404, b"gone"), ("mute.pdf", None, None)]
+    return [(f"http://h.example/{name}", status, body) for name, status, body in answers]
 
 
 def _links() -> list[tuple]:
@@ -146,7 +146,7 @@ def _responses() -> list[tuple]:
     return [
         *[(2, good), (2, good), (2, answer(misplaced, indent=2)), (2, None), (2, None)],
         *[(3, good[:-3]), (3, good + " trailing"), (3, f"[{good}]"), (3, ""), (3, "timed out")],
-        *[(4, '{"error": "no model"}'), (4, answer()), (4, answer([])), (4, answer(None, [person]))],
+        *[(4, '{"error": "none"}'), (4, answer()), (4, answer([])), (4, answer(None, [person]))],
         *[(1, answer(crowd, [mention("ADA", "PERSON", 900), company])), (99, answer([person]))],
     ]
 
@@ -201,7 +201,8 @@ def _result_files() -> list[tuple]:
         "9``u.pdf`Success``٣````",
     ]
     edited = header + good + "".join(line + "\r\n" for line in lines) + header + good
-    contents = ["", header, edited, edited, header + good[:-1], good + good[:52], good + "pdf_id`fr"]
+    cut_off = [header + good[:-1], good + good[:52], good + "pdf_id`fr"]
+    contents = ["", header, edited, edited, *cut_off]
     days = [0, 0, 2, 2, 5, 1, 0]
     return [
         (f"runs/{n}.csv", START + timedelta(days=day), content)

@@ -18,11 +18,10 @@ def served_pdfs(data_dir: str) -> dict[str, dict]:
 
 
 def form_pages(pages: Sequence[tuple]) -> list[int]:
-    return [
-        page_no
-        for page_no, (_, _, annots) in enumerate(pages, 1)
-        if any(kind == "Widget" and (own or parent) in INPUT_TYPES for _, kind, own, parent in annots)
-    ]
+    def takes_input(indirect, kind, own, parent) -> bool:
+        return kind == "Widget" and (own or parent) in INPUT_TYPES
+
+    return [n for n, page in enumerate(pages, 1) if any(takes_input(*annot) for annot in page[2])]
 
 
 def legacy_verdict(pages: Sequence[tuple]) -> str:

@@ -45,7 +45,8 @@ def tfidf(counts: Mapping[object, Counter]) -> dict[object, dict[str, float]]:
     doc_freq = Counter(term for found in counts.values() for term in found)
     vectors = {}
     for key, found in counts.items():
-        raw = {t: n * (math.log((1 + len(counts)) / (1 + doc_freq[t])) + 1) for t, n in found.items()}
+        rarity = {term: math.log((1 + len(counts)) / (1 + doc_freq[term])) + 1 for term in found}
+        raw = {term: count * rarity[term] for term, count in found.items()}
         length = math.hypot(*raw.values())
         vectors[key] = {term: weight / length for term, weight in raw.items()}
     return vectors

@@ -27,9 +27,11 @@ def many_tasks(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_sliced_join_equals_a_plain_one(tight_limits, how):
-    rows = frame(enumerate(["hot"] * 40 + [None] * 20 + ["lost"] * 9 + ["cold"]), "id int, key string")
-    other = frame([("hot", 1), ("hot", 2), ("cold", 3), (None, 4), ("unused", 5)], "key string, n int")
-    assert_rows(SkewedRows(rows, "key", ["id"]).join(other, how), dicts(rows.join(other, "key", how)))
+    keys = ["hot"] * 40 + [None] * 20 + ["lost"] * 9 + ["cold"]
+    rows = frame(enumerate(keys), "id int, key string")
+    other = frame(enumerate(["hot", "hot", "cold", None, "unused"]), "n int, key string")
+    expected = dicts(rows.join(other, "key", how))
+    assert_rows(SkewedRows(rows, "key", ["id"]).join(other, how), expected)
 
 
 def test_a_hot_key_is_shared_among_tasks(spark, tight_limits, many_tasks):
@@ -42,7 +44,7 @@ def test_a_hot_key_is_shared_among_tasks(spark, tight_limits, many_tasks):
 def test_a_lookup_broadcasts_only_the_frequent_terms_that_fit(tight_limits):
     entries = [(f"term{n}", 2**n) for n in range(40)]
     lookup = TermLookup(materialize(frame(entries, "term string, n long")), "term", "n")
-    attached = lookup.attach(frame([(term,) for term, _ in entries] + [("unknown",)], "term string"))
+    attached = lookup.attach(frame(zip([*dict(entries), "unknown"]), "term string"))
     assert_rows(attached, entries)
     plan = attached._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" in plan
@@ -50,7 +52,7 @@ def test_a_lookup_broadcasts_only_the_frequent_terms_that_fit(tight_limits):
 
 def test_numbers_run_on_across_tasks(many_tasks):
     names = [f"{n * 7919 % 1000}" for n in range(1000)] + ["𝑥", "ﬁ", ""]
-    numbered = number_rows(frame([(name,) for name in names], "name string"), ["name"], "n", start=5)
+    numbered = number_rows(frame(zip(names), "name string"), ["name"], "n", start=5)
     assert len(numbered.inputFiles()) > 1
     assert_rows(numbered, [(name, n) for n, name in enumerate(sorted(names), 5)])
 

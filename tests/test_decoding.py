@@ -12,7 +12,7 @@ from foliomill.functions.pages import PageSelection, drawn_pages
 from foliomill.operators.decoding import Decoder
 from foliomill.sources.pdf import PlainPdf
 from tests.support.frames import apply, assert_rows, frame
-from tests.support.pdf_files import Page, make_pdf
+from tests.support.pdf_files import INHERITING_FIELD, LINK, Page, make_pdf
 
 
 def shown(*streams: bytes) -> str:
@@ -97,6 +97,25 @@ def test_an_overdue_file_fails_alone_and_keeps_its_page_count():
     )
 
 
+def test_the_full_reader_agrees_with_the_plain_one_on_plain_files():
+    full_pdf = pytest.importorskip("foliomill.sources.full_pdf", exc_type=ImportError)
+    content = make_pdf([Page("", [LINK, INHERITING_FIELD]), Page("")], count=3, flate=True)
+    full, plain = full_pdf.FullPdf(content), PlainPdf(content)
+    assert (full.encrypted, full.declared_pages, full.page_count) == (False, 3, 2)
+    for page_no in (1, 2):
+        assert (full.annotations(page_no), full.text(page_no)) == (plain.annotations(page_no), "")
+
+
+@pytest.mark.parametrize("legacy, first_page", [(False, 1), (True, 2)])
+def test_pages_outside_the_sample_are_never_decoded(legacy, first_page):
+    selection = PageSelection(max_pages=40, leading_pages=1, sample_size=3)
+    (drawn,) = apply(lambda key: drawn_pages(F.lit(50), key, selection, legacy), ["key"])
+    pages = [Page(str(n), damaged=n not in drawn) for n in range(1, 51)]
+    files = frame([("key", make_pdf(pages))], "key string, content binary")
+    text = Decoder().extract(files, "key", selection, legacy=legacy).first()["text"]
+    assert drawn[0] == first_page and text == "".join(f"{n}\f" for n in drawn)
+
+
 def test_every_set_of_pages_is_equally_likely():
     selection = PageSelection(leading_pages=2, sample_size=3)
     draws = apply(lambda key: drawn_pages(F.lit(7), key, selection), range(5000), "int")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from foliomill.functions.mentions import all_mentions, first_sentence_mentions
 from foliomill.functions.pages import PageSelection
 from foliomill.operators.annotating import annotate_texts
-from foliomill.operators.documents import cap_pages, judge_documents, sample_pages
+from foliomill.operators.documents import PAGE_KEY, cap_pages, judge_documents, sample_pages
 from foliomill.operators.entities import unpack_mentions
 from foliomill.plans import documents, entities
 from foliomill.records import FILLABLE, NOT_FILLABLE
@@ -34,7 +34,7 @@ def test_a_sample_holds_the_leading_pages_and_three_others(spark, data_dir):
 
 
 def test_samples_are_even_and_ignore_order_and_copies(spark):
-    pages = spark.range(3000).toDF("pdf_id").withColumn("page_no", F.explode(F.lit([1, 4, 5, 8, 9])))
+    pages = spark.range(3000).select("id", F.explode(F.lit([1, 4, 5, 8, 9]))).toDF(*PAGE_KEY)
     selection = PageSelection(leading_pages=1, sample_size=2)
     samples = dicts(sample_pages(pages, selection))
     counts = Counter(tuple(sample["page_nos"]) for sample in samples)
@@ -73,7 +73,7 @@ def test_an_annotator_error_loses_one_text_only():
 
 
 def test_all_sentences_against_the_first():
-    two = '{"sentences": [{"entitymentions": [{"text": "a"}]}, {"entitymentions": [{"text": "b"}]}]}'
+    two = json.dumps({"sentences": [{"entitymentions": [{"text": name}]} for name in "ab"]})
     cases = {
         two: ([mention("a"), mention("b")], [mention("a")]),
         '{"sentences": [{"entitymentions": []}]}': ([], []),
@@ -88,6 +88,7 @@ def test_all_sentences_against_the_first():
 
 
 def test_members_of_the_wrong_shape_keep_their_positions():
-    answer = '{"sentences": [3, {"entitymentions": "x"}, {"entitymentions": [null, 1, {"text": "a"}]}]}'
+    sentences = [3, {"entitymentions": "x"}, {"entitymentions": [None, 1, {"text": "a"}]}]
+    answer = json.dumps({"sentences": sentences})
     found = unpack_mentions(frame([(1, answer)], "ner_responses"))
     assert_rows(found.select("sentence_no", "mention_no", "text"), [(2, 2, "a")])

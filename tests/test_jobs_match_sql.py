@@ -44,6 +44,7 @@ STATED_IN_SQL = {
     features.vectorize_hashed: features.HASHED_VECTORS_SQL,
     features.vectorize_compat: features.LEGACY_VECTORS_SQL,
     features.vectorize_new_records: features.NEW_RECORD_VECTORS_SQL,
+    features.vectorize_sparse: features.SPARSE_ROWS_SQL,
     features.term_matrix: features.TERM_MATRIX_SQL,
     features.top_terms: features.TOP_TERMS_SQL,
     features.keyword_search: features.SEARCH_HITS_SQL,

@@ -25,7 +25,7 @@ def plain_collections(link_rows) -> list[tuple]:
     while unplaced:
         urls, pages = [unplaced.pop()], set()
         for url in urls:
-            reached = {other for page in pages_of[url] - pages for other in urls_of[page]} & unplaced
+            reached = unplaced & set().union(*(urls_of[page] for page in pages_of[url] - pages))
             pages |= pages_of[url]
             unplaced -= reached
             urls.extend(reached)

@@ -39,7 +39,8 @@ def column_of(data_dir, name: str) -> dict:
 
 
 def dense_tfidf(texts: dict, stop_words=()) -> dict[int, np.ndarray]:
-    counts = {key: plain_text.term_counts(plain_text.words(t), stop_words) for key, t in texts.items()}
+    words = {key: plain_text.words(text) for key, text in texts.items()}
+    counts = {key: plain_text.term_counts(listed, stop_words) for key, listed in words.items()}
     places = {term: at for at, term in enumerate(set().union(*counts.values()))}
     dense = defaultdict(lambda: np.zeros(len(places)))
     for key, vector in plain_text.tfidf(counts).items():
@@ -162,12 +163,14 @@ def test_the_tagger_finds_the_mentions_of_unseen_records(spark, large_dir, tmp_p
     records = read_table(spark, large_dir, "scrape_records")
     unseen = url_fold("pdf_url") == 0
     EntityTagger.fit(records.where(~unseen), "record_id").save(str(tmp_path / "tagger"))
-    found = dicts(EntityTagger.load(str(tmp_path / "tagger")).tag(records.where(unseen), "record_id"))
+    tagger = EntityTagger.load(str(tmp_path / "tagger"))
+    found = dicts(tagger.tag(records.where(unseen), "record_id"))
     texts = column_of(large_dir, "text")
     assert all(texts[m["record_id"]][m["char_begin"] : m["char_end"]] == m["text"] for m in found)
 
     fields = ("record_id", "char_begin", "char_end", "ner")
-    stored = set(records.where(unseen).select("record_id", F.inline("nlp")).select(*fields).collect())
+    stored_mentions = records.where(unseen).select("record_id", F.inline("nlp"))
+    stored = set(stored_mentions.select(*fields).collect())
     last_end = {key: end for key, _, end, _ in sorted(stored)}
     tagged = {tuple(mention[name] for name in fields) for mention in found}
     comparable = {mention for mention in tagged if mention[1] < last_end.get(mention[0], 0)}

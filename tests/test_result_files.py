@@ -49,7 +49,8 @@ def test_writing_replaces_an_earlier_result_and_nothing_else(spark, tmp_path):
 def test_garbled_files_split_as_they_do_by_hand():
     luck = random.Random(5)
     pieces = ["7`p`u`Error`", "7`p`u`Success`s`1`", "`", "`", '"', '""', "\r\n", "\r", "\n", "x"]
-    contents = ["".join(luck.choices([*pieces, "pdf_id"], k=luck.randrange(14))) for _ in range(8000)]
+    pieces.append("pdf_id")
+    contents = ["".join(luck.choices(pieces, k=luck.randrange(14))) for _ in range(8000)]
     files = frame(enumerate(contents), "file int, content string")
     assert_rows(parse_result_files(files).drop("raw_record"), load_files(dicts(files)))
 
@@ -59,7 +60,8 @@ def test_loading_twice_stores_each_record_once(spark, data_dir, tmp_path):
     expected = load_files(files)
     assert_rows(results.load_result_files(spark, data_dir, str(tmp_path), table), expected)
     assert_rows(results.load_result_files(spark, data_dir, str(tmp_path), table), expected)
-    assert_rows(spark.sql(f"SELECT * FROM {table}"), [r for r in expected if not r["reject_reason"]])
+    accepted = [record for record in expected if not record["reject_reason"]]
+    assert_rows(spark.sql(f"SELECT * FROM {table}"), accepted)
     contents = {file["file_path"]: file["content"] for file in files}
     rejects = dicts(spark.table(f"{table}_rejects"))
     assert rejects and all(row["raw_record"] in contents[row["file_path"]] for row in rejects)
@@ -84,10 +86,12 @@ def test_the_order_and_repetition_of_loads_do_not_matter(spark, awkward_dir, tmp
         latest.merge(records.where(load))
     expected = sql_rows(awkward_dir, results.LATEST_RECORDS_SQL)
     assert_rows(latest.table.read().select(*expected[0]), expected)
-    assert_rows(latest.set_aside.read(), dicts(records.where("pdf_url IS NULL OR dl_status = 'Error'")))
+    set_aside = records.where("pdf_url IS NULL OR dl_status = 'Error'")
+    assert_rows(latest.set_aside.read(), dicts(set_aside))
 
 
 def test_each_label_gets_a_folder(spark, awkward_dir, tmp_path):
-    labels = {row["label"] for row in dicts(results.run_label(spark, awkward_dir, f"{tmp_path}/runs"))}
+    runs = results.run_label(spark, awkward_dir, f"{tmp_path}/runs")
+    labels = {run["label"] for run in dicts(runs)}
     folders = {path.name.removeprefix("label=") for path in tmp_path.glob("runs/label=*")}
     assert None in labels and len(folders) == len(labels) and labels - {None} < folders

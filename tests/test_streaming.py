@@ -71,7 +71,7 @@ def test_links_are_scraped_and_numbered_once(awkward_dir, inbox, web):
 
 
 @pytest.mark.parametrize("budget", [0, 22])
-def test_runs_share_one_budget_and_request_nothing_beyond_it(spark, awkward_dir, inbox, web, budget):
+def test_runs_share_a_budget_and_request_nothing_beyond_it(spark, awkward_dir, inbox, web, budget):
     class Watched:
         requested = set()
 
@@ -143,7 +143,8 @@ def test_the_most_recently_written_file_wins(awkward_dir, inbox):
     latest = {r["pdf_url"]: r for r in records if r["pdf_url"] and r["dl_status"] != "Error"}
     job = inbox("result_files").run_with_crash(ResultFileLoader)
     assert_rows(job.result(), latest.values())
-    assert_rows(job.quarantine.read().drop("raw_record"), [r for r in records if r["reject_reason"]])
+    rejected = [record for record in records if record["reject_reason"]]
+    assert_rows(job.quarantine.read().drop("raw_record"), rejected)
 
 
 def test_the_vocabulary_keeps_up(spark, awkward_dir, inbox):

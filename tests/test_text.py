@@ -18,27 +18,33 @@ from foliomill.plans import features, text
 from tests.support import plain_text
 from tests.support.frames import apply, assert_rows, dicts, frame, sql_rows, table_rows
 
-PORTER_PAIRS = """caresses:caress ponies:poni ties:ti caress:caress cats:cat feed:feed agreed:agre
-    plastered:plaster bled:bled motoring:motor sing:sing conflated:conflat troubled:troubl sized:size
-    hopping:hop tanned:tan falling:fall hissing:hiss fizzed:fizz failing:fail filing:file happy:happi
-    sky:sky relational:relat conditional:condit rational:ration valenci:valenc hesitanci:hesit
-    digitizer:digit conformabli:conform radicalli:radic differentli:differ vileli:vile
-    analogousli:analog vietnamization:vietnam predication:predic operator:oper feudalism:feudal
-    decisiveness:decis hopefulness:hope callousness:callous formaliti:formal sensitiviti:sensit
-    sensibiliti:sensibl triplicate:triplic formative:form formalize:formal electriciti:electr
-    electrical:electr goodness:good revival:reviv allowance:allow inference:infer airliner:airlin
-    gyroscopic:gyroscop adjustable:adjust defensible:defens irritant:irrit replacement:replac
-    adjustment:adjust dependent:depend adoption:adopt homologou:homolog communism:commun
-    activate:activ angulariti:angular homologous:homolog effective:effect bowdlerize:bowdler
-    probate:probat rate:rate cease:ceas controll:control roll:roll generalizations:gener
-    oscillators:oscil was:wa is:is apology:apologi possibly:possibli"""
-SNOWBALL_PAIRS = """running:run generously:generous skies:sky dying:die news:news consign:consign
-    consigned:consign consignment:consign consistency:consist consistently:consist consolation:consol
-    consolatory:consolatori consolingly:consol conspicuously:conspicu conspiracy:conspiraci
-    conspirators:conspir constables:constabl knackeries:knackeri kneeling:kneel knightly:knight
-    knitting:knit knives:knive ties:tie cries:cri gas:gas gaps:gap kiwis:kiwi cry:cri by:by say:say
-    innings:inning proceeds:proceed communism:communism arsenal:arsenal apology:apolog
-    luxuriating:luxuri hoped:hope owed:owe hopelessly:hopeless beautifully:beauti was:was"""
+PORTER_PAIRS = """
+    caresses:caress ponies:poni ties:ti caress:caress cats:cat feed:feed agreed:agre
+    plastered:plaster bled:bled motoring:motor sing:sing conflated:conflat troubled:troubl
+    sized:size hopping:hop tanned:tan falling:fall hissing:hiss fizzed:fizz failing:fail
+    filing:file happy:happi sky:sky relational:relat conditional:condit rational:ration
+    valenci:valenc hesitanci:hesit digitizer:digit conformabli:conform radicalli:radic
+    differentli:differ vileli:vile analogousli:analog vietnamization:vietnam predication:predic
+    operator:oper feudalism:feudal decisiveness:decis hopefulness:hope callousness:callous
+    formaliti:formal sensitiviti:sensit sensibiliti:sensibl triplicate:triplic formative:form
+    formalize:formal electriciti:electr electrical:electr goodness:good revival:reviv
+    allowance:allow inference:infer airliner:airlin gyroscopic:gyroscop adjustable:adjust
+    defensible:defens irritant:irrit replacement:replac adjustment:adjust dependent:depend
+    adoption:adopt homologou:homolog communism:commun activate:activ angulariti:angular
+    homologous:homolog effective:effect bowdlerize:bowdler probate:probat rate:rate cease:ceas
+    controll:control roll:roll generalizations:gener oscillators:oscil was:wa is:is
+    apology:apologi possibly:possibli
+"""
+SNOWBALL_PAIRS = """
+    running:run generously:generous skies:sky dying:die news:news consign:consign
+    consigned:consign consignment:consign consistency:consist consistently:consist
+    consolation:consol consolatory:consolatori consolingly:consol conspicuously:conspicu
+    conspiracy:conspiraci conspirators:conspir constables:constabl knackeries:knackeri
+    kneeling:kneel knightly:knight knitting:knit knives:knive ties:tie cries:cri gas:gas gaps:gap
+    kiwis:kiwi cry:cri by:by say:say innings:inning proceeds:proceed communism:communism
+    arsenal:arsenal apology:apolog luxuriating:luxuri hoped:hope owed:owe hopelessly:hopeless
+    beautifully:beauti was:was
+"""
 
 
 def random_texts() -> list[str]:
@@ -48,27 +54,32 @@ def random_texts() -> list[str]:
 
 
 def invented_words() -> list[str]:
-    stems = "b a y ay by yy hop ow ox tr agr sens contr fall gener commun arsen ars café 𝑥o𝑦".split()
-    tables = (stemming.SNOWBALL_STEP_2, stemming.SNOWBALL_STEP_3, stemming.PORTER_STEP_4)
-    suffixes = ["", *"at bl iz e l ll p y".split(), *(suffix for table in tables for suffix in table)]
-    endings = ["", *"s es sses ies ied us ed eed ing ly edly eedly ingly y e ful ness ative".split()]
-    return sorted({"".join(parts) for parts in product(stems, ("", "ol"), suffixes, endings)})
+    stems = "b a y ay by yy hop ow ox tr agr sens contr fall gener commun arsen ars café 𝑥o𝑦"
+    listed = stemming.SNOWBALL_STEP_2 | stemming.SNOWBALL_STEP_3 | stemming.PORTER_STEP_4
+    suffixes = ["", "at", "bl", "iz", "e", "l", "ll", "p", "y", *listed]
+    endings = "s es sses ies ied us ed eed ing ly edly eedly ingly y e ful ness ative"
+    chains = product(stems.split(), ("", "ol"), suffixes, ["", *endings.split()])
+    return sorted(set(map("".join, chains)))
 
 
 def test_tokens_of_a_sentence():
     sentence = "The tax-form, W2, isn't DUE... Pay $1,000.50 at 10:30--or (else)."
     pieces = "The tax-form , W2 , is n't DUE ... Pay $ 1,000.50 at 10:30 -- or ( else ) ."
     assert apply(tokens, [sentence, " \f", None]) == [pieces.split(), [], None]
-    assert apply(words, [sentence, "Café ñu"]) == ["the is due pay at or else".split(), ["café", "ñu"]]
+    assert apply(words, [sentence + " Café ñu"]) == ["the is due pay at or else café ñu".split()]
 
 
-@pytest.mark.parametrize("function, plain", [(tokens, plain_text.tokens), (words, plain_text.words)])
+@pytest.mark.parametrize(
+    "function, plain", [(tokens, plain_text.tokens), (words, plain_text.words)]
+)
 def test_random_texts_split_as_they_do_by_hand(function, plain):
     texts = random_texts()
     assert [(t, got) for t, got in zip(texts, apply(function, texts)) if got != plain(t)] == []
 
 
-@pytest.mark.parametrize("stem, pairs", [(porter_stem, PORTER_PAIRS), (snowball_stem, SNOWBALL_PAIRS)])
+@pytest.mark.parametrize(
+    "stem, pairs", [(porter_stem, PORTER_PAIRS), (snowball_stem, SNOWBALL_PAIRS)]
+)
 def test_published_stems(stem, pairs):
     known = dict(pair.split(":") for pair in pairs.split())
     assert dict(zip(known, apply(stem, known))) == known
