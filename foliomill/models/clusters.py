@@ -1,14 +1,12 @@
-"""Grouping documents without labels: clusters and topics."""
+"""Grouping documents into families by k-means."""
 
 from pyspark.ml import Pipeline
-from pyspark.ml.clustering import LDA, KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, HashingTF, Normalizer
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import IDF, HashingTF, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foliomill.functions.columns import sum_or_zero
-from foliomill.functions.text import is_term
 from foliomill.operators.corpus import Corpus
 from foliomill.operators.joins import TermLookup
 from foliomill.operators.vectors import tfidf_vectors
@@ -16,9 +14,9 @@ from foliomill.workspace import materialize
 
 # The width of the hashed vectors on which clusters are first worked out.
 ROUGH_FEATURES = 2**15
-ROUGH_ITERATIONS = 8
-# About this many documents, drawn anew from the whole corpus, go into each step of a topic model.
-DOCUMENTS_PER_STEP = 2_048
+ROUGH_ITERATIONS = 12
+# Distances that differ by less than this are equal but for rounding.
+_NOISE = 1e-12
 
 
 def cluster_documents(
@@ -42,7 +40,10 @@ def cluster_documents(
 
 
 def _rough_clusters(corpus: Corpus, k: int, seed: int) -> DataFrame:
-    documents = _documents_with_terms(corpus)
+    documents = corpus.stored.term_lists()
+    all_in_one = documents.select(corpus.key, F.lit(0).alias("cluster"))
+    if documents.isEmpty():
+        return all_in_one
     stages = [
         HashingTF(inputCol="terms", outputCol="counts", numFeatures=ROUGH_FEATURES),
         IDF(inputCol="counts", outputCol="weights"),
@@ -53,7 +54,7 @@ def _rough_clusters(corpus: Corpus, k: int, seed: int) -> DataFrame:
     points = materialize(hashed.groupBy("features").count())
     k = points.limit(k).count()
     if k == 1:
-        return documents.select(corpus.key, F.lit(0).alias("cluster"))
+        return all_in_one
     means = KMeans(k=k, seed=seed, initMode="random", maxIter=ROUGH_ITERATIONS, weightCol="count")
     placed = means.fit(points).transform(hashed)
     return placed.select(corpus.key, F.col("prediction").alias("cluster"))
@@ -61,7 +62,7 @@ def _rough_clusters(corpus: Corpus, k: int, seed: int) -> DataFrame:
 
 def _measure(vectors: DataFrame, members: DataFrame, key: str) -> DataFrame:
     """Each document's distance to its cluster's mean, and any cluster that is ``nearer``."""
-    sizes = dict(sorted(members.groupBy("cluster").count().collect()))
+    sizes = dict(sorted(members.groupBy("cluster").count().collect())) or {0: 0}
     slots = range(len(sizes))
     cells = vectors.join(members.hint("shuffle_hash"), key)
     value = F.col("value")
@@ -70,7 +71,7 @@ def _measure(vectors: DataFrame, members: DataFrame, key: str) -> DataFrame:
         cells.groupBy("term").agg(F.count("*").alias("doc_freq"), F.array(*mean).alias("mean"))
     )
     squared_lengths = means.agg(*(F.sum(F.col("mean")[i] ** 2) for i in slots)).first()
-    distances = [1 + squared_lengths[i] - 2 * F.sum(value * F.col("mean")[i]) for i in slots]
+    distances = [1 - 2 * F.sum(value * F.col("mean")[i]) + squared_lengths[i] for i in slots]
     per_document = (
         TermLookup(means, "term", "doc_freq")
         .attach(vectors)
@@ -86,41 +87,5 @@ def _measure(vectors: DataFrame, members: DataFrame, key: str) -> DataFrame:
         "cluster",
         F.lit(list(sizes.values()))[slot].cast("long").alias("cluster_size"),
         F.greatest(own, F.lit(0.0)).alias("distance"),
-        F.when(least < own - 1e-12, nearest).alias("nearer"),
+        F.when(least < own - _NOISE, nearest).alias("nearer"),
     )
-
-
-def model_topics(
-    corpus: Corpus,
-    k: int = 10,
-    vocabulary_size: int = 2**16,
-    iterations: int = 20,
-    terms_shown: int = 10,
-    seed: int = 42,
-) -> DataFrame:
-    """Latent Dirichlet allocation. Returns key, ``topic``, ``share`` and ``leading_terms``.
-
-    Each document with a term gets one row per topic, and its shares sum to 1. The model has one
-    weight per topic and term, so it covers the ``vocabulary_size`` most frequent terms.
-    """
-    documents = _documents_with_terms(corpus)
-    counter = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=vocabulary_size)
-    counter = counter.fit(documents)
-    counts = counter.transform(documents).drop("terms")
-    rate = min(1.0, DOCUMENTS_PER_STEP / documents.count())
-    lda = LDA(k=k, maxIter=iterations, subsamplingRate=rate, learningOffset=1.0, seed=seed)
-    model = lda.fit(counts)
-    vocabulary = counter.vocabulary
-    topics = model.describeTopics(terms_shown).orderBy("topic").collect()
-    leading_terms = F.lit([[vocabulary[i] for i in topic.termIndices] for topic in topics])
-    mix = F.posexplode(vector_to_array("topicDistribution")).alias("topic", "share")
-    shares = model.transform(counts).select(corpus.key, mix)
-    return shares.withColumn("leading_terms", leading_terms[F.col("topic")])
-
-
-def _documents_with_terms(corpus: Corpus) -> DataFrame:
-    terms = F.filter("tokens", is_term).alias("terms")
-    documents = materialize(corpus.tokens().select(corpus.key, terms)).where(F.size("terms") > 0)
-    if documents.isEmpty():
-        raise ValueError("no document has a term")
-    return documents

@@ -1,8 +1,8 @@
 """Finding the most similar known document by the cosine of TF-IDF vectors, without all pairs.
 
 1. Equal texts are searched once, and a text equal to a known one is not searched at all.
-2. Weighted MinHash bands bring similar vectors together. A pair at cosine 0.7 shares a band about
-   19 times in 20, and a pair at 0.8 practically always.
+2. Weighted MinHash bands bring similar vectors together. Two edits of one text share a band
+   about 19 times in 20 at cosine 0.7, and practically always at 0.8.
 3. Near-copies of one template crowd their bands. There a document meets only a few typical
    members, and an exact search then finds any other member that beats these by the tolerance.
 """
@@ -27,6 +27,7 @@ CROWD = 32
 CROWD_DELEGATES = 2
 # The exact search sorts known documents into this many levels of weight still to come.
 REACH_LEVELS = 50
+_NOISE = 1e-9
 
 
 def nearest_known(
@@ -58,7 +59,10 @@ def nearest_known(
 
 
 def _vectors(documents: DataFrame, key: str, distinct: DataFrame) -> DataFrame:
-    """One row per distinct text, with ``codes`` and ``values`` from the rarest term on."""
+    """One row per distinct text, with ``codes`` and ``values`` from the rarest term on.
+
+    ``typicality`` is high for a text that consists mostly of widespread terms.
+    """
     chosen = documents.select(F.col(key).alias("id"), "text").join(distinct, "id", "left_semi")
     cells = tfidf_vectors(Corpus(chosen, "id"), weighed_by=Corpus(documents, key))
     by_rarity = F.sort_array(
@@ -77,16 +81,10 @@ def _search(vectors: DataFrame, threshold: float, tolerance: float) -> DataFrame
     queries = vectors.where(~F.col("known"))
     known = vectors.where("known").withColumnRenamed("id", "known_key")
     members = known.select("known_key", "typicality", F.explode("bands").alias("band"))
-    most_typical = [F.desc("typicality"), "known_key"]
-    leading = first_per_group(members, ["band"], most_typical, CROWD + 1, "rank")
-    index = materialize(
-        leading.withColumn("crowded", F.max("rank").over(Window.partitionBy("band")) > CROWD)
-        .where(~F.col("crowded") | (F.col("rank") <= CROWD_DELEGATES))
-        .select("band", "known_key", "crowded")
-    )
+    index = materialize(_band_index(members))
     met = (
-        queries.select("id", F.explode("bands").alias("band"))
-        .join(index.hint("merge"), "band")
+        SkewedRows(queries.select("id", F.explode("bands").alias("band")), "band", ["id"])
+        .join(index.hint("merge"))
         .groupBy("id", "known_key")
         .agg(F.bool_or("crowded").alias("crowded"))
     )
@@ -97,7 +95,7 @@ def _search(vectors: DataFrame, threshold: float, tolerance: float) -> DataFrame
         .where(F.col("crowded") & (F.col("best") + tolerance < 1))
     )
     needed = F.when(F.col("best") >= threshold, F.col("best") + tolerance).otherwise(threshold)
-    in_crowds = members.join(index.where("crowded").hint("merge"), "band", "left_semi")
+    in_crowds = SkewedRows(members, "band", ["known_key"]).join(index.where("crowded"), "left_semi")
     rivals = _possible_rivals(
         queries.join(open_cases, "id").withColumn("needed", needed),
         known.join(in_crowds.select("known_key").distinct(), "known_key", "left_semi"),
@@ -107,6 +105,17 @@ def _search(vectors: DataFrame, threshold: float, tolerance: float) -> DataFrame
     return newest_per_key(close, "id", ["similarity", "known_key"])
 
 
+def _band_index(members: DataFrame) -> DataFrame:
+    """The known documents to meet in each band: all of them, or the delegates of a crowd."""
+    most_typical = [F.desc("typicality"), "known_key"]
+    return (
+        first_per_group(members, ["band"], most_typical, CROWD + 1, "rank")
+        .withColumn("crowded", F.max("rank").over(Window.partitionBy("band")) > CROWD)
+        .where(~F.col("crowded") | (F.col("rank") <= CROWD_DELEGATES))
+        .select("band", "known_key", "crowded")
+    )
+
+
 def _possible_rivals(queries: DataFrame, known: DataFrame) -> DataFrame:
     """Every pair that can reach the query's ``needed`` similarity.
 
@@ -118,14 +127,15 @@ def _possible_rivals(queries: DataFrame, known: DataFrame) -> DataFrame:
     levels = F.sequence(_reach_level(least_reach), F.lit(REACH_LEVELS - 1))
     probes = (
         _reaches(queries, "id")
-        .where(least_reach <= 1 + 1e-9)
+        .where(least_reach <= 1 + _NOISE)
         .select("id", "code", least_reach.alias("least"), F.explode(levels).alias("level"))
     )
     index = _reaches(known, "known_key").select(
         "known_key", "code", "reach", _reach_level(F.col("reach")).alias("level")
     )
     pairs = probes.join(index.hint("merge"), ["code", "level"])
-    return pairs.where(F.col("reach") >= F.col("least") - 1e-9).select("id", "known_key").distinct()
+    passing = pairs.where(F.col("reach") >= F.col("least") - _NOISE)
+    return passing.select("id", "known_key").distinct()
 
 
 def _reaches(vectors: DataFrame, key: str) -> DataFrame:

@@ -1,26 +1,23 @@
 """A keyed text column seen as documents made of words."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foliomill.functions.columns import sum_or_zero
 from foliomill.functions.text import is_term, ngrams, substring_count, words
 from foliomill.operators.joins import TermLookup
 from foliomill.operators.normalizing import Normalizer
 from foliomill.operators.partitioning import partition_by, spread
 from foliomill.workspace import materialize
 
-TEXTS_PER_PART = 65_536
-
 
 class Corpus:
     """The documents of a table under one :class:`Normalizer`. ``key`` must be unique.
 
-    Work that is grouped by document shuffles the raw texts once by ``key``. That is several times
-    less data than their words, and every later step per document then stays in its task.
+    Work that is grouped by document shuffles the texts once by ``key``. That is several times
+    less data than one row per word, and every later step per document then stays in its task.
     """
 
     def __init__(
@@ -29,38 +26,61 @@ class Corpus:
         key: str,
         text: str = "text",
         normalizer: Normalizer = Normalizer(),
+        split: Callable[[str], Column] = words,
     ):
         self.key = key
         self.normalizer = normalizer
         self.texts = documents.select(key, F.col(text).alias("text"))
+        self._split = split
+
+    @cached_property
+    def stored(self) -> "Corpus":
+        """The same corpus with its words cut out once and stored, for work in several passes."""
+        if self._split is _at_spaces:
+            return self
+        line = F.array_join(self.words(), " ").alias("text")
+        lines = materialize(spread(self.texts, self.key).select(self.key, line))
+        return Corpus(lines, self.key, normalizer=self.normalizer, split=_at_spaces)
 
     def size(self) -> Column:
         """The number of documents, those without text included, as a scalar subquery."""
         return self.texts.agg(F.count("*")).scalar()
 
+    def words(self) -> Column:
+        """The words in a row of ``texts``, before normalizing."""
+        return self._split("text")
+
     def tokens(self, count_removed: bool = False) -> DataFrame:
         """``key`` and ``tokens``: the normalized words in text order; null for a null text.
 
         ``count_removed`` adds ``n_removed``, the number of words that were dropped.
         """
         if self.normalizer.needs_word_table:
-            rows = self._tokens_by_lookup()
+            rows = self.stored._tokens_by_lookup()
         else:
-            listed = spread(self.texts, self.key).withColumn("words", words("text"))
-            rows = listed.withColumns({"tokens": self._kept("words"), "n_words": F.size("words")})
+            kept = F.filter("words", self.normalizer.keeps)
+            listed = spread(self.texts, self.key).withColumn("words", self.words())
+            rows = listed.withColumns({"tokens": kept, "n_words": F.size("words")})
         n_removed = (F.col("n_words") - F.array_size("tokens")).cast("int").alias("n_removed")
         return rows.select(self.key, "tokens", *([n_removed] if count_removed else []))
 
+    def term_lists(self) -> DataFrame:
+        """``key`` and ``terms``, in text order, of the documents that have any."""
+        terms = F.filter("tokens", is_term)
+        # Unlike a filter on the rows, this does not make Spark work the terms out twice.
+        unless_empty = F.filter(F.array(terms), lambda listed: F.size(listed) > 0)
+        return self.tokens().select(self.key, F.explode(unless_empty).alias("terms"))
+
+    def occurrences(self) -> DataFrame:
+        """``key`` and ``term`` for each occurrence of a term, hashed by ``key``."""
+        if self.normalizer.needs_word_table:
+            return self.stored._occurrences_by_lookup()
+        texts = partition_by(self.texts, self.key)
+        return texts.select(self.key, F.explode(self._terms()).alias("term"))
+
     def counts(self) -> DataFrame:
         """``key``, ``term`` and ``occurrences`` for each term of each document."""
-        texts = partition_by(self.texts, self.key)
-        if self.normalizer.needs_word_table:
-            every_word = texts.select(self.key, F.explode(words("text")).alias("word"))
-            tokens = self._word_lookup.attach(every_word, [self.key])
-            found = tokens.where(is_term("token")).withColumnRenamed("token", "term")
-        else:
-            found = texts.select(self.key, F.explode(self._terms()).alias("term"))
-        return found.groupBy(self.key, "term").agg(F.count("*").alias("occurrences"))
+        return self.occurrences().groupBy(self.key, "term").agg(F.count("*").alias("occurrences"))
 
     def frequencies(self) -> DataFrame:
         """``term``, ``doc_freq`` and ``corpus_freq`` for each distinct term."""
@@ -69,11 +89,6 @@ class Corpus:
             return self.counts().groupBy("term").agg(*totals)
         return count_items(spread(self.texts, self.key), self._terms(), "term")
 
-    def token_totals(self) -> DataFrame:
-        """``token`` and ``corpus_freq`` for each distinct token, one-letter ones included."""
-        table = self._word_table.where(F.isnotnull("token"))
-        return table.groupBy("token").agg(F.sum("word_freq").alias("corpus_freq"))
-
     def ngram_frequencies(self, sizes: Sequence[int] = (2, 3)) -> DataFrame:
         """``n``, ``ngram``, ``corpus_freq`` and ``doc_freq`` for each run of consecutive tokens."""
         phrases = F.concat(*(ngrams(F.col("tokens"), n) for n in sizes))
@@ -83,20 +98,17 @@ class Corpus:
 
     def word_frequencies(self) -> DataFrame:
         """``word`` and ``word_freq`` before normalizing. The empty word counts wordless texts."""
-        every_word = spread(self.texts, self.key).select(F.explode_outer(words("text")))
+        every_word = spread(self.texts, self.key).select(F.explode_outer(self.words()))
         word = F.coalesce("col", F.lit("")).alias("word")
         return every_word.groupBy(word).agg(F.count("*").alias("word_freq"))
 
-    def _kept(self, listed: Column | str) -> Column:
-        return F.filter(listed, self.normalizer.keeps)
-
     def _terms(self) -> Column:
-        return F.filter(words("text"), lambda word: is_term(word) & self.normalizer.keeps(word))
+        return F.filter(self.words(), lambda word: is_term(word) & self.normalizer.keeps(word))
 
     def _tokens_by_lookup(self) -> DataFrame:
         # A text without words stays in the join as the empty word, which has no token.
         placed = partition_by(self.texts, self.key).select(
-            self.key, F.isnotnull("text").alias("has_text"), F.posexplode_outer(words("text"))
+            self.key, F.isnotnull("text").alias("has_text"), F.posexplode_outer(self.words())
         )
         kept = F.collect_list(F.when(F.isnotnull("token"), F.struct("pos", "token")))
         in_order = F.when(F.bool_or("has_text"), F.sort_array(kept)["token"])
@@ -106,13 +118,20 @@ class Corpus:
             .agg(in_order.alias("tokens"), F.count("pos").alias("n_words"))
         )
 
-    @cached_property
-    def _word_table(self) -> DataFrame:
-        return materialize(self.normalizer.word_table(self.word_frequencies()))
+    def _occurrences_by_lookup(self) -> DataFrame:
+        texts = partition_by(self.texts, self.key)
+        every_word = texts.select(self.key, F.explode(self.words()).alias("word"))
+        tokens = self._word_lookup.attach(every_word, [self.key])
+        return tokens.where(is_term("token")).select(self.key, F.col("token").alias("term"))
 
     @cached_property
     def _word_lookup(self) -> TermLookup:
-        return TermLookup(self._word_table, "word", "word_freq")
+        table = materialize(self.normalizer.word_table(self.word_frequencies()))
+        return TermLookup(table, "word", "word_freq")
+
+
+def _at_spaces(text: str) -> Column:
+    return F.when(F.col(text) == "", F.array()).otherwise(F.split(text, " "))
 
 
 def count_items(rows: DataFrame, items: Column, name: str) -> DataFrame:
@@ -130,53 +149,3 @@ def count_items(rows: DataFrame, items: Column, name: str) -> DataFrame:
     return members.groupBy(name).agg(
         F.count_if(is_distinct).alias("doc_freq"), F.count_if(~is_distinct).alias("corpus_freq")
     )
-
-
-def with_substring_counts(
-    rows: DataFrame, text: str, substrings: Iterable[str], force_lower: bool | Column = False
-) -> DataFrame:
-    """Add a column ``sub_count_<substring>`` for each literal substring.
-
-    ``force_lower`` counts in the lowercased text. The substrings themselves are never lowercased.
-    """
-    substrings = list(dict.fromkeys(substrings))
-    if len({substring.lower() for substring in substrings}) < len(substrings):
-        raise ValueError("substrings that differ only in case would share a column name")
-    searched = F.when(F.lit(force_lower), F.lower(text)).otherwise(F.col(text))
-    counts = {f"sub_count_{s}": substring_count("_searched", s) for s in substrings}
-    return rows.withColumn("_searched", searched).withColumns(counts).drop("_searched")
-
-
-def concatenate_in_parts(
-    rows: DataFrame,
-    group: Sequence[str],
-    order: str,
-    text: str = "text",
-    texts_per_part: int = TEXTS_PER_PART,
-) -> DataFrame:
-    """Join each group's texts, with no separator, into parts that no group can outgrow.
-
-    ``order`` is a unique whole number. Returns the group, ``part_no``, ``n_texts`` with the count
-    of non-empty texts, and ``corpus``. Read by ascending ``part_no``, the parts give the whole.
-    """
-    part_no = F.call_function("div", F.col(order), F.lit(texts_per_part)).alias("part_no")
-    return rows.groupBy(*group, part_no).agg(
-        F.count_if(F.col(text) != "").alias("n_texts"), _joined(order, text).alias("corpus")
-    )
-
-
-def concatenate(rows: DataFrame, group: Sequence[str], order: str, text: str = "text") -> DataFrame:
-    """Join each group's texts into the one string ``corpus``.
-
-    Parts are sorted and joined in parallel, and only glued here. One Spark value holds at most
-    2 GB, so for larger groups use the result of :func:`concatenate_in_parts` as it is.
-    """
-    return (
-        concatenate_in_parts(rows, group, order, text)
-        .groupBy(*group)
-        .agg(sum_or_zero("n_texts").alias("n_texts"), _joined("part_no", "corpus").alias("corpus"))
-    )
-
-
-def _joined(order: str, text: str) -> Column:
-    return F.array_join(F.sort_array(F.collect_list(F.struct(order, text)))[text], "")

@@ -15,7 +15,7 @@ from foliomill.sources.web import Web
 def download(links: DataFrame, web: Web) -> DataFrame:
     """The web's answers to the ``pdf_url`` values that look like PDFs, one row per address."""
     pdf_links = links.where(urls.is_pdf_link("pdf_url"))
-    return web.fetch(pdf_links.select(urls.request_url("pdf_url").alias("request_url")).distinct())
+    return web.fetch(pdf_links.select(urls.request_url("pdf_url").alias("request_url")))
 
 
 def attach_answers(links: DataFrame, answers: DataFrame, link_key: Sequence[str]) -> DataFrame:

@@ -23,13 +23,13 @@ _UNPACKING_FACTOR = 24
 def keep_matching(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Cut wide ``rows`` down to those whose ``key`` is in ``wanted``, in place if at all possible.
 
-    Up to ``MAX_BROADCAST_HASHES`` keys are broadcast as 8-byte hashes, however long they are, and
-    a chance match of hashes may then let a stray row through. More keys take a shuffle.
+    Up to ``MAX_BROADCAST_HASHES`` distinct keys are broadcast as 8-byte hashes, and a
+    chance match of hashes may then let a stray row through. More keys take a shuffle.
     """
-    if wanted.count() > MAX_BROADCAST_HASHES:
-        return rows.join(wanted, key, "left_semi")
-    hashes = F.broadcast(wanted.select(F.xxhash64(key).alias("_key_hash")))
-    return rows.join(hashes, F.xxhash64(key) == F.col("_key_hash"), "left_semi")
+    hashes = wanted.select(F.xxhash64(key).alias("_key_hash")).distinct()
+    if hashes.count() > MAX_BROADCAST_HASHES:
+        return rows.join(wanted.select(key).distinct(), key, "left_semi")
+    return rows.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_key_hash"), "left_semi")
 
 
 class SkewedRows:

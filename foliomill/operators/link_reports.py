@@ -1,4 +1,4 @@
-"""Reports on a link queue. Repeated links are counted up before any join."""
+"""Reports on a link queue of ``(link_seq, from_page, pdf_url)``."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from foliomill.operators.ordering import newest_per_key
 from foliomill.records import FAILED, FILLABLE, NOT_A_PDF, NOT_FILLABLE, SUCCESS
 from foliomill.sources.pdf import PDF_HEADER
 from foliomill.sources.web import HTTP_OK, Web
+from foliomill.workspace import materialize
 
 # 2^14 registers give a standard error below 1%. Small sets take little room and come out exact.
 SKETCH_BITS = 14
@@ -26,20 +27,17 @@ def summarize_referrers(links: DataFrame, web: Web, decoder: Decoder = Decoder()
         "num_pages",
         document_verdict(F.col("annotated_pages")).alias("is_fillable"),
     )
-
-    def links_with(column: str, value: str) -> Column:
-        return sum_or_zero(F.when(F.col(column) == value, F.col("n_links")))
-
+    status = F.col("dl_status")
     return (
-        attach_answers(_count_pairs(links), files, ["from_page", "pdf_url"])
+        attach_answers(links, files, ["link_seq"])
         .groupBy("from_page")
         .agg(
-            F.sum("n_links").alias("n_links"),
-            links_with("dl_status", SUCCESS).alias("n_downloaded"),
-            links_with("dl_status", FAILED).alias("n_failed"),
-            links_with("dl_status", NOT_A_PDF).alias("n_not_pdf"),
-            sum_or_zero(F.col("num_pages") * F.col("n_links")).alias("total_pages"),
-            links_with("is_fillable", FILLABLE).alias("n_fillable"),
+            F.count("*").alias("n_links"),
+            F.count_if(status == SUCCESS).alias("n_downloaded"),
+            F.count_if(status == FAILED).alias("n_failed"),
+            F.count_if(status == NOT_A_PDF).alias("n_not_pdf"),
+            sum_or_zero("num_pages").alias("total_pages"),
+            F.count_if(F.col("is_fillable") == FILLABLE).alias("n_fillable"),
         )
     )
 
@@ -50,10 +48,8 @@ def catalog_forms(records: DataFrame, links: DataFrame) -> DataFrame:
     judged = records.where(F.isnotnull("pdf_url") & is_clear)
     verdicts = judged.select("pdf_url", "record_id", "scraped_at", "num_pages", "is_fillable")
     newest = newest_per_key(verdicts, "pdf_url", ["scraped_at", "record_id"])
-    reach = (
-        _count_pairs(links)
-        .groupBy("pdf_url")
-        .agg(F.sum("n_links").alias("n_links"), F.count("from_page").alias("n_referrers"))
+    reach = links.groupBy("pdf_url").agg(
+        F.count("*").alias("n_links"), F.count_distinct("from_page").alias("n_referrers")
     )
     forms = newest.where(F.col("is_fillable") == FILLABLE).drop("is_fillable")
     return forms.join(reach, "pdf_url", "left").fillna(0, ["n_links", "n_referrers"])
@@ -61,19 +57,19 @@ def catalog_forms(records: DataFrame, links: DataFrame) -> DataFrame:
 
 def find_broken_links(links: DataFrame, web: Web, records: DataFrame) -> DataFrame:
     """Each page and URL whose download fails, with the ``http_status`` and ``last_success_at``."""
-    pair = ["from_page", "pdf_url"]
-    pairs = _count_pairs(links.where(urls.is_pdf_link("pdf_url")))
+    broken = materialize(
+        attach_answers(links, download(links, web).drop("content"), ["link_seq"])
+        .where(F.col("dl_status") == FAILED)
+        .groupBy("from_page", "pdf_url")
+        .agg(F.count("*").alias("n_links"), F.max("http_status").alias("http_status"))
+    )
     successes = (
         records.where(F.col("dl_status") == SUCCESS)
         .groupBy("pdf_url")
         .agg(F.max("scraped_at").alias("last_success_at"))
     )
-    dated = SkewedRows(pairs, "pdf_url", pair).join(successes, "left")
-    return (
-        attach_answers(dated, download(links, web).drop("content"), pair)
-        .where(F.col("dl_status") == FAILED)
-        .select(*pair, "n_links", "http_status", "last_success_at")
-    )
+    dated = SkewedRows(broken, "pdf_url", ["from_page"]).join(successes, "left")
+    return dated.select(*broken.columns, "last_success_at")
 
 
 def audit_pdf_test(links: DataFrame, files: DataFrame) -> DataFrame:
@@ -122,7 +118,3 @@ def estimate_crawl_size(links: DataFrame) -> DataFrame:
         )
         .select("level", "host", "n_links", *counted)
     )
-
-
-def _count_pairs(links: DataFrame) -> DataFrame:
-    return links.groupBy("from_page", "pdf_url").agg(F.count("*").alias("n_links"))

@@ -20,7 +20,9 @@ def partition_by(rows: DataFrame, *keys: Column | str) -> DataFrame:
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Deal a small input out to all cores. A large one is parallel already and stays in place."""
+    """Deal a few small files out to all cores. Other input is parallel already and stays put."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    small = not rows.isStreaming and reads_at_most(rows, cores * SMALL_INPUT_BYTES_PER_CORE)
+    if rows.isStreaming or len(rows.inputFiles()) >= cores:
+        return rows
+    small = reads_at_most(rows, cores * SMALL_INPUT_BYTES_PER_CORE)
     return partition_by(rows, *keys) if small else rows

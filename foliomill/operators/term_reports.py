@@ -116,7 +116,7 @@ def matrix_sizes(
     """
     cases = {f"term_{at}": case for at, case in enumerate(product(normalizers, (False, True)))}
     stop_list = Normalizer(stop_words=stop_words)
-    table = corpus.word_frequencies()
+    table = corpus.stored.word_frequencies()
     for column, (name, removed) in cases.items():
         if removed:
             table = stop_list.blank_stop_words(table, "token")
@@ -125,7 +125,7 @@ def matrix_sizes(
         table = table.withColumn(column, F.when(is_term("token"), F.col("token")))
     table = materialize(table.drop("token"))
 
-    n_cells = _count_cells(corpus, table, list(cases))
+    n_cells = _count_cells(corpus.stored, table, list(cases))
     rows = [
         F.struct(
             F.lit(name).alias("normalizer"),
@@ -145,7 +145,7 @@ def _count_cells(corpus: Corpus, word_table: DataFrame, columns: Sequence[str])
     codes = [F.when(F.isnotnull(column), F.xxhash64(column)).alias(column) for column in columns]
     lookup = TermLookup(word_table.select("word", "word_freq", *codes), "word", "word_freq")
     distinct_words = partition_by(corpus.texts, corpus.key).select(
-        corpus.key, F.explode(F.array_distinct(words("text"))).alias("word")
+        corpus.key, F.explode(F.array_distinct(corpus.words())).alias("word")
     )
     return (
         lookup.attach(distinct_words, [corpus.key])

@@ -11,7 +11,6 @@ from foliomill.operators.corpus import Corpus
 from foliomill.operators.joins import TermLookup
 from foliomill.operators.normalizing import Normalizer
 from foliomill.operators.ordering import number_rows
-from foliomill.operators.partitioning import partition_by
 from foliomill.workspace import materialize
 
 HASH_BUCKETS = 2**20
@@ -62,7 +61,7 @@ class Vocabulary:
 
 def count_vectors(corpus: Corpus) -> DataFrame:
     """Key, ``term``, ``term_id`` and the term's occurrences as ``value``."""
-    return Vocabulary.fit(corpus).counts(corpus)
+    return Vocabulary.fit(corpus.stored).counts(corpus.stored)
 
 
 def tfidf_vectors(corpus: Corpus, weighed_by: Corpus | None = None) -> DataFrame:
@@ -70,15 +69,18 @@ def tfidf_vectors(corpus: Corpus, weighed_by: Corpus | None = None) -> DataFrame
 
     The term weights come from the corpus itself, or from ``weighed_by``.
     """
-    weights = materialize(_weighted_terms(weighed_by or corpus).drop("corpus_freq"))
+    if weighed_by is None:
+        corpus = weighed_by = corpus.stored
+    weights = materialize(_weighted_terms(weighed_by).drop("corpus_freq"))
     cells = TermLookup(weights, "term", "doc_freq").attach(corpus.counts(), [corpus.key])
     return cells.select(corpus.key, "term", "occurrences", "doc_freq", _tfidf(corpus.key))
 
 
 def hashed_vectors(corpus: Corpus) -> DataFrame:
     """Key, ``bucket`` and unit-length ``value``. A document's vector depends on no other."""
+    totals = hash_counts(corpus.occurrences().withColumn("occurrences", F.lit(1)))
     value = unit_length(F.col("total"), corpus.key).alias("value")
-    return hash_counts(corpus.counts()).select(corpus.key, "bucket", value)
+    return totals.select(corpus.key, "bucket", value)
 
 
 def hash_counts(counts: DataFrame, n_buckets: int = HASH_BUCKETS) -> DataFrame:
@@ -103,17 +105,13 @@ def legacy_vectors(corpus: Corpus) -> DataFrame:
     The vocabulary comes from the normalized words, with each occurrence acting as a document. The
     counts come from the raw text, where ``tax-form`` holds both ``tax`` and ``form``.
     """
-    totals = corpus.token_totals()
+    word_table = materialize(corpus.normalizer.word_table(corpus.word_frequencies()))
+    totals = word_table.dropna().groupBy("token").agg(F.sum("word_freq").alias("corpus_freq"))
     n_tokens = totals.agg(F.sum("corpus_freq")).scalar()
     weights = totals.where(is_term("token")).withColumn("idf", idf(n_tokens, F.col("corpus_freq")))
     vocabulary = materialize(weights.withColumnRenamed("token", "term"))
     lookup = TermLookup(vocabulary, "term", "corpus_freq")
-    counts = (
-        partition_by(corpus.texts, corpus.key)
-        .select(corpus.key, F.explode(alphanumeric_runs("text")).alias("term"))
-        .groupBy(corpus.key, "term")
-        .agg(F.count("*").alias("occurrences"))
-    )
+    counts = Corpus(corpus.texts, corpus.key, split=alphanumeric_runs).counts()
     cells = lookup.attach(counts, [corpus.key])
     return cells.select(corpus.key, "term", "occurrences", _tfidf(corpus.key))
 

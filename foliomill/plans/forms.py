@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliomill.models.classifier import FormClassifier
+from foliomill.models.clusters import cluster_documents
 from foliomill.models.cross_validation import METHODS, CrossValidation
-from foliomill.models.families import cluster_documents, model_topics
 from foliomill.models.labels import area_under_roc, label_texts, url_fold
 from foliomill.models.naive_bayes import NaiveBayes, least_certain
 from foliomill.models.similarity import nearest_known
+from foliomill.models.topics import model_topics
 from foliomill.plans.features import TERM_COUNTS_SQL
 from foliomill.plans.inputs import record_corpus, stop_list
 from foliomill.records import FILLABLE, NOT_FILLABLE

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliomill.functions.text import tokens
-from foliomill.operators.corpus import (
+from foliomill.operators.normalizing import strip_accents
+from foliomill.operators.partitioning import spread
+from foliomill.operators.raw_text import (
     TEXTS_PER_PART,
     concatenate,
     concatenate_in_parts,
     with_substring_counts,
 )
-from foliomill.operators.normalizing import strip_accents
-from foliomill.operators.partitioning import spread
 from foliomill.plans.inputs import fully_normalized_corpus, noun_lexicon, record_corpus, stop_list
 from foliomill.sources.tables import read_table
 

@@ -23,9 +23,9 @@ _OBJECT_TOKEN = re.compile(
         /(?P<name>{_PLAIN}*+)
       | (?P<pointer>\d++)\s++\d++\s++R
       | (?P<number>[+-]?\d++)(?!{_PLAIN})
+      | (?P<unused>\[\d[\d\s.]*+\]|[+-]?\d*+\.\d*+|true|false|null|{_STRING})
       | (?P<open><<|\[)
       | (?P<close>>>|\])
-      | (?P<unused>[+-]?\d*+\.\d*+|true|false|null|{_STRING})
       | (?P<keyword>{_PLAIN}*+)
     )""".encode(),
     re.S | re.X,
@@ -96,8 +96,9 @@ class PlainPdf:
 
     def _read_xref_tables(self) -> dict:
         content = self._content
-        offset = int(_XREF_START.match(content, content.rindex(b"startxref"))[1])
-        trailers = {}
+        if not (stated := _XREF_START.match(content, content.rfind(b"startxref"))):
+            raise ValueError("the file ends before its xref table")
+        offset, trailers = int(stated[1]), {}
         while offset is not None and offset not in trailers:
             if not content.startswith(b"xref", offset):
                 raise ValueError("no classic xref table at the stated offset")
@@ -188,7 +189,7 @@ def _shown_text(program: bytes) -> str:
 def _read_values(data: bytes, at: int) -> tuple[list, bytes, int]:
     """Read values up to the next keyword. Returns them, the keyword and the position after it.
 
-    Strings, reals and booleans play no part in the structure of a file, and are read as ``None``.
+    Strings, coordinates and booleans play no part in a file's structure, and are read as ``None``.
     """
     values, enclosing = [], []
     for token in _OBJECT_TOKEN.finditer(data, at):

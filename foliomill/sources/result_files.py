@@ -5,6 +5,9 @@ a backtick, a double quote or a line break is double-quoted, with inner quotes d
 empty field, so an empty string reads back as null.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,7 +98,8 @@ def parse_result_files(files: DataFrame) -> DataFrame:
 
 def _quoted(field: Column) -> Column:
     enclosed = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.coalesce(F.when(field.rlike('[`"\r\n]'), enclosed), field, F.lit(""))
+    needs_quotes = reduce(or_, map(field.contains, f'"{SEPARATOR}{RECORD_END}'))
+    return F.coalesce(F.when(needs_quotes, enclosed), field, F.lit(""))
 
 
 def _field_value(closed: Column) -> Column:

@@ -27,7 +27,7 @@ class Web(Protocol):
     """Anything that can answer requests."""
 
     def fetch(self, requests: DataFrame) -> DataFrame:
-        """Answer distinct ``request_url`` values with at most one ``ANSWER_SCHEMA`` row each.
+        """Answer each distinct ``request_url`` with at most one row in ``ANSWER_SCHEMA``.
 
         A successful download has ``content`` and no ``download_error``. A request without a row
         got no answer.
@@ -94,7 +94,8 @@ class LiveWeb:
             return content_batches(answers, schema)
 
         connection = F.pmod(F.xxhash64("request_url"), self.connections_per_host)
-        lanes = partition_by(requests.select("request_url"), host("request_url"), connection)
+        distinct = requests.select("request_url").distinct()
+        lanes = partition_by(distinct, host("request_url"), connection)
         return lanes.mapInArrow(download_all, schema)
 
     def _download(self, opener: urllib.request.OpenerDirector, url: str) -> tuple:

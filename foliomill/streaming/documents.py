@@ -33,7 +33,7 @@ class DocumentAssembler(StreamJob):
         # Pages are stored in id order, so this range lets the scan skip most of the old ones.
         lowest, highest = touched.agg(F.min("pdf_id"), F.max("pdf_id")).first()
         nearby = self.pages.read().where(F.col("pdf_id").between(F.lit(lowest), F.lit(highest)))
-        changed = keep_matching(nearby, touched.distinct(), "pdf_id")
+        changed = keep_matching(nearby, touched, "pdf_id")
         self.documents.upsert(assemble_documents(changed), batch_id)
 
     def result(self) -> DataFrame:

@@ -20,6 +20,7 @@ class LinkScraper(StreamJob):
 
     ``budget`` limits the attempts over the whole life of the table. The next id and the budget
     that is left both follow from the stored records, so they cannot get out of step with them.
+    Links beyond the budget are never requested, and a larger budget does not go back for them.
     """
 
     SCHEMA = (
@@ -62,10 +63,12 @@ class LinkScraper(StreamJob):
             super().drain(stream)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id in self.records.loads() or self._budget_is_spent() or batch.isEmpty():
+        if batch_id in self.records.loads() or batch.isEmpty():
             return
-        links = number_links(batch, self.budget, self._next_id())
-        self.records.append(scrape(links, self.web, self.options), batch_id)
+        first_id = self._next_id()
+        if self.budget is None or first_id < self.budget:
+            links = number_links(batch, self.budget, first_id)
+            self.records.append(scrape(links, self.web, self.options), batch_id)
 
     def result(self) -> DataFrame:
         return self.records.read()

@@ -19,7 +19,8 @@ def spark(tmp_path_factory):
         # Off UTC by a fraction of an hour, to show that no job leans on the session's zone.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = build_session("local[*]", settings)
+    # Each task gets a second attempt, as on a cluster.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -1,7 +1,9 @@
 """Building small DataFrames and comparing results."""
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import datetime
 
 import duckdb
@@ -35,6 +37,12 @@ def dicts(rows: DataFrame) -> list[dict]:
     return rows.toArrow().to_pylist()
 
 
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as shown:
+        rows.explain()
+    return shown.getvalue()
+
+
 def table_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 

@@ -13,7 +13,7 @@ from foliomill.operators.joins import SkewedRows, TermLookup
 from foliomill.operators.ordering import number_rows
 from foliomill.sources.stored import AppendTable, KeyedTable
 from foliomill.workspace import materialize, scratch_scope, shared_folder
-from tests.support.frames import assert_rows, dicts, frame
+from tests.support.frames import assert_rows, dicts, frame, physical_plan
 
 VERSIONS = "key string, version int, value string"
 
@@ -46,7 +46,7 @@ def test_a_lookup_broadcasts_only_the_frequent_terms_that_fit(tight_limits):
     lookup = TermLookup(materialize(frame(entries, "term string, n long")), "term", "n")
     attached = lookup.attach(frame(zip([*dict(entries), "unknown"]), "term string"))
     assert_rows(attached, entries)
-    plan = attached._jdf.queryExecution().executedPlan().toString()
+    plan = physical_plan(attached)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" in plan
 
 

@@ -10,11 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from foliomill.models.classifier import FormClassifier
+from foliomill.models.clusters import cluster_documents
 from foliomill.models.cross_validation import CrossValidation
-from foliomill.models.families import model_topics
 from foliomill.models.labels import url_fold
 from foliomill.models.similarity import nearest_known
 from foliomill.models.tagger import EntityTagger
+from foliomill.models.topics import model_topics
 from foliomill.operators.corpus import Corpus
 from foliomill.plans import forms
 from foliomill.records import NOT_FILLABLE
@@ -159,6 +160,11 @@ def test_topics_recover_separate_subjects():
     assert all(set(row["leading_terms"]) <= set(subjects[row["id"] % 2]) for row in main)
 
 
+@pytest.mark.parametrize("group", [cluster_documents, model_topics])
+def test_a_corpus_without_terms_has_no_groups(group):
+    assert group(Corpus(frame([(1, None), (2, "a 1")], "id int, text string"), "id")).isEmpty()
+
+
 def test_the_tagger_finds_the_mentions_of_unseen_records(spark, large_dir, tmp_path):
     records = read_table(spark, large_dir, "scrape_records")
     unseen = url_fold("pdf_url") == 0

@@ -11,8 +11,9 @@ from foliomill.functions import stemming
 from foliomill.functions.stemming import porter_stem, snowball_stem
 from foliomill.functions.text import tokens, words
 from foliomill.operators import normalizing
-from foliomill.operators.corpus import Corpus, concatenate, with_substring_counts
+from foliomill.operators.corpus import Corpus
 from foliomill.operators.normalizing import Normalizer, english_stop_words, strip_accents
+from foliomill.operators.raw_text import concatenate, with_substring_counts
 from foliomill.operators.vectors import dense_counts, vectorize
 from foliomill.plans import features, text
 from tests.support import plain_text
