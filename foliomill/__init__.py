@@ -4,6 +4,40 @@ import sys
 
 from pyspark import cloudpickle
 
+from foliomill.functions.pages import PageSelection
+from foliomill.operators.corpus import Corpus
+from foliomill.operators.decoding import Decoder
+from foliomill.operators.normalizing import Normalizer, NounLexicon, english_stop_words
+from foliomill.operators.raw_text import with_substring_counts
+from foliomill.operators.scraping import (
+    ScrapeOptions,
+    scrape_folder,
+    scrape_to_result_files,
+    texts_from_urls,
+)
+from foliomill.operators.vectors import Vocabulary, vectorize
+from foliomill.session import build_session
+from foliomill.sources.web import LiveWeb, StoredWeb
+
+__all__ = [
+    "Corpus",
+    "Decoder",
+    "LiveWeb",
+    "Normalizer",
+    "NounLexicon",
+    "PageSelection",
+    "ScrapeOptions",
+    "StoredWeb",
+    "Vocabulary",
+    "build_session",
+    "english_stop_words",
+    "scrape_folder",
+    "scrape_to_result_files",
+    "texts_from_urls",
+    "vectorize",
+    "with_substring_counts",
+]
+
 # The few helpers that run in Python workers travel with their tasks, so executors do not need
 # the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

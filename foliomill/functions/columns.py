@@ -14,6 +14,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def array_sum(numbers: Column | str) -> Column:
+    """The sum of an array of whole numbers."""
+    return F.aggregate(numbers, F.lit(0).cast("long"), lambda total, number: total + number)
+
+
 def stable_sum(value: Column) -> Column:
     """Sum doubles in fixed point, so that the result does not depend on the order of the rows.
 

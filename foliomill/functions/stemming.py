@@ -50,7 +50,8 @@ PORTER_STEP_4 = dict.fromkeys(
     "al ance ence er ic able ible ant ement ment ent ion ou ism ate iti ous ive ize".split(), ""
 )
 
-SNOWBALL_STEP_2 = PORTER_STEP_2 | {
+SNOWBALL_STEP_2 = {
+    **{suffix: swap for suffix, swap in PORTER_STEP_2.items() if suffix != "eli"},
     "bli": "ble",
     "ogi": "og",
     "fulli": "ful",

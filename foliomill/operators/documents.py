@@ -5,12 +5,12 @@ Rows that share ``pdf_id`` and ``page_no`` are copies of each other and count on
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from foliomill.functions.columns import sum_or_zero
+from foliomill.functions.columns import array_sum, sum_or_zero
 from foliomill.functions.forms import count_widgets, is_fillable_page, legacy_fillable_page, verdict
-from foliomill.functions.pages import PageSelection, joined_text
+from foliomill.functions.pages import PageSelection, laid_out
 from foliomill.functions.text import has_content, terms
 from foliomill.operators.joins import SkewedRows
 from foliomill.operators.ordering import first_per_group
@@ -32,21 +32,38 @@ FIELD_COUNTS = {
 def assemble_documents(pages: DataFrame) -> DataFrame:
     """``pdf_id``, ``n_pages``, ``has_gaps``, ``scrape_status`` and the joined ``text``.
 
-    Copies are dropped before the shuffle, so a task gathers no more than the text it returns.
+    An ordinary document takes one shuffle. The later pages of a very long one are first joined
+    block by block in many tasks, so that its own task only has to glue the blocks together.
     """
-    ordered = F.sort_array(F.collect_set(F.struct("page_no", "text")))
-    n_pages, numbers = F.size("pages"), F.col("pages.page_no")
-    return (
-        pages.groupBy("pdf_id")
-        .agg(ordered.alias("pages"))
-        .withColumn("text", joined_text(F.col("pages")))
-        .select(
-            "pdf_id",
-            n_pages.cast("long").alias("n_pages"),
-            ((F.array_min(numbers) != 1) | (F.array_max(numbers) != n_pages)).alias("has_gaps"),
-            F.when(F.isnull("text"), FAILED).otherwise(SUCCESS).alias("scrape_status"),
-            "text",
-        )
+    pieces = pages.select(
+        "pdf_id",
+        F.col("page_no").alias("first_page"),
+        F.col("page_no").alias("last_page"),
+        F.lit(1).cast("long").alias("n_pages"),
+        laid_out(F.col("text")).alias("text"),
+    )
+    is_early = F.col("first_page").between(0, PAGES_PER_BLOCK - 1)
+    block = F.floor(F.col("first_page") / PAGES_PER_BLOCK)
+    blocks = _glue(pieces.where(~is_early).groupBy("pdf_id", block))
+    return _glue(pieces.where(is_early).union(blocks).groupBy("pdf_id")).select(
+        "pdf_id",
+        "n_pages",
+        ((F.col("first_page") != 1) | (F.col("last_page") != F.col("n_pages"))).alias("has_gaps"),
+        F.when(F.isnull("text"), FAILED).otherwise(SUCCESS).alias("scrape_status"),
+        "text",
+    )
+
+
+def _glue(pieces: GroupedData) -> DataFrame:
+    """Join the distinct pieces of each group into one piece. One null text makes it all null."""
+    distinct = F.collect_set(F.struct("first_page", "last_page", "n_pages", "text"))
+    is_whole = F.forall("pieces.text", F.isnotnull)
+    return pieces.agg(F.sort_array(distinct).alias("pieces")).select(
+        "pdf_id",
+        F.array_min("pieces.first_page").alias("first_page"),
+        F.array_max("pieces.last_page").alias("last_page"),
+        array_sum("pieces.n_pages").alias("n_pages"),
+        F.when(is_whole, F.array_join("pieces.text", "")).alias("text"),
     )
 
 
@@ -101,7 +118,7 @@ def page_spans(pages: DataFrame) -> DataFrame:
     block = F.floor(F.col("page_no") / PAGES_PER_BLOCK).alias("block")
     held = F.collect_set(F.struct("page_no", size)).alias("held")
     blocks = pages.groupBy("pdf_id", block).agg(held)
-    block_size = F.aggregate("held.size", F.lit(0).cast("long"), lambda total, n: total + n)
+    block_size = array_sum("held.size")
     by_block = Window.partitionBy("pdf_id").orderBy("block")
     within_block = Window.partitionBy("pdf_id", "block").orderBy("page_no")
     block_starts = blocks.select(

@@ -86,7 +86,7 @@ def _find_hot_keys(rows: DataFrame, key: Sequence[str], rows_per_slice: int) ->
     if not heaviest:
         return None
     # Several slices per task even out the luck of hashing slices to tasks.
-    most_slices = 8 * task_count(rows.sparkSession)
+    most_slices = 8 * task_count(rows)
     hot_keys = [
         {"_key_hash": key_hash, "_slices": min(math.ceil(count / rows_per_slice), most_slices)}
         for key_hash, count in heaviest

@@ -10,7 +10,7 @@ from foliomill.records import ERROR
 from foliomill.sources.result_files import parse_result_files
 from foliomill.sources.stored import KeyedTable
 from foliomill.sources.tables import SCHEMAS
-from foliomill.workspace import materialize, scratch_scope
+from foliomill.workspace import materialize, qualified, scratch_scope
 
 
 def parse_and_sort_out(files: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -34,7 +34,8 @@ class ResultTables:
 
     def __init__(self, spark: SparkSession, folder: str, name: str):
         self.spark = spark
-        self.folder = folder
+        # The catalog would look for a relative path under its warehouse.
+        self.folder = qualified(spark, folder)
         self.name = name
         self.rejects_name = f"{name}_rejects"
 

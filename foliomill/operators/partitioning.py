@@ -1,6 +1,6 @@
 """Placing rows in tasks before heavy work."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 
 from foliomill.workspace import reads_at_most
 
@@ -8,21 +8,31 @@ from foliomill.workspace import reads_at_most
 SMALL_INPUT_BYTES_PER_CORE = 32 << 20
 
 
-def task_count(spark: SparkSession) -> int:
-    """The number of tasks for a stage whose cost lies in computing rather than in its bytes."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+def task_count(rows: DataFrame) -> int:
+    """The number of tasks for work on ``rows`` whose cost lies in computing rather than in bytes.
+
+    Left to itself, Spark would merge the tasks of such a stage until they are large in bytes.
+    """
+    if _is_small(rows):
+        return _cores(rows)
+    return max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _cores(rows))
 
 
 def partition_by(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Hash ``rows`` by ``keys``. Later groupings and windows on these keys need no shuffle."""
-    return rows.repartition(task_count(rows.sparkSession), *keys)
+    return rows.repartition(task_count(rows), *keys)
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Deal a few small files out to all cores. Other input is parallel already and stays put."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or len(rows.inputFiles()) >= cores:
-        return rows
-    small = reads_at_most(rows, cores * SMALL_INPUT_BYTES_PER_CORE)
-    return partition_by(rows, *keys) if small else rows
+    if len(rows.inputFiles()) < _cores(rows) and _is_small(rows):
+        return rows.repartition(_cores(rows), *keys)
+    return rows
+
+
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism
+
+
+def _is_small(rows: DataFrame) -> bool:
+    return reads_at_most(rows, _cores(rows) * SMALL_INPUT_BYTES_PER_CORE)

@@ -3,6 +3,7 @@
 import logging
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,19 +79,23 @@ def form_classifier(spark: SparkSession, data_dir: str, output: str | None = Non
     return scored.select("record_id", "label", "held_out", "score", predicted)
 
 
-def form_classifier_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def form_classifier_validation(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Compare count, TF-IDF and hashed features by five-fold cross-validation over URLs.
 
-    Returns the out-of-fold scores, and logs each method's area under the ROC curve.
+    Returns the out-of-fold scores. Each method's area under the ROC curve is logged, and written
+    to ``output`` as JSON.
     """
     labelled = _labelled_texts(spark, data_dir).where(F.isnotnull("label"))
     validation = CrossValidation(labelled.withColumn("fold", url_fold("pdf_url")), "record_id")
-    results = []
-    for method in METHODS:
-        scores = materialize(validation.scores(method))
-        log.info("area under the ROC curve with %s features: %.3f", method, area_under_roc(scores))
-        results.append(scores.select(F.lit(method).alias("method"), "*"))
-    return reduce(DataFrame.union, results)
+    scores = {method: materialize(validation.scores(method)) for method in METHODS}
+    areas = {method: area_under_roc(scored) for method, scored in scores.items()}
+    log.info("area under the ROC curve by method: %s", areas)
+    report = spark.createDataFrame(pa.table({"method": list(areas), "auc": list(areas.values())}))
+    report.write.json(output or new_folder(spark, "validation"))
+    named = (scored.select(F.lit(method).alias("method"), "*") for method, scored in scores.items())
+    return reduce(DataFrame.union, named)
 
 
 def find_flat_forms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,9 +28,18 @@ _NEW_RECORDS_SCHEMA = (
 )
 
 
-def scrape_links(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Record the page count, full text and form verdict of every queued link in result files."""
-    return _scrape_queue(spark, data_dir, output, ScrapeOptions()).select(*_PLAIN_FIELDS, "error")
+def scrape_links(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    options: ScrapeOptions = ScrapeOptions(),
+    budget: int | None = None,
+) -> DataFrame:
+    """Record the page count, text and form verdict of every queued link in result files.
+
+    ``options`` holds the page cap, the sample, the annotator and the switch to the legacy rules.
+    """
+    return _scrape_queue(spark, data_dir, output, options, budget).select(*_PLAIN_FIELDS, "error")
 
 
 def scrape_links_sampled(
@@ -68,7 +77,7 @@ def scrape_links_compat(spark: SparkSession, data_dir: str, output: str | None =
 
 def scrape_live_web(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Scrape every link from its real host. A host that cannot be reached gives ``Failed`` rows."""
-    records = _scrape_queue(spark, data_dir, output, ScrapeOptions(), LiveWeb())
+    records = _scrape_queue(spark, data_dir, output, ScrapeOptions(), web=LiveWeb())
     return records.select(*_PLAIN_FIELDS, "error")
 
 
@@ -111,6 +120,7 @@ def _scrape_queue(
     data_dir: str,
     output: str | None,
     options: ScrapeOptions,
+    budget: int | None = None,
     web: Web | None = None,
 ) -> DataFrame:
     return scrape_to_result_files(
@@ -118,4 +128,5 @@ def _scrape_queue(
         web or stored_web(spark, data_dir),
         output or new_folder(spark, "results"),
         options,
+        budget,
     )

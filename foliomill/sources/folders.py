@@ -7,6 +7,7 @@ per job, and every file gets a row.
 
 from collections.abc import Iterator
 from functools import reduce
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -16,21 +17,21 @@ from pyspark.sql.types import StructType
 
 from foliomill.operators.partitioning import partition_by
 from foliomill.sources.batches import content_batches
-from foliomill.workspace import full_uri, materialize
+from foliomill.workspace import materialize, qualified
 
 
-def open_folder(uri: str) -> fs.FileSystem:
-    """A file system whose paths are relative to the folder at ``uri``."""
-    file_system, base = fs.FileSystem.from_uri(uri)
+def open_folder(root: str) -> fs.FileSystem:
+    """A file system whose paths are relative to ``root``, a folder named with its scheme."""
+    file_system, base = fs.FileSystem.from_uri(quote(root, safe="/:@"))
     return fs.SubTreeFileSystem(base, file_system)
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """One row with the relative ``path`` of each file at any depth under ``root``."""
-    uri = full_uri(spark, root)
+    root = qualified(spark, root)
 
     def list_children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree = open_folder(uri)
+        tree = open_folder(root)
         for folder in (path for batch in batches for path in batch["path"].to_pylist()):
             children = tree.get_file_info(fs.FileSelector(folder))
             paths = pa.array([child.path for child in children], pa.string())
@@ -53,7 +54,7 @@ def read_files(spark: SparkSession, root: str, suffix: str = ".pdf") -> DataFram
 
     ``content`` is null for a file that cannot be opened.
     """
-    uri = full_uri(spark, root)
+    root = qualified(spark, root)
     schema = StructType.fromDDL("path string, content binary")
 
     def read(tree: fs.FileSystem, path: str) -> bytes | None:
@@ -64,7 +65,7 @@ def read_files(spark: SparkSession, root: str, suffix: str = ".pdf") -> DataFram
             return None
 
     def read_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree = open_folder(uri)
+        tree = open_folder(root)
         paths = (path for batch in batches for path in batch["path"].to_pylist())
         return content_batches(((path, read(tree, path)) for path in paths), schema)
 

@@ -1,7 +1,7 @@
 """A reader for PDF files of any make, which needs ``pdfminer.six`` on the executors.
 
 It adds embedded fonts, object streams, empty-password encryption and reading order over columns,
-at a far higher cost per page. Use it as ``Decoder(reader=FullPdf)``.
+at a far higher cost per page. Use it as ``Decoder(full_reader())``.
 """
 
 import io
@@ -14,8 +14,17 @@ try:
     from pdfminer.pdfpage import PDFPage
     from pdfminer.pdfparser import PDFParser
     from pdfminer.pdftypes import PDFObjRef, dict_value, list_value, resolve1
-except ImportError as missing:
-    raise ImportError("this reader needs an extra: pip install 'foliomill[pdf]'") from missing
+except ImportError:
+    INSTALLED = False
+else:
+    INSTALLED = True
+
+
+def full_reader() -> type["FullPdf"]:
+    """The reader class. Raises at once if its library is missing, rather than on every file."""
+    if not INSTALLED:
+        raise ImportError("the full PDF reader needs an extra: pip install 'foliomill[pdf]'")
+    return FullPdf
 
 
 class FullPdf:

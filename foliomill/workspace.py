@@ -66,10 +66,10 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             file_system.delete(path, True)
 
 
-def full_uri(spark: SparkSession, location: str) -> str:
-    """Spell a path out as Spark understands it, with its scheme, for use outside of Spark."""
+def qualified(spark: SparkSession, location: str) -> str:
+    """Spell a path out in full, with its scheme, as Spark's readers and writers understand it."""
     file_system, path = _locate(spark, location)
-    return file_system.makeQualified(path).toUri().toASCIIString()
+    return file_system.makeQualified(path).toString()
 
 
 def list_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:

@@ -1,5 +1,7 @@
 """The three commands, run one after the other."""
 
+import os
+
 from foliomill.cli import main
 from tests.support.frames import assert_rows, dicts
 from tests.support.plain_scraping import scrape_queue
@@ -10,7 +12,8 @@ def test_from_links_to_vectors(spark, awkward_dir, tmp_path, capsys):
     main(f"scrape {links} {tmp_path}/results --stored-web {web} --max-pages 2 --budget 9".split())
     assert "Fillable PDF." in capsys.readouterr().out
 
-    main(f"load {tmp_path}/results {tmp_path}/loaded --table from_cli".split())
+    relative = os.path.relpath(tmp_path)
+    main(f"load {relative}/results {relative}/loaded --table from_cli".split())
     loaded = spark.table("from_cli").select("pdf_id", "pdf_url", "is_fillable", "num_pages_scraped")
     # One file claims two billion pages, which is more than a result file may state.
     scraped = scrape_queue(awkward_dir, cap=2)[:9]

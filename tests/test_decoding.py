@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from foliomill.functions.pages import PageSelection, drawn_pages
 from foliomill.operators.decoding import Decoder
+from foliomill.sources import full_pdf
 from foliomill.sources.pdf import PlainPdf
 from tests.support.frames import apply, assert_rows, frame
 from tests.support.pdf_files import INHERITING_FIELD, LINK, Page, make_pdf
@@ -97,8 +98,8 @@ def test_an_overdue_file_fails_alone_and_keeps_its_page_count():
     )
 
 
+@pytest.mark.skipif(not full_pdf.INSTALLED, reason="needs the pdf extra")
 def test_the_full_reader_agrees_with_the_plain_one_on_plain_files():
-    full_pdf = pytest.importorskip("foliomill.sources.full_pdf", exc_type=ImportError)
     content = make_pdf([Page("", [LINK, INHERITING_FIELD]), Page("")], count=3, flate=True)
     full, plain = full_pdf.FullPdf(content), PlainPdf(content)
     assert (full.encrypted, full.declared_pages, full.page_count) == (False, 3, 2)

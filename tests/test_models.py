@@ -1,6 +1,5 @@
 """The learned models, judged on held-out records or against dense linear algebra."""
 
-import logging
 import random
 from collections import Counter, defaultdict
 from itertools import product
@@ -68,9 +67,9 @@ def test_the_classifier_needs_labels():
         FormClassifier.fit(frame([("text", None), (None, True)], "text string, label boolean"))
 
 
-def test_every_kind_of_feature_validates_well(spark, large_dir, caplog):
-    with caplog.at_level(logging.INFO, forms.log.name):
-        rows = dicts(forms.form_classifier_validation(spark, large_dir))
+def test_every_kind_of_feature_validates_well(spark, large_dir, tmp_path):
+    rows = dicts(forms.form_classifier_validation(spark, large_dir, f"{tmp_path}/report"))
+    reported = dict(spark.read.json(f"{tmp_path}/report").select("method", "auc").collect())
     urls = column_of(large_dir, "pdf_url")
     folds = {(urls[row["record_id"]], row["fold"]) for row in rows}
     sizes = Counter(dict(folds).values())
@@ -79,7 +78,7 @@ def test_every_kind_of_feature_validates_well(spark, large_dir, caplog):
     for method in ("counter", "tfid", "hash"):
         scored = [row for row in rows if row["method"] == method]
         assert sorted((r["record_id"], r["label"]) for r in scored) == sorted(labelled.items())
-        assert auc(scored) >= 0.8 and f"with {method} features" in caplog.text
+        assert auc(scored) >= 0.8 and reported[method] == pytest.approx(auc(scored), abs=1e-3)
 
 
 @pytest.mark.parametrize("method", ["counter", "tfid", "hash"])
