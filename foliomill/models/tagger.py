@@ -37,6 +37,7 @@ class EntityTagger:
     ) -> "EntityTagger":
         """Learn from records whose ``nlp`` lists the mentions in the first sentence of ``text``."""
         taught = records.dropna(subset=["text", "nlp"])
+        # A span without a stored mention is a true counter-example only where mentions were kept.
         sentence_end = F.regexp_instr("text", F.lit(_SENTENCE_END))
         covered = F.greatest(sentence_end, F.array_max("nlp.char_end"))
         spans = _candidate_spans(taught.withColumn("text", F.left("text", covered)), key)

@@ -9,7 +9,7 @@ from foliomill.functions import urls
 from foliomill.operators.joins import SkewedRows
 from foliomill.records import ERROR, FAILED, NOT_A_PDF, SUCCESS
 from foliomill.sources.stored import KeyedTable
-from foliomill.sources.web import Web
+from foliomill.sources.web import HTTP_OK, StoredWeb, Web
 
 
 def download(links: DataFrame, web: Web) -> DataFrame:
@@ -56,3 +56,9 @@ def archive_downloads(links: DataFrame, web: Web, archive: KeyedTable) -> None:
     files = attach_answers(distinct, download(links, web), ["pdf_url"])
     served = files.where(F.col("dl_status") == SUCCESS)
     archive.upsert(served.withColumn("file_name", urls.file_name("pdf_url")))
+
+
+def archive_as_web(archive: KeyedTable) -> StoredWeb:
+    """Answer requests from an archive, so that a later scrape needs no second download."""
+    files = archive.read().select(urls.request_url("pdf_url").alias("url"), "content")
+    return StoredWeb(files.dropDuplicates(["url"]).withColumn("http_status", F.lit(HTTP_OK)))

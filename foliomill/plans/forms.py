@@ -47,6 +47,11 @@ FROM cells LEFT JOIN weights USING (term) GROUP BY record_id, label
 """
 
 
+def save_form_detector(spark: SparkSession, data_dir: str, output: str) -> None:
+    """Train the baseline detector and store it, for scoring links as they are queued."""
+    NaiveBayes.fit(_labelled_texts(spark, data_dir), "record_id").save(output)
+
+
 def form_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred unlabelled documents that the detector is least sure about, to label next."""
     model = NaiveBayes.fit(_labelled_texts(spark, data_dir), "record_id")

@@ -75,9 +75,11 @@ def scrape_links_compat(spark: SparkSession, data_dir: str, output: str | None =
     return _scrape_queue(spark, data_dir, output, options).select(_PLAIN_FIELDS)
 
 
-def scrape_live_web(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def scrape_live_web(
+    spark: SparkSession, data_dir: str, output: str | None = None, web: LiveWeb = LiveWeb()
+) -> DataFrame:
     """Scrape every link from its real host. A host that cannot be reached gives ``Failed`` rows."""
-    records = _scrape_queue(spark, data_dir, output, ScrapeOptions(), web=LiveWeb())
+    records = _scrape_queue(spark, data_dir, output, ScrapeOptions(), web=web)
     return records.select(*_PLAIN_FIELDS, "error")
 
 

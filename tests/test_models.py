@@ -16,7 +16,7 @@ from foliomill.models.similarity import nearest_known
 from foliomill.models.tagger import EntityTagger
 from foliomill.models.topics import model_topics
 from foliomill.operators.corpus import Corpus
-from foliomill.plans import forms
+from foliomill.plans import entities, forms
 from foliomill.records import NOT_FILLABLE
 from foliomill.sources.tables import read_table
 from tests.support import plain_text
@@ -101,6 +101,21 @@ def test_flat_forms_are_found_without_labels(spark, large_dir):
     assert all(0 <= row["score"] <= 1 for row in rows) and auc(rows) >= 0.78
 
 
+@pytest.mark.parametrize(
+    "job, measure",
+    [
+        (forms.form_classifier, "score"),
+        (forms.form_classifier_validation, "score"),
+        (forms.find_flat_forms, "score"),
+        (forms.document_topics, "share"),
+        (entities.entity_model_annotate, "confidence"),
+    ],
+)
+def test_learning_from_odd_rows_gives_proper_chances(spark, awkward_dir, job, measure):
+    chances = [row[measure] for row in dicts(job(spark, awkward_dir))]
+    assert chances and all(0 <= chance <= 1 for chance in chances)
+
+
 def check_nearest(pairs: list[tuple], vectors: dict, known: list, searched: list) -> None:
     known_vectors = np.array([vectors[key] for key in known if key in vectors])
     best = {key: (known_vectors @ vectors[key]).max() for key in searched if key in vectors}

@@ -6,10 +6,10 @@ from functools import partial
 import pyarrow.parquet as pq
 import pytest
 
-from foliomill.models.labels import label_texts
 from foliomill.models.naive_bayes import NaiveBayes
 from foliomill.operators.documents import assemble_documents
 from foliomill.operators.vectors import Vocabulary
+from foliomill.plans.forms import save_form_detector
 from foliomill.plans.inputs import record_corpus, stored_web
 from foliomill.sources.tables import read_stream, read_table
 from foliomill.streaming.documents import DocumentAssembler, ResultFileLoader, VocabularyTracker
@@ -97,9 +97,8 @@ def test_following_a_crawl_ends_by_itself(spark, awkward_dir, inbox, web, budget
 
 
 def test_links_are_scored_by_the_saved_model(spark, awkward_dir, inbox, web, tmp_path):
-    tables = (read_table(spark, awkward_dir, name) for name in ("scrape_records", "form_labels"))
-    model = NaiveBayes.fit(label_texts(*tables), "record_id")
-    model.save(f"{tmp_path}/model")
+    save_form_detector(spark, awkward_dir, f"{tmp_path}/model")
+    model = NaiveBayes.load(spark, f"{tmp_path}/model")
     weights = {row["term"]: row["weight"] for row in dicts(model.weights)}
     expected = scrape_queue(awkward_dir)
     for record in expected:

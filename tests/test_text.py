@@ -14,7 +14,13 @@ from foliomill.operators import normalizing
 from foliomill.operators.corpus import Corpus
 from foliomill.operators.normalizing import Normalizer, english_stop_words, strip_accents
 from foliomill.operators.raw_text import concatenate, with_substring_counts
-from foliomill.operators.vectors import dense_counts, vectorize
+from foliomill.operators.vectors import (
+    dense_counts,
+    hashed_vectors,
+    legacy_vectors,
+    tfidf_vectors,
+    vectorize,
+)
 from foliomill.plans import features, text
 from tests.support import plain_text
 from tests.support.frames import apply, assert_rows, dicts, frame, sql_rows, table_rows
@@ -192,6 +198,18 @@ def test_a_whole_column_concatenates_in_order():
     assert_rows(concatenate(rows.limit(0), [], "at"), [(0, "")])
 
 
+def test_vectors_worked_out_by_hand():
+    documents = frame(enumerate(["Tax form form", "a tax bill", "tax 2018"]), "id int, text string")
+
+    def second_vector(cells) -> dict:
+        return {row[1]: round(row["value"], 6) for row in cells.where("id = 1").collect()}
+
+    corpus = Corpus(documents, "id")
+    assert second_vector(tfidf_vectors(corpus)) == {"bill": 0.861037, "tax": 0.508542}
+    assert second_vector(legacy_vectors(corpus)) == {"bill": 0.815564, "tax": 0.578667}
+    assert second_vector(hashed_vectors(corpus)) == {482684: -0.707107, 417366: 0.707107}
+
+
 @pytest.mark.parametrize("method", ["counter", "tfidf", "hash"])
 def test_texts_without_terms_give_no_vectors(method):
     documents = frame([(1, None), (2, "a 1")], "id int, text string")

@@ -10,21 +10,23 @@ from pyspark.sql import functions as F
 
 from foliomill.functions import urls
 from foliomill.operators.downloads import attach_answers, download
+from foliomill.plans.scraping import scrape_live_web
 from foliomill.sources.web import LiveWeb, web_opener
-from tests.support.frames import apply, assert_rows, frame
+from tests.support.frames import apply, assert_rows, frame, table_rows
+from tests.support.plain_scraping import scrape_queue
 
+# Made-up answers: status, headers and body by path.
+ANSWERS = {
+    "/tax%20f%C3%B6rm.pdf": (200, "", b"%PDF-body"),
+    "/moved.pdf": (302, "Location: /tax%20f%C3%B6rm.pdf", b""),
+    "/loop.pdf": (302, "Location: /loop.pdf", b""),
+    "/local.pdf": (302, "Location: file:///a.pdf", b""),
+    "/huge.pdf": (200, "", b"x" * 101),
+    "/short.pdf": (200, "Content-Length: 50", b"%PDF-"),
+}
 
-def scripted_web(**settings) -> LiveWeb:
-    # Made-up answers: status, headers and body by path.
-    answers = {
-        "/tax%20f%C3%B6rm.pdf": (200, "", b"%PDF-body"),
-        "/moved.pdf": (302, "Location: /tax%20f%C3%B6rm.pdf", b""),
-        "/loop.pdf": (302, "Location: /loop.pdf", b""),
-        "/local.pdf": (302, "Location: file:///a.pdf", b""),
-        "/huge.pdf": (200, "", b"x" * 101),
-        "/short.pdf": (200, "Content-Length: 50", b"%PDF-"),
-    }
 
+def scripted_web(answers: dict, **settings) -> LiveWeb:
     class ScriptedHosts(urllib.request.BaseHandler):
         def default_open(self, request):
             if request.type != "http":
@@ -62,18 +64,28 @@ def test_live_downloads_follow_redirects_and_turn_every_problem_into_a_row(tmp_p
         (None, "Error", None, None),
     ]
     links = frame([row[:1] for row in expected], "pdf_url string")
-    answers = download(links, scripted_web(seconds=1, max_bytes=100))
+    answers = download(links, scripted_web(ANSWERS, seconds=1, max_bytes=100))
     fetched = attach_answers(links, answers, ["pdf_url"])
     assert_rows(fetched.select("pdf_url", "dl_status", "http_status", "content"), expected)
 
 
 def test_a_large_host_is_shared_by_a_limited_number_of_tasks():
     links = frame([(f"http://h.example/{n}.pdf",) for n in range(60)], "pdf_url string")
-    answers = download(links, scripted_web(connections_per_host=4))
+    answers = download(links, scripted_web(ANSWERS, connections_per_host=4))
     tasks = answers.groupBy(F.spark_partition_id()).count().collect()
     assert 1 < len(tasks) <= 4 and sum(task["count"] for task in tasks) == 60
 
 
+def test_a_live_scrape_equals_that_of_the_stored_crawl(spark, awkward_dir):
+    answers = {
+        file["url"].removeprefix("http://h.example"): (200, "", file["content"] or b"")
+        for file in table_rows(awkward_dir, "web_files")
+        if file["http_status"] == 200
+    }
+    records = scrape_live_web(spark, awkward_dir, web=scripted_web(answers))
+    assert_rows(records.drop("error"), scrape_queue(awkward_dir))
+
+
 def test_file_names():
     names = {
         "http://h/x/tax form.pdf?v=1/2#p": "tax_form.pdf",
