@@ -134,8 +134,8 @@ def _run_steps(word: Column, steps: Sequence[Callable[[Column], Column]]) -> Col
 
 
 def _look_up(table: Mapping[str, str], key: Column) -> Column:
-    entries = ",".join(f"{old}:{new}" for old, new in table.items())
-    return F.try_element_at(F.str_to_map(F.lit(entries)), key)
+    olds, news = (F.split(F.lit(",".join(side)), ",") for side in (table, table.values()))
+    return F.try_element_at(F.map_from_arrays(olds, news), key)
 
 
 def _swap_suffix(word: Column, swaps: Mapping[str, str], head: str) -> Column:

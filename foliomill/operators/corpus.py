@@ -42,6 +42,11 @@ class Corpus:
         lines = materialize(spread(self.texts, self.key).select(self.key, line))
         return Corpus(lines, self.key, normalizer=self.normalizer, split=_at_spaces)
 
+    def containing(self, wanted: Sequence[str]) -> "Corpus":
+        """The documents that hold any of the given words."""
+        found = F.exists(self.words(), lambda word: word.isin(list(wanted)))
+        return Corpus(self.texts.where(found), self.key, "text", self.normalizer, self._split)
+
     def size(self) -> Column:
         """The number of documents, those without text included, as a scalar subquery."""
         return self.texts.agg(F.count("*")).scalar()
@@ -100,7 +105,9 @@ class Corpus:
         """``word`` and ``word_freq`` before normalizing. The empty word counts wordless texts."""
         every_word = spread(self.texts, self.key).select(F.explode_outer(self.words()))
         word = F.coalesce("col", F.lit("")).alias("word")
-        return every_word.groupBy(word).agg(F.count("*").alias("word_freq"))
+        counted = every_word.groupBy(word).agg(F.count("*").alias("word_freq"))
+        # These rows are few in bytes but costly to stem, so they are dealt out to all cores.
+        return partition_by(counted, "word", "word_freq")
 
     def _terms(self) -> Column:
         return F.filter(self.words(), lambda word: is_term(word) & self.normalizer.keeps(word))

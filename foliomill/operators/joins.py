@@ -23,12 +23,12 @@ _UNPACKING_FACTOR = 24
 def keep_matching(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Cut wide ``rows`` down to those whose ``key`` is in ``wanted``, in place if at all possible.
 
-    Up to ``MAX_BROADCAST_HASHES`` distinct keys are broadcast as 8-byte hashes, and a
-    chance match of hashes may then let a stray row through. More keys take a shuffle.
+    Up to ``MAX_BROADCAST_HASHES`` distinct keys are broadcast as 8-byte hashes, and a chance match
+    of hashes may then let a stray row through. More keys take a shuffle.
     """
     hashes = wanted.select(F.xxhash64(key).alias("_key_hash")).distinct()
     if hashes.count() > MAX_BROADCAST_HASHES:
-        return rows.join(wanted.select(key).distinct(), key, "left_semi")
+        return rows.join(wanted.select(key).distinct().hint("shuffle_hash"), key, "left_semi")
     return rows.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_key_hash"), "left_semi")
 
 
@@ -99,7 +99,8 @@ class TermLookup:
 
     A vocabulary grows with its corpus, but a small part of it covers nearly all occurrences. So
     the most frequent entries that fit in ``BROADCAST_BYTES`` are broadcast, and only occurrences
-    of the rare rest, none of which is a hot key, go through a shuffle.
+    of the rare rest, none of which is a hot key, go through a shuffle. A term that is common in
+    the documents but missing from the table is left to Spark's adaptive skew join.
     """
 
     def __init__(self, table: DataFrame, key: str, frequency: str):

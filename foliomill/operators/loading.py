@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliomill.functions.times import time_label
-from foliomill.operators.joins import SkewedRows
+from foliomill.operators.joins import SkewedRows, keep_matching
 from foliomill.operators.partitioning import spread
 from foliomill.records import ERROR
 from foliomill.sources.result_files import parse_result_files
@@ -55,8 +55,8 @@ class ResultTables:
         if not self.spark.catalog.tableExists(table):
             records.limit(0).write.mode("ignore").parquet(folder)
             self.spark.catalog.createTable(table, folder, "parquet", records.schema)
-        fresh = records.join(self.spark.table(table), ["file_path", "record_no"], "left_anti")
-        fresh.write.insertInto(table)
+        stored = keep_matching(self.spark.table(table), records, "file_path")
+        records.join(stored, ["file_path", "record_no"], "left_anti").write.insertInto(table)
 
 
 class LatestRecords:

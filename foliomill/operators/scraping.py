@@ -1,8 +1,8 @@
 """Scraping: from links to one record per link.
 
 The costly steps, download, decoding and annotation, run once per distinct address and in one
-stage, so PDF bytes are not shuffled. Their outcome is stored before it is joined back to the
-links, so that nothing is downloaded again however often the records are read.
+stage. Their outcome, without the PDF bytes, is stored before it is joined back to the links, so
+that nothing is downloaded again however often the records are read.
 """
 
 from collections.abc import Sequence

@@ -33,15 +33,18 @@ def best_terms(corpus: Corpus, k: int = 5) -> DataFrame:
 def search(records: DataFrame, searches: Sequence[str], k: int = 20) -> DataFrame:
     """The ``k`` best URLs for each search, each represented by its best record.
 
-    A record's ``score`` is the sum of its TF-IDF values for the words of the search.
+    A record's ``score`` is the sum of its TF-IDF values for the words of the search. Only records
+    that hold one of these words are vectorized, though all count in the weights.
     """
     wanted = (
         records.sparkSession.range(1, numPartitions=1)
         .select(F.explode(F.array_distinct(F.lit(list(searches)))).alias("search"))
         .select("search", F.explode(F.array_distinct(words("search"))).alias("term"))
     )
+    corpus = Corpus(records, "record_id").stored
+    matching = corpus.containing([row.term for row in wanted.collect()])
     scores = (
-        tfidf_vectors(Corpus(records, "record_id"))
+        tfidf_vectors(matching, weighed_by=corpus)
         .join(F.broadcast(wanted), "term")
         .groupBy("search", "record_id")
         .agg(stable_sum(F.col("value")).alias("score"))

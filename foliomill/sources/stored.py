@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foliomill.operators.joins import keep_matching
 from foliomill.operators.ordering import first_per_group, newest_per_key
 from foliomill.workspace import list_paths
 
@@ -91,18 +92,20 @@ class KeyedTable(AppendTable):
         parts = self._parts()
         changes = rows.select(self._empty.columns)
         if self.newest_by:
-            changes = self._newer_than(newest_per_key(changes, self.key, self.newest_by), parts)
+            changes = self._newer_than_stored(changes, parts)
         if len(parts) < self.max_parts:
             self._write(changes, load_no)
         else:
-            on_top = changes.withColumn("load", F.lit(max(self.loads()) + 1))
-            self._write(self._merged(self._read(parts).unionByName(on_top)), load_no, _WHOLE)
+            self._write(self._overlay(self.read(), changes), load_no, _WHOLE)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
         parts = self._parts()
-        rows = self._read(parts)
-        return self._merged(rows) if len(parts) > 1 else rows.drop("load")
+        oldest = self._read(parts[:1]).drop("load")
+        if len(parts) <= 1:
+            return oldest
+        changes = first_per_group(self._read(parts[1:]), [self.key], [F.desc("load")], 1, "_age")
+        return self._overlay(oldest, changes.drop("_age", "load"))
 
     def obsolete_folders(self) -> list[str]:
         """The loads that new readers no longer open, for a retention job to remove."""
@@ -114,11 +117,14 @@ class KeyedTable(AppendTable):
         wholes = [at for at, folder in enumerate(folders) if folder.endswith(_WHOLE)]
         return folders[max(wholes, default=0) :]
 
-    def _newer_than(self, rows: DataFrame, parts: Sequence[str]) -> DataFrame:
+    def _newer_than_stored(self, rows: DataFrame, parts: Sequence[str]) -> DataFrame:
+        newest = newest_per_key(rows, self.key, self.newest_by)
+        if not parts:
+            return newest
         version = F.struct(*self.newest_by)
-        stored = self._read(parts).select(F.col(self.key).alias("_key"), version.alias("_version"))
+        rivals = keep_matching(self._read(parts), rows, self.key).select(self.key, version)
         outdated = (F.col(self.key) == F.col("_key")) & (version <= F.col("_version"))
-        return rows.join(stored, outdated, "left_anti")
+        return newest.join(rivals.toDF("_key", "_version"), outdated, "left_anti")
 
-    def _merged(self, rows: DataFrame) -> DataFrame:
-        return first_per_group(rows, [self.key], [F.desc("load")], 1, "_age").drop("_age", "load")
+    def _overlay(self, older: DataFrame, changes: DataFrame) -> DataFrame:
+        return older.join(changes, self.key, "left_anti").select(older.columns).unionByName(changes)

@@ -4,7 +4,7 @@ import random
 from collections import defaultdict
 from statistics import fmean
 
-from foliomill.operators import link_graph
+from foliomill.operators import components, link_graph
 from foliomill.plans import links
 from foliomill.records import FILLABLE, NOT_FILLABLE
 from tests.support.frames import assert_rows, frame, table_rows
@@ -39,7 +39,7 @@ def test_collections(spark, data_dir):
 
 
 def test_long_chains_and_hubs_join_up_when_no_task_sees_them_whole(monkeypatch):
-    monkeypatch.setattr(link_graph, "EDGES_PER_CHUNK", 100)
+    monkeypatch.setattr(components, "EDGES_PER_CHUNK", 100)
     luck = random.Random(1)
     chain = [(f"{n}.pdf", f"{n + step}.pdf") for n in range(600) for step in (0, 1)]
     hub = [(f"page {n}", "hub.pdf") for n in range(500)]
