@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 from foliomill.operators.partitioning import partition_by
 from foliomill.workspace import materialize
 
+# The longest name that the model can find, in words.
 MAX_SPAN_WORDS = 4
 N_FEATURES = 2**14
 MIN_CONFIDENCE = 0.4
 NO_ENTITY = "O"
 
+# A capitalized word, an amount or an ampersand. A comma before a number stays, as in a date.
 _WORD = r"(?:\p{Lu}[\p{L}'\-]*+|[$€£]?[0-9]++(?:[.,][0-9]++)*+|&)(?:,(?= [0-9]))?"
 _PHRASE = rf"(?<![\p{{L}}\p{{N}}]){_WORD}(?: {_WORD})*+"
 _SENTENCE_END = r"[.!?](?:\s|\z)|\z"

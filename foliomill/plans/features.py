@@ -13,7 +13,7 @@ from foliomill.plans.inputs import fully_normalized_corpus, noun_lexicon, record
 from foliomill.plans.text import KEPT_WORDS_SQL, WORDS_SQL
 from foliomill.records import FILLABLE, NOT_FILLABLE
 from foliomill.sources.tables import read_table
-from foliomill.workspace import new_folder
+from foliomill.workspace import output_folder
 
 MATRIX_TERMS = ("address", "applicant", "fee", "form", "permit", "signature", "tax", "zzz")
 SEARCHES = ("roof permit application", "Property TAX refund", "water meter")
@@ -109,7 +109,7 @@ def vectorize_new_records(
     """Fit and store a vocabulary on the older records, and vectorize the others with it."""
     records = read_table(spark, data_dir, "scrape_records")
     is_old = (F.col("scraped_at") < FITTED_BEFORE).eqNullSafe(True)
-    folder = output or new_folder(spark, "vocabulary")
+    folder = output_folder(spark, output, "vocabulary")
     Vocabulary.fit(Corpus(records.where(is_old), "record_id")).save(folder)
     return Vocabulary.load(spark, folder).tfidf(Corpus(records.where(~is_old), "record_id"))
 

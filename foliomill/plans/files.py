@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from foliomill.functions.forms import is_fillable_page, verdict
 from foliomill.operators.decoding import Decoder
 from foliomill.plans.inputs import served_files
-from foliomill.workspace import materialize, new_folder
+from foliomill.workspace import materialize, output_folder
 
 # A page table should be whole even for a huge file, so only a file that hangs is given up on.
 PATIENT_DECODER = Decoder(seconds=1800)
@@ -31,7 +31,7 @@ def extract_guard(
     files = decoder.extract(served_files(spark, data_dir), "url", annotations=False)
     outcomes = materialize(files.select("url", "scrape_status", "reason", "detail", "text"))
     failures = outcomes.where(F.isnotnull("reason")).select("url", "reason", "detail")
-    failures.write.parquet(output or new_folder(spark, "quarantine"))
+    failures.write.parquet(output_folder(spark, output, "quarantine"))
     return outcomes.drop("detail")
 
 

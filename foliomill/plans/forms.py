@@ -18,7 +18,7 @@ from foliomill.plans.features import TERM_COUNTS_SQL
 from foliomill.plans.inputs import record_corpus, stop_list
 from foliomill.records import FILLABLE, NOT_FILLABLE
 from foliomill.sources.tables import read_table
-from foliomill.workspace import materialize, new_folder
+from foliomill.workspace import materialize, output_folder
 
 log = logging.getLogger(__name__)
 
@@ -77,7 +77,7 @@ def form_classifier(spark: SparkSession, data_dir: str, output: str | None = Non
     """Train a classifier on four fifths of the labelled URLs, save it, and score every text."""
     held_out = F.isnotnull("label") & (url_fold("pdf_url") == 0)
     texts = _labelled_texts(spark, data_dir).withColumn("held_out", held_out)
-    folder = output or new_folder(spark, "form-classifier")
+    folder = output_folder(spark, output, "form-classifier")
     FormClassifier.fit(texts.where(~F.col("held_out"))).save(folder)
     predicted = (F.col("score") >= 0.5).alias("predicted")
     scored = FormClassifier.load(folder).score(texts)
@@ -98,7 +98,7 @@ def form_classifier_validation(
     areas = {method: area_under_roc(scored) for method, scored in scores.items()}
     log.info("area under the ROC curve by method: %s", areas)
     report = spark.createDataFrame(pa.table({"method": list(areas), "auc": list(areas.values())}))
-    report.write.json(output or new_folder(spark, "validation"))
+    report.write.json(output_folder(spark, output, "validation"))
     named = (scored.select(F.lit(method).alias("method"), "*") for method, scored in scores.items())
     return reduce(DataFrame.union, named)
 

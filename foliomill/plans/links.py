@@ -10,7 +10,7 @@ from foliomill.operators.joins import SkewedRows
 from foliomill.plans.inputs import stored_web
 from foliomill.records import FILLABLE, NOT_FILLABLE
 from foliomill.sources.tables import read_table
-from foliomill.workspace import new_folder
+from foliomill.workspace import output_folder
 
 
 def url_prepare(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ FROM ({_ANSWERED_LINKS_SQL})
 
 def pdf_archive(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Archive every linked file, then list the archive with the number of namesakes of each."""
-    archive = open_archive(spark, output or new_folder(spark, "archive"))
+    archive = open_archive(spark, output_folder(spark, output, "archive"))
     links = read_table(spark, data_dir, "pdf_links")
     archive_downloads(links, stored_web(spark, data_dir), archive)
     entries = archive.read().select("pdf_url", "file_name", *_size_and_digest())

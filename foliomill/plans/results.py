@@ -10,12 +10,12 @@ from foliomill.operators.loading import LatestRecords, ResultTables, file_by_run
 from foliomill.operators.partitioning import spread
 from foliomill.sources.result_files import read_result_files, write_result_files
 from foliomill.sources.tables import read_table
-from foliomill.workspace import new_folder
+from foliomill.workspace import output_folder
 
 
 def scrape_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the loaded records as result files, and return those files as they read back."""
-    folder = output or new_folder(spark, "export")
+    folder = output_folder(spark, output, "export")
     write_result_files(spread(read_table(spark, data_dir, "scrape_records"), "record_id"), folder)
     return read_result_files(spark, folder)
 
@@ -32,7 +32,7 @@ def load_result_files(
     spark: SparkSession, data_dir: str, output: str | None = None, table: str | None = None
 ) -> DataFrame:
     """Load raw result files into the catalog table ``table``, and quarantine broken records."""
-    folder = output or new_folder(spark, "loaded")
+    folder = output_folder(spark, output, "loaded")
     tables = ResultTables(spark, folder, table or f"scrape_results_{uuid.uuid4().hex}")
     tables.load(read_table(spark, data_dir, "result_files"))
     return tables.all_records()
@@ -42,7 +42,7 @@ def scrape_table_upsert(
     spark: SparkSession, data_dir: str, output: str | None = None, n_loads: int = 3
 ) -> DataFrame:
     """Merge the records, load by load, into a stored table of the newest record for each URL."""
-    latest = LatestRecords(spark, output or new_folder(spark, "latest-records"))
+    latest = LatestRecords(spark, output_folder(spark, output, "latest-records"))
     latest.backfill(read_table(spark, data_dir, "scrape_records"), n_loads)
     return latest.table.read().select(
         "pdf_url",
@@ -69,7 +69,7 @@ QUALIFY row_number() OVER (
 def run_label(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """File each run's records under a label made from its start time, and count what was filed."""
     records = read_table(spark, data_dir, "scrape_records")
-    filed = file_by_run_label(records, output or new_folder(spark, "runs"))
+    filed = file_by_run_label(records, output_folder(spark, output, "runs"))
     return filed.groupBy("run_id", "label", "label_extended").agg(F.count("*").alias("n_records"))
 
 

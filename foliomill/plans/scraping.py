@@ -19,7 +19,7 @@ from foliomill.records import RECORD_FIELDS
 from foliomill.sources.stored import KeyedTable
 from foliomill.sources.tables import read_table
 from foliomill.sources.web import LiveWeb, Web
-from foliomill.workspace import materialize, new_folder
+from foliomill.workspace import materialize, output_folder
 
 _PLAIN_FIELDS = [name for name in RECORD_FIELDS if name != "nlp"]
 _NEW_RECORDS_SCHEMA = (
@@ -90,7 +90,7 @@ def fetch_and_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scrape_new_links(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Scrape only the URLs that neither the loaded records nor ``output`` have text for."""
-    folder = output or new_folder(spark, "new-records")
+    folder = output_folder(spark, output, "new-records")
     table = KeyedTable(spark, folder, _NEW_RECORDS_SCHEMA, "pdf_url")
     outcome = ["pdf_url", "scrape_status"]
     history = read_table(spark, data_dir, "scrape_records").select(outcome)
@@ -112,7 +112,7 @@ def links_to_features(spark: SparkSession, data_dir: str, output: str | None = N
     corpus = Corpus(documents, "id", normalizer=Normalizer(stop_words=stop_list(spark, data_dir)))
     cells = tfidf_vectors(corpus).join(documents.drop("text").hint("shuffle_hash"), "id")
     features = cells.select("pdf_url", "term", "value", "is_fillable")
-    folder = output or new_folder(spark, "features")
+    folder = output_folder(spark, output, "features")
     features.write.parquet(folder)
     return spark.read.schema(features.schema).parquet(folder)
 
@@ -128,7 +128,7 @@ def _scrape_queue(
     return scrape_to_result_files(
         read_table(spark, data_dir, "pdf_links"),
         web or stored_web(spark, data_dir),
-        output or new_folder(spark, "results"),
+        output_folder(spark, output, "results"),
         options,
         budget,
     )

@@ -20,8 +20,8 @@ _MARKER = re.compile(r"(.*/load=(\d+)/attempt=[^/]+)/_SUCCESS")
 _WHOLE = "-whole"
 
 
-class AppendTable:
-    """A table to which each numbered load adds its rows exactly once."""
+class _LoadFolders:
+    """The numbered loads under ``folder``, each with the columns of ``schema``."""
 
     def __init__(self, spark: SparkSession, folder: str, schema: str):
         self.spark = spark
@@ -34,14 +34,6 @@ class AppendTable:
         found = {int(match[2]): match[1] for match in map(_MARKER.fullmatch, reversed(markers))}
         return dict(sorted(found.items()))
 
-    def append(self, rows: DataFrame, load_no: int | None = None) -> None:
-        """Add a load. Giving the number of a finished load again changes nothing."""
-        self._write(rows, load_no)
-
-    def read(self) -> DataFrame:
-        """The rows of all finished loads."""
-        return self._read(list(self.loads().values())).drop("load")
-
     def last_load(self) -> DataFrame:
         """The rows of the finished load with the highest number."""
         return self._read(list(self.loads().values())[-1:]).drop("load")
@@ -63,7 +55,19 @@ class AppendTable:
         return reader.parquet(*folders).select(layout.columns)
 
 
-class KeyedTable(AppendTable):
+class AppendTable(_LoadFolders):
+    """A table to which each numbered load adds its rows exactly once."""
+
+    def append(self, rows: DataFrame, load_no: int | None = None) -> None:
+        """Add a load. Giving the number of a finished load again changes nothing."""
+        self._write(rows, load_no)
+
+    def read(self) -> DataFrame:
+        """The rows of all finished loads."""
+        return self._read(list(self.loads().values())).drop("load")
+
+
+class KeyedTable(_LoadFolders):
     """A table with one row per non-null ``key``, which loads insert or update.
 
     The row with the greatest ``newest_by`` values wins, in whichever load it comes. Without

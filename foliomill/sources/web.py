@@ -1,11 +1,16 @@
 """Where downloads come from: a stored crawl, or the live web."""
 
+import queue
 import string
+import time
 import urllib.error
 import urllib.parse
 import urllib.request
-from collections.abc import Callable, Iterator
+from collections import defaultdict, deque
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from threading import Lock, Thread
 from typing import Protocol
 
 import pyarrow as pa
@@ -13,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from foliomill.deadline import DEFAULT_SECONDS, Overdue, deadline
+from foliomill.deadline import DEFAULT_SECONDS
 from foliomill.functions.urls import host
 from foliomill.operators.joins import keep_matching
 from foliomill.operators.partitioning import partition_by, spread
@@ -21,6 +26,7 @@ from foliomill.sources.batches import content_batches
 
 HTTP_OK = 200
 ANSWER_SCHEMA = "request_url string, http_status int, content binary, download_error string"
+_CHUNK_BYTES = 1 << 20
 
 
 class Web(Protocol):
@@ -73,45 +79,71 @@ def web_opener() -> urllib.request.OpenerDirector:
 class LiveWeb:
     """Downloads from real hosts.
 
-    The requests for a host are split over at most ``connections_per_host`` tasks, and a task
-    makes one request at a time. That spreads a large host out and also limits the load on it. A
-    download fails once it takes ``seconds`` in all or exceeds ``max_bytes``. A task that is run
-    again downloads again, so turn speculation off.
+    The requests for a host are split over at most ``connections_per_host`` tasks. A task waits on
+    up to ``downloads_per_task`` hosts at once, but on each for only one file at a time. That
+    spreads a large host out and also limits the load on it. A download fails once it takes
+    ``seconds`` in all or exceeds ``max_bytes``. A task that is run again downloads again, so turn
+    speculation off.
     """
 
     seconds: float = DEFAULT_SECONDS
     max_bytes: int = 256 << 20
     connections_per_host: int = 8
+    downloads_per_task: int = 16
     make_opener: Callable[[], urllib.request.OpenerDirector] = web_opener
 
     def fetch(self, requests: DataFrame) -> DataFrame:
         schema = StructType.fromDDL(ANSWER_SCHEMA)
 
-        def download_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            opener = self.make_opener()
-            urls = (url for batch in batches for url in batch["request_url"].to_pylist())
-            answers = ((url, *self._download(opener, url)) for url in urls)
-            return content_batches(answers, schema)
+        def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            wanted = (row for batch in batches for row in batch.to_pylist())
+            return content_batches(self.download_all(wanted), schema)
 
-        connection = F.pmod(F.xxhash64("request_url"), self.connections_per_host)
-        distinct = requests.select("request_url").distinct()
-        lanes = partition_by(distinct, host("request_url"), connection)
-        return lanes.mapInArrow(download_all, schema)
+        lot = F.xxhash64("request_url")
+        distinct = requests.select("request_url").distinct().withColumn("host", host("request_url"))
+        lanes = partition_by(distinct, "host", F.pmod(lot, self.connections_per_host))
+        return lanes.sortWithinPartitions(lot).mapInArrow(answer, schema)
+
+    def download_all(self, requests: Iterable[dict]) -> Iterator[tuple]:
+        """The work of one task: an answer for each ``request_url`` and ``host``, in order."""
+        opener, turns, pending = self.make_opener(), defaultdict(Lock), deque()
+
+        def download_in_turn(url: str, turn: Lock) -> tuple:
+            with turn:
+                return url, *self._download(opener, url)
+
+        with ThreadPoolExecutor(self.downloads_per_task) as pool:
+            for request in requests:
+                turn = turns[request["host"]]
+                pending.append(pool.submit(download_in_turn, request["request_url"], turn))
+                if len(pending) >= self.downloads_per_task:
+                    yield pending.popleft().result()
+            yield from (download.result() for download in pending)
 
     def _download(self, opener: urllib.request.OpenerDirector, url: str) -> tuple:
+        # Socket timeouts cover neither name lookups nor a host that trickles its answer. So the
+        # transfer gets a thread of its own, which is left behind if it is overdue.
+        outcome = queue.SimpleQueue()
+        Thread(target=lambda: outcome.put(self._transfer(opener, url)), daemon=True).start()
+        try:
+            return outcome.get(timeout=self.seconds)
+        except queue.Empty:
+            return None, None, f"no full answer within {self.seconds:g} seconds"
+
+    def _transfer(self, opener: urllib.request.OpenerDirector, url: str) -> tuple:
+        give_up_at, body = time.monotonic() + self.seconds, bytearray()
         try:
             address = urllib.parse.quote(url, safe=string.punctuation)
-            with deadline(self.seconds), opener.open(address) as response:
-                body = response.read(self.max_bytes + 1)
-                if len(body) > self.max_bytes:
-                    return response.status, None, f"larger than {self.max_bytes} bytes"
+            with opener.open(address, timeout=self.seconds) as response:
+                while chunk := response.read1(_CHUNK_BYTES):
+                    body += chunk
+                    if len(body) > self.max_bytes or time.monotonic() > give_up_at:
+                        return response.status, None, "the file is too large or too slow"
                 if len(body) < int(response.headers.get("Content-Length") or 0):
                     return response.status, None, "the answer was cut off"
-                return response.status, body, None
+                return response.status, bytes(body), None
         except urllib.error.HTTPError as refusal:
             refusal.close()
             return refusal.code, None, f"HTTP status {refusal.code}"
-        except Overdue:
-            return None, None, f"no full answer within {self.seconds:g} seconds"
         except Exception as error:
             return None, None, f"{type(error).__name__}: {error}"

@@ -4,6 +4,7 @@ Intermediate results are written there as Parquet. Unlike cached blocks they out
 that made them, and later steps read only the columns they need.
 """
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -12,6 +13,8 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
 # Sizing a table costs one request per file, so tables with more files simply count as large.
 MAX_FILES_TO_SIZE = 64
 
@@ -35,6 +38,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/foliomill/{purpose}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, chosen: str | None, purpose: str) -> str:
+    """Return the folder that the caller chose, or else log and return a new one."""
+    if chosen:
+        return chosen
+    folder = new_folder(spark, purpose)
+    log.info("no output was named, so writing to %s", folder)
+    return folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return the stored copy, which has no lineage.
 

@@ -1,10 +1,10 @@
 """Links and live downloads. The hosts are played by a handler, so nothing leaves the process."""
 
-import email
+import http.client
 import io
 import time
 import urllib.request
-import urllib.response
+from types import SimpleNamespace
 
 from pyspark.sql import functions as F
 
@@ -22,6 +22,8 @@ ANSWERS = {
     "/loop.pdf": (302, "Location: /loop.pdf", b""),
     "/local.pdf": (302, "Location: file:///a.pdf", b""),
     "/huge.pdf": (200, "", b"x" * 101),
+    "/chunked.pdf": (200, "Transfer-Encoding: chunked", b"2\r\n%P\r\n3\r\nDF-\r\n0\r\n\r\n"),
+    "/torn.pdf": (200, "Transfer-Encoding: chunked", b"2\r\n%P\r\n9\r\nDF-"),
     "/short.pdf": (200, "Content-Length: 50", b"%PDF-"),
 }
 
@@ -31,12 +33,13 @@ def scripted_web(answers: dict, **settings) -> LiveWeb:
         def default_open(self, request):
             if request.type != "http":
                 return None
-            time.sleep(60 if request.selector == "/slow.pdf" else 0)
+            time.sleep({"/slow.pdf": 60, "/brief.pdf": 0.3}.get(request.selector, 0))
             status, headers, body = answers.get(request.selector, (404, "", b""))
-            response = urllib.response.addinfourl(
-                io.BytesIO(body), email.message_from_string(headers), request.full_url, status
-            )
-            response.msg = "scripted"
+            head = "\r\n".join(filter(None, [f"HTTP/1.1 {status} Scripted", headers]))
+            wire = io.BytesIO(f"{head}\r\n\r\n".encode() + body)
+            response = http.client.HTTPResponse(SimpleNamespace(makefile=lambda mode: wire))
+            response.begin()
+            response.msg = response.reason
             return response
 
     def make_opener():
@@ -56,6 +59,8 @@ def test_live_downloads_follow_redirects_and_turn_every_problem_into_a_row(tmp_p
         ("http://h.example/local.pdf", "Failed", 302, None),
         ("http://h.example/missing.pdf", "Failed", 404, None),
         ("http://h.example/huge.pdf", "Failed", 200, None),
+        ("http://h.example/chunked.pdf", "Success", 200, b"%PDF-"),
+        ("http://h.example/torn.pdf", "Failed", None, None),
         ("http://h.example/short.pdf", "Failed", 200, None),
         ("http://h.example/slow.pdf", "Failed", None, None),
         ("http://h.example/page.html", "Not a PDF", None, None),
@@ -76,6 +81,16 @@ def test_a_large_host_is_shared_by_a_limited_number_of_tasks():
     assert 1 < len(tasks) <= 4 and sum(task["count"] for task in tasks) == 60
 
 
+def test_a_task_overlaps_hosts_but_not_the_requests_to_one_host():
+    def seconds_for(hosts: list[str]) -> float:
+        requests = [{"request_url": f"http://{host}/brief.pdf", "host": host} for host in hosts]
+        start = time.monotonic()
+        assert len(list(scripted_web(ANSWERS).download_all(requests))) == len(hosts)
+        return time.monotonic() - start
+
+    assert seconds_for([f"{n}.example" for n in range(8)]) < 2.4 <= seconds_for(["h.example"] * 8)
+
+
 def test_a_live_scrape_equals_that_of_the_stored_crawl(spark, awkward_dir):
     answers = {
         file["url"].removeprefix("http://h.example"): (200, "", file["content"] or b"")
