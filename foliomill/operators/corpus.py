@@ -81,7 +81,7 @@ class Corpus:
         if self.normalizer.needs_word_table:
             return self.stored._occurrences_by_lookup()
         texts = partition_by(self.texts, self.key)
-        return texts.select(self.key, F.explode(self._terms()).alias("term"))
+        return self._only_terms(texts.select(self.key, F.explode(self.words()).alias("term")))
 
     def counts(self) -> DataFrame:
         """``key``, ``term`` and ``occurrences`` for each term of each document."""
@@ -92,7 +92,7 @@ class Corpus:
         if self.normalizer.needs_word_table:
             totals = [F.count("*").alias("doc_freq"), F.sum("occurrences").alias("corpus_freq")]
             return self.counts().groupBy("term").agg(*totals)
-        return count_items(spread(self.texts, self.key), self._terms(), "term")
+        return self._only_terms(count_items(spread(self.texts, self.key), self.words(), "term"))
 
     def ngram_frequencies(self, sizes: Sequence[int] = (2, 3)) -> DataFrame:
         """``n``, ``ngram``, ``corpus_freq`` and ``doc_freq`` for each run of consecutive tokens."""
@@ -109,8 +109,9 @@ class Corpus:
         # These rows are few in bytes but costly to stem, so they are dealt out to all cores.
         return partition_by(counted, "word", "word_freq")
 
-    def _terms(self) -> Column:
-        return F.filter(self.words(), lambda word: is_term(word) & self.normalizer.keeps(word))
+    def _only_terms(self, rows: DataFrame) -> DataFrame:
+        # A filter on rows runs in generated code, whereas one inside an array does not.
+        return rows.where(is_term("term") & self.normalizer.keeps(F.col("term")))
 
     def _tokens_by_lookup(self) -> DataFrame:
         # A text without words stays in the join as the empty word, which has no token.
