@@ -9,6 +9,7 @@ from foliomill.functions.columns import sum_or_zero
 from foliomill.functions.urls import host
 from foliomill.operators.joins import SkewedRows
 from foliomill.operators.ordering import number_rows
+from foliomill.operators.totals import with_overall_row
 from foliomill.records import ERROR, FILLABLE, SUCCESS
 
 # A quantile's rank is off by at most the number of values divided by this.
@@ -94,7 +95,7 @@ def audit_runs(records: DataFrame) -> DataFrame:
 def roll_up_hosts(records: DataFrame) -> DataFrame:
     """Totals per host and download status, per host, and overall, told apart by ``level``."""
     level = F.when(F.grouping("host") == 1, "all").when(F.grouping("dl_status") == 1, "host")
-    return (
+    totals = (
         records.withColumn("host", host("pdf_url"))
         .rollup("host", "dl_status")
         .agg(
@@ -106,6 +107,7 @@ def roll_up_hosts(records: DataFrame) -> DataFrame:
             sum_or_zero("num_pages").alias("total_pages"),
         )
     )
+    return with_overall_row(totals.select("level", *totals.drop("level").columns), records)
 
 
 def size_quantiles(records: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:

@@ -10,6 +10,7 @@ from foliomill.operators.decoding import Decoder
 from foliomill.operators.downloads import attach_answers, download
 from foliomill.operators.joins import SkewedRows
 from foliomill.operators.ordering import newest_per_key
+from foliomill.operators.totals import with_overall_row
 from foliomill.records import FAILED, FILLABLE, NOT_A_PDF, NOT_FILLABLE, SUCCESS
 from foliomill.sources.pdf import PDF_HEADER
 from foliomill.sources.web import HTTP_OK, Web
@@ -106,9 +107,9 @@ def estimate_crawl_size(links: DataFrame) -> DataFrame:
         merged = F.hll_union_agg(column)
         return F.hll_sketch_estimate(F.hll_union(merged, merged))
 
-    return (
-        links.where(urls.is_pdf_link("pdf_url"))
-        .groupBy(urls.host("pdf_url").alias("host"))
+    pdf_links = links.where(urls.is_pdf_link("pdf_url"))
+    totals = (
+        pdf_links.groupBy(urls.host("pdf_url").alias("host"))
         .agg(F.count("*").alias("n_links"), *(sketch(c).alias(c) for c in counted.values()))
         .rollup("host")
         .agg(
@@ -116,5 +117,5 @@ def estimate_crawl_size(links: DataFrame) -> DataFrame:
             F.sum("n_links").alias("n_links"),
             *(estimate(column).alias(name) for name, column in counted.items()),
         )
-        .select("level", "host", "n_links", *counted)
     )
+    return with_overall_row(totals.select("level", "host", "n_links", *counted), pdf_links)

@@ -84,8 +84,7 @@ FROM (SELECT run_id, make_timestamp(epoch_us(min(scraped_at))) AS began, count(*
 
 def host_status_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loaded records by host and download status, with subtotals and a grand total."""
-    totals = history.roll_up_hosts(read_table(spark, data_dir, "scrape_records"))
-    return totals.select("level", *(name for name in totals.columns if name != "level"))
+    return history.roll_up_hosts(read_table(spark, data_dir, "scrape_records"))
 
 
 HOST_TOTALS_SQL = """

@@ -6,9 +6,10 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
+from foliomill.operators.history import roll_up_hosts
 from foliomill.operators.link_reports import estimate_crawl_size
 from foliomill.plans import links, results
-from tests.support.frames import assert_rows, dicts, table_rows
+from tests.support.frames import assert_rows, dicts, frame, table_rows
 
 
 def test_distinct_counts_per_host(spark, data_dir):
@@ -36,6 +37,13 @@ def test_repeating_links_changes_no_estimate(spark):
     assert_rows(estimate_crawl_size(queue.union(queue).repartition(5)).drop("n_links"), once)
 
 
+def test_nothing_to_count_gives_zeros():
+    unreferred = frame([(1, None, "a.pdf", None)], "pdf_links")
+    assert_rows(estimate_crawl_size(unreferred), [("all", None, 1, 1, 0), ("host", None, 1, 1, 0)])
+    assert_rows(estimate_crawl_size(frame([], "pdf_links")), [("all", None, 0, 0, 0)])
+    assert_rows(roll_up_hosts(frame([], "scrape_records")), [("all", None, None, 0, 0, 0, 0, 0)])
+
+
 def test_size_quantiles(spark, data_dir):
     groups = defaultdict(list)
     for record in table_rows(data_dir, "scrape_records"):
