@@ -2,10 +2,11 @@
 
 from pyspark.sql import Column, DataFrame
 
-from foliomill.workspace import reads_at_most
+from foliomill.workspace import input_bytes, reads_at_most
 
 # Below this much input per core, files have too few row groups to keep every core busy.
-SMALL_INPUT_BYTES_PER_CORE = 32 << 20
+SMALL_INPUT_BYTES_PER_CORE = 16 << 20
+INPUT_BYTES_PER_TASK = 32 << 20
 
 
 def task_count(rows: DataFrame) -> int:
@@ -15,7 +16,8 @@ def task_count(rows: DataFrame) -> int:
     """
     if _is_small(rows):
         return _cores(rows)
-    return max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _cores(rows))
+    configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, _cores(rows), (input_bytes(rows) or 0) // INPUT_BYTES_PER_TASK)
 
 
 def partition_by(rows: DataFrame, *keys: Column | str) -> DataFrame:

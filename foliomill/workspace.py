@@ -7,16 +7,20 @@ that made them, and later steps read only the columns they need.
 import logging
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
 
-# Sizing a table costs one request per file, so tables with more files simply count as large.
-MAX_FILES_TO_SIZE = 64
+# Small row groups bound a writer's memory and let later steps split a file over tasks.
+_SCRATCH_FORMAT = {"compression": "zstd", "parquet.block.size": 32 << 20}
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# What Spark reports for a source that it cannot measure, such as a database table.
+_UNKNOWN_SIZE = 2**63 - 1
 
 _scoped_tables: ContextVar[list[str] | None] = ContextVar("scoped_tables", default=None)
 
@@ -27,7 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="foliomill-"))
     return context.getCheckpointDir()
@@ -50,27 +54,23 @@ def output_folder(spark: SparkSession, chosen: str | None, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return the stored copy, which has no lineage.
 
-    The copy lasts until the enclosing :func:`scratch_scope` or the application ends.
+    The copy lasts until the enclosing :func:`scratch_scope` or the application ends. The shuffle
+    files that went into it are released at once.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, "scratch")
-    rows.write.parquet(folder)
-    scope = _scoped_tables.get()
-    if scope is None:
-        file_system, path = _locate(spark, folder)
-        file_system.deleteOnExit(path)
-    else:
-        scope.append(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _store(rows, _scoped_tables.get())
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Drop the tables that :func:`materialize` makes inside the block when it ends."""
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Drop the tables that :func:`materialize` makes inside the block when it ends.
+
+    The block gets a function like ``materialize`` for the results that must outlast it.
+    """
     made: list[str] = []
+    keep = partial(_store, scope=_scoped_tables.get())
     token = _scoped_tables.set(made)
     try:
-        yield
+        yield keep
     finally:
         _scoped_tables.reset(token)
         for folder in made:
@@ -78,6 +78,23 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             file_system.delete(path, True)
 
 
+def _store(rows: DataFrame, scope: list[str] | None) -> DataFrame:
+    spark = rows.sparkSession
+    folder = new_folder(spark, "scratch")
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, True)
+    try:
+        rows.write.options(**_SCRATCH_FORMAT).parquet(folder)
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
+    if scope is None:
+        file_system, path = _locate(spark, folder)
+        file_system.deleteOnExit(path)
+    else:
+        scope.append(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """Spell a path out in full, with its scheme, as Spark's readers and writers understand it."""
     file_system, path = _locate(spark, location)
@@ -91,14 +108,18 @@ def list_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
 
 
+def input_bytes(rows: DataFrame) -> int | None:
+    """The size of the files behind ``rows``, as Spark listed them, or None if there are none."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sources = (leaves.apply(index) for index in range(leaves.size()))
+    sizes = [int(s.stats().sizeInBytes()) for s in sources if s.nodeName() == "LogicalRelation"]
+    return sum(sizes) if sizes and max(sizes) < _UNKNOWN_SIZE else None
+
+
 def reads_at_most(rows: DataFrame, n_bytes: int) -> bool:
     """Tell whether the files behind ``rows`` are known to hold no more than ``n_bytes``."""
-    files = rows.inputFiles()
-    if not 0 < len(files) <= MAX_FILES_TO_SIZE:
-        return False
-    spark = rows.sparkSession
-    located = (_locate(spark, spark._jvm.java.net.URI(file)) for file in files)
-    return sum(system.getFileStatus(path).getLen() for system, path in located) <= n_bytes
+    size = input_bytes(rows)
+    return size is not None and size <= n_bytes
 
 
 def _locate(spark: SparkSession, location) -> tuple:
