@@ -14,22 +14,27 @@ ROWS_PER_SLICE = 10_000
 # Only the heaviest keys are split. Any other key holds at most 1/MAX_HOT_KEYS of the rows.
 MAX_HOT_KEYS = 10_000
 
-MAX_BROADCAST_HASHES = 4_000_000
+FILTER_WORDS = 1 << 21
 BROADCAST_BYTES = 96 << 20
 # A stored table that fits the budget even after growing this much in memory is not measured.
 _UNPACKING_FACTOR = 24
 
 
 def keep_matching(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Cut wide ``rows`` down to those whose ``key`` is in ``wanted``, in place if at all possible.
+    """Drop, without moving any, nearly all of the wide ``rows`` whose ``key`` is not in ``wanted``.
 
-    Up to ``MAX_BROADCAST_HASHES`` distinct keys are broadcast as 8-byte hashes, and a chance match
-    of hashes may then let a stray row through. More keys take a shuffle.
+    The wanted keys are broadcast as a Bloom filter of at most ``FILTER_WORDS`` 64-bit words, however
+    many they are. No matching row is lost. Of the others, 1 in 10,000 passes at a million keys and
+    1 in 75 at ten million, so reduce the rows to what is needed and then join them exactly.
     """
-    hashes = wanted.select(F.xxhash64(key).alias("_key_hash")).distinct()
-    if hashes.count() > MAX_BROADCAST_HASHES:
-        return rows.join(wanted.select(key).distinct().hint("shuffle_hash"), key, "left_semi")
-    return rows.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_key_hash"), "left_semi")
+    code = F.xxhash64(key)
+    word_no = F.pmod(F.shiftright(code, 18), F.lit(FILTER_WORDS))
+    places = (F.shiftright(code, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
+    first, second, third = (F.call_function("shiftleft", F.lit(1).cast("long"), p) for p in places)
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    words = wanted.groupBy(word_no.alias("_word_no")).agg(F.bit_or(bits).alias("_bits"))
+    is_set = (word_no == F.col("_word_no")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), is_set, "left_semi")
 
 
 class SkewedRows:
@@ -100,7 +105,7 @@ class TermLookup:
     A vocabulary grows with its corpus, but a small part of it covers nearly all occurrences. So
     the most frequent entries that fit in ``BROADCAST_BYTES`` are broadcast, and only occurrences
     of the rare rest, none of which is a hot key, go through a shuffle. A term that is common in
-    the documents but missing from the table is left to Spark's adaptive skew join.
+    the documents but missing from the table, such as a stop word, is split over tasks.
     """
 
     def __init__(self, table: DataFrame, key: str, frequency: str):
@@ -125,7 +130,7 @@ class TermLookup:
         if self._rare is None:
             return frequent
         others = rows.join(F.broadcast(self._frequent.select(self._key)), self._key, "left_anti")
-        rare = others.join(self._rare.hint("merge"), self._key)
+        rare = SkewedRows(others, self._key, rows.columns).join(self._rare.hint("merge"))
         return frequent.unionByName(partition_by(rare, *partitioned_by) if partitioned_by else rare)
 
 

@@ -25,15 +25,21 @@ def spark(tmp_path_factory):
     return session
 
 
+def tables_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return tables_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir():
     """Tables with enough labelled records to judge a model."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return tables_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -47,7 +53,7 @@ def awkward_dir(spark, tmp_path_factory):
 def tight_limits(spark, monkeypatch):
     """Shrinks every size limit, so that a few rows take the paths meant for very many."""
     monkeypatch.setattr(joins, "ROWS_PER_SLICE", 2)
-    monkeypatch.setattr(joins, "MAX_BROADCAST_HASHES", 3)
+    monkeypatch.setattr(joins, "FILTER_WORDS", 1)
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 600)
     monkeypatch.setattr(documents, "PAGES_PER_BLOCK", 4)
     monkeypatch.setattr(entities, "STRETCH_CHARS", 4)
