@@ -34,16 +34,21 @@ def map_slices(rows: DataFrame, work: Callable[..., Sequence], schema: str) -> D
     return rows.mapInArrow(each_slice, schema)
 
 
-def map_values(work: Callable, result_type: str, *columns: Column | str) -> Column:
-    """The column of ``work(*values)``, computed once however often its fields are used."""
+def map_columns(work: Callable[..., Sequence], result_type: str, *columns: Column | str) -> Column:
+    """The column that ``work`` makes of each slice, computed once however often it is used."""
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
-    def each_value(*arrays: pa.Array) -> pa.Array:
+    def each_slice(*arrays: pa.Array) -> pa.Array:
         batch = pa.record_batch({str(index): array for index, array in enumerate(arrays)})
-        parts = [pa.array(list(map(work, *values)), arrow_type) for values in slices(batch)]
+        parts = [pa.array(work(*values), arrow_type) for values in slices(batch)]
         return pa.chunked_array(parts, arrow_type).combine_chunks()
 
-    return F.arrow_udf(each_value, result_type).asNondeterministic()(*columns)
+    return F.arrow_udf(each_slice, result_type).asNondeterministic()(*columns)
+
+
+def map_values(work: Callable, result_type: str, *columns: Column | str) -> Column:
+    """Like :func:`map_columns`, for ``work`` that takes the values of one row."""
+    return map_columns(lambda *values: list(map(work, *values)), result_type, *columns)
 
 
 def rows_of_each(keys: Sequence[int], tables: Sequence[Sequence[np.ndarray]]) -> list[np.ndarray]:

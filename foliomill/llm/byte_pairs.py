@@ -8,22 +8,22 @@ others are exploded and shuffled.
 
 import base64
 import heapq
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructType
 
-from foliomill.llm.batches import map_slices, map_values
+from foliomill.llm.batches import map_columns, map_slices, map_values
 from foliomill.llm.pretokens import PreTokens, concatenate
 from foliomill.llm.tables import unique_texts
-from foliomill.llm.tokenizing import pack_ids
+from foliomill.llm.tokenizing import ID_TYPE, pack_ids
 from foliomill.workspace import materialize, scratch_scope
 
 # The words and ids that are broadcast hold no more than this, as measured.
@@ -39,7 +39,7 @@ class BytePairCodec:
         self._ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
 
     def encode(self, docs: DataFrame) -> DataFrame:
-        """``doc_id``, the array ``ids``, and ``packed``: the same as little-endian 32-bit numbers.
+        """``doc_id`` and ``ids``, a binary value of little-endian unsigned 32-bit numbers.
 
         There are no special tokens, so a null or empty text has no ids. Document ids are treated
         as the package describes.
@@ -62,33 +62,18 @@ class BytePairCodec:
         return map_slices(
             compressed.join(rare, "doc_id", "left"),
             partial(_reassemble, common),
-            "doc_id long, ids array<int>, packed binary",
+            "doc_id long, ids binary",
         )
 
-    def decode(self, rows: DataFrame) -> DataFrame:
-        """Replace the array ``ids`` of each row by ``decoded``, the bytes that it stands for.
+    def decode(self, ids: Column | str) -> Column:
+        """The bytes that packed ids stand for. Null gives none, and an unknown id gives U+FFFD.
 
-        A null or empty array gives no bytes, a null id is skipped, and an unknown id gives U+FFFD.
-        The token table is as small as the rank file, so it is broadcast and each row's tokens stay
-        together and in order.
+        The table of each token's bytes is as small as the rank file. It travels to the tasks, and
+        the ids are hash-joined to it in Arrow, so they never become rows of their own.
         """
-        ids = pa.array(self._ranks.values(), pa.int32())
-        tokens = rows.sparkSession.createDataFrame(pa.table({"id": ids, "bytes": [*self._ranks]}))
-        others = rows.drop("ids", "decoded")
-        # A row number makes Spark build the struct once per row, not anew for each of its tokens.
-        row = F.struct(F.monotonically_increasing_id().alias("ids"), others["*"])
-        unknown = F.when(F.col("id").isNull(), b"").otherwise("\N{REPLACEMENT CHARACTER}".encode())
-        pieces = (
-            rows.select(row.alias("row"), "ids")
-            .select("row", F.posexplode_outer("ids").alias("position", "id"))
-            .join(F.broadcast(tokens), "id", "left")
-            .select(
-                F.when(F.coalesce("position", F.lit(0)) == 0, F.col("row")).alias("row"),
-                F.coalesce("bytes", unknown).alias("bytes"),
-            )
-        )
-        schema = StructType([pieces.schema["row"]]).add("decoded", BinaryType())
-        return pieces.mapInArrow(_join_tokens, schema).select("row.*", "decoded").drop("ids")
+        ranks = pa.array(self._ranks.values(), pa.uint32())
+        tokens = pa.record_batch({"id": ranks, "bytes": list(self._ranks)})
+        return map_columns(partial(_join_tokens, tokens), "binary", F.coalesce(ids, F.lit(b"")))
 
     def _vocabulary(self, texts: DataFrame) -> DataFrame:
         """Each distinct ``word``, with its ``count`` and its packed ``ids``."""
@@ -168,23 +153,10 @@ def _reassemble(common: Broadcast, doc_ids: list, texts: list, rare: list) -> tu
     # The occurrences that the broadcast lacks take the shuffled ids one after the other.
     choices = split.occurrences.copy()
     choices[np.asarray(of_words.is_null())[choices]] = len(of_words) + np.arange(len(of_rare))
-    packed = concatenate(pa.concat_arrays([of_words, of_rare]).take(choices), split.bounds)
-    return doc_ids, [np.frombuffer(ids, "<i4") for ids in packed.to_pylist()], packed
-
-
-def _join_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join the bytes from each token that carries a row up to the next such token."""
-    open_row, open_bytes = None, []
-    for batch in batches:
-        firsts = np.flatnonzero(batch["row"].is_valid())
-        rest, *begun = concatenate(batch["bytes"], [0, *firsts, len(batch)]).to_pylist()
-        open_bytes.append(rest)
-        if not begun:
-            continue
-        rows = batch["row"].take(firsts)
-        if open_row is not None:
-            rows, begun = pa.concat_arrays([open_row, rows]), [b"".join(open_bytes), *begun]
-        yield pa.record_batch({"row": rows[:-1], "decoded": pa.array(begun[:-1], pa.binary())})
-        open_row, open_bytes = rows[-1:], begun[-1:]
-    if open_row is not None:
-        yield pa.record_batch({"row": open_row, "decoded": [b"".join(open_bytes)]})
+    return doc_ids, concatenate(pa.concat_arrays([of_words, of_rare]).take(choices), split.bounds)
+
+
+def _join_tokens(tokens: pa.RecordBatch, packed: list) -> pa.Array:
+    matches = pc.index_in(np.frombuffer(b"".join(packed), ID_TYPE), tokens["id"])
+    pieces = tokens["bytes"].take(matches).fill_null("\N{REPLACEMENT CHARACTER}".encode())
+    return concatenate(pieces, np.cumsum([0, *map(len, packed)]) // ID_TYPE.itemsize)

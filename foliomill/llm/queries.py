@@ -16,7 +16,7 @@ from foliomill.llm.packing import cut_pieces, place_pieces
 from foliomill.llm.passage_dedup import remove_repeated_passages
 from foliomill.llm.tables import read_table, unique_texts
 from foliomill.llm.token_store import write_token_store
-from foliomill.llm.tokenizing import TextEncoder, tokenizer_file
+from foliomill.llm.tokenizing import ID_TYPE, TextEncoder, tokenizer_file
 from foliomill.llm.toxicity import ToxicityModel, train_toxicity
 from foliomill.llm.vector_search import quantize, top_inner_products
 from foliomill.workspace import output_folder
@@ -139,11 +139,9 @@ def stored_tokens(spark: SparkSession, data_dir: str, output: str | None = None)
 def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every text and decode it again, with a digest of the ids and of the decoded bytes."""
     codec = BytePairCodec(tokenizer_file(MULTILINGUAL_RANKS))
-    encoded = codec.encode(_documents(spark, data_dir)).select(
+    return codec.encode(_documents(spark, data_dir)).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2("packed", 256).alias("ids_sha256"),
-        "ids",
+        (F.octet_length("ids") / ID_TYPE.itemsize).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
     )
-    decoded = codec.decode(encoded)
-    return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")

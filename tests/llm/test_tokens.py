@@ -21,7 +21,7 @@ from foliomill.llm.pretokens import PreTokens
 from foliomill.llm.token_store import TokenStore, write_token_store
 from foliomill.llm.tokenizing import TextEncoder, pack_ids, tokenizer_file
 from tests.llm.corpora import DOCS, dirty, odd_corpus
-from tests.support.frames import assert_rows, dicts, frame, table_rows
+from tests.support.frames import apply, assert_rows, dicts, frame, table_rows
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 TRICKY_TEXTS = st.lists(st.text("'''strevmld   \n\t\x1c\x85 1.é日😀") | st.text(), max_size=4)
@@ -180,12 +180,11 @@ def test_odd_texts_round_trip_however_few_words_are_common(monkeypatch, ranked_i
     corpus, codec = odd_corpus(), BytePairCodec(tokenizer_file(queries.MULTILINGUAL_RANKS))
     encoded = codec.encode(dirty(corpus, "word", "ids"))
     expected = [(key, pack_ids(ranked_ids(t)), (t or "").encode()) for key, t in corpus.items()]
-    assert_rows(codec.decode(encoded), expected)
+    assert_rows(encoded.select("*", codec.decode("ids")), expected)
 
 
 def test_decoding_odd_ids(ranked_ids):
     codec, (a,) = BytePairCodec(tokenizer_file(queries.MULTILINGUAL_RANKS)), ranked_ids("a")
-    rows = [(1, None), (2, []), (3, [a, None, -1, a]), (3, [a]), (None, [a])]
-    decoded = [(1, b""), (2, b""), (3, "a�a".encode()), (3, b"a"), (None, b"a")]
-    assert_rows(codec.decode(frame(rows, "id int, ids array<int>")), decoded)
-    assert dicts(codec.decode(codec.encode(frame([], DOCS)))) == []
+    packed = [None, b"", pack_ids([a, 2**32 - 1, a]), pack_ids([a])]
+    assert apply(codec.decode, packed, "binary") == [b"", b"", "a\ufffda".encode(), b"a"]
+    assert dicts(codec.encode(frame([], DOCS)).select(codec.decode("ids"))) == []
