@@ -10,6 +10,9 @@ end up in one group if they are similar, yet a bucket is never expanded into its
    groups are compared. Members of a crowded one, typically pages that share boilerplate, are put
    into new buckets by their rarest shingles, of which two similar sets must share one (Xiao et
    al., "Efficient similarity joins for near duplicate detection", 2008).
+
+Texts are fetched only for the candidates that a small bit sketch cannot rule out. Each shingle
+flips one bit of it, so two sketches differ in no more bits than their sets do in shingles.
 """
 
 from collections.abc import Callable
@@ -22,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from foliomill.functions.columns import array_sum
 from foliomill.llm.batches import map_slices, rows_of_each
 from foliomill.llm.groups import hot_groups, join_groups
 from foliomill.llm.shingles import mix, shingle_hashes, shingle_set
@@ -32,6 +36,9 @@ from foliomill.workspace import materialize, scratch_scope
 
 CROWD = 24
 PAIRS_PER_SLICE = 100
+SKETCH_BITS = 512
+
+_SIGNED = "doc_id long, n_shingles long, digest binary, buckets array<long>, sketch array<long>"
 
 
 @dataclass(frozen=True)
@@ -67,13 +74,12 @@ def similarity_groups(
     """
     texts = unique_texts(docs)
     sign = partial(_sign, signature, band_rows, similarity.shingle_words)
-    signed_type = "doc_id long, n_shingles long, digest binary, buckets array<long>"
     with scratch_scope(docs.sparkSession) as keep:
-        signed = materialize(map_slices(texts, sign, signed_type))
+        signed = materialize(map_slices(texts, sign, _SIGNED))
         worded = signed.where(F.col("n_shingles") > 0)
         sets = materialize(_first_of(worded, "digest", "node"))
         originals = worded.join(sets.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
-        components = _link(_shared_buckets(originals), texts, similarity)
+        components = _link(_shared_buckets(originals), texts, signed, similarity)
 
         labelled = materialize(
             _with_component(sets.withColumnRenamed("node", "doc_id"), components)
@@ -93,7 +99,12 @@ def _sign(signature: Callable, band_rows: int, width: int, doc_ids: list, texts:
     coordinates = np.arange(signatures.shape[1], dtype=np.uint64) << 32
     buckets = mix(signatures + coordinates).reshape(len(sets), -1, band_rows).sum(axis=2)
     digests = [xxh3_128_digest(hashes.tobytes()) for hashes in sets]
-    return doc_ids, list(map(len, sets)), digests, list(buckets.view(np.int64))
+    return doc_ids, [*map(len, sets)], digests, [*buckets.view(np.int64)], [*map(_sketch, sets)]
+
+
+def _sketch(hashes: np.ndarray) -> np.ndarray:
+    flips = np.bincount((hashes % SKETCH_BITS).view(np.int64), minlength=SKETCH_BITS)
+    return np.packbits(flips & 1).view(np.int64)
 
 
 def _first_of(rows: DataFrame, key: str, name: str) -> DataFrame:
@@ -104,14 +115,18 @@ def _shared_buckets(signed: DataFrame) -> DataFrame:
     """The members of every bucket that has more than one, each with the bucket's ``first``."""
     members = signed.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
     shared = materialize(_first_of(members, "bucket", "first").where(F.col("n_rows") > 1))
+    members = keep_matching(members, shared, "bucket")
     return materialize(join_groups(members, shared, "bucket").drop("n_rows"))
 
 
-def _link(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _link(
+    members: DataFrame, texts: DataFrame, signed: DataFrame, similarity: Similarity
+) -> DataFrame:
     """``node`` and ``component`` for the documents that have a link."""
     texts = materialize(keep_matching(texts, members, "doc_id"))
+    confirm = partial(_confirm, texts, signed, similarity)
     to_first = members.where(F.col("doc_id") != F.col("first")).select("first", "doc_id")
-    components = connected_components(_confirm(to_first, texts, similarity))
+    components = connected_components(confirm(to_first))
 
     placed = members.select("bucket", "doc_id", "n_shingles", F.col("n_shingles").alias("n_left"))
     unsettled = _open_buckets(placed, components)
@@ -123,13 +138,15 @@ def _link(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
         crowd = materialize(texts.join(crowded.select("doc_id").distinct(), "doc_id", "left_semi"))
         by_shingle = _open_buckets(_rare_shingle_buckets(crowd, similarity), components)
         unsettled = unsettled.unionByName(by_shingle)
-    bridges = _confirm(_across_components(unsettled, similarity), texts, similarity)
+    bridges = confirm(_across_components(unsettled, similarity))
     return components if bridges.isEmpty() else connected_components(components.union(bridges))
 
 
-def _confirm(candidates: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _confirm(
+    texts: DataFrame, signed: DataFrame, similarity: Similarity, candidates: DataFrame
+) -> DataFrame:
     """The candidate pairs that are similar by their shingles themselves, not by hashes."""
-    pairs = both = materialize(candidates.toDF("a", "b").distinct())
+    pairs = both = materialize(_plausible(candidates.toDF("a", "b").distinct(), signed, similarity))
     for end, other_end in (("b", "a"), ("a", "b")):
         sliced = SkewedRows(both, end, [other_end], PAIRS_PER_SLICE, like=pairs)
         both = sliced.join(texts.toDF(end, f"{end}_text"))
@@ -143,6 +160,17 @@ def _confirm(candidates: DataFrame, texts: DataFrame, similarity: Similarity) ->
     return materialize(compared.where("similar").select("a", "b"))
 
 
+def _plausible(pairs: DataFrame, signed: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs that their sketches allow. These rows are narrow, so Spark splits a hot end."""
+    sketches = signed.select("doc_id", F.struct("n_shingles", "sketch")).hint("merge")
+    x, y = F.col("x"), F.col("y")
+    differing = array_sum(F.zip_with(x.sketch, y.sketch, lambda p, q: F.bit_count(p.bitwiseXOR(q))))
+    shared = (x.n_shingles + y.n_shingles - differing) / 2
+    sketched = pairs.join(sketches.toDF("b", "y"), "b").join(sketches.toDF("a", "x"), "a")
+    reachable = similarity.within_reach(shared, x.n_shingles, y.n_shingles)
+    return sketched.where(reachable).select("a", "b")
+
+
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     joined = rows.join(components.toDF("doc_id", "component"), "doc_id", "left")
     return joined.withColumn("component", F.coalesce("component", "doc_id"))
