@@ -15,8 +15,6 @@ from foliomill.operators.normalizing import STEMMERS, NounLexicon, english_stop_
 from foliomill.operators.scraping import ScrapeOptions, scrape_to_result_files
 from foliomill.operators.vectors import METHODS, vectorize
 from foliomill.session import build_session
-from foliomill.sources.full_pdf import full_reader
-from foliomill.sources.pdf import PlainPdf
 from foliomill.sources.tables import SCHEMAS
 from foliomill.sources.web import LiveWeb, StoredWeb
 
@@ -41,7 +39,6 @@ def _add_scrape(commands) -> None:
     command.add_argument("--budget", type=int, help="how many links to attempt")
     command.add_argument("--names", help="Parquet with the entity_name and ner values to look for")
     command.add_argument("--seconds", type=float, default=DEFAULT_SECONDS, help="time per file")
-    command.add_argument("--full-reader", action="store_true", help="read PDFs of any make")
     command.add_argument("--legacy", action="store_true", help="use the rules of earlier runs")
     command.set_defaults(run=_scrape)
 
@@ -53,7 +50,7 @@ def _scrape(spark: SparkSession, given: argparse.Namespace) -> None:
         pages=PageSelection(given.max_pages, given.leading_pages, given.sample_size),
         annotator=NameListAnnotator.from_table(read(given.names)) if given.names else None,
         legacy=given.legacy,
-        decoder=Decoder(full_reader() if given.full_reader else PlainPdf, given.seconds),
+        decoder=Decoder(seconds=given.seconds),
     )
     links = spark.read.schema(SCHEMAS["pdf_links"]).parquet(given.links)
     records = scrape_to_result_files(links, web, given.output, options, given.budget)
@@ -78,9 +75,9 @@ def _load(spark: SparkSession, given: argparse.Namespace) -> None:
 
 def _add_vectorize(commands) -> None:
     command = commands.add_parser("vectorize", help="turn a text column into vectors in long form")
-    command.add_argument("documents", help="Parquet with a key and a text column")
+    command.add_argument("documents", help="Parquet with a text column")
     command.add_argument("output", help="new folder for the vectors")
-    command.add_argument("--key", required=True, help="the column that identifies a document")
+    command.add_argument("--key", nargs="+", help="columns to name each row by; default is all")
     command.add_argument("--text", default="text", help="the text column")
     command.add_argument("--method", choices=METHODS, default="counter")
     command.add_argument("--stemmer", choices=STEMMERS)

@@ -1,12 +1,11 @@
 """Choosing the pages of a document and joining their text."""
 
+import random
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from foliomill.functions.columns import let
-
 
 @dataclass(frozen=True)
 class PageSelection:
@@ -32,38 +31,25 @@ class PageSelection:
 
 
 def drawn_pages(
-    num_pages: Column, key: Column, selection: PageSelection, legacy: bool = False
-) -> Column:
-    """The ascending page numbers to read of a sampled document; null if it is not sampled.
+    num_pages: int, key: object, selection: PageSelection, legacy: bool = False
+) -> list[int] | None:
+    """The ascending page numbers to read of a sampled file; None if it is not sampled.
 
-    The draw depends only on the seed, ``key`` and ``num_pages``. It uses Floyd's method, whose
-    cost follows the sample size, so a file that claims a billion pages does no harm.
+    The draw depends only on the seed, ``key`` and ``num_pages``. Its cost follows the sample size,
+    so a file that claims a billion pages does no harm.
 
     The ``legacy`` rules read the page after each chosen one, and stop after the first page at or
     beyond the cap.
     """
-    lead = selection.leading_pages
-
-    def draw_one(chosen: Column, highest: Column) -> Column:
-        luck = F.xxhash64(F.lit(selection.seed), key, highest)
-        page = (F.pmod(luck, highest - lead) + lead + 1).cast("int")
-        return F.array_append(
-            chosen, F.when(F.array_contains(chosen, page), highest).otherwise(page)
-        )
-
-    def apply_cap(pages: Column) -> Column:
-        if not legacy:
-            return F.slice(pages, 1, selection.max_pages)
-        return F.slice(pages, 1, F.size(F.filter(pages, lambda p: p < selection.max_pages)) + 1)
-
-    leading = F.sequence(F.lit(1), F.lit(lead)) if lead else F.array()
-    limits = F.sequence(num_pages - (selection.sample_size - 1), num_pages)
-    pages = F.sort_array(F.aggregate(limits, leading.cast("array<int>"), draw_one))
+    lead, size, cap = selection.leading_pages, selection.sample_size, selection.max_pages
+    if not size or num_pages <= lead + size:
+        return None
+    luck = random.Random(f"{selection.seed}:{key}")
+    pages = [*range(1, lead + 1), *sorted(luck.sample(range(lead + 1, num_pages + 1), size))]
     if legacy:
-        pages = F.transform(F.filter(pages, lambda p: p < num_pages), lambda p: p + 1)
-    if selection.max_pages:
-        pages = let(pages, apply_cap)
-    return F.when(selection.samples(num_pages), pages)
+        pages = [page + 1 for page in pages if page < num_pages]
+        cap = cap and sum(page < cap for page in pages) + 1
+    return pages[: cap or None]
 
 
 def laid_out(page_text: Column) -> Column:

@@ -1,7 +1,7 @@
 """Turning a column of PDF bytes into page counts, page texts and annotations.
 
-Only the opening of a file and the reading of its pages happen in Python. Drawing the page
-sample, judging the annotations and joining the text are column expressions.
+A file is opened once, in Python, where its pages are drawn and read. Judging the annotations and
+joining the text are column expressions.
 """
 
 from collections.abc import Callable, Iterable
@@ -28,7 +28,7 @@ _MAX_INT = 2**31 - 1
 
 @dataclass(frozen=True)
 class Decoder:
-    """How files are opened: with which reader class, and for how many seconds each at most."""
+    """How files are opened: with which reader class, and within how many seconds (0 is no limit)."""
 
     reader: Callable[[bytes], PlainPdf] = PlainPdf
     seconds: float = DEFAULT_SECONDS
@@ -39,7 +39,7 @@ class Decoder:
         Adds ``num_pages`` as declared, ``pages_found``, and ``annotated_pages`` with the pages
         that have annotations. All are null for an unreadable file.
         """
-        decoded = self._decoded(F.array(), 0, annotations)
+        decoded = self._decoded(F.lit(0), None, annotations)
         return _replace_content(files, decoded).drop("reason", "detail", "pages")
 
     def extract(
@@ -57,41 +57,39 @@ class Decoder:
         ``timeout``, or ``no_count`` if it declares no page count to sample from. ``key`` seeds
         the sample. Annotations cover the first ``max_pages`` pages, whichever are sampled.
         """
-        page_nos, uncounted = F.lit(None), F.lit(False)
-        if selection.sample_size:
-            files = files.withColumn("_declared", self._decoded(F.array(), 0, False)["num_pages"])
-            drawn = drawn_pages(F.col("_declared"), F.col(key), selection, legacy)
-            uncounted = F.isnull("_declared")
-            page_nos = F.when(uncounted, F.array()).otherwise(drawn)
-        decoded = self._decoded(page_nos, selection.max_pages, annotations)
-        reason = F.coalesce("reason", F.when(uncounted, "no_count"))
+        decoded = self._decoded(F.xxhash64(key), selection, annotations, legacy)
         return (
             _replace_content(files, decoded)
-            .withColumn("reason", reason)
             .withColumn("scrape_status", F.when(F.isnull("reason"), SUCCESS).otherwise(FAILED))
             .withColumn("text", F.when(F.isnull("reason"), joined_text(F.col("pages"))))
-            .drop("_declared")
         )
 
-    def _decoded(self, page_nos: Column, max_pages: int, annotations: bool) -> Column:
-        """Decode ``content``. Null ``page_nos`` stand for every page up to ``max_pages``."""
+    def _decoded(
+        self, key: Column, selection: PageSelection | None, annotations: bool, legacy: bool = False
+    ) -> Column:
+        """Decode ``content``. Without a ``selection`` no text is read."""
         result_type = DataType.fromDDL(_DECODED_TYPE)
         arrow_type = to_arrow_type(result_type)
 
         @F.arrow_udf(result_type)
-        def decode_pdf(contents: pa.Array, wanted: pa.Array) -> pa.Array:
+        def decode_pdf(contents: pa.Array, keys: pa.Array) -> pa.Array:
             decoded = [
-                self._decode_file(content.as_py(), numbers, max_pages, annotations)
-                for content, numbers in zip(contents, wanted.to_pylist())
+                self._decode_file(content.as_py(), key, selection, annotations, legacy)
+                for content, key in zip(contents, keys.to_pylist())
             ]
             return pa.array(decoded, arrow_type)
 
         # Saying that the outcome depends on the clock also keeps the optimizer from copying the
         # call into a filter, which would decode each file twice.
-        return decode_pdf.asNondeterministic()(F.col("content"), page_nos.cast("array<int>"))
+        return decode_pdf.asNondeterministic()(F.col("content"), key)
 
     def _decode_file(
-        self, content: bytes | None, page_nos: list[int] | None, max_pages: int, annotations: bool
+        self,
+        content: bytes | None,
+        key: int,
+        selection: PageSelection | None,
+        annotations: bool,
+        legacy: bool,
     ) -> dict:
         if not content or not content.startswith(PDF_HEADER):
             return {"reason": "not_pdf"}
@@ -101,9 +99,14 @@ class Decoder:
                 pdf = self.reader(content)
                 if pdf.encrypted:
                     return {"reason": "encrypted"}
-                leading = range(1, min(pdf.page_count, max_pages or pdf.page_count) + 1)
+                leading = range(1, pdf.page_count + 1)[: selection and selection.max_pages or None]
                 found = _structure(pdf, leading if annotations else ())
-                wanted = leading if page_nos is None else page_nos
+                wanted = leading if selection else ()
+                if selection and selection.sample_size:
+                    if found["num_pages"] is None:
+                        return {**found, "reason": "no_count", "pages": []}
+                    drawn = drawn_pages(found["num_pages"], key, selection, legacy)
+                    wanted = leading if drawn is None else drawn
                 texts = {page_no: None for page_no in wanted if page_no <= pdf.page_count}
                 for page_no in texts:
                     try:
@@ -118,6 +121,10 @@ class Decoder:
         return {**found, "reason": reason, "detail": detail, "pages": list(texts.items())}
 
 
+# For jobs that have no status to report a timeout in, and so must wait for a large file.
+PATIENT_DECODER = Decoder(seconds=0)
+
+
 def _structure(pdf: PlainPdf, pages_to_check: Iterable[int]) -> dict:
     checked = ((page_no, *pdf.annotations(page_no)) for page_no in pages_to_check)
     return {

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from foliomill.functions import urls
 from foliomill.functions.columns import sum_or_zero
 from foliomill.functions.forms import document_verdict
-from foliomill.operators.decoding import Decoder
+from foliomill.operators.decoding import PATIENT_DECODER, Decoder
 from foliomill.operators.downloads import attach_answers, download
 from foliomill.operators.joins import SkewedRows
 from foliomill.operators.ordering import newest_per_key
@@ -20,7 +20,9 @@ from foliomill.workspace import materialize
 SKETCH_BITS = 14
 
 
-def summarize_referrers(links: DataFrame, web: Web, decoder: Decoder = Decoder()) -> DataFrame:
+def summarize_referrers(
+    links: DataFrame, web: Web, decoder: Decoder = PATIENT_DECODER
+) -> DataFrame:
     """For each ``from_page``: its links by outcome, their pages and their fillable forms."""
     files = decoder.inspect(download(links, web)).select(
         "request_url",

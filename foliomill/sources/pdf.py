@@ -9,13 +9,13 @@ import re
 import zlib
 
 PDF_HEADER = b"%PDF-"
-MAX_STREAM_BYTES = 256 << 20
+# Streams inflate in pieces, so that a deadline can interrupt a huge one.
+_PIECE_BYTES = 1 << 16
 
 _PLAIN = r"[^\0\s()<>\[\]{}/%]"
 _COMMENT = r"%[^\r\n]*+"
-# A literal string, in which unescaped parentheses may nest, or a hexadecimal one.
-_NESTING = 12
-_STRING = r"\((?:[^()\\]++|\\.|" * _NESTING + r"(?!)" + r")*+\)" * _NESTING + r"|<[\dA-Fa-f\s]*+>"
+# A literal string without nested parentheses, or a hexadecimal one.
+_STRING = r"\((?:[^()\\]++|\\.)*+\)|<[\dA-Fa-f\s]*+>"
 _OPERAND = rf"{_STRING}|\[(?:[^\[\]()<>]++|{_STRING})*+\]"
 
 _OBJECT_TOKEN = re.compile(
@@ -24,6 +24,7 @@ _OBJECT_TOKEN = re.compile(
       | (?P<pointer>\d++)\s++\d++\s++R
       | (?P<number>[+-]?\d++)(?!{_PLAIN})
       | (?P<unused>\[\d[\d\s.]*+\]|[+-]?\d*+\.\d*+|true|false|null|{_STRING})
+      | (?P<nested>\()
       | (?P<open><<|\[)
       | (?P<close>>>|\])
       | (?P<keyword>{_PLAIN}*+)
@@ -41,12 +42,15 @@ _CONTENT_STEP = re.compile(
     re.S | re.X,
 )
 _STRINGS = re.compile(_STRING.encode(), re.S)
+_STRING_MARK = re.compile(rb"\\.|([()])", re.S)
+_UP_TO_A_STRING = re.compile(rf"(?:\bID\s.*?\sEI(?!\S)|{_COMMENT}|[^(])*+(?=\()".encode(), re.S)
 _ESCAPE = re.compile(rb"\\(?:([0-7]{1,3})|\r\n?|\n|(.))", re.S)
 _ESCAPED = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f", None: b""}
 _XREF_START = re.compile(rb"startxref\s+(\d+)")
 _XREF_LINE = re.compile(rb"\s*(\d+) +\d+(?: +([nf]))?")
 _OBJECT_START = re.compile(rb"\s*(\d+)\s+\d+\s+obj")
 _STREAM_END = re.compile(rb"\s*endstream")
+_MALFORMED = (ValueError, LookupError, TypeError)
 
 
 class _Pointer(int):
@@ -73,27 +77,45 @@ class PlainPdf:
         self.page_count = len(self._pages)
 
     def annotations(self, page_no: int) -> tuple[bool, list[tuple]]:
-        """Whether the page's array is indirect, and a tuple in ``ANNOTS_TYPE`` per member."""
+        """Whether the page's array is indirect, and a tuple in ``ANNOTS_TYPE`` per member.
+
+        A malformed member is all nulls, and a malformed array is one such member.
+        """
         array = self._pages[page_no - 1].get("Annots")
-        members = self._resolve(array)
-        described = []
-        for member in members if isinstance(members, list) else []:
-            if isinstance(annot := self._resolve(member), dict):
-                parent = self._dictionary(annot.get("Parent"))
-                names = map(self._name, (annot.get("Subtype"), annot.get("FT"), parent.get("FT")))
-                described.append((isinstance(member, _Pointer), *names))
-        return isinstance(array, _Pointer), described
+        try:
+            members = self._resolve(array)
+        except _MALFORMED:
+            members = [array]
+        described = map(self._annotation, members if isinstance(members, list) else [])
+        return isinstance(array, _Pointer), [annot for annot in described if annot]
 
     def text(self, page_no: int) -> str:
         """The strings that a page shows, with a line feed between lines. Raises if it cannot."""
         page = self._pages[page_no - 1]
-        for font in self._dictionary(self._dictionary(page["Resources"]).get("Font")).values():
-            if self._dictionary(font).get("Subtype") == "Type0":
-                raise ValueError("composite fonts are not supported")
+        for font in self._resources(page, "Font"):
+            encoding = self._resolve(font.get("Encoding"))
+            if font.get("Subtype") == "Type0" or encoding not in (None, "WinAnsiEncoding"):
+                raise ValueError("only single-byte WinAnsi fonts are supported")
+        if any(drawn.get("Subtype") == "Form" for drawn in self._resources(page, "XObject")):
+            raise ValueError("form XObjects are not supported")
         contents = self._resolve(page.get("Contents")) or []
         streams = contents if isinstance(contents, list) else [page["Contents"]]
         return _shown_text(b"\n".join(map(self._stream, streams)))
 
+    def _annotation(self, member) -> tuple | None:
+        try:
+            if not isinstance(annot := self._resolve(member), dict):
+                return None
+            parent = self._dictionary(annot.get("Parent"))
+            names = map(self._name, (annot.get("Subtype"), annot.get("FT"), parent.get("FT")))
+            return isinstance(member, _Pointer), *names
+        except _MALFORMED:
+            return None, None, None, None
+
+    def _resources(self, page: dict, kind: str) -> list[dict]:
+        named = self._dictionary(self._dictionary(page["Resources"]).get(kind))
+        return [self._dictionary(resource) for resource in named.values()]
+
     def _read_xref_tables(self) -> dict:
         content = self._content
         if not (stated := _XREF_START.match(content, content.rfind(b"startxref"))):
@@ -148,10 +170,11 @@ class PlainPdf:
             return self._content[start:end]
         if filters not in ("FlateDecode", ["FlateDecode"]):
             raise ValueError(f"the filter {filters} is not supported")
-        inflater = zlib.decompressobj()
-        inflated = inflater.decompress(self._content[start:end], MAX_STREAM_BYTES)
+        inflater, starts = zlib.decompressobj(), range(start, end, _PIECE_BYTES)
+        pieces = (self._content[at : min(at + _PIECE_BYTES, end)] for at in starts)
+        inflated = b"".join(inflater.decompress(piece) for piece in pieces)
         if not inflater.eof:
-            raise ValueError("the compressed stream is cut off or too large")
+            raise ValueError("the compressed stream is cut off")
         return inflated
 
     def _resolve(self, value):
@@ -171,6 +194,33 @@ class PlainPdf:
 
 
 def _shown_text(program: bytes) -> str:
+    try:
+        return _run(program)
+    except ValueError:
+        return _run(_escape_nested(program))
+
+
+def _escape_nested(program: bytes) -> bytes:
+    """The same program with the parentheses inside its strings escaped, however deep they nest."""
+    pieces, at = [], 0
+    while outside := _UP_TO_A_STRING.match(program, at):
+        at = _string_end(program, outside.end())
+        body = program[outside.end() + 1 : at - 1]
+        escaped = _STRING_MARK.sub(lambda mark: b"\\" + mark[1] if mark[1] else mark[0], body)
+        pieces += [outside[0], b"(", escaped, b")"]
+    return b"".join([*pieces, program[at:]])
+
+
+def _string_end(data: bytes, start: int) -> int:
+    depth = 0
+    for mark in _STRING_MARK.finditer(data, start):
+        depth += {b"(": 1, b")": -1, None: 0}[mark[1]]
+        if not depth:
+            return mark.end()
+    raise ValueError(f"the string at byte {start} never ends")
+
+
+def _run(program: bytes) -> str:
     pieces, new_line = [], False
     for shown, operator, line_start, malformed in _CONTENT_STEP.findall(program):
         if shown:
@@ -192,8 +242,8 @@ def _read_values(data: bytes, at: int) -> tuple[list, bytes, int]:
     Strings, coordinates and booleans play no part in a file's structure, and are read as ``None``.
     """
     values, enclosing = [], []
-    for token in _OBJECT_TOKEN.finditer(data, at):
-        kind = token.lastgroup
+    while token := _OBJECT_TOKEN.match(data, at):
+        kind, at = token.lastgroup, token.end()
         if kind == "name":
             values.append(token[kind].decode("latin-1"))
         elif kind == "pointer":
@@ -208,6 +258,9 @@ def _read_values(data: bytes, at: int) -> tuple[list, bytes, int]:
             values.append(inner if token[kind] == b"]" else dict(zip(inner[::2], inner[1::2])))
         elif kind == "unused":
             values.append(None)
+        elif kind == "nested":
+            values.append(None)
+            at = _string_end(data, token.start(kind))
         elif token[kind] and not enclosing:
             return values, token[kind], token.end()
         else:

@@ -6,14 +6,13 @@ from collections import Counter
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from foliomill.functions.pages import PageSelection, drawn_pages
 from foliomill.operators.decoding import Decoder
-from foliomill.sources import full_pdf
+from foliomill.operators.scraping import scrape_files
 from foliomill.sources.pdf import PlainPdf
-from tests.support.frames import apply, assert_rows, frame
-from tests.support.pdf_files import INHERITING_FIELD, LINK, Page, make_pdf
+from tests.support.frames import assert_rows, frame
+from tests.support.pdf_files import LINK, TEXT_FIELD, Page, make_pdf
 
 
 def shown(*streams: bytes) -> str:
@@ -98,19 +97,43 @@ def test_an_overdue_file_fails_alone_and_keeps_its_page_count():
     )
 
 
-@pytest.mark.skipif(not full_pdf.INSTALLED, reason="needs the pdf extra")
-def test_the_full_reader_agrees_with_the_plain_one_on_plain_files():
-    content = make_pdf([Page("", [LINK, INHERITING_FIELD]), Page("")], count=3, flate=True)
-    full, plain = full_pdf.FullPdf(content), PlainPdf(content)
-    assert (full.encrypted, full.declared_pages, full.page_count) == (False, 3, 2)
-    for page_no in (1, 2):
-        assert (full.annotations(page_no), full.text(page_no)) == (plain.annotations(page_no), "")
+def test_strings_nest_to_any_depth():
+    deep = "(" * 50 + "x" + ")" * 50
+    stream = f"% (\nBT ({deep}) Tj [(\\)) ({deep})] TJ ET".encode()
+    pdf = PlainPdf(make_pdf([Page(streams=[stream], extra=f"/Note ({deep})")]))
+    assert pdf.text(1) == f"{deep}){deep}"
+
+
+def test_no_stream_is_too_large():
+    stream = b" " * (257 << 20) + b"(end) Tj"
+    assert PlainPdf(make_pdf([Page(streams=[stream])], flate=True)).text(1) == "end"
+
+
+def test_a_broken_annotation_costs_neither_text_nor_page_count():
+    pages = [Page("one", [f"{LINK} /Rect oops"]), Page("two", [f"{LINK} ]]", TEXT_FIELD])]
+    files = frame([(1, make_pdf(pages[:1])), (2, make_pdf(pages))], "n int, content binary")
+    assert_rows(
+        scrape_files(files, "n").select("num_pages", "text", "is_fillable"),
+        [(1, "one\f", "Not a fillable PDF."), (2, "one\ftwo\f", "Fillable PDF.")],
+    )
+
+
+@pytest.mark.parametrize(
+    "resource",
+    ["/Font <</F <</Encoding /MacRomanEncoding>>>>", "/XObject <</X <</Subtype/Form>>>>"],
+)
+def test_text_that_would_come_out_wrong_is_refused(resource):
+    with pytest.raises(ValueError, match="supported"):
+        PlainPdf(make_pdf([Page("café", extra=f"/Resources << {resource} >>")])).text(1)
 
 
 @pytest.mark.parametrize("legacy, first_page", [(False, 1), (True, 2)])
 def test_pages_outside_the_sample_are_never_decoded(legacy, first_page):
     selection = PageSelection(max_pages=40, leading_pages=1, sample_size=3)
-    (drawn,) = apply(lambda key: drawn_pages(F.lit(50), key, selection, legacy), ["key"])
+    sound = frame([("key", make_pdf([""] * 50))], "key string, content binary")
+    read = Decoder().extract(sound, "key", selection, legacy=legacy).first()["pages"]
+    drawn = [page["page_no"] for page in read]
+    assert len(drawn) in (2, 3, 4)
     pages = [Page(str(n), damaged=n not in drawn) for n in range(1, 51)]
     files = frame([("key", make_pdf(pages))], "key string, content binary")
     text = Decoder().extract(files, "key", selection, legacy=legacy).first()["text"]
@@ -119,7 +142,7 @@ def test_pages_outside_the_sample_are_never_decoded(legacy, first_page):
 
 def test_every_set_of_pages_is_equally_likely():
     selection = PageSelection(leading_pages=2, sample_size=3)
-    draws = apply(lambda key: drawn_pages(F.lit(7), key, selection), range(5000), "int")
+    draws = [drawn_pages(7, key, selection) for key in range(5000)]
     counts = Counter(map(tuple, draws))
     assert len(counts) == 10 and all(420 < count < 580 for count in counts.values())
     assert all(pages[:2] == (1, 2) and len(set(pages)) == 5 for pages in counts)
@@ -128,7 +151,7 @@ def test_every_set_of_pages_is_equally_likely():
 def test_the_cap_and_the_legacy_shift_apply_to_the_same_draw():
     def draw(cap: int, legacy: bool, seed: int = 42) -> list:
         selection = PageSelection(cap, leading_pages=0, sample_size=4, seed=seed)
-        return apply(lambda n: drawn_pages(n, n, selection, legacy), range(4, 40), "int")
+        return [drawn_pages(n, n, selection, legacy) for n in range(4, 40)]
 
     unsampled, *draws = draw(0, False)
     shifted = [[p + 1 for p in pages if p < n] for n, pages in enumerate(draws, 5)]

@@ -6,6 +6,7 @@ import re
 import pytest
 from pyspark import TaskContext
 
+from foliomill.functions.pages import PageSelection
 from foliomill.operators import partitioning
 from foliomill.operators.decoding import Decoder
 from foliomill.operators.downloads import download
@@ -61,9 +62,11 @@ def test_files_are_filtered_in_the_scan_and_decoded_once(spark, awkward_dir):
     assert plan.count("ArrowEvalPython") == 1 and shuffle_keys(plan) == []
 
 
-def test_a_scrape_does_not_shuffle_the_files(spark, awkward_dir):
+def test_a_sampled_scrape_opens_each_file_once_where_it_lies(spark, awkward_dir, tight_limits):
     queue = read_table(spark, awkward_dir, "pdf_links")
-    plan = physical_plan(scrape_answers(download(queue, stored_web(spark, awkward_dir))))
+    sampled = ScrapeOptions(PageSelection(leading_pages=1, sample_size=2))
+    plan = physical_plan(scrape_answers(download(queue, stored_web(spark, awkward_dir)), sampled))
+    assert plan.count("ArrowEvalPython") == 1
     assert shuffle_keys(plan.partition("FileScan parquet [url")[0]) == []
 
 
