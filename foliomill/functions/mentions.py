@@ -3,37 +3,29 @@
 import ast
 import json
 import warnings
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
-from foliomill.functions.columns import let
 from foliomill.records import MENTIONS_TYPE
 
 # The members of a mention as an annotator names them, in the order of MENTIONS_TYPE.
-MEMBERS = {
-    "text": "string",
-    "ner": "string",
-    "characterOffsetBegin": "int",
-    "characterOffsetEnd": "int",
-}
-_MENTIONS_SCHEMA = f"array<struct<{','.join(f'{name}:{kind}' for name, kind in MEMBERS.items())}>>"
-_ANSWER_SCHEMA = f"struct<sentences:array<struct<entitymentions:{_MENTIONS_SCHEMA}>>>"
+MEMBERS = ("text", "ner", "characterOffsetBegin", "characterOffsetEnd")
 
 
 def sentence_mentions(response: Column | str) -> Column:
     """One array of mentions per sentence of a JSON answer.
 
-    The result is null unless the whole answer is an object with a ``sentences`` list. A sentence
-    or mention of the wrong shape is null in its place, so positions hold.
+    The result is null unless the whole answer is an object with a ``sentences`` list. A sentence,
+    mention or member of the wrong shape is null in its place, so positions hold.
     """
-    # Spark's JSON readers ignore whatever follows the first value. As a list member the answer
-    # has to end cleanly, or the second member is never reached.
-    listed = F.try_parse_json(F.concat(F.lit("["), response, F.lit(",{}]")))
-    members = F.try_variant_get(listed, "$", f"array<{_ANSWER_SCHEMA}>")
-    sentences = let(members, lambda both: F.when(F.size(both) == 2, both[0]["sentences"]))
-    return sentences["entitymentions"].cast(f"array<{MENTIONS_TYPE}>")
+    # Spark's own JSON readers either ignore what follows the first value, or refuse sound answers
+    # for a repeated or very long member.
+    return _parsed_by(_read_answer, f"array<{MENTIONS_TYPE}>", response)
 
 
 def all_mentions(response: Column | str) -> Column:
@@ -51,24 +43,54 @@ def python_notation_mentions(field: Column | str) -> Column:
 
     The field is read as a literal and never evaluated.
     """
+    return _parsed_by(_read_literal, MENTIONS_TYPE, field)
 
-    @F.arrow_udf("string")
-    def to_json(fields: pa.Array) -> pa.Array:
+
+def _parsed_by(read: Callable[[str], list | None], result_type: str, text: Column | str) -> Column:
+    arrow_type = to_arrow_type(DataType.fromDDL(result_type))
+
+    def attempt(value: str | None) -> list | None:
+        try:
+            return None if value is None else read(value)
+        except (SyntaxError, ValueError, TypeError, RecursionError, MemoryError):
+            return None
+
+    @F.arrow_udf(result_type)
+    def parse_mentions(values: pa.Array) -> pa.Array:
         with warnings.catch_warnings(action="ignore"):
-            return pa.array(map(_literal_as_json, fields.to_pylist()), pa.string())
+            return pa.array([attempt(value) for value in values.to_pylist()], arrow_type)
 
-    parsed = F.try_variant_get(F.try_parse_json(to_json(field)), "$", _MENTIONS_SCHEMA)
-    return parsed.cast(MENTIONS_TYPE)
+    return parse_mentions(text)
 
 
-def _literal_as_json(field: str | None) -> str | None:
-    if field is None:
-        return None
-    try:
-        mentions = ast.literal_eval(field.strip())
-        if not isinstance(mentions, list) or not all(isinstance(m, dict) for m in mentions):
-            return None
-        members = [{name: mention.get(name) for name in MEMBERS} for mention in mentions]
-        return json.dumps(members, default=lambda unknown: None)
-    except (SyntaxError, ValueError, TypeError, RecursionError, MemoryError):
+def _read_answer(answer: str) -> list | None:
+    # Python would also accept NaN and Infinity, on which ``int`` raises.
+    sentences = _list_in(json.loads(answer, parse_constant=int), "sentences")
+    listed = (_list_in(sentence, "entitymentions") for sentence in sentences or ())
+    return sentences and [mentions and list(map(_mention, mentions)) for mentions in listed]
+
+
+def _read_literal(field: str) -> list | None:
+    mentions = ast.literal_eval(field.strip())
+    is_sound = isinstance(mentions, list) and all(isinstance(m, dict) for m in mentions)
+    return list(map(_mention, mentions)) if is_sound else None
+
+
+def _list_in(value: object, name: str) -> list | None:
+    member = value.get(name) if isinstance(value, dict) else None
+    return member if isinstance(member, list) else None
+
+
+def _mention(value: object) -> tuple | None:
+    if not isinstance(value, dict):
         return None
+    text, ner, begin, end = map(value.get, MEMBERS)
+    return _string(text), _string(ner), _offset(begin), _offset(end)
+
+
+def _string(value: object) -> bytes | None:
+    return value.encode(errors="replace") if isinstance(value, str) else None
+
+
+def _offset(value: object) -> int | None:
+    return value if type(value) is int and abs(value) < 2**31 else None

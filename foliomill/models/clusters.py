@@ -1,5 +1,7 @@
 """Grouping documents into families by k-means."""
 
+import math
+
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, HashingTF, Normalizer
@@ -10,7 +12,7 @@ from foliomill.functions.columns import sum_or_zero
 from foliomill.operators.corpus import Corpus
 from foliomill.operators.joins import TermLookup
 from foliomill.operators.vectors import tfidf_vectors
-from foliomill.workspace import materialize
+from foliomill.workspace import materialize, scratch_scope
 
 # The width of the hashed vectors on which clusters are first worked out.
 ROUGH_FEATURES = 2**15
@@ -31,11 +33,18 @@ def cluster_documents(
     """
     vectors = materialize(tfidf_vectors(corpus).select(corpus.key, "term", "value"))
     members = materialize(_rough_clusters(corpus, k, seed))
+    previous_spread = math.inf
     while True:
-        measured = materialize(_measure(vectors, members, corpus.key))
-        strays, total = measured.agg(F.count("nearer"), F.count("*")).first()
+        with scratch_scope(vectors.sparkSession) as keep:
+            measured = keep(_measure(vectors, members, corpus.key))
+        totals = measured.agg(F.count("nearer"), F.count("*"), F.sum("distance"))
+        strays, total, spread = totals.first()
         if strays <= tolerance * total:
             return measured.drop("nearer")
+        # Moving strays must lower the sum of distances, which is why this loop ends.
+        if spread >= previous_spread:
+            raise RuntimeError(f"the clusters stopped improving with {strays} documents astray")
+        previous_spread = spread
         members = measured.select(corpus.key, F.coalesce("nearer", "cluster").alias("cluster"))
 
 
@@ -64,7 +73,7 @@ def _measure(vectors: DataFrame, members: DataFrame, key: str) -> DataFrame:
     """Each document's distance to its cluster's mean, and any cluster that is ``nearer``."""
     sizes = dict(sorted(members.groupBy("cluster").count().collect())) or {0: 0}
     slots = range(len(sizes))
-    cells = vectors.join(members.hint("shuffle_hash"), key)
+    cells = vectors.join(members.hint("merge"), key)
     value = F.col("value")
     mean = [sum_or_zero(F.when(F.col("cluster") == c, value)) / n for c, n in sizes.items()]
     means = materialize(

@@ -133,7 +133,7 @@ def _possible_rivals(queries: DataFrame, known: DataFrame) -> DataFrame:
     index = _reaches(known, "known_key").select(
         "known_key", "code", "reach", _reach_level(F.col("reach")).alias("level")
     )
-    pairs = probes.join(index.hint("merge"), ["code", "level"])
+    pairs = SkewedRows(materialize(probes), ["code", "level"], ["id"]).join(index.hint("merge"))
     passing = pairs.where(F.col("reach") >= F.col("least") - _NOISE)
     return passing.select("id", "known_key").distinct()
 

@@ -1,10 +1,13 @@
 """An entity tagger learned from the mentions that earlier runs stored for first sentences.
 
-Names, dates and amounts lie within phrases of capitalized words and numbers. Every short span of
-such a phrase is a candidate. A multinomial logistic regression on the span's shape, affixes and
-neighbours gives it a kind or none, and the surest spans that do not overlap become mentions.
+Names, dates and amounts lie within phrases of capitalized words and numbers. A multinomial
+logistic regression on each word's shape, affixes and neighbours says whether it begins a mention,
+continues one or stands outside. Runs of words are then merged, so a name may have any length.
 """
 
+from collections.abc import Callable, Mapping
+from itertools import product
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, StringIndexer
@@ -15,15 +18,14 @@ from pyspark.sql import functions as F
 from foliomill.operators.partitioning import partition_by
 from foliomill.workspace import materialize
 
-# The longest name that the model can find, in words.
-MAX_SPAN_WORDS = 4
 N_FEATURES = 2**14
-MIN_CONFIDENCE = 0.4
-NO_ENTITY = "O"
+BEGINS, CONTINUES, OUTSIDE = "B", "I", "O"
 
 # A capitalized word, an amount or an ampersand. A comma before a number stays, as in a date.
 _WORD = r"(?:\p{Lu}[\p{L}'\-]*+|[$€£]?[0-9]++(?:[.,][0-9]++)*+|&)(?:,(?= [0-9]))?"
 _PHRASE = rf"(?<![\p{{L}}\p{{N}}]){_WORD}(?: {_WORD})*+"
+# The neighbours that a word is judged by, itself included.
+_SHIFTS = range(-2, 4)
 _SENTENCE_END = r"[.!?](?:\s|\z)|\z"
 
 
@@ -35,18 +37,23 @@ class EntityTagger:
 
     @classmethod
     def fit(
-        cls, records: DataFrame, key: str, penalty: float = 5e-5, iterations: int = 30
+        cls, records: DataFrame, key: str, penalty: float = 5e-5, iterations: int = 40
     ) -> "EntityTagger":
         """Learn from records whose ``nlp`` lists the mentions in the first sentence of ``text``."""
         taught = records.dropna(subset=["text", "nlp"])
-        # A span without a stored mention is a true counter-example only where mentions were kept.
+        # A word without a stored mention is a true counter-example only where mentions were kept.
         sentence_end = F.regexp_instr("text", F.lit(_SENTENCE_END))
         covered = F.greatest(sentence_end, F.array_max("nlp.char_end"))
-        spans = _candidate_spans(taught.withColumn("text", F.left("text", covered)), key)
-        mentions = taught.select(key, F.inline("nlp")).drop("text")
+        words = _words(taught.withColumn("text", F.left("text", covered)), key)
+        mentions = taught.select(key, F.inline("nlp")).where("char_begin < char_end")
+        positions = F.explode(F.sequence("char_begin", F.col("char_end") - 1))
+        role = F.when(F.col("position") == F.col("char_begin"), BEGINS).otherwise(CONTINUES)
+        tags = mentions.withColumn("position", positions).select(
+            key, F.col("position").alias("char_begin"), F.concat(role, "ner").alias("tag")
+        )
         examples = materialize(
-            spans.join(mentions.hint("merge"), [key, "char_begin", "char_end"], "left").select(
-                "clues", F.coalesce("ner", F.lit(NO_ENTITY)).alias("kind")
+            words.join(tags.hint("merge"), [key, "char_begin"], "left").select(
+                "clues", F.coalesce("tag", F.lit(OUTSIDE)).alias("kind")
             )
         )
         if examples.isEmpty():
@@ -69,28 +76,40 @@ class EntityTagger:
 
     def tag(self, documents: DataFrame, key: str) -> DataFrame:
         """Each mention's ``key``, offsets, ``text``, ``ner`` and ``confidence``."""
-        kinds, *scoring = self._stages.stages
-        spans = PipelineModel(scoring).transform(_candidate_spans(documents, key))
-        chances = F.posexplode(vector_to_array("probability")).alias("kind", "confidence")
-        mention = F.struct("confidence", "char_begin", "char_end", "text", "ner")
+        indexer, *scoring = self._stages.stages
+        tags = indexer.labels
+        kinds = sorted({tag[1:] for tag in tags if tag != OUTSIDE}) or [OUTSIDE]
+
+        def chance(wanted: Callable[[str], bool]) -> Column:
+            matching = (F.col("chances")[at] for at, tag in enumerate(tags) if wanted(tag))
+            return sum(matching, F.lit(0.0))
+
+        def likeliest(chances: Mapping[str, Column]) -> Column:
+            both = (F.struct(p.alias("chance"), F.lit(n).alias("name")) for n, p in chances.items())
+            return F.array_max(F.array(*both))
+
+        role = likeliest({r: chance(lambda tag: tag[0] == r) for r in (BEGINS, CONTINUES, OUTSIDE)})
+        kind = likeliest({k: F.avg(chance(lambda tag: tag[1:] == k)) for k in kinds})
+        in_order = Window.partitionBy(key, "phrase_no").orderBy("at")
+        follows = F.lag("at").over(in_order).eqNullSafe(F.col("at") - 1)
+        opens = (F.col("role") == BEGINS) | ~follows
+        text = F.array_join(F.sort_array(F.collect_list(F.struct("at", "word")))["word"], " ")
         return (
-            spans.select(key, "phrase_no", "char_begin", "char_end", "text", chances)
-            .withColumn("ner", F.lit(kinds.labels)[F.col("kind")])
-            .where((F.col("confidence") >= MIN_CONFIDENCE) & (F.col("ner") != NO_ENTITY))
-            .groupBy(key, "phrase_no")
-            .agg(F.sort_array(F.collect_list(mention), asc=False).alias("found"))
-            .select(key, F.inline(F.aggregate("found", F.slice("found", 1, 0), _add_if_free)))
-            .select(key, "char_begin", "char_end", "text", "ner", "confidence")
+            PipelineModel(scoring)
+            .transform(_words(documents, key))
+            .withColumn("chances", vector_to_array("probability"))
+            .withColumn("role", role["name"])
+            # Unlike a filter, this does not make Spark score each word again for every use.
+            .select("*", F.explode(F.when(F.col("role") != OUTSIDE, F.array("role"))))
+            .withColumn("run", F.count_if(opens).over(in_order))
+            .groupBy(key, "phrase_no", "run")
+            .agg(F.min("char_begin").alias("char_begin"), text.alias("text"), kind.alias("kind"))
+            .withColumn("char_end", F.col("char_begin") + F.length("text"))
+            .select(key, "char_begin", "char_end", "text", "kind.name", "kind.chance")
+            .withColumnsRenamed({"name": "ner", "chance": "confidence"})
         )
 
 
-def _add_if_free(kept: Column, span: Column) -> Column:
-    def overlaps(other: Column) -> Column:
-        return (other["char_begin"] < span["char_end"]) & (span["char_begin"] < other["char_end"])
-
-    return F.when(F.exists(kept, overlaps), kept).otherwise(F.array_append(kept, span))
-
-
 def _phrases(documents: DataFrame, key: str) -> DataFrame:
     """Each phrase's ``words`` and ``start``, and the last ``mark`` before it."""
     pieces = F.arrays_zip(
@@ -113,46 +132,35 @@ def _phrases(documents: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _candidate_spans(documents: DataFrame, key: str) -> DataFrame:
-    """Every span of up to ``MAX_SPAN_WORDS`` words of a phrase, with its offsets and ``clues``."""
-    words, at, width = F.col("words"), F.col("at"), F.length("first") + 1
-    earlier = F.sum(width).over(Window.partitionBy(key, "phrase_no").orderBy("at")) - width
-    starts = (
-        _phrases(documents, key)
-        .select("*", F.posexplode("words").alias("at", "first"))
-        .withColumn("before", F.get(words, at - 1))
-        .withColumn("words", F.slice(words, at + 1, MAX_SPAN_WORDS + 1))
-        .withColumn("char_begin", (F.col("start") + earlier).cast("int"))
-    )
-    sizes = F.sequence(F.lit(1), F.least(F.size(words), F.lit(MAX_SPAN_WORDS)))
+def _words(documents: DataFrame, key: str) -> DataFrame:
+    """Every word of a phrase, with its place ``at``, its ``char_begin`` and its ``clues``."""
+    in_order, width = Window.partitionBy(key, "phrase_no").orderBy("at"), F.length("word") + 1
+    described = F.struct(F.lower("word").alias("word"), _shape(F.col("word")).alias("shape"))
+    around = F.array(*(F.lead("described", shift).over(in_order) for shift in _SHIFTS))
+    begin = (F.col("start") + F.sum(width).over(in_order) - width).cast("int")
     return (
-        starts.withColumn("size", F.explode(sizes))
-        .withColumn("text", F.array_join(F.slice(words, 1, F.col("size")), " "))
-        .withColumn("char_end", F.col("char_begin") + F.length("text"))
-        .withColumn("shape", _shape(F.col("text")))
-        .select(key, "phrase_no", "char_begin", "char_end", "text", _clues().alias("clues"))
+        _phrases(documents, key)
+        .select(key, "phrase_no", "start", "mark", F.posexplode("words").alias("at", "word"))
+        .withColumn("described", described)
+        .withColumns({"char_begin": begin, "around": around})
+        .select(key, "phrase_no", "at", "word", "char_begin", _clues().alias("clues"))
     )
 
 
 def _clues() -> Column:
-    first, before, size = F.col("first"), F.col("before"), F.col("size")
-    last, after = F.get("words", size - 1), F.get("words", size)
-    of_shape = {
-        "shape": ["shape"],
-        "edges": ["shape", before.isNull(), after.isNull()],
-        "opening": ["shape", F.when(before.isNull(), F.col("mark")), after.isNull()],
-    }
-    of_words = {
-        "first": first,
-        "last": last,
-        "before": before,
-        "after": after,
-        "first ends": F.right(first, F.lit(3)),
-        "last ends": F.right(last, F.lit(4)),
-        "last letters": F.right(last, F.lit(2)),
-        "last letter": F.right(last, F.lit(1)),
+    near = {shift: F.col("around")[at] for at, shift in enumerate(_SHIFTS)}
+    shapes = {shift: F.coalesce(near[shift]["shape"], F.lit("")) for shift in _SHIFTS}
+    edges = [near[-1].isNull(), near[1].isNull()]
+    clues = {
+        "shape": [shapes[-1], shapes[0], shapes[1]],
+        "layout": [*shapes.values()],
+        "opening": [*shapes.values(), F.when(F.col("at") < 2, F.col("mark"))],
+        "placed": [near[0]["word"], *edges],
     }
-    clues = of_shape | {name: [size, F.lower(word)] for name, word in of_words.items()}
+    for shift in _SHIFTS:
+        clues[f"word {shift}"] = [near[shift]["word"]]
+    for shift, letters in product((-1, 0, 1, 2), (1, 2, 3, 4)):
+        clues[f"ending {shift} {letters}"] = [F.right(near[shift]["word"], F.lit(letters))]
     return F.array(*(F.concat_ws("|", F.lit(name), *parts) for name, parts in clues.items()))
 
 

@@ -3,45 +3,52 @@
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foliomill.operators.corpus import Corpus
 
-# Each step of the training draws this share of the corpus anew, or at least so many documents.
-SHARE_PER_STEP = 0.05
-MIN_DOCUMENTS_PER_STEP = 2_048
-
 _SHARES_TYPE = "array<struct<topic:int,share:double,leading_terms:array<string>>>"
 
 
 def model_topics(
     corpus: Corpus,
     k: int = 10,
-    vocabulary_size: int = 2**16,
+    n_features: int = 2**18,
     iterations: int = 20,
     terms_shown: int = 10,
     seed: int = 42,
 ) -> DataFrame:
     """Key, ``topic``, ``share`` and the topic's ``leading_terms``.
 
-    Each document with a term gets one row per topic, and its shares sum to 1. The model has one
-    weight per topic and term, so it covers the ``vocabulary_size`` most frequent terms.
+    Each document with a term gets one row per topic, and its shares sum to 1. Every pass reads every
+    document. Terms are hashed into ``n_features``, so all of them count and the model has a fixed
+    size. A feature is shown as its most frequent term.
     """
     documents = corpus.stored.term_lists()
-    n_documents = documents.count()
-    if not n_documents:
+    if documents.isEmpty():
         return documents.select(corpus.key, F.inline(F.lit(None).cast(_SHARES_TYPE)))
-    counter = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=vocabulary_size)
+
+    def feature(term: Column) -> Column:
+        return F.pmod(F.xxhash64(term), F.lit(n_features)).cast("string")
+
+    documents = documents.withColumn("terms", F.transform("terms", feature))
+    counter = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=n_features)
     counter = counter.fit(documents)
     counts = counter.transform(documents).drop("terms")
-    rate = min(1.0, max(SHARE_PER_STEP, MIN_DOCUMENTS_PER_STEP / n_documents))
-    lda = LDA(k=k, maxIter=iterations, subsamplingRate=rate, learningOffset=1.0, seed=seed)
-    model = lda.fit(counts)
+    model = LDA(k=k, maxIter=iterations, subsamplingRate=1, learningOffset=1, seed=seed).fit(counts)
 
-    vocabulary = counter.vocabulary
+    features = counter.vocabulary
     topics = sorted(model.describeTopics(terms_shown).collect())
-    leading_terms = F.lit([[vocabulary[at] for at in topic.termIndices] for topic in topics])
+    leading = [[features[at] for at in topic.termIndices] for topic in topics]
+    shown_as = dict(
+        corpus.stored.frequencies()
+        .groupBy(feature(F.col("term")).alias("feature"))
+        .agg(F.max_by("term", F.struct("corpus_freq", "term")))
+        .where(F.col("feature").isin(sum(leading, [])))
+        .collect()
+    )
+    leading_terms = F.lit([[shown_as[name] for name in names] for names in leading])
     mix = F.posexplode(vector_to_array("topicDistribution")).alias("topic", "share")
     shares = model.transform(counts).select(corpus.key, mix)
     return shares.withColumn("leading_terms", leading_terms[F.col("topic")])

@@ -14,7 +14,6 @@ from foliomill.operators.partitioning import spread
 
 # What every annotator is asked for.
 REQUEST_PROPERTIES = {"annotators": "ner", "outputFormat": "json"}
-MAX_LISTED_NAMES = 1_000_000
 
 
 class Annotator(Protocol):
@@ -63,11 +62,11 @@ class NameListAnnotator:
 
     @classmethod
     def from_table(cls, names: DataFrame) -> "NameListAnnotator":
-        """Build from ``(entity_name, ner)``. The list is the model, and goes to every task."""
-        listed = names.select("entity_name", "ner").take(MAX_LISTED_NAMES + 1)
-        if len(listed) > MAX_LISTED_NAMES:
-            raise ValueError(f"a name list holds at most {MAX_LISTED_NAMES} names")
-        return cls(dict(listed))
+        """Build from ``(entity_name, ner)``.
+
+        The list is the model and does not grow with the texts. Spark broadcasts it once per job.
+        """
+        return cls(dict(names.select("entity_name", "ner").collect()))
 
     def annotate(self, text: str, properties: Mapping[str, str]) -> Mapping:
         found = self._names.iter(text) if len(self._names) else ()
