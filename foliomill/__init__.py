@@ -15,7 +15,7 @@ from foliomill.operators.scraping import (
     scrape_to_result_files,
     texts_from_urls,
 )
-from foliomill.operators.vectors import Vocabulary, vectorize
+from foliomill.operators.vectors import Vocabulary, tfidf_matrix, vectorize
 from foliomill.session import build_session
 from foliomill.sources.web import LiveWeb, StoredWeb
 
@@ -34,6 +34,7 @@ __all__ = [
     "scrape_folder",
     "scrape_to_result_files",
     "texts_from_urls",
+    "tfidf_matrix",
     "vectorize",
     "with_substring_counts",
 ]

@@ -7,15 +7,19 @@ from pyspark.sql import functions as F
 N_FOLDS = 5
 
 
-def label_texts(records: DataFrame, form_labels: DataFrame) -> DataFrame:
-    """The records that have text, with a ``label`` where all clear verdicts on them agree."""
-    agreed = (
+def agreed_labels(form_labels: DataFrame) -> DataFrame:
+    """``record_id`` and ``label`` of the records whose clear verdicts exist and all agree."""
+    return (
         form_labels.groupBy("record_id")
         .agg(F.bool_and("is_form").alias("label"), F.bool_or("is_form").alias("any"))
         .where(F.col("label") == F.col("any"))
         .drop("any")
     )
-    return records.where(F.isnotnull("text")).join(agreed, "record_id", "left")
+
+
+def label_texts(records: DataFrame, form_labels: DataFrame) -> DataFrame:
+    """The records that have text, with a ``label`` where all clear verdicts on them agree."""
+    return records.where(F.isnotnull("text")).join(agreed_labels(form_labels), "record_id", "left")
 
 
 def url_fold(url: Column | str) -> Column:

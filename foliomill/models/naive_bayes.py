@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from foliomill.functions.columns import stable_sum, sum_or_zero
 from foliomill.functions.text import terms
+from foliomill.models.labels import agreed_labels
 from foliomill.operators.joins import SkewedRows, TermLookup
-from foliomill.operators.ordering import first_per_group, number_rows
+from foliomill.operators.ordering import first_per_group, newest_per_key, number_rows
 from foliomill.operators.partitioning import spread
+from foliomill.records import FILLABLE, SUCCESS
 from foliomill.workspace import materialize
 
 
@@ -66,6 +68,35 @@ class NaiveBayes:
         return TermLookup(self.weights, "term", "frequency")
 
 
+def decide_forms(model: NaiveBayes, records: DataFrame, form_labels: DataFrame) -> DataFrame:
+    """Whether the newest download of each URL is a form, and what that was ``decided_by``.
+
+    A hand-made label of that very record comes first, then its input fields, then its text.
+    """
+    downloads = records.where(F.isnotnull("pdf_url") & (F.col("dl_status") == SUCCESS))
+    versions = downloads.select("pdf_url", "scraped_at", "record_id")
+    newest = newest_per_key(versions, "pdf_url", ["scraped_at", "record_id"]).select("record_id")
+    judged = materialize(
+        downloads.join(newest, "record_id", "left_semi")
+        .select("record_id", "pdf_url", "is_fillable", "text")
+        .withColumn("has_terms", F.size(terms("text")) > 0)
+    )
+    answers = {
+        "reviewer": F.col("label"),
+        "fields": F.when(F.col("is_fillable") == FILLABLE, True),
+        "text": F.when(F.col("has_terms"), F.round("log_odds", 6) >= 0),
+    }
+    sources = [F.when(answer.isNotNull(), source) for source, answer in answers.items()]
+    scored = model.score(judged, "record_id").join(agreed_labels(form_labels), "record_id", "left")
+    return scored.select(
+        "pdf_url",
+        "record_id",
+        F.coalesce(*answers.values()).alias("is_form"),
+        F.coalesce(*sources, F.lit("none")).alias("decided_by"),
+        "log_odds",
+    )
+
+
 def least_certain(
     model: NaiveBayes, records: DataFrame, form_labels: DataFrame, k: int = 100
 ) -> DataFrame:

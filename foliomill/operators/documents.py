@@ -174,15 +174,17 @@ def cap_tradeoff(annotations: DataFrame, caps: Sequence[int]) -> DataFrame:
         )
 
     found, forms = F.count_if("found"), F.count_if("is_form")
+    every_cap = annotations.sparkSession.tvf.explode(F.lit([*caps])).toDF("page_cap")
     return (
         annotations.select(*PAGE_KEY, is_fillable_page("annots").alias("fillable"))
         .distinct()
         .groupBy("pdf_id")
         .agg(F.array(*map(outcome, dict.fromkeys(caps))).alias("outcomes"))
         .select(F.inline("outcomes"))
+        .unionByName(every_cap, allowMissingColumns=True)
         .groupBy("page_cap")
         .agg(
-            F.sum("pages").alias("pages_checked"),
+            sum_or_zero("pages").alias("pages_checked"),
             found.alias("forms_found"),
             (forms - found).alias("forms_missed"),
             F.try_divide(found, forms).alias("recall"),

@@ -1,14 +1,15 @@
 """Downloading the files behind links. An address is requested once, however often it is linked."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliomill.functions import urls
 from foliomill.operators.joins import SkewedRows
 from foliomill.records import ERROR, FAILED, NOT_A_PDF, SUCCESS
-from foliomill.sources.stored import KeyedTable
+from foliomill.sources.stored import AppendTable, KeyedTable
 from foliomill.sources.web import HTTP_OK, StoredWeb, Web
 
 
@@ -45,20 +46,51 @@ def attach_answers(links: DataFrame, answers: DataFrame, link_key: Sequence[str]
     )
 
 
-def open_archive(spark: SparkSession, folder: str) -> KeyedTable:
+class Archive(NamedTuple):
+    """``bodies`` holds each download as it was fetched, and ``index`` names the one for a URL."""
+
+    bodies: AppendTable
+    index: KeyedTable
+
+    def describe(self, *measures: Column) -> DataFrame:
+        """``pdf_url`` and ``file_name`` of each entry, with measures of its stored ``content``."""
+        key = ["request_url", "visit"]
+        return self.index.read().join(self.bodies.read().select(*key, *measures), key).drop(*key)
+
+
+def open_archive(spark: SparkSession, folder: str) -> Archive:
     """The archive in ``folder``. It is keyed by URL, so files of the same name are all kept."""
-    return KeyedTable(spark, folder, "pdf_url string, file_name string, content binary", "pdf_url")
+    body = "request_url string, visit bigint"
+    entry = f"pdf_url string, file_name string, {body}"
+    return Archive(
+        AppendTable(spark, f"{folder}/bodies", f"{body}, content binary"),
+        KeyedTable(spark, f"{folder}/index", entry, "pdf_url"),
+    )
+
 
+def archive_downloads(links: DataFrame, web: Web, archive: Archive) -> None:
+    """Store the bytes behind every link that downloads, replacing earlier entries by URL.
 
-def archive_downloads(links: DataFrame, web: Web, archive: KeyedTable) -> None:
-    """Store the bytes behind every link that downloads, replacing earlier entries by URL."""
-    distinct = links.select("pdf_url").where(urls.is_pdf_link("pdf_url")).distinct()
-    files = attach_answers(distinct, download(links, web), ["pdf_url"])
-    served = files.where(F.col("dl_status") == SUCCESS)
-    archive.upsert(served.withColumn("file_name", urls.file_name("pdf_url")))
+    Bytes are written by the task that fetched them. Only the narrow index is joined and merged.
+    """
+    visit = max(archive.bodies.loads(), default=-1) + 1
+    served = download(links, web).where(F.isnull("download_error"))
+    archive.bodies.append(served.withColumn("visit", F.lit(visit)), visit)
+    entries = (
+        links.select("pdf_url")
+        .where(urls.is_pdf_link("pdf_url"))
+        .distinct()
+        .withColumn("request_url", urls.request_url("pdf_url"))
+        .join(archive.bodies.read_load(visit).drop("content"), "request_url")
+    )
+    archive.index.upsert(entries.withColumn("file_name", urls.file_name("pdf_url")))
 
 
-def archive_as_web(archive: KeyedTable) -> StoredWeb:
+def archive_as_web(archive: Archive) -> StoredWeb:
     """Answer requests from an archive, so that a later scrape needs no second download."""
-    files = archive.read().select(urls.request_url("pdf_url").alias("url"), "content")
-    return StoredWeb(files.dropDuplicates(["url"]).withColumn("http_status", F.lit(HTTP_OK)))
+    files = archive.bodies.read()
+    if len(archive.bodies.loads()) > 1:
+        latest = files.groupBy("request_url").agg(F.max("visit").alias("visit"))
+        files = files.join(latest, latest.columns, "left_semi")
+    files = files.select(F.col("request_url").alias("url"), "content")
+    return StoredWeb(files.withColumn("http_status", F.lit(HTTP_OK)))

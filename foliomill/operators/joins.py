@@ -23,9 +23,9 @@ _UNPACKING_FACTOR = 24
 def keep_matching(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Drop, without moving any, nearly all of the wide ``rows`` whose ``key`` is not in ``wanted``.
 
-    The wanted keys are broadcast as a Bloom filter of at most ``FILTER_WORDS`` 64-bit words, however
-    many they are. No matching row is lost. Of the others, 1 in 10,000 passes at a million keys and
-    1 in 75 at ten million, so reduce the rows to what is needed and then join them exactly.
+    The wanted keys are broadcast as a Bloom filter of at most ``FILTER_WORDS`` 64-bit words,
+    however many they are. No matching row is lost. Of the others, about 1 in 5,000 passes at a
+    million keys and 1 in 75 at ten million, so reduce the rows and then join them exactly.
     """
     code = F.xxhash64(key)
     word_no = F.pmod(F.shiftright(code, 18), F.lit(FILTER_WORDS))

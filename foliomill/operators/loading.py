@@ -8,7 +8,7 @@ from foliomill.operators.joins import SkewedRows, keep_matching
 from foliomill.operators.partitioning import spread
 from foliomill.records import ERROR
 from foliomill.sources.result_files import parse_result_files
-from foliomill.sources.stored import KeyedTable
+from foliomill.sources.stored import KeyedTable, add_missing
 from foliomill.sources.tables import SCHEMAS
 from foliomill.workspace import materialize, qualified, scratch_scope
 
@@ -85,14 +85,14 @@ class LatestRecords:
 
 
 def file_by_run_label(records: DataFrame, folder: str) -> DataFrame:
-    """Write records to one new subfolder per ``label`` of their run's start, and read them back.
+    """Add records to one subfolder per ``label`` of their run's start, and read them all back.
 
     A run starts at its earliest ``scraped_at``. Runs with equal labels, or none, share a folder.
+    Earlier runs stay, and a record that is already filed is not added again.
     """
     start = F.min("scraped_at")
     labels = records.groupBy("run_id").agg(
         time_label(start).alias("label"), time_label(start, extended=True).alias("label_extended")
     )
     labelled = SkewedRows(records, "run_id", ["record_id"]).join(labels, "left")
-    labelled.write.partitionBy("label").parquet(folder)
-    return records.sparkSession.read.schema(labelled.schema).parquet(folder)
+    return add_missing(labelled, folder, ["run_id", "record_id"], partition_by=["label"])

@@ -2,13 +2,15 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foliomill.functions.columns import sum_or_zero
 from foliomill.functions.text import substring_count
+from foliomill.workspace import materialize
 
-TEXTS_PER_PART = 65_536
+PART_BYTES = 32 << 20
+_BLOCK_BITS = 12
 
 
 def with_substring_counts(
@@ -31,15 +33,30 @@ def concatenate_in_parts(
     group: Sequence[str],
     order: str,
     text: str = "text",
-    texts_per_part: int = TEXTS_PER_PART,
+    part_bytes: int = PART_BYTES,
 ) -> DataFrame:
-    """Join each group's texts, with no separator, into parts that no group can outgrow.
+    """Join each group's texts, with no separator, into parts of ``part_bytes`` plus one text.
 
-    ``order`` is a unique whole number. Returns the group, ``part_no``, ``n_texts`` with the count
-    of non-empty texts, and ``corpus``. Read by ascending ``part_no``, the parts give the whole.
+    ``order`` is unique. Returns the group, ``part_no``, ``n_texts`` with the count of non-empty
+    texts, and ``corpus``. Read by ascending ``part_no``, the parts give the whole. The bytes before
+    each text are summed within blocks of rows and then over the blocks, so no task gets a whole
+    group.
     """
-    part_no = F.call_function("div", F.col(order), F.lit(texts_per_part)).alias("part_no")
-    return rows.groupBy(*group, part_no).agg(
+    block = F.shiftright(F.monotonically_increasing_id(), _BLOCK_BITS)
+    size = F.coalesce(F.octet_length(text), F.lit(0))
+    in_order = rows.select(*group, order, text).orderBy(*group, order)
+    sized = materialize(in_order.withColumns({"_block": block, "_size": size}))
+    sized = sized.withColumn("_group", F.struct(F.lit(0), *group))
+
+    def bytes_before(within: Sequence[str], by: str) -> Column:
+        return F.sum("_size").over(Window.partitionBy(*within).orderBy(by)) - F.col("_size")
+
+    key = ["_group", "_block"]
+    blocks = sized.groupBy(key).agg(F.sum("_size").alias("_size"))
+    starts = blocks.select(*key, bytes_before(["_group"], "_block").alias("_start"))
+    part_no = F.call_function("div", F.col("_start") + bytes_before(key, order), F.lit(part_bytes))
+    placed = sized.join(starts, key).withColumn("part_no", part_no)
+    return placed.groupBy(*group, "part_no").agg(
         F.count_if(F.col(text) != "").alias("n_texts"), _joined(order, text).alias("corpus")
     )
 

@@ -25,6 +25,8 @@ from foliomill.sources.result_files import write_result_files
 from foliomill.sources.web import Web
 from foliomill.workspace import materialize
 
+_CUT_OFF_ACCURACY = 100_000
+
 
 @dataclass(frozen=True)
 class ScrapeOptions:
@@ -63,6 +65,8 @@ def number_links(links: DataFrame, budget: int | None = None, first_id: int = 0)
     The budget counts attempts, so rejected, failed and repeated links all use it.
     """
     queue = links.select("link_seq", "from_page", "pdf_url")
+    if budget is not None:
+        queue = _front_of(queue, budget - first_id)
     numbered = number_rows(queue, ["link_seq"], "pdf_id", start=first_id)
     return numbered if budget is None else numbered.where(F.col("pdf_id") < budget)
 
@@ -159,6 +163,15 @@ def links_lacking_text(links: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+def _front_of(queue: DataFrame, n_links: int) -> DataFrame:
+    """The first ``n_links`` and hardly any more, by a filter that reaches the scan."""
+    share = min(1.0, max(n_links, 0) / max(queue.count(), 1) + 2 / _CUT_OFF_ACCURACY)
+    cut_off = queue.agg(F.percentile_approx("link_seq", share, _CUT_OFF_ACCURACY)).first()[0]
+    # The estimate passes through a double, which may round a very large position down.
+    last = min((cut_off or 0) + (abs(cut_off or 0) >> 51), 2**63 - 1)
+    return queue.where(F.col("link_seq") <= last)
+
+
 def _pages_scraped(extracted: Column, options: ScrapeOptions) -> Column:
     if not options.legacy:
         return F.when(extracted, F.size("pages")).otherwise(0)

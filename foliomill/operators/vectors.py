@@ -14,6 +14,7 @@ from foliomill.operators.ordering import number_rows
 from foliomill.workspace import materialize
 
 HASH_BUCKETS = 2**20
+ROW_ID = "row_id"
 
 
 def idf(n_documents: Column, doc_freq: Column) -> Column:
@@ -126,18 +127,60 @@ METHODS = {
 
 def vectorize(
     documents: DataFrame,
-    key: str,
+    key: str | Sequence[str] | None = None,
     text: str = "text",
     method: str = "counter",
     stop_words: DataFrame | Iterable[str] | None = None,
     stemmer: Any = None,
     lemmatizer: Any = None,
 ) -> DataFrame:
-    """Turn a text column into vectors by one of ``METHODS``, after a :class:`Normalizer`."""
+    """Turn a text column into vectors by one of ``METHODS``, after a :class:`Normalizer`.
+
+    A ``key`` given as one name must be unique. With a list of names, or none for all columns but
+    the text, every row is a document of its own, and its cells carry these and a ``row_id``.
+    """
     if method not in METHODS:
         raise ValueError(f"unknown method {method!r}; choose from {list(METHODS)}")
     normalizer = Normalizer(stemmer, lemmatizer, stop_words)
-    return METHODS[method](Corpus(documents, key, text, normalizer))
+    if isinstance(key, str):
+        return METHODS[method](Corpus(documents, key, text, normalizer))
+    rows = _with_row_ids(documents, key, text)
+    cells = METHODS[method](Corpus(rows, ROW_ID, text, normalizer))
+    return rows.drop(text).hint("merge").join(cells, ROW_ID)
+
+
+def tfidf_matrix(
+    documents: DataFrame,
+    terms: Sequence[str] = (),
+    key: Sequence[str] | None = None,
+    text: str = "text",
+    normalizer: Normalizer = Normalizer(),
+) -> DataFrame:
+    """One row of TF-IDF features for each row of ``documents``, however alike two rows are.
+
+    It has the ``key`` columns, by default all but the text, the whole vector as ascending
+    ``term_ids`` and their ``weights``, and a zero-filled column for each of ``terms``.
+    """
+    rows = _with_row_ids(documents, key, text)
+    names = rows.drop(text)
+    terms = list(dict.fromkeys(terms))
+    if hidden := {name.lower() for name in (*names.columns, "weights")}.intersection(terms):
+        raise ValueError(f"the terms {sorted(hidden)} would hide other columns")
+    corpus = Corpus(rows, ROW_ID, text, normalizer).stored
+    vector = F.sort_array(F.collect_list(F.struct("term_id", "value")))
+    chosen = F.collect_list(F.when(F.col("term").isin(terms), F.struct("term", "value")))
+    packed = (
+        Vocabulary.fit(corpus)
+        .tfidf(corpus)
+        .groupBy(ROW_ID)
+        .agg(vector.alias("_vector"), F.map_from_entries(chosen).alias("_chosen"))
+    )
+    return names.join(packed.hint("merge"), ROW_ID, "left").select(
+        *names.drop(ROW_ID).columns,
+        F.coalesce("_vector.term_id", F.array()).alias("term_ids"),
+        F.coalesce("_vector.value", F.array()).alias("weights"),
+        *(F.coalesce(F.col("_chosen")[term], F.lit(0.0)).alias(term) for term in terms),
+    )
 
 
 def sparse_rows(corpus: Corpus, cells: DataFrame, index: str = "term_id") -> DataFrame:
@@ -166,6 +209,12 @@ def dense_counts(corpus: Corpus, terms: Sequence[str]) -> DataFrame:
     return found.select(corpus.key, *(n.cast("long").alias(t) for n, t in zip(counts, terms)))
 
 
+def _with_row_ids(documents: DataFrame, key: Sequence[str] | None, text: str) -> DataFrame:
+    """The ids are stored at once, since a task that is run again might hand out others."""
+    wanted = documents if key is None else documents.select(*key, text)
+    return materialize(wanted.withColumn(ROW_ID, F.monotonically_increasing_id()))
+
+
 def _weighted_terms(corpus: Corpus) -> DataFrame:
     return corpus.frequencies().withColumn("idf", idf(corpus.size(), F.col("doc_freq")))
 

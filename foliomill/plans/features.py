@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from foliomill.operators import term_reports, vectors
 from foliomill.operators.corpus import Corpus
+from foliomill.operators.loading import parse_and_sort_out
 from foliomill.operators.normalizing import Normalizer
 from foliomill.operators.vectors import Vocabulary, vectorize
 from foliomill.plans.inputs import fully_normalized_corpus, noun_lexicon, record_corpus, stop_list
 from foliomill.plans.text import KEPT_WORDS_SQL, WORDS_SQL
 from foliomill.records import FILLABLE, NOT_FILLABLE
 from foliomill.sources.tables import read_table
-from foliomill.workspace import output_folder
+from foliomill.workspace import next_version, output_folder
 
 MATRIX_TERMS = ("address", "applicant", "fee", "form", "permit", "signature", "tax", "zzz")
 SEARCHES = ("roof permit application", "Property TAX refund", "water meter")
@@ -109,7 +110,7 @@ def vectorize_new_records(
     """Fit and store a vocabulary on the older records, and vectorize the others with it."""
     records = read_table(spark, data_dir, "scrape_records")
     is_old = (F.col("scraped_at") < FITTED_BEFORE).eqNullSafe(True)
-    folder = output_folder(spark, output, "vocabulary")
+    folder = next_version(spark, output_folder(spark, output, "vocabulary"))
     Vocabulary.fit(Corpus(records.where(is_old), "record_id")).save(folder)
     return Vocabulary.load(spark, folder).tfidf(Corpus(records.where(~is_old), "record_id"))
 
@@ -126,6 +127,14 @@ FROM (SELECT *, occurrences * idf AS weight
 """
 
 
+def result_files_to_matrix(
+    spark: SparkSession, data_dir: str, terms: tuple[str, ...] = MATRIX_TERMS
+) -> DataFrame:
+    """Go from raw result files to a wide TF-IDF table with a row for every sound record."""
+    accepted, _ = parse_and_sort_out(read_table(spark, data_dir, "result_files"))
+    return vectors.tfidf_matrix(accepted, terms, key=["file_path", "record_no", "pdf_id"])
+
+
 def vectorize_sparse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole count matrix with one sparse row per record, in the shape that learners take."""
     corpus = record_corpus(spark, data_dir)

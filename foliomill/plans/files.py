@@ -4,17 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliomill.functions.forms import is_fillable_page, verdict
-from foliomill.operators.decoding import Decoder
+from foliomill.operators.decoding import PATIENT_DECODER, Decoder
 from foliomill.plans.inputs import served_files
+from foliomill.sources.stored import add_missing
 from foliomill.workspace import materialize, output_folder
 
-# A page table should be whole even for a huge file, so only a file that hangs is given up on.
-PATIENT_DECODER = Decoder(seconds=1800)
-
 
 def page_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The page count that each file declares, beside the pages that it really has."""
-    files = Decoder().inspect(served_files(spark, data_dir), annotations=False)
+    files = PATIENT_DECODER.inspect(served_files(spark, data_dir), annotations=False)
     return files.select("url", "num_pages", "pages_found")
 
 
@@ -31,7 +29,7 @@ def extract_guard(
     files = decoder.extract(served_files(spark, data_dir), "url", annotations=False)
     outcomes = materialize(files.select("url", "scrape_status", "reason", "detail", "text"))
     failures = outcomes.where(F.isnotnull("reason")).select("url", "reason", "detail")
-    failures.write.parquet(output_folder(spark, output, "quarantine"))
+    add_missing(failures, output_folder(spark, output, "quarantine"), ["url", "reason"])
     return outcomes.drop("detail")
 
 
@@ -42,8 +40,7 @@ def fillable_files(spark: SparkSession, data_dir: str, max_pages: int = 5) -> Da
     is_form = F.when(readable, first.isNotNull())
     is_early_form = F.when(readable, first.isNotNull() & (first <= max_pages))
     return (
-        Decoder()
-        .inspect(served_files(spark, data_dir))
+        PATIENT_DECODER.inspect(served_files(spark, data_dir))
         .withColumn("first_form_page", F.array_min(form_pages["page_no"]))
         .select(
             "url",

@@ -11,14 +11,14 @@ from foliomill.models.classifier import FormClassifier
 from foliomill.models.clusters import cluster_documents
 from foliomill.models.cross_validation import METHODS, CrossValidation
 from foliomill.models.labels import area_under_roc, label_texts, url_fold
-from foliomill.models.naive_bayes import NaiveBayes, least_certain
+from foliomill.models.naive_bayes import NaiveBayes, decide_forms, least_certain
 from foliomill.models.similarity import nearest_known
 from foliomill.models.topics import model_topics
 from foliomill.plans.features import TERM_COUNTS_SQL
 from foliomill.plans.inputs import record_corpus, stop_list
 from foliomill.records import FILLABLE, NOT_FILLABLE
 from foliomill.sources.tables import read_table
-from foliomill.workspace import materialize, output_folder
+from foliomill.workspace import materialize, next_version, output_folder
 
 log = logging.getLogger(__name__)
 
@@ -52,6 +52,35 @@ def save_form_detector(spark: SparkSession, data_dir: str, output: str) -> None:
     NaiveBayes.fit(_labelled_texts(spark, data_dir), "record_id").save(output)
 
 
+def identify_forms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One answer for each downloaded URL on whether it is a form, fillable or not."""
+    model = NaiveBayes.fit(_labelled_texts(spark, data_dir), "record_id")
+    records = read_table(spark, data_dir, "scrape_records")
+    return decide_forms(model, records, read_table(spark, data_dir, "form_labels"))
+
+
+FORM_DECISIONS_SQL = f"""
+WITH newest AS (
+    FROM scrape_records WHERE pdf_url IS NOT NULL AND dl_status = 'Success'
+    QUALIFY row_number() OVER (
+        PARTITION BY pdf_url ORDER BY scraped_at DESC NULLS LAST, record_id DESC) = 1),
+agreed AS (SELECT record_id, max(is_form) AS verdict FROM form_labels
+           GROUP BY record_id HAVING count(DISTINCT is_form) = 1),
+sourced AS (
+    SELECT *, CASE WHEN verdict IS NOT NULL THEN 'reviewer'
+                   WHEN is_fillable = 'Fillable PDF.' THEN 'fields'
+                   WHEN record_id IN (SELECT record_id FROM ({TERM_COUNTS_SQL})) THEN 'text'
+                   ELSE 'none' END AS decided_by
+    FROM newest LEFT JOIN agreed USING (record_id)
+    LEFT JOIN ({FORM_LOG_ODDS_SQL}) USING (record_id))
+SELECT pdf_url, record_id,
+       CASE decided_by WHEN 'reviewer' THEN verdict WHEN 'fields' THEN true
+                       WHEN 'text' THEN round(log_odds, 6) >= 0 END AS is_form,
+       decided_by, log_odds
+FROM sourced
+"""
+
+
 def form_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred unlabelled documents that the detector is least sure about, to label next."""
     model = NaiveBayes.fit(_labelled_texts(spark, data_dir), "record_id")
@@ -77,7 +106,7 @@ def form_classifier(spark: SparkSession, data_dir: str, output: str | None = Non
     """Train a classifier on four fifths of the labelled URLs, save it, and score every text."""
     held_out = F.isnotnull("label") & (url_fold("pdf_url") == 0)
     texts = _labelled_texts(spark, data_dir).withColumn("held_out", held_out)
-    folder = output_folder(spark, output, "form-classifier")
+    folder = next_version(spark, output_folder(spark, output, "form-classifier"))
     FormClassifier.fit(texts.where(~F.col("held_out"))).save(folder)
     predicted = (F.col("score") >= 0.5).alias("predicted")
     scored = FormClassifier.load(folder).score(texts)
@@ -98,7 +127,7 @@ def form_classifier_validation(
     areas = {method: area_under_roc(scored) for method, scored in scores.items()}
     log.info("area under the ROC curve by method: %s", areas)
     report = spark.createDataFrame(pa.table({"method": list(areas), "auc": list(areas.values())}))
-    report.write.json(output_folder(spark, output, "validation"))
+    report.write.json(next_version(spark, output_folder(spark, output, "validation")))
     named = (scored.select(F.lit(method).alias("method"), "*") for method, scored in scores.items())
     return reduce(DataFrame.union, named)
 

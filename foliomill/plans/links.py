@@ -65,7 +65,7 @@ def pdf_archive(spark: SparkSession, data_dir: str, output: str | None = None) -
     archive = open_archive(spark, output_folder(spark, output, "archive"))
     links = read_table(spark, data_dir, "pdf_links")
     archive_downloads(links, stored_web(spark, data_dir), archive)
-    entries = archive.read().select("pdf_url", "file_name", *_size_and_digest())
+    entries = archive.describe(*_size_and_digest())
     namesakes = entries.groupBy("file_name").agg(F.count("*").alias("same_name"))
     listing = SkewedRows(entries, "file_name", ["pdf_url"]).join(namesakes)
     return listing.select("pdf_url", "file_name", "same_name", "n_bytes", "sha256")

@@ -15,11 +15,11 @@ from foliomill.operators.scraping import (
 )
 from foliomill.operators.vectors import tfidf_vectors
 from foliomill.plans.inputs import name_annotator, stop_list, stored_web
-from foliomill.records import RECORD_FIELDS
+from foliomill.records import RECORD_FIELDS, SUCCESS
 from foliomill.sources.stored import KeyedTable
 from foliomill.sources.tables import read_table
 from foliomill.sources.web import LiveWeb, Web
-from foliomill.workspace import materialize, output_folder
+from foliomill.workspace import materialize, next_version, output_folder
 
 _PLAIN_FIELDS = [name for name in RECORD_FIELDS if name != "nlp"]
 _NEW_RECORDS_SCHEMA = (
@@ -76,10 +76,15 @@ def scrape_links_compat(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def scrape_live_web(
-    spark: SparkSession, data_dir: str, output: str | None = None, web: LiveWeb = LiveWeb()
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    web: LiveWeb = LiveWeb(),
+    options: ScrapeOptions = ScrapeOptions(),
+    budget: int | None = None,
 ) -> DataFrame:
     """Scrape every link from its real host. A host that cannot be reached gives ``Failed`` rows."""
-    records = _scrape_queue(spark, data_dir, output, ScrapeOptions(), web=web)
+    records = _scrape_queue(spark, data_dir, output, options, budget, web)
     return records.select(*_PLAIN_FIELDS, "error")
 
 
@@ -92,10 +97,10 @@ def scrape_new_links(spark: SparkSession, data_dir: str, output: str | None = No
     """Scrape only the URLs that neither the loaded records nor ``output`` have text for."""
     folder = output_folder(spark, output, "new-records")
     table = KeyedTable(spark, folder, _NEW_RECORDS_SCHEMA, "pdf_url")
-    outcome = ["pdf_url", "scrape_status"]
-    history = read_table(spark, data_dir, "scrape_records").select(outcome)
-    links = read_table(spark, data_dir, "pdf_links")
-    pending = materialize(links_lacking_text(links, history.union(table.read().select(outcome))))
+    history = read_table(spark, data_dir, "scrape_records")
+    lacking = links_lacking_text(read_table(spark, data_dir, "pdf_links"), history)
+    done = table.read().where(F.col("scrape_status") == SUCCESS)
+    pending = materialize(lacking.join(done, "pdf_url", "left_anti"))
     table.upsert(scrape(pending, stored_web(spark, data_dir), link_key=["pdf_url"]))
     return table.read()
 
@@ -110,9 +115,9 @@ def links_to_features(spark: SparkSession, data_dir: str, output: str | None = N
         )
     )
     corpus = Corpus(documents, "id", normalizer=Normalizer(stop_words=stop_list(spark, data_dir)))
-    cells = tfidf_vectors(corpus).join(documents.drop("text").hint("shuffle_hash"), "id")
+    cells = tfidf_vectors(corpus).join(documents.drop("text").hint("merge"), "id")
     features = cells.select("pdf_url", "term", "value", "is_fillable")
-    folder = output_folder(spark, output, "features")
+    folder = next_version(spark, output_folder(spark, output, "features"))
     features.write.parquet(folder)
     return spark.read.schema(features.schema).parquet(folder)
 

@@ -7,7 +7,7 @@ from foliomill.functions.text import tokens
 from foliomill.operators.normalizing import strip_accents
 from foliomill.operators.partitioning import spread
 from foliomill.operators.raw_text import (
-    TEXTS_PER_PART,
+    PART_BYTES,
     concatenate,
     concatenate_in_parts,
     with_substring_counts,
@@ -167,7 +167,9 @@ def corpus_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RUN_TEXT_PARTS_SQL = f"""
-SELECT run_id, record_id // {TEXTS_PER_PART} AS part_no, count(nullif(text, '')) AS n_texts,
+SELECT run_id, (start // {PART_BYTES})::BIGINT AS part_no, count(nullif(text, '')) AS n_texts,
        coalesce(string_agg(text, '' ORDER BY record_id), '') AS corpus
-FROM scrape_records GROUP BY ALL
+FROM (SELECT *, sum(size) OVER (PARTITION BY run_id ORDER BY record_id) - size AS start
+      FROM (SELECT *, coalesce(strlen(text), 0) AS size FROM scrape_records))
+GROUP BY ALL
 """

@@ -7,6 +7,12 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # The state of a stream grows with its distinct URLs or terms, so it is kept off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # A row may hold a whole PDF file, and 4,096 of those would not fit in one batch.
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
     # Streams and iterations run the same few dozen stages again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression slows the building of large plans.

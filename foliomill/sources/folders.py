@@ -7,6 +7,7 @@ per job, and every file gets a row.
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import batched
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from foliomill.operators.partitioning import partition_by
-from foliomill.sources.batches import content_batches
+from foliomill.sources.batches import BATCH_ROWS, content_batches
 from foliomill.workspace import materialize, qualified
 
 
@@ -33,10 +34,10 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     def list_children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree = open_folder(root)
         for folder in (path for batch in batches for path in batch["path"].to_pylist()):
-            children = tree.get_file_info(fs.FileSelector(folder))
-            paths = pa.array([child.path for child in children], pa.string())
-            folders = pa.array([c.type == fs.FileType.Directory for c in children], pa.bool_())
-            yield pa.record_batch({"path": paths, "is_folder": folders})
+            for children in batched(tree.get_file_info(fs.FileSelector(folder)), BATCH_ROWS):
+                paths = [child.path for child in children]
+                folders = [child.type == fs.FileType.Directory for child in children]
+                yield pa.record_batch({"path": paths, "is_folder": folders})
 
     levels = []
     folders = spark.range(1).select(F.lit("").alias("path"))

@@ -48,10 +48,11 @@ def write_result_files(records: DataFrame, folder: str) -> None:
     opening = spark.range(1, numPartitions=1).select(F.lit(None).cast("string").alias("line"))
     header = F.when(row_within_task() == 0, SEPARATOR.join(RECORD_FIELDS))
     lines = opening.union(records.select(line)).select(F.concat_ws(RECORD_END, header, "line"))
-    lines.write.mode("overwrite").option("maxRecordsPerFile", 0).text(folder, lineSep=RECORD_END)
+    options = {"maxRecordsPerFile": 0, "mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+    lines.write.mode("overwrite").options(**options).text(folder, lineSep=RECORD_END)
 
 
-def read_result_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_result_files(spark: SparkSession, folder: str | list[str]) -> DataFrame:
     """Read back what :func:`write_result_files` wrote."""
     schema = ", ".join(f"{name} {_NUMBER_FIELDS.get(name, 'string')}" for name in RECORD_FIELDS)
     records = spark.read.csv(

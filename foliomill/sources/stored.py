@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from foliomill.operators.joins import keep_matching
 from foliomill.operators.ordering import first_per_group, newest_per_key
+from foliomill.sources.result_files import read_result_files, write_result_files
 from foliomill.workspace import list_paths
 
 _MARKER = re.compile(r"(.*/load=(\d+)/attempt=[^/]+)/_SUCCESS")
@@ -20,6 +21,17 @@ _MARKER = re.compile(r"(.*/load=(\d+)/attempt=[^/]+)/_SUCCESS")
 _WHOLE = "-whole"
 
 
+def add_missing(
+    rows: DataFrame, folder: str, key: Sequence[str], partition_by: Sequence[str] = ()
+) -> DataFrame:
+    """Append the rows whose ``key`` a plain Parquet folder lacks, and return all that it holds."""
+    reader = rows.sparkSession.read.schema(rows.schema)
+    if list_paths(rows.sparkSession, folder, "*"):
+        rows = rows.join(reader.parquet(folder), list(key), "left_anti").select(rows.columns)
+    rows.write.mode("append").partitionBy(*partition_by).parquet(folder)
+    return reader.parquet(folder)
+
+
 class _LoadFolders:
     """The numbered loads under ``folder``, each with the columns of ``schema``."""
 
@@ -28,12 +40,16 @@ class _LoadFolders:
         self.folder = folder.rstrip("/")
         self._empty = spark.createDataFrame([], schema).limit(0)
 
-    def loads(self) -> dict[int, str]:
-        """The folder of each finished load by its number. The first finished attempt counts."""
-        markers = list_paths(self.spark, self.folder, "load=*/attempt=*/_SUCCESS")
+    def loads(self, number: int | str = "*") -> dict[int, str]:
+        """The folder of each finished load, or of just one. The first finished attempt counts."""
+        markers = list_paths(self.spark, self.folder, f"load={number}/attempt=*/_SUCCESS")
         found = {int(match[2]): match[1] for match in map(_MARKER.fullmatch, reversed(markers))}
         return dict(sorted(found.items()))
 
+    def read_load(self, number: int) -> DataFrame:
+        """The rows of one load, without looking at any other."""
+        return self._read(list(self.loads(number).values())).drop("load")
+
     def last_load(self) -> DataFrame:
         """The rows of the finished load with the highest number."""
         return self._read(list(self.loads().values())[-1:]).drop("load")
@@ -42,10 +58,11 @@ class _LoadFolders:
         if load_no is None:
             load_no = max(self.loads(), default=-1) + 1
         attempt = len(list_paths(self.spark, self.folder, f"load={load_no}/attempt=*"))
-        writer = rows.select(self._empty.columns).to(self._empty.schema).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(
-            f"{self.folder}/load={load_no}/attempt={attempt:04d}{suffix}"
-        )
+        folder = f"{self.folder}/load={load_no}/attempt={attempt:04d}{suffix}"
+        self._save(rows.select(self._empty.columns).to(self._empty.schema), folder)
+
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
 
     def _read(self, folders: Sequence[str]) -> DataFrame:
         layout = self._empty.withColumn("load", F.lit(None).cast("long"))
@@ -67,6 +84,16 @@ class AppendTable(_LoadFolders):
         return self._read(list(self.loads().values())).drop("load")
 
 
+class ResultFileTable(AppendTable):
+    """An :class:`AppendTable` of scrape records whose loads are result files."""
+
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        write_result_files(rows, folder)
+
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        return read_result_files(self.spark, list(folders)) if folders else self._empty
+
+
 class KeyedTable(_LoadFolders):
     """A table with one row per non-null ``key``, which loads insert or update.
 

@@ -1,5 +1,6 @@
 """Where downloads come from: a stored crawl, or the live web."""
 
+import math
 import queue
 import string
 import time
@@ -8,9 +9,10 @@ import urllib.parse
 import urllib.request
 from collections import defaultdict, deque
 from collections.abc import Callable, Iterable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 from dataclasses import dataclass
-from threading import Lock, Thread
+from itertools import islice
+from threading import Thread
 from typing import Protocol
 
 import pyarrow as pa
@@ -27,6 +29,8 @@ from foliomill.sources.batches import content_batches
 HTTP_OK = 200
 ANSWER_SCHEMA = "request_url string, http_status int, content binary, download_error string"
 _CHUNK_BYTES = 1 << 20
+# How far a task reads ahead in its requests to find hosts that are idle.
+_LOOKAHEAD = 10_000
 
 
 class Web(Protocol):
@@ -82,12 +86,12 @@ class LiveWeb:
     The requests for a host are split over at most ``connections_per_host`` tasks. A task waits on
     up to ``downloads_per_task`` hosts at once, but on each for only one file at a time. That
     spreads a large host out and also limits the load on it. A download fails once it takes
-    ``seconds`` in all or exceeds ``max_bytes``. A task that is run again downloads again, so turn
-    speculation off.
+    ``seconds`` in all or exceeds ``max_bytes``, if you set that. A task that is run again
+    downloads again, so turn speculation off.
     """
 
     seconds: float = DEFAULT_SECONDS
-    max_bytes: int = 256 << 20
+    max_bytes: float = math.inf
     connections_per_host: int = 8
     downloads_per_task: int = 16
     make_opener: Callable[[], urllib.request.OpenerDirector] = web_opener
@@ -105,20 +109,31 @@ class LiveWeb:
         return lanes.sortWithinPartitions(lot).mapInArrow(answer, schema)
 
     def download_all(self, requests: Iterable[dict]) -> Iterator[tuple]:
-        """The work of one task: an answer for each ``request_url`` and ``host``, in order."""
-        opener, turns, pending = self.make_opener(), defaultdict(Lock), deque()
-
-        def download_in_turn(url: str, turn: Lock) -> tuple:
-            with turn:
-                return url, *self._download(opener, url)
+        """The work of one task: an answer for each ``request_url`` and ``host``, as it arrives.
 
+        Requests wait in a queue per host, where they hold up neither a thread nor another host.
+        """
+        opener, requests = self.make_opener(), iter(requests)
+        queues, idle, running, n_held = defaultdict(deque), deque(), {}, 0
         with ThreadPoolExecutor(self.downloads_per_task) as pool:
-            for request in requests:
-                turn = turns[request["host"]]
-                pending.append(pool.submit(download_in_turn, request["request_url"], turn))
-                if len(pending) >= self.downloads_per_task:
-                    yield pending.popleft().result()
-            yield from (download.result() for download in pending)
+            while True:
+                for request in islice(requests, _LOOKAHEAD - n_held):
+                    if request["host"] not in queues:
+                        idle.append(request["host"])
+                    queues[request["host"]].append(request["request_url"])
+                    n_held += 1
+                if not n_held:
+                    return
+                while idle and len(running) < self.downloads_per_task:
+                    name = idle.popleft()
+                    running[pool.submit(self._download, opener, queues[name][0])] = name
+                for done in wait(running, return_when=FIRST_COMPLETED).done:
+                    name, n_held = running.pop(done), n_held - 1
+                    yield queues[name].popleft(), *done.result()
+                    if queues[name]:
+                        idle.append(name)
+                    else:
+                        del queues[name]
 
     def _download(self, opener: urllib.request.OpenerDirector, url: str) -> tuple:
         # Socket timeouts cover neither name lookups nor a host that trickles its answer. So the

@@ -29,7 +29,7 @@ class DocumentAssembler(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.pages.append(batch.dropDuplicates(PAGE_KEY).sortWithinPartitions("pdf_id"), batch_id)
-        touched = self.pages.last_load().select("pdf_id")
+        touched = self.pages.read_load(batch_id).select("pdf_id")
         # Pages are stored in id order, so this range lets the scan skip most of the old ones.
         lowest, highest = touched.agg(F.min("pdf_id"), F.max("pdf_id")).first()
         nearby = self.pages.read().where(F.col("pdf_id").between(F.lit(lowest), F.lit(highest)))

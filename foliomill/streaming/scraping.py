@@ -9,7 +9,7 @@ from foliomill.models.naive_bayes import NaiveBayes
 from foliomill.operators.downloads import attach_answers, download
 from foliomill.operators.scraping import ScrapeOptions, number_links, scrape, scrape_answers
 from foliomill.records import MENTIONS_TYPE
-from foliomill.sources.stored import AppendTable
+from foliomill.sources.stored import AppendTable, ResultFileTable
 from foliomill.sources.web import Web
 from foliomill.streaming.base import StreamJob
 from foliomill.workspace import materialize
@@ -28,6 +28,7 @@ class LinkScraper(StreamJob):
         " scrape_status string, num_pages int, num_pages_scraped int, is_fillable string,"
         f" text string, nlp {MENTIONS_TYPE}, error string"
     )
+    TABLE = AppendTable
 
     def __init__(
         self,
@@ -41,7 +42,8 @@ class LinkScraper(StreamJob):
         self.web = web
         self.options = options
         self.budget = budget
-        self.records = AppendTable(spark, f"{folder}/records", self.SCHEMA)
+        self.records = self.TABLE(spark, f"{folder}/records", self.SCHEMA)
+        self._known_next_id: int | None = None
 
     def follow(
         self, links: DataFrame, crawl_is_over: Callable[[], bool], poll_seconds: float = 5.0
@@ -63,23 +65,46 @@ class LinkScraper(StreamJob):
             super().drain(stream)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id in self.records.loads() or batch.isEmpty():
+        if self.records.loads(batch_id) or self._budget_is_spent() or batch.isEmpty():
             return
-        first_id = self._next_id()
-        if self.budget is None or first_id < self.budget:
-            links = number_links(batch, self.budget, first_id)
-            self.records.append(scrape(links, self.web, self.options), batch_id)
+        links = number_links(batch, self.budget, self._next_id())
+        self.records.append(scrape(links, self.web, self.options), batch_id)
+        self._known_next_id = _id_after(links)
 
     def result(self) -> DataFrame:
         return self.records.read()
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        # The stored loads are listed once per start. After that a batch costs only what it holds.
+        self._known_next_id = _id_after(self.records.last_load())
+        return stream
+
     def _next_id(self) -> int:
-        return self.records.last_load().agg(F.max("pdf_id") + 1).first()[0] or 0
+        known = self._known_next_id
+        return _id_after(self.records.last_load()) if known is None else known
 
     def _budget_is_spent(self) -> bool:
         return self.budget is not None and self._next_id() >= self.budget
 
 
+class LinkFileScraper(LinkScraper):
+    """A :class:`LinkScraper` that delivers each batch as a folder of result files.
+
+    A folder counts once it holds ``_SUCCESS``, so a stop leaves no doubled or partial record.
+    """
+
+    SCHEMA = (
+        "pdf_id bigint, from_page string, pdf_url string, dl_status string, scrape_status string,"
+        " num_pages int, num_pages_scraped int, is_fillable string, text string,"
+        f" nlp {MENTIONS_TYPE}"
+    )
+    TABLE = ResultFileTable
+
+
+def _id_after(records: DataFrame) -> int:
+    return records.agg(F.max("pdf_id") + 1).first()[0] or 0
+
+
 class LinkScorer(StreamJob):
     """Scrapes each link and appends a fixed detector's ``log_odds`` of its being a form."""
 
@@ -94,7 +119,7 @@ class LinkScorer(StreamJob):
         self.scores = AppendTable(spark, f"{folder}/scores", self.SCHEMA)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id in self.scores.loads():
+        if self.scores.loads(batch_id):
             return
         files = materialize(scrape_answers(download(batch, self.web)))
         scored = self.model.score(files, "request_url")

@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import partial
+from itertools import chain, count
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,6 +52,15 @@ def output_folder(spark: SparkSession, chosen: str | None, purpose: str) -> str:
     return folder
 
 
+def next_version(spark: SparkSession, folder: str) -> str:
+    """``folder`` if it is empty, else ``folder-2`` and so on, so that earlier results stay."""
+    names = chain([folder], (f"{folder.rstrip('/')}-{version}" for version in count(2)))
+    free = next(name for name in names if not list_paths(spark, name, "*"))
+    if free != folder:
+        log.warning("%s holds an earlier result, so writing to %s", folder, free)
+    return free
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return the stored copy, which has no lineage.
 

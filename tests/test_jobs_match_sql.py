@@ -50,6 +50,7 @@ STATED_IN_SQL = {
     features.keyword_search: features.SEARCH_HITS_SQL,
     features.form_terms: features.FORM_TERM_SCORES_SQL,
     forms.form_naive_bayes: forms.FORM_LOG_ODDS_SQL,
+    forms.identify_forms: forms.FORM_DECISIONS_SQL,
     forms.form_review_queue: forms.LABELLING_QUEUE_SQL,
 }
 

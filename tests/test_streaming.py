@@ -14,7 +14,7 @@ from foliomill.plans.inputs import record_corpus, stored_web
 from foliomill.sources.tables import read_stream, read_table
 from foliomill.streaming.documents import DocumentAssembler, ResultFileLoader, VocabularyTracker
 from foliomill.streaming.links import FirstSeenUrls, HourlyLinkCounts
-from foliomill.streaming.scraping import LinkScorer, LinkScraper
+from foliomill.streaming.scraping import LinkFileScraper, LinkScorer, LinkScraper
 from tests.support import plain_text
 from tests.support.frames import assert_rows, dicts, table_rows
 from tests.support.plain_scraping import load_files, scrape_queue
@@ -65,6 +65,13 @@ def web(spark, awkward_dir):
     return stored_web(spark, awkward_dir)
 
 
+def test_result_files_hold_each_link_once_with_empty_fields_as_null(awkward_dir, inbox, web):
+    job = inbox("pdf_links").run_with_crash(partial(LinkFileScraper, web=web))
+    records = scrape_queue(awkward_dir)
+    expected = [{name: None if v == "" else v for name, v in r.items()} for r in records]
+    assert_rows(job.result().drop("nlp"), expected)
+
+
 def test_links_are_scraped_and_numbered_once(awkward_dir, inbox, web):
     job = inbox("pdf_links").run_with_crash(partial(LinkScraper, web=web))
     assert_rows(job.result().drop("nlp", "error"), scrape_queue(awkward_dir))
