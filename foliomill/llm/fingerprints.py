@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foliomill.functions.columns import let
-from foliomill.llm.batches import map_values
+from foliomill.llm.batches import map_columns
 from foliomill.llm.linking import Similarity, similarity_groups
 from foliomill.llm.shingles import shingle_hashes
 
@@ -31,7 +31,16 @@ class Fingerprinter:
 
     def fingerprint(self, text: Column | str) -> Column:
         """The signature of a whole text in hex. Null, empty and blank texts all have the same."""
-        return map_values(self._hex_signature, "string", text)
+        return self.fingerprints(text)[0]
+
+    def fingerprints(self, *texts: Column | str) -> Column:
+        """An array of several columns' fingerprints. Equal texts of nearby rows are hashed once."""
+
+        def sign(*columns: list) -> list:
+            signed = {text: self._hex_signature(text) for text in set().union(*columns)}
+            return [[signed[text] for text in row] for row in zip(*columns)]
+
+        return map_columns(sign, "array<string>", *texts)
 
     def signature(self, shingles: np.ndarray) -> np.ndarray:
         """The minima under ``(a * x + b) mod 2^64 div 2^32``, a universal family on 32-bit keys."""
