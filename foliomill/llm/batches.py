@@ -30,6 +30,8 @@ def map_slices(rows: DataFrame, work: Callable[..., Sequence], schema: str) -> D
         for batch in batches:
             for columns in slices(batch):
                 yield pa.record_batch(list(work(*columns)), schema=arrow_schema)
+            # Workers outlive their tasks, and would otherwise hold on to their peak.
+            pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(each_slice, schema)
 

@@ -8,7 +8,7 @@ others are exploded and shuffled.
 
 import base64
 import heapq
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 from pathlib import Path
 
@@ -19,6 +19,7 @@ import zstandard
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from foliomill.llm.batches import map_columns, map_slices, map_values
 from foliomill.llm.pretokens import PreTokens, concatenate
@@ -44,36 +45,49 @@ class BytePairCodec:
         There are no special tokens, so a null or empty text has no ids. Document ids are treated
         as the package describes.
         """
+        return map_slices(*self._join_words(docs), "doc_id long, ids binary")
+
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """The result of :meth:`encode`, with its ids ``decoded`` again by the same worker."""
+        joined, reassemble = self._join_words(docs)
+        tokens = self._token_table()
+
+        def there_and_back(*columns: list) -> tuple:
+            doc_ids, ids = reassemble(*columns)
+            return doc_ids, ids, _join_tokens(tokens, ids.to_pylist())
+
+        return map_slices(joined, there_and_back, "doc_id long, ids binary, decoded binary")
+
+    def decode(self, ids: Column | str) -> Column:
+        """The bytes that packed ids stand for. Null gives none, and an unknown id gives U+FFFD.
+
+        The table of each token's bytes is as small as the rank file. It travels to the tasks, and
+        the ids are hash-joined to it in Arrow, so they never become rows of their own.
+        """
+        join = partial(_join_tokens, self._token_table())
+        return map_columns(join, "binary", F.coalesce(ids, F.lit(b"")))
+
+    def _token_table(self) -> pa.RecordBatch:
+        ranks = pa.array(self._ranks.values(), pa.uint32())
+        return pa.record_batch({"id": ranks, "bytes": list(self._ranks)})
+
+    def _join_words(self, docs: DataFrame) -> tuple[DataFrame, Callable]:
+        """Each text beside the ids of its rare words, and the function that reassembles them."""
         texts = unique_texts(docs)
         with scratch_scope(docs.sparkSession) as keep:
             vocabulary = materialize(self._vocabulary(texts))
-            is_common = _common_words(vocabulary)
-            listed = vocabulary.where(is_common).select("word", "ids").toArrow().to_pydict()
-            common = docs.sparkSession.sparkContext.broadcast(dict(zip(*listed.values())))
+            listed = vocabulary.where(_common_words(vocabulary)).select("word", "ids").toArrow()
+            common = docs.sparkSession.sparkContext.broadcast(_by_hash(listed))
             explode_rare = partial(_explode_rare, common)
             rare = keep(
                 map_slices(texts, explode_rare, "doc_id long, position int, word string")
-                .join(vocabulary.where(~is_common), "word")
+                .join(vocabulary, "word")
                 .groupBy("doc_id")
                 .agg(F.sort_array(F.collect_list(F.struct("position", "ids"))).ids.alias("rare"))
             )
         # The texts are the bulk of this shuffle, and Spark's own codec saves only a third of them.
         compressed = map_slices(texts, _compress, "doc_id long, text binary")
-        return map_slices(
-            compressed.join(rare, "doc_id", "left"),
-            partial(_reassemble, common),
-            "doc_id long, ids binary",
-        )
-
-    def decode(self, ids: Column | str) -> Column:
-        """The bytes that packed ids stand for. Null gives none, and an unknown id gives U+FFFD.
-
-        The table of each token's bytes is as small as the rank file. It travels to the tasks, and
-        the ids are hash-joined to it in Arrow, so they never become rows of their own.
-        """
-        ranks = pa.array(self._ranks.values(), pa.uint32())
-        tokens = pa.record_batch({"id": ranks, "bytes": list(self._ranks)})
-        return map_columns(partial(_join_tokens, tokens), "binary", F.coalesce(ids, F.lit(b"")))
+        return compressed.join(rare, "doc_id", "left"), partial(_reassemble, common)
 
     def _vocabulary(self, texts: DataFrame) -> DataFrame:
         """Each distinct ``word``, with its ``count`` and its packed ``ids``."""
@@ -126,14 +140,34 @@ def _common_words(vocabulary: DataFrame) -> Column:
     return test
 
 
+def _hashes(words: list[str]) -> np.ndarray:
+    return np.fromiter(map(xxh3_64_intdigest, map(str.encode, words)), np.uint64, len(words))
+
+
+def _by_hash(table: pa.Table) -> tuple[np.ndarray, pa.Array, pa.Array]:
+    """Sorted hashes, words and ids. A dictionary would take several times the room per worker."""
+    hashes = _hashes(table["word"].to_pylist())
+    order = hashes.argsort()
+    return hashes[order], *(table[name].take(order).combine_chunks() for name in ("word", "ids"))
+
+
+def _common_ids(common: Broadcast, words: list[str]) -> pa.Array:
+    """The packed ids of each word, or null for one that is not found in the broadcast."""
+    hashes, known, ids = common.value
+    places = np.searchsorted(hashes, _hashes(words))
+    places = pa.array(places, mask=places == len(hashes))
+    is_known = pc.equal(known.take(places), pa.array(words, pa.string()))
+    return pc.if_else(is_known, ids.take(places), None)
+
+
 def _tally(texts: list) -> tuple:
     split = PreTokens(texts)
     return split.words, np.bincount(split.occurrences)
 
 
 def _explode_rare(common: Broadcast, doc_ids: list, texts: list) -> tuple:
-    split, known = PreTokens(texts), common.value
-    is_rare = np.array([word not in known for word in split.words], bool)
+    split = PreTokens(texts)
+    is_rare = np.asarray(_common_ids(common, split.words).is_null())
     at = np.flatnonzero(is_rare[split.occurrences])
     text_no = np.searchsorted(split.bounds, at, side="right") - 1
     words = pa.array(split.words, pa.string()).take(split.occurrences[at])
@@ -148,7 +182,7 @@ def _compress(doc_ids: list, texts: list) -> tuple:
 def _reassemble(common: Broadcast, doc_ids: list, texts: list, rare: list) -> tuple:
     decompress = zstandard.ZstdDecompressor().decompress
     split = PreTokens([decompress(text).decode() for text in texts])
-    of_words = pa.array(list(map(common.value.get, split.words)), pa.binary())
+    of_words = _common_ids(common, split.words)
     of_rare = pa.array([ids for in_order in rare for ids in in_order or ()], pa.binary())
     # The occurrences that the broadcast lacks take the shuffled ids one after the other.
     choices = split.occurrences.copy()

@@ -139,9 +139,9 @@ def stored_tokens(spark: SparkSession, data_dir: str, output: str | None = None)
 def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every text and decode it again, with a digest of the ids and of the decoded bytes."""
     codec = BytePairCodec(tokenizer_file(MULTILINGUAL_RANKS))
-    return codec.encode(_documents(spark, data_dir)).select(
+    return codec.round_trip(_documents(spark, data_dir)).select(
         "doc_id",
         (F.octet_length("ids") / ID_TYPE.itemsize).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
