@@ -7,7 +7,7 @@ this is the same as saying that the inner product is at most ``w * sum(m * m' +
 segments cost more and bound more tightly. Only pairs that pass every level are scored exactly.
 
 Queries and candidates are both dealt into blocks, and a task meets one block of each. Neither side
-has to fit in the driver or in an executor.
+has to fit on one machine.
 """
 
 import math

@@ -51,7 +51,7 @@ def test_a_passage_is_found_at_the_end_of_a_long_text():
 
     clean = f"İ😀 {prose('clean', 30_000)}"
     texts = [f"{clean} {INSULT}.", clean, *ODD_TEXTS]
-    docs = frame([(None, text, "x", "x") for text in texts], f"{DOCS}, score string, verdict string")
+    docs = frame([(None, t, "x", "x") for t in texts], f"{DOCS}, score string, verdict string")
     toxic, *others = dicts(model.score(docs))
     (passage,) = toxic["passages"]
     assert toxic["score"] > 0.5 and toxic["text"][passage["begin"] : passage["end"]] == INSULT
