@@ -21,7 +21,7 @@ def model_topics(
 ) -> DataFrame:
     """Key, ``topic``, ``share`` and the topic's ``leading_terms``.
 
-    Each document with a term gets one row per topic, and its shares sum to 1. Every pass reads every
+    Each document with a term gets one row per topic, and its shares sum to 1. Each pass reads every
     document. Terms are hashed into ``n_features``, so all of them count and the model has a fixed
     size. A feature is shown as its most frequent term.
     """

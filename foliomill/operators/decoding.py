@@ -28,7 +28,7 @@ _MAX_INT = 2**31 - 1
 
 @dataclass(frozen=True)
 class Decoder:
-    """How files are opened: with which reader class, and within how many seconds (0 is no limit)."""
+    """How files are opened: with which reader, and within how many seconds (0 is no limit)."""
 
     reader: Callable[[bytes], PlainPdf] = PlainPdf
     seconds: float = DEFAULT_SECONDS

@@ -5,6 +5,7 @@ import math
 from collections.abc import Iterable
 from contextlib import redirect_stdout
 from datetime import datetime
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -49,8 +50,8 @@ def table_rows(data_dir: str, name: str) -> list[dict]:
 
 def sql_rows(data_dir: str, sql: str) -> list[dict]:
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.sql(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.sql(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         return connection.sql(sql).to_arrow_table().to_pylist()
 
 
