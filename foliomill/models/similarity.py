@@ -4,7 +4,10 @@
 2. Weighted MinHash bands bring similar vectors together. Two edits of one text share a band
    about 19 times in 20 at cosine 0.7, and practically always at 0.8.
 3. Near-copies of one template crowd their bands. There a document meets only a few typical
-   members, and an exact search then finds any other member that beats these by the tolerance.
+   members. If a better one could matter, the crowd is parted by bands of twice, four times and
+   so on the length. Members that share far fewer bands with it than others do are passed over.
+
+The search is approximate, and a document's work does not grow with the size of its crowd.
 """
 
 import numpy as np
@@ -25,9 +28,6 @@ DRAWS_PER_BAND = 5
 # A band value that more known documents than this share is crowded. A few stand for the rest.
 CROWD = 32
 CROWD_DELEGATES = 2
-# The exact search sorts known documents into this many levels of weight still to come.
-REACH_LEVELS = 50
-_NOISE = 1e-9
 
 
 def nearest_known(
@@ -37,7 +37,7 @@ def nearest_known(
 
     ``documents`` has ``key``, ``text`` and ``known``: true for a known document, false for one to
     search, and null for one that counts only towards the term weights. Returns ``key``,
-    ``known_key`` and their exact ``similarity``.
+    ``known_key`` and their exact ``similarity``. A match within ``tolerance`` of 1 ends the search.
     """
     texts = materialize(
         documents.dropna(subset=["known", "text"]).select(
@@ -80,31 +80,30 @@ def _vectors(documents: DataFrame, key: str, distinct: DataFrame) -> DataFrame:
 def _search(vectors: DataFrame, threshold: float, tolerance: float) -> DataFrame:
     queries = vectors.where(~F.col("known"))
     known = vectors.where("known").withColumnRenamed("id", "known_key")
-    members = known.select("known_key", "typicality", F.explode("bands").alias("band"))
+    members = _members(known, F.col("bands"))
     index = materialize(_band_index(members))
-    met = (
-        SkewedRows(queries.select("id", F.explode("bands").alias("band")), "band", ["id"])
-        .join(index.hint("merge"))
-        .groupBy("id", "known_key")
-        .agg(F.bool_or("crowded").alias("crowded"))
-    )
-    first_pass = materialize(_compare(met, queries, known))
+    first_pass = materialize(_compare(_meet(queries, F.col("bands"), index), queries, known))
     open_cases = (
         first_pass.groupBy("id")
         .agg(F.bool_or("crowded").alias("crowded"), F.max("similarity").alias("best"))
         .where(F.col("crowded") & (F.col("best") + tolerance < 1))
     )
-    needed = F.when(F.col("best") >= threshold, F.col("best") + tolerance).otherwise(threshold)
     in_crowds = SkewedRows(members, "band", ["known_key"]).join(index.where("crowded"), "left_semi")
-    rivals = _possible_rivals(
-        queries.join(open_cases, "id").withColumn("needed", needed),
-        known.join(in_crowds.select("known_key").distinct(), "known_key", "left_semi"),
-    )
-    compared = first_pass.drop("crowded").unionByName(_compare(rivals, queries, known))
-    close = compared.where(F.col("similarity") >= threshold)
+    crowds = known.join(in_crowds.select("known_key").distinct(), "known_key", "left_semi")
+    rivals = _meet(
+        materialize(queries.select("id", "bands").join(open_cases, "id", "left_semi")),
+        _longer_bands(),
+        _band_index(_members(crowds, _longer_bands())),
+    ).join(first_pass, ["id", "known_key"], "left_anti")
+    compared = first_pass.unionByName(_compare(rivals, queries, known))
+    close = compared.where(F.col("similarity") >= threshold).drop("crowded")
     return newest_per_key(close, "id", ["similarity", "known_key"])
 
 
+def _members(known: DataFrame, bands: Column) -> DataFrame:
+    return known.select("known_key", "typicality", F.explode(bands).alias("band"))
+
+
 def _band_index(members: DataFrame) -> DataFrame:
     """The known documents to meet in each band: all of them, or the delegates of a crowd."""
     most_typical = [F.desc("typicality"), "known_key"]
@@ -116,37 +115,33 @@ def _band_index(members: DataFrame) -> DataFrame:
     )
 
 
-def _possible_rivals(queries: DataFrame, known: DataFrame) -> DataFrame:
-    """Every pair that can reach the query's ``needed`` similarity.
+def _meet(queries: DataFrame, bands: Column, index: DataFrame) -> DataFrame:
+    """The pairs that share a band, and whether any band that they share is ``crowded``.
 
-    Call the length of a vector from one term on, in order of rarity, its reach at that term. The
-    cosine of two vectors is at most the product of their reaches at the rarest term they share.
-    Joining on the term and the level of reach makes only the pairs that can pass this bound.
+    In a crowd many members share a rare band by chance, and more of them the larger it is. There
+    a member must be a delegate, or share half as many rare bands as the one that shares most.
     """
-    least_reach = F.col("needed") / F.col("reach")
-    levels = F.sequence(_reach_level(least_reach), F.lit(REACH_LEVELS - 1))
-    probes = (
-        _reaches(queries, "id")
-        .where(least_reach <= 1 + _NOISE)
-        .select("id", "code", least_reach.alias("least"), F.explode(levels).alias("level"))
-    )
-    index = _reaches(known, "known_key").select(
-        "known_key", "code", "reach", _reach_level(F.col("reach")).alias("level")
+    crowded, n_rare, of_query = F.col("crowded"), F.col("n_rare"), Window.partitionBy("id")
+    stands_out = ~F.max(crowded).over(of_query) | (2 * n_rare >= F.max(n_rare).over(of_query))
+    return (
+        SkewedRows(queries.select("id", F.explode(bands).alias("band")), "band", ["id"])
+        .join(index.hint("merge"))
+        .groupBy("id", "known_key")
+        .agg(F.count_if(~crowded).alias("n_rare"), F.bool_or(crowded).alias("crowded"))
+        .withColumn("worth_comparing", crowded | stands_out)
+        .where("worth_comparing")
+        .select("id", "known_key", "crowded")
     )
-    pairs = SkewedRows(materialize(probes), ["code", "level"], ["id"]).join(index.hint("merge"))
-    passing = pairs.where(F.col("reach") >= F.col("least") - _NOISE)
-    return passing.select("id", "known_key").distinct()
 
 
-def _reaches(vectors: DataFrame, key: str) -> DataFrame:
-    cells = partition_by(vectors, key).select("*", F.posexplode("codes").alias("position", "code"))
-    weights = cells.withColumn("weight", F.col("values")[F.col("position")] ** 2)
-    from_the_end = Window.partitionBy(key).orderBy(F.desc("position"))
-    return weights.withColumn("reach", F.sqrt(F.sum("weight").over(from_the_end)))
+def _longer_bands() -> Column:
+    """The bands joined in twos, in fours and so on, and last all in one."""
 
+    def joined(n: int) -> Column:
+        starts = F.sequence(F.lit(1), F.lit(BANDS), F.lit(n))
+        return F.transform(starts, lambda start: F.xxhash64(F.slice("bands", start, n)))
 
-def _reach_level(reach: Column) -> Column:
-    return F.least(F.floor(reach * REACH_LEVELS), F.lit(REACH_LEVELS - 1))
+    return F.concat(*(joined(1 << level) for level in range(1, BANDS.bit_length())))
 
 
 def _compare(pairs: DataFrame, queries: DataFrame, known: DataFrame) -> DataFrame:

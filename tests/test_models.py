@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from foliomill.models import similarity as search
 from foliomill.models.classifier import FormClassifier
 from foliomill.models.clusters import cluster_documents
 from foliomill.models.cross_validation import CrossValidation
@@ -133,7 +134,7 @@ def test_unlabelled_records_find_their_nearest_form(spark, data_dir):
     check_nearest(pairs, dense_tfidf(column_of(data_dir, "text")), known, searched)
 
 
-def test_the_exact_search_finds_the_best_in_a_crowd_of_near_copies():
+def test_the_search_finds_the_best_in_a_crowd_of_near_copies():
     luck = random.Random(2)
     template = INVENTED_WORDS[:120]
     own_words = [luck.sample(INVENTED_WORDS[120:], 2) for _ in range(150)]
@@ -145,6 +146,30 @@ def test_the_exact_search_finds_the_best_in_a_crowd_of_near_copies():
     check_nearest(pairs, dense_tfidf(dict(enumerate(texts))), range(150), range(150, 750))
 
 
+def test_work_grows_in_step_with_a_crowd_of_loose_copies(monkeypatch):
+    compare, n_pairs = search._compare, Counter()
+
+    def counting(pairs, *sides):
+        n_pairs[n_copies] += pairs.count()
+        return compare(pairs, *sides)
+
+    monkeypatch.setattr(search, "_compare", counting)
+    for n_copies in (1000, 4000):
+        luck, template, others = random.Random(6), INVENTED_WORDS[:120], INVENTED_WORDS[120:]
+        words = [luck.sample(template, 116) + luck.sample(others, 2) for _ in range(n_copies)]
+        words += [luck.sample(others, 30) for _ in range(n_copies)]
+        texts = dict(enumerate(map(" ".join, words)))
+        known, searched = range(n_copies // 2), range(n_copies // 2, len(texts))
+        rows = [(key, text, key in known) for key, text in texts.items()]
+        found = nearest_known(frame(rows, "key int, text string, known boolean"), "key").collect()
+        vectors = dense_tfidf(texts)
+        left, right = (np.array([vectors[key] for key in side]) for side in (searched, known))
+        best = dict(zip(searched, (left @ right.T).max(axis=1)))
+        assert len(found) >= 0.95 * sum(value >= 0.7 for value in best.values()) > 0
+        assert np.mean([value >= best[key] - 0.05 for key, _, value in found]) >= 0.95
+    assert n_pairs[4000] <= 5 * n_pairs[1000]
+
+
 def test_clusters_are_settled_and_measured_exactly(spark, data_dir):
     stop_words = {row["word"] for row in table_rows(data_dir, "stop_words")}
     vectors = dense_tfidf(column_of(data_dir, "text"), stop_words)
