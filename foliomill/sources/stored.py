@@ -8,7 +8,7 @@ hold on object stores. A table has one writer at a time.
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliomill.operators.joins import keep_matching
@@ -19,6 +19,7 @@ from foliomill.workspace import list_paths
 _MARKER = re.compile(r"(.*/load=(\d+)/attempt=[^/]+)/_SUCCESS")
 # Ends the name of a load that holds the whole table and so makes all earlier ones obsolete.
 _WHOLE = "-whole"
+_MARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
 
 
 def add_missing(
@@ -40,9 +41,10 @@ class _LoadFolders:
         self.folder = folder.rstrip("/")
         self._empty = spark.createDataFrame([], schema).limit(0)
 
-    def loads(self, number: int | str = "*") -> dict[int, str]:
-        """The folder of each finished load, or of just one. The first finished attempt counts."""
-        markers = list_paths(self.spark, self.folder, f"load={number}/attempt=*/_SUCCESS")
+    def loads(self, *numbers: int) -> dict[int, str]:
+        """The folder of each finished load, or of just some. The first finished attempt counts."""
+        attempts = ",".join(f"load={number}/attempt=*" for number in numbers or "*")
+        markers = list_paths(self.spark, self.folder, f"{{{attempts}}}/_SUCCESS")
         found = {int(match[2]): match[1] for match in map(_MARKER.fullmatch, reversed(markers))}
         return dict(sorted(found.items()))
 
@@ -62,7 +64,7 @@ class _LoadFolders:
         self._save(rows.select(self._empty.columns).to(self._empty.schema), folder)
 
     def _save(self, rows: DataFrame, folder: str) -> None:
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+        rows.write.options(**_MARKED).parquet(folder)
 
     def _read(self, folders: Sequence[str]) -> DataFrame:
         layout = self._empty.withColumn("load", F.lit(None).cast("long"))
@@ -94,6 +96,71 @@ class ResultFileTable(AppendTable):
         return read_result_files(self.spark, list(folders)) if folders else self._empty
 
 
+class ShelvedTable(_LoadFolders):
+    """Rows that come in loads numbered from 0 without gaps, and are fetched by an integer ``key``.
+
+    Ranges of keys are dealt to ``SHELVES`` partitions, and a fetch opens only those of its keys.
+    Every ``fan_in``-th load takes in the ones before it, every ``fan_in``-th of those does the
+    same, and so on. So the loads to open, and the times that a row is written, both grow with the
+    logarithm of the history, and the loads to open are known without listing the others.
+    """
+
+    SHELVES = 1024
+    RANGE_BITS = 10
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str, key: str, fan_in: int = 8):
+        if fan_in < 2:
+            raise ValueError("fan_in must be at least 2")
+        super().__init__(spark, folder, f"{schema}, shelf int")
+        self.key = key
+        self.fan_in = fan_in
+
+    def append(self, rows: DataFrame, load_no: int) -> None:
+        """Add a load. Giving the number of a finished load again changes nothing."""
+        if self.loads(load_no):
+            return
+        taken_in = self._read(self._holding(load_no + 1 - self._span(load_no), load_no - 1))
+        merged = rows.withColumn("shelf", self._shelf()).unionByName(taken_in.drop("load"))
+        self._write(merged, load_no)
+
+    def fetch(self, keys: DataFrame, load_no: int) -> DataFrame:
+        """The rows of ``keys`` up to a load. A few other keys may come too, with all their rows."""
+        shelves = [shelf for (shelf,) in keys.select(self._shelf()).distinct().collect()]
+        near = self._read(self._holding(0, load_no)).where(F.col("shelf").isin(shelves))
+        return keep_matching(near.drop("shelf", "load"), keys, self.key)
+
+    def obsolete_folders(self) -> list[str]:
+        """The loads that later ones have taken in, for a retention job to remove."""
+        loads = self.loads()
+        current = set(self._holding(0, max(loads, default=-1)))
+        return [folder for folder in loads.values() if folder not in current]
+
+    def _shelf(self) -> Column:
+        return F.pmod(F.hash(F.shiftright(self.key, self.RANGE_BITS).cast("long")), self.SHELVES)
+
+    def _span(self, load_no: int) -> int:
+        """The number of loads whose rows this one holds, its own included."""
+        span = 1
+        while (load_no + 1) % (span * self.fan_in) == 0:
+            span *= self.fan_in
+        return span
+
+    def _holding(self, first: int, last: int) -> list[str]:
+        """The folders that hold the rows of the loads from ``first`` to ``last`` once each."""
+        numbers = []
+        while last >= first:
+            numbers.append(last)
+            last -= self._span(last)
+        found = self.loads(*numbers) if numbers else {}
+        if missing := sorted({*numbers} - {*found}):
+            raise FileNotFoundError(f"{self.folder} lacks the loads {missing}")
+        return list(found.values())
+
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        in_order = rows.hint("rebalance", "shelf").sortWithinPartitions("shelf", self.key)
+        in_order.write.options(**_MARKED).partitionBy("shelf").parquet(folder)
+
+
 class KeyedTable(_LoadFolders):
     """A table with one row per non-null ``key``, which loads insert or update.
 
@@ -120,31 +187,38 @@ class KeyedTable(_LoadFolders):
 
     def upsert(self, rows: DataFrame, load_no: int | None = None) -> None:
         """Insert the rows with new keys and update the stored rows that ``rows`` outdate."""
-        parts = self._parts()
+        parts = self._parts(load_no)
         changes = rows.select(self._empty.columns)
         if self.newest_by:
             changes = self._newer_than_stored(changes, parts)
         if len(parts) < self.max_parts:
             self._write(changes, load_no)
         else:
-            self._write(self._overlay(self.read(), changes), load_no, _WHOLE)
+            self._write(self._overlay(self._merge(parts), changes), load_no, _WHOLE)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        parts = self._parts()
-        oldest = self._read(parts[:1]).drop("load")
-        if len(parts) <= 1:
-            return oldest
-        changes = first_per_group(self._read(parts[1:]), [self.key], [F.desc("load")], 1, "_age")
-        return self._overlay(oldest, changes.drop("_age", "load"))
+        return self._merge(self._parts())
 
     def obsolete_folders(self) -> list[str]:
         """The loads that new readers no longer open, for a retention job to remove."""
         current = set(self._parts())
         return [folder for folder in self.loads().values() if folder not in current]
 
-    def _parts(self) -> list[str]:
-        folders = list(self.loads().values())
+    def _merge(self, parts: Sequence[str]) -> DataFrame:
+        oldest = self._read(parts[:1]).drop("load")
+        if len(parts) <= 1:
+            return oldest
+        changes = first_per_group(self._read(parts[1:]), [self.key], [F.desc("load")], 1, "_age")
+        return self._overlay(oldest, changes.drop("_age", "load"))
+
+    def _parts(self, load_no: int | None = None) -> list[str]:
+        """The last whole load and those after it. A stream finds them just before its own load."""
+        folders = []
+        if load_no is not None and load_no > self.max_parts:
+            folders = list(self.loads(*range(load_no - self.max_parts, load_no + 1)).values())
+        if not any(folder.endswith(_WHOLE) for folder in folders):
+            folders = list(self.loads().values())
         wholes = [at for at, folder in enumerate(folders) if folder.endswith(_WHOLE)]
         return folders[max(wholes, default=0) :]
 

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from foliomill.functions.text import terms
 from foliomill.operators.corpus import count_items
 from foliomill.operators.documents import PAGE_KEY, assemble_documents
-from foliomill.operators.joins import keep_matching
 from foliomill.operators.loading import describes_a_url, parse_and_sort_out
 from foliomill.operators.vectors import idf
-from foliomill.sources.stored import AppendTable, KeyedTable
+from foliomill.sources.stored import AppendTable, KeyedTable, ShelvedTable
 from foliomill.sources.tables import SCHEMAS
 from foliomill.streaming.base import StreamJob
+from foliomill.workspace import materialize
 
 # Every record counts once towards this term, which no text can hold.
 _ANY_RECORD = ""
@@ -24,17 +24,13 @@ class DocumentAssembler(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.pages = AppendTable(spark, f"{folder}/pages", SCHEMAS["pdf_pages"])
+        self.pages = ShelvedTable(spark, f"{folder}/pages", SCHEMAS["pdf_pages"], "pdf_id")
         self.documents = KeyedTable(spark, f"{folder}/documents", self.SCHEMA, "pdf_id")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.pages.append(batch.dropDuplicates(PAGE_KEY).sortWithinPartitions("pdf_id"), batch_id)
-        touched = self.pages.read_load(batch_id).select("pdf_id")
-        # Pages are stored in id order, so this range lets the scan skip most of the old ones.
-        lowest, highest = touched.agg(F.min("pdf_id"), F.max("pdf_id")).first()
-        nearby = self.pages.read().where(F.col("pdf_id").between(F.lit(lowest), F.lit(highest)))
-        changed = keep_matching(nearby, touched, "pdf_id")
-        self.documents.upsert(assemble_documents(changed), batch_id)
+        self.pages.append(batch.dropDuplicates(PAGE_KEY), batch_id)
+        touched = materialize(batch.select("pdf_id").distinct())
+        self.documents.upsert(assemble_documents(self.pages.fetch(touched, batch_id)), batch_id)
 
     def result(self) -> DataFrame:
         return self.documents.read()
