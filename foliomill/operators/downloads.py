@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliomill.functions import urls
-from foliomill.operators.joins import SkewedRows
+from foliomill.operators.joins import SkewedRows, keep_exactly
 from foliomill.records import ERROR, FAILED, NOT_A_PDF, SUCCESS
 from foliomill.sources.stored import AppendTable, KeyedTable
 from foliomill.sources.web import HTTP_OK, StoredWeb, Web
@@ -91,6 +91,6 @@ def archive_as_web(archive: Archive) -> StoredWeb:
     files = archive.bodies.read()
     if len(archive.bodies.loads()) > 1:
         latest = files.groupBy("request_url").agg(F.max("visit").alias("visit"))
-        files = files.join(latest, latest.columns, "left_semi")
+        files = keep_exactly(files, latest, latest.columns)
     files = files.select(F.col("request_url").alias("url"), "content")
     return StoredWeb(files.withColumn("http_status", F.lit(HTTP_OK)))
