@@ -31,7 +31,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _add_scrape(commands) -> None:
     command = commands.add_parser("scrape", help="scrape queued links into result files")
     command.add_argument("links", help="Parquet with link_seq, from_page and pdf_url")
-    command.add_argument("output", help="folder for the result files; replaces an earlier result")
+    command.add_argument("output", help="folder for the result files; if in use, OUTPUT-2 and so on")
     command.add_argument("--stored-web", help="Parquet of a stored crawl, to use instead of hosts")
     command.add_argument("--max-pages", type=int, default=0, help="page cap; 0 is none")
     command.add_argument("--leading-pages", type=int, default=0, help="pages that every sample has")

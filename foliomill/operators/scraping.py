@@ -50,9 +50,10 @@ def scrape_to_result_files(
     options: ScrapeOptions = ScrapeOptions(),
     budget: int | None = None,
 ) -> DataFrame:
-    """Scrape queued links, replace the result files in ``output`` and return the records.
+    """Scrape queued links, write result files to ``output`` and return the records.
 
-    ``links`` has ``link_seq``, ``from_page`` and ``pdf_url``. ``budget`` limits the attempts.
+    ``links`` has ``link_seq``, ``from_page`` and ``pdf_url``. ``budget`` limits the attempts. An
+    earlier result in ``output`` stays, and the new one goes to ``output-2`` and so on.
     """
     records = scrape(number_links(links, budget), web, options)
     write_result_files(records, output)

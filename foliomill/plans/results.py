@@ -15,8 +15,8 @@ from foliomill.workspace import output_folder
 
 def scrape_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the loaded records as result files, and return those files as they read back."""
-    folder = output_folder(spark, output, "export")
-    write_result_files(spread(read_table(spark, data_dir, "scrape_records"), "record_id"), folder)
+    records = spread(read_table(spark, data_dir, "scrape_records"), "record_id")
+    folder = write_result_files(records, output_folder(spark, output, "export"))
     return read_result_files(spark, folder)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from foliomill.functions.columns import let
 from foliomill.operators.ordering import row_within_task
 from foliomill.records import DOWNLOAD_STATUSES, ERROR, MENTIONS_TYPE, RECORD_FIELDS
-from foliomill.workspace import list_paths
+from foliomill.workspace import next_version
 
 SEPARATOR = "`"
 RECORD_END = "\r\n"
@@ -30,15 +30,13 @@ _WHOLE_RECORD = rf"{_FIELD}(?:`{_FIELD})*+\r\n"
 _HEADER = r'\A(?:"pdf_id(?:"|\z)|(?:"")?pdf_id)(?:`|\r\n|\z)'
 
 
-def write_result_files(records: DataFrame, folder: str) -> None:
-    """Write the record fields of ``records`` to ``folder``, with ``nlp`` as JSON.
+def write_result_files(records: DataFrame, folder: str) -> str:
+    """Write the record fields of ``records``, with ``nlp`` as JSON, and return their folder.
 
-    An earlier result in the folder is replaced. A folder that holds anything else is refused.
+    Nothing is removed or mixed: if ``folder`` is in use, the files go to ``folder-2`` and so on.
     """
     spark = records.sparkSession
-    for path in list_paths(spark, folder, "*"):
-        if not path.rpartition("/")[2].startswith(("part-", "_SUCCESS", "_temporary")):
-            raise FileExistsError(f"{folder} holds more than result files, such as {path}")
+    folder = next_version(spark, folder)
 
     # The lines are built here because Spark's CSV writer turns a line feed inside a field into
     # the record ending.
@@ -49,7 +47,8 @@ def write_result_files(records: DataFrame, folder: str) -> None:
     header = F.when(row_within_task() == 0, SEPARATOR.join(RECORD_FIELDS))
     lines = opening.union(records.select(line)).select(F.concat_ws(RECORD_END, header, "line"))
     options = {"maxRecordsPerFile": 0, "mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
-    lines.write.mode("overwrite").options(**options).text(folder, lineSep=RECORD_END)
+    lines.write.mode("append").options(**options).text(folder, lineSep=RECORD_END)
+    return folder
 
 
 def read_result_files(spark: SparkSession, folder: str | list[str]) -> DataFrame:

@@ -3,8 +3,6 @@
 import ast
 import random
 
-import pytest
-
 from foliomill.functions.mentions import MEMBERS
 from foliomill.operators.loading import LatestRecords
 from foliomill.plans import entities, results
@@ -35,15 +33,13 @@ def test_any_text_survives_writing_and_reading(spark, tmp_path):
     assert_rows(parse_result_files(files).select(*RECORD_FIELDS[:-1]), dicts(records))
 
 
-def test_writing_replaces_an_earlier_result_and_nothing_else(spark, tmp_path):
-    write_result_files(records_of(["a", "b"]), str(tmp_path))
-    write_result_files(records_of([]), str(tmp_path))
+def test_writing_again_gives_a_fresh_result_and_removes_nothing(spark, tmp_path):
+    output = f"{tmp_path}/results"
+    assert write_result_files(records_of(["a", "b"]), output) == output
+    assert write_result_files(records_of([]), output) == f"{output}-2"
     header = "`".join(RECORD_FIELDS).encode() + b"\r\n"
-    assert [path.read_bytes() for path in tmp_path.glob("part-*")] == [header]
-    (tmp_path / "notes.txt").write_text("keep")
-    with pytest.raises(FileExistsError):
-        write_result_files(records_of(["c"]), str(tmp_path))
-    assert (tmp_path / "notes.txt").exists()
+    assert [path.read_bytes() for path in tmp_path.glob("results-2/part-*")] == [header]
+    assert_rows(read_result_files(spark, output), dicts(records_of(["a", "b"])))
 
 
 def test_garbled_files_split_as_they_do_by_hand():
