@@ -2,19 +2,21 @@
 
 With the markup stripped, the text in a sliding window of lines surges where the article begins and
 dives to nothing where it ends (Chen, "General web content extraction based on the line-block
-distribution function", 2010).
+distribution function", 2010). An advert or a wrapper can make it dive within the article too, so
+the stretches that resume in the same box are kept as well.
 """
 
 import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foliomill.llm.batches import map_values
-from foliomill.llm.page_lines import Line, page_lines
+from foliomill.llm.page_lines import LABEL_CHARS, Element, Line, page_lines
 from foliomill.operators.partitioning import spread
 
 # A decimal character reference with more digits than any code point has, or than Python converts.
@@ -35,8 +37,11 @@ class LineBlocks:
         stretches += self.stretches([line.weight * line.in_article for line in lines])
         if not stretches:
             return ""
-        best = max((self._with_headline(lines, *stretch) for stretch in stretches), key=_merit)
-        return " ".join(line.text for line in best if line.text)
+        candidates = (self._with_headline(lines, *stretch) for stretch in stretches)
+        best = max(candidates, key=lambda places: _merit([lines[at] for at in places]))
+        if not any(lines[at].in_article for at in best):
+            best = sorted({*best, *self._other_parts(lines, best)})
+        return " ".join(lines[at].text for at in best)
 
     def stretches(self, weights: Sequence[int]) -> Iterator[tuple[int, int]]:
         """The lines from the foot of each surge to the next dive, with the end excluded.
@@ -55,20 +60,78 @@ class LineBlocks:
                 yield foot, at
             foot, surged = at + self.window, False
 
-    def _with_headline(self, lines: list[Line], start: int, end: int) -> list[Line]:
-        """A headline often has a box of its own, just before the surge."""
-        before = lines[max(0, start - 4 * self.window) : start]
-        headlines = [at for at, line in enumerate(before) if line.is_headline]
-        if headlines and not before[headlines[0]].in_article:
-            if sum(line.weight for line in before[headlines[0] + 1 :]) < self.surge_chars / 2:
-                return [before[headlines[0]], *lines[start:end]]
-        return lines[start:end]
+    def _with_headline(self, lines: list[Line], start: int, end: int) -> list[int]:
+        """The places of a stretch's text. A headline often has a box of its own, just before."""
+        places = [at for at in range(start, end) if lines[at].text]
+        before = range(max(0, start - 4 * self.window), start)
+        headline = max((at for at in (*before, *places) if lines[at].is_headline), default=end)
+        if headline < start and not lines[headline].in_article:
+            if _weight(lines[headline + 1 : start]) < self.surge_chars / 2:
+                return [headline, *places]
+        return places
+
+    def _other_parts(self, lines: list[Line], best: list[int]) -> Iterator[int]:
+        """The places of what belongs to an unmarked article beyond the dives around ``best``."""
+        runs = groupby(range(len(lines)), lambda at: bool(lines[at].text))
+        parts = [{at: lines[at] for at in run} for has_text, run in runs if has_text]
+        core = [lines[at] for at in best]
+        following = next((part for part in parts if min(part) > best[-1]), {})
+        if following and self._introduces(core, [*following.values()]):
+            yield from following
+            core = [*following.values()]
+        home = _fullest_box(core)
+        if not home.parent:
+            return
+        at_home = [at for part in parts for at, line in part.items() if line.element.box is home]
+        begin = next((at for at in best if lines[at].is_headline), at_home[0])
+        for part in parts:
+            is_enclosed = max(part) < at_home[-1]
+            if min(part) >= begin and self._resumes(home, [*part.values()], is_enclosed):
+                yield from (at for at in part if not lines[at].element.box.holds(home.parent))
+
+    def _introduces(self, opening: list[Line], body: list[Line]) -> bool:
+        """Whether ``opening`` is only a headline and a standfirst, beside a much longer text."""
+        around = _fullest_box(opening).parent
+        return (
+            any(line.is_headline for line in opening)
+            and _weight(opening) < min(3 * self.surge_chars, _weight(body) / 2)
+            and _n_paragraphs(opening) <= 1 < _n_paragraphs(body)
+            and not body[0].is_heading
+            and bool(around and around.parent and around.holds(body[0].element))
+        )
+
+    def _resumes(self, home: Element, part: list[Line], is_enclosed: bool) -> bool:
+        """Whether ``part`` is more text, an exhibit or a section of ``home``, or its twin."""
+        first, box = part[0].element, _fullest_box(part)
+        if not home.holds(first):
+            is_twin = bool(home.classes) and box.kind == home.kind and not part[0].is_heading
+            return is_twin and _weight(part) >= self.surge_chars
+        if home.holds(first.exhibit) or any(line.element.box is home for line in part):
+            return True
+        return _n_paragraphs(part) > 1 and (is_enclosed or first.block.tag == "h2")
+
+
+def _weight(lines: list[Line]) -> int:
+    return sum(line.weight for line in lines)
+
+
+def _fullest_box(lines: list[Line]) -> Element:
+    weights = Counter()
+    for line in lines:
+        weights[line.element.box] += line.weight
+    return max(weights, key=weights.get)
+
+
+def _n_paragraphs(lines: list[Line]) -> int:
+    """The most that share a box, which teasers and comments seldom do."""
+    paragraphs = (line for line in lines if line.weight > LABEL_CHARS and not line.is_heading)
+    return max(Counter(line.element.box for line in paragraphs).values(), default=0)
 
 
 def _merit(lines: list[Line]) -> tuple[int, int]:
     """Long comments or teasers must not outweigh a short article, so its marks count first."""
     marks = any(line.in_article for line in lines) + any(line.is_headline for line in lines)
-    return marks, sum(line.weight for line in lines)
+    return marks, _weight(lines)
 
 
 def extract_main_text(pages: DataFrame, blocks: LineBlocks = LineBlocks()) -> DataFrame:

@@ -4,8 +4,10 @@ Pages are often served as a single line, so the lines are not taken from the sou
 gives one, and the layout boxes that close and open between two blocks give the blank ones.
 """
 
+import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -20,6 +22,7 @@ _HEADINGS = _names("h1 h2 h3 h4 h5 h6")
 _PROSE = _HEADINGS | _names("p pre blockquote figcaption caption address")
 _BOXES = _names("html body main article section div td center header footer nav aside form")
 _BLOCKS = _PROSE | _BOXES | _names("ul ol li dl dt dd table tr th figure details summary br hr")
+_EXHIBITS = _names("figure table pre blockquote")
 _EMPTY = _names("area base br col embed hr img input link meta param source track wbr")
 _UNSEEN = _names("title script style noscript template svg canvas iframe object audio video")
 _FURNITURE = _names("nav aside footer menu dialog button select textarea label")
@@ -41,61 +44,135 @@ _FURNITURE_WORDS = _names(
     " sponsor sponsored promo comment comments reply replies"
 )
 
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+[0-9]*|[A-Z0-9][A-Za-z0-9]*")
+# The usual classes of an article's own header.
+_OWN_HEADER = re.compile(r"(?:article|post|entry|story)[-_]*header", re.IGNORECASE)
+_NAME_WORD = re.compile(r"[A-Z]?[a-z][a-z0-9]*|[A-Z0-9][A-Za-z0-9]*")
+# A class such as "has-sidebar" or "tag-social" does not say what its element is.
+_MODIFIER = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _MAX_LINK_SHARE = 0.7
+# Names, dates and captions are at most this long, and paragraphs are longer.
+LABEL_CHARS = 60
+
+
+@dataclass(eq=False)
+class Element:
+    tag: str
+    parent: "Element | None" = None
+    classes: str = ""
+    # Why the element is left out, if it is: "unseen", "furniture", "header" or "named".
+    reason: str | None = None
+    # Elements are numbered as they open, and those inside this one come before ``end``.
+    number: int = -1
+    end: float = math.inf
+    holds_main: bool = False
+    dropped: bool = False
+
+    def __post_init__(self):
+        parent = self.parent
+        self.block = self if self.tag in _BLOCKS else parent.block
+        self.box = self if self.tag in _BOXES else parent.box
+        self.article = parent and parent.article or (self if self.tag == "article" else None)
+        self.exhibit = self if self.tag in _EXHIBITS else parent and parent.exhibit
+        self.in_content = self.tag in ("article", "main") or parent and parent.in_content
+        self.in_link = self.tag == "a" or self.tag not in _BOXES and parent.in_link
+
+    @property
+    def kind(self) -> tuple:
+        """What siblings from one template have in common."""
+        return self.parent, self.tag, self.classes
+
+    def holds(self, other: "Element | None") -> bool:
+        return other is not None and self.number <= other.number < self.end
 
 
 class Line(NamedTuple):
     text: str = ""
-    # The characters outside links, and at least 1 unless the line is blank.
+    # The characters outside links, and at least 1 unless the line is blank or a menu.
     weight: int = 0
-    in_article: bool = False
+    # The innermost element around the beginning of the text.
+    element: Element | None = None
     is_headline: bool = False
 
+    @property
+    def in_article(self) -> bool:
+        return bool(self.element and self.element.article)
+
+    @property
+    def is_heading(self) -> bool:
+        return self.element.block.tag in _HEADINGS
+
 
 def page_lines(html: str, gap: int) -> list[Line]:
     """The lines of a page without its furniture. ``gap`` blank lines part unrelated boxes."""
     reader = _BlockReader()
     reader.feed(html)
     reader.close()
-    lines, previous, seen_headline = [], None, False
-    for block, text, n_linked in reader.blocks():
-        is_headline = block.tag == "h1" and not seen_headline
-        seen_headline |= is_headline
-        if previous and (not _related(previous, block) or is_headline and not block.article):
+    shown = list(reader.lines())
+    comments = set(_comment_lines(shown, reader.elements))
+    shown = [line for at, line in enumerate(shown) if line.weight and at not in comments]
+    first_h1 = next((line for line in shown if line.element.block.tag == "h1"), None)
+    titled = _named_by_title(shown, " ".join(reader.title.split()))
+    lines = []
+    for line in shown:
+        opens_page = line is first_h1 and not line.in_article
+        if lines and (opens_page or not _related(lines[-1].element, line.element)):
             lines += [Line()] * gap
-        lines.append(Line(text, max(1, len(text) - n_linked), bool(block.article), is_headline))
-        previous = block
+        is_headline = line is first_h1 or line is titled
+        lines.append(line._replace(is_headline=True) if is_headline else line)
     return lines
 
 
-@dataclass(eq=False)
-class _Element:
-    tag: str
-    parent: "_Element | None" = None
-    classes: str = ""
-    # Why the element is left out, if it is: "unseen", "furniture", "header" or "named".
-    reason: str | None = None
-    holds_main: bool = False
-    dropped: bool = False
+def _named_by_title(lines: list[Line], title: str) -> Line | None:
+    """The heading that makes up most of the title, since the first h1 may only name the site."""
+    headings = (line for line in lines if line.is_heading and 3 * len(line.text) >= len(title))
+    named = (line for line in headings if line.text in title)
+    return max(named, key=lambda line: len(line.text), default=None)
+
+
+def _comment_lines(lines: list[Line], elements: list[Element]) -> Iterator[int]:
+    """The lines of threads: like boxes that each open with a byline, and that end their parent."""
+    extent = {}
+    for at, line in enumerate(lines):
+        first, _ = extent.get(line.element.block, (at, at))
+        extent[line.element.block] = first, at + 1
+    threads = defaultdict(list)
+    for element in reversed(elements):
+        if element in extent:
+            first, end = extent[element]
+            outer_first, outer_end = extent.get(element.parent, (first, end))
+            extent[element.parent] = min(first, outer_first), max(end, outer_end)
+            if end - first > 1 and _is_signed(element, lines[first], lines[first + 1]):
+                threads[element.kind].append((first, end))
+    first_text = next((at for at, line in enumerate(lines) if line.weight > LABEL_CHARS), 0)
+    for (parent, *_), posts in threads.items():
+        first, end = posts[-1][0], extent[parent][1]
+        if len(posts) > 1 and first > first_text and sum(b - a for a, b in posts) == end - first:
+            yield from range(first - lines[first - 1].is_heading, end)
 
-    def __post_init__(self):
-        parent = self.parent
-        self.block = self if self.tag in _BLOCKS else parent.block
-        self.box = self if self.tag in _BOXES else parent.box
-        self.article = parent and parent.article or (self if self.tag == "article" else None)
-        self.in_link = self.tag == "a" or self.tag not in _BOXES and parent.in_link
 
+def _is_signed(post: Element, first: Line, second: Line) -> bool:
+    """Whether ``first`` is a label in its own style. In a list, where steps have one, a source."""
+    own, other = first.element, second.element
+    if post.holds_main or first.is_heading or len(first.text) > LABEL_CHARS:
+        return False
+    if first.text[-1] in ".!?" or (own.tag, own.classes) == (other.tag, other.classes):
+        return False
+    if post.tag == "li":
+        return own.in_link or own.tag in ("cite", "time")
+    return post.tag in ("div", "article")
 
-def _related(a: _Element, b: _Element) -> bool:
+
+def _related(a: Element, b: Element) -> bool:
     """Whether two blocks lie in one article or table, in one box, a box apart, or in twin boxes.
 
-    The box that holds the main content has no twin.
+    The box that holds the main content has no twin, but its header leads to any box beside it.
     """
     if a.article or b.article:
         return a.article is b.article
     a, b = a.box, b.box
+    if a.reason == "header" and a.parent.holds(b):
+        return True
     if b.parent and b.parent.box is a or a.parent and a.parent.box is b:
         return True
     while a is not b and a.parent and b.parent and not (a.holds_main or b.holds_main):
@@ -113,7 +190,7 @@ def _reason_to_drop(tag: str, attributes: dict, names: str) -> str | None:
         return "furniture"
     # The id of a heading repeats its text.
     named = tag not in _HEADINGS and tag != "main"
-    words = {word.lower() for word in _NAME_WORD.findall(names)} if named else set()
+    words = set(map(str.lower, _NAME_WORD.findall(_MODIFIER.sub("", names)) if named else ()))
     if tag == "form" or words & _FURNITURE_WORDS:
         return "named"
     if tag == "header" or attributes.get("role") == "banner" or words & _HEADER_WORDS:
@@ -121,33 +198,46 @@ def _reason_to_drop(tag: str, attributes: dict, names: str) -> str | None:
     return None
 
 
+def _weight(block: Element, pieces: list[tuple[Element, str]], n_chars: int) -> int:
+    """A menu is mostly links and not prose, or else several links with no word beside them."""
+    links = [text.strip() for element, text in pieces if element.in_link]
+    n_linked = sum(map(len, links))
+    is_prose = block.tag in _PROSE or block.article and block.tag in ("td", "th")
+    if not is_prose and n_linked > _MAX_LINK_SHARE * n_chars:
+        return 0
+    if len(links) > 1:
+        beside = "".join(text for element, text in pieces if not element.in_link)
+        if beside and not any(map(str.isalnum, beside)):
+            return 0
+    return max(1, n_chars - n_linked)
+
+
 class _BlockReader(HTMLParser):
     """Collects the pieces of text of each block, forgiving unclosed and stray tags."""
 
     def __init__(self):
         super().__init__()
-        self._stack = [_Element("body")]
-        self._elements: list[_Element] = []
+        self._stack = [Element("body")]
+        self.elements: list[Element] = []
+        self.title = ""
         self._n_open: Counter = Counter()
-        self._blocks: list[list[tuple[_Element, str]]] = [[]]
+        self._blocks: list[list[tuple[Element, str]]] = [[]]
 
-    def blocks(self):
-        """Each block that is not furniture, with its text and the number of linked characters."""
-        for element in self._elements:
-            # A name such as "with-sidebar", or a form around the whole page, proves nothing
+    def lines(self) -> Iterator[Line]:
+        """A line for each block that is not furniture."""
+        for element in self.elements:
+            # A name such as "sidebar-left", or a form around the whole page, proves nothing
             # against an element that holds the main content. Nor does an article's own header.
-            excused = element.holds_main and (
-                element.reason == "named" or element.reason == "header" and element.article
+            is_own_header = element.reason == "header" and (
+                element.in_content or _OWN_HEADER.search(element.classes)
             )
+            excused = element.holds_main and (element.reason == "named" or is_own_header)
             element.dropped = element.parent.dropped or bool(element.reason) and not excused
-        for pieces in self._blocks:
+        for pieces in filter(None, self._blocks):
             shown = [(element, text) for element, text in pieces if not element.dropped]
             if text := " ".join("".join(text for _, text in shown).split()):
-                block = shown[0][0].block
-                n_linked = sum(len(text.strip()) for element, text in shown if element.in_link)
-                is_prose = block.tag in _PROSE or block.article and block.tag in ("td", "th")
-                if is_prose or n_linked <= _MAX_LINK_SHARE * len(text):
-                    yield block, text, n_linked
+                opener = next(element for element, piece in shown if piece.strip())
+                yield Line(text, _weight(opener.block, shown, len(text)), opener)
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in _BLOCKS:
@@ -161,9 +251,10 @@ class _BlockReader(HTMLParser):
         attributes = dict(attrs)
         names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}"
         reason = _reason_to_drop(tag, attributes, names)
-        element = _Element(tag, self._stack[-1], attributes.get("class") or "", reason)
+        classes = attributes.get("class") or ""
+        element = Element(tag, self._stack[-1], classes, reason, len(self.elements))
         self._stack.append(element)
-        self._elements.append(element)
+        self.elements.append(element)
         self._n_open[tag] += 1
         if tag in ("main", "h1") or attributes.get("role") == "main":
             while element and not element.holds_main:
@@ -175,6 +266,8 @@ class _BlockReader(HTMLParser):
         self._close(tag)
 
     def handle_data(self, data: str) -> None:
+        if self._stack[-1].tag == "title":
+            self.title = self.title or data
         self._blocks[-1].append((self._stack[-1], data))
 
     def parse_marked_section(self, start: int, report: int = 1) -> int:
@@ -184,4 +277,6 @@ class _BlockReader(HTMLParser):
     def _close(self, tag: str) -> None:
         n_open = self._n_open[tag]
         while n_open and self._n_open[tag] == n_open:
-            self._n_open[self._stack.pop().tag] -= 1
+            closed = self._stack.pop()
+            closed.end = len(self.elements)
+            self._n_open[closed.tag] -= 1

@@ -21,6 +21,9 @@ FURNITURE = (
     f"<script>var end = '</p>';</script><style>p {{}}</style><!-- {NOISE} --><p hidden>{NOISE}</p>"
     f"<section class=comments><article><p>{RANT}</article></section>{MENU}"
 )
+INSERT = f"<div class=k1><div class=k2>{NOISE}</div></div>"
+POSTS = "".join(f"<div class=z><b>reader{n}</b><p>{prose(n, 60)}</div>" for n in range(3))
+REPLIES = f"<li><a href=/u>reader</a><p>{RANT}" * 2
 PAGES = {
     "marked": f"<title>x</title>{FURNITURE}<article>{BODY}</article>{FURNITURE}",
     "inserts": f"<article><header><h1>Title</h1></header><p>{A}</p>{FURNITURE}Yes.<div>{B}</div>",
@@ -32,6 +35,20 @@ PAGES = {
     "box per paragraph": f"<div><h1>Title</h1><div>{A}</div><div>Yes.</div><div>{B}</div></div>",
     "headline apart": f"<div id=t><h1>Title</h1></div><div id=b>{A}<br>Yes.<br>{B}</div>",
     "layout table": f"<table><tr><td>{MENU}{NOISE}<td>{BODY}<tr><td>{NOISE}</table>",
+    "nested inserts": f"<div><h1>Title</h1><p>{A}</p>{INSERT}<p>Yes.</p>{INSERT}<p>{B}</div>",
+    "wrapped figure": f"<div><h1>Title</h1>{A}<div><div><figure>Yes.</figure></div></div>{B}</div>",
+    "split body": f"<div class=t><h1>Title</h1><p>{A}</div>{INSERT}<div class=t>Yes.<p>{B}</div>",
+    "nameless thread": f"<div>{BODY}<div><h3>3 opinions</h3>{POSTS}</div></div>",
+    "thread in article": f"<article>{BODY}<h2>Opinions</h2><ol>{REPLIES}</ol></article>",
+    "header in main": f"<main><header><h1>Title</h1></header><p>{A}<p>Yes.<p>{B}</main>",
+    "standfirst": f"<div class=post-header><h1>Title</h1><p>{A}</div><div><p>Yes.<p>{B}</div>",
+    "site as h1": (
+        f"<title>Title | Site</title><div><h1>Site</h1></div><div class=n>{prose('n', 25)}</div>"
+        f"<div class=c>{BODY.replace('h1', 'h2')}</div>"
+    ),
+    "modifier names": f"<h1>Title</h1><div class='has-sidebar tag-ads'><p>{A}<p>Yes.<p>{B}</div>",
+    "generated names": f"<h1>Title</h1><div class=c7ad><p>{A}<p>Yes.<p>{B}</div>",
+    "menu as paragraph": f"<div>{BODY}<p><a href=/>Home</a> | <a href=/top>Top</a></div>",
 }
 
 
@@ -40,6 +57,28 @@ def test_only_the_article_is_left(layout):
     assert LineBlocks().main_text(PAGES[layout]) == f"Title {A} Yes. {B}"
 
 
+@pytest.mark.parametrize(
+    "rest",
+    [
+        f"<div class=s><div class=i><h2>More</h2><p>{B}<p>{RANT}</div></div></div>",
+        f"</div><div class=b><p>More {B}<p>{RANT}</div>",
+    ],
+    ids=["wrapped section", "body after standfirst"],
+)
+def test_an_article_goes_on_after_a_dive(rest):
+    page = f"<div><div class=a><h1>Title</h1><p>{A}</p>{rest}</div><div><p>{A}<p>{B}</div>"
+    assert LineBlocks().main_text(page) == f"Title {A} More {B} {RANT}"
+
+
+def test_steps_and_sections_are_not_taken_for_comments():
+    steps = f"<ol><li><b>First</b><p>{A}<li><b>Then</b><p>{B}</ol>"
+    sections = f"<div><h2>One</h2><p>{A}</div><div><h2>Two</h2><p>{B}</div>"
+    boxes = f"<div><b>One</b><p>{A}</div><div><b>Two</b><p>{B}</div><p>{A}"
+    for rest in (steps, sections, boxes):
+        page = f"<article>{BODY}{rest}</article>"
+        assert LineBlocks().main_text(page) == " ".join(re.sub("<[^>]*>", " ", page).split())
+
+
 def test_stretches_run_from_the_foot_of_a_surge_to_its_dive():
     weights = [9, 0, 0, 0, 4, 0, 70, 80, 0, 0, 3, 0, 0, 0, 30, 0, 0, 0, 200]
     assert list(LineBlocks().stretches(weights)) == [(4, 11), (18, 19)]
