@@ -18,6 +18,20 @@ FILTER_WORDS = 1 << 21
 BROADCAST_BYTES = 96 << 20
 # A stored table that fits the budget even after growing this much in memory is not measured.
 _UNPACKING_FACTOR = 24
+_HASH_ENTRY_BYTES = 32
+
+
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Mark a stored table for a broadcast if it measures at most ``BROADCAST_BYTES``.
+
+    A larger one is marked for a merge join. Spark itself would judge by the compressed files,
+    which for repetitive rows are a small fraction of what the broadcast holds.
+    """
+    if reads_at_most(stored, BROADCAST_BYTES):
+        row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _HASH_ENTRY_BYTES
+        if (stored.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES:
+            return F.broadcast(stored)
+    return stored.hint("merge")
 
 
 def keep_matching(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:

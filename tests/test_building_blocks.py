@@ -9,7 +9,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from foliomill.functions.columns import stable_sum
-from foliomill.operators.joins import SkewedRows, TermLookup
+from foliomill.operators import joins
+from foliomill.operators.joins import SkewedRows, TermLookup, broadcast_if_small
 from foliomill.operators.ordering import number_rows
 from foliomill.sources.stored import AppendTable, KeyedTable
 from foliomill.workspace import materialize, scratch_scope, shared_folder
@@ -50,6 +51,14 @@ def test_a_lookup_broadcasts_only_the_frequent_terms_that_fit(tight_limits):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" in plan
 
 
+@pytest.mark.parametrize("n_rows, join", [(0, "Broadcast"), (10, "Broadcast"), (500, "SortMerge")])
+def test_a_broadcast_is_judged_by_its_rows_and_not_by_its_files(spark, monkeypatch, n_rows, join):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 200_000)
+    stored = materialize(spark.range(n_rows).withColumn("padding", F.lit("x" * 1000)))
+    joined = spark.range(1000).join(broadcast_if_small(stored), "id", "left")
+    assert join in physical_plan(joined) and joined.dropna().count() == n_rows
+
+
 def test_numbers_run_on_across_tasks(many_tasks):
     names = [f"{n * 7919 % 1000}" for n in range(1000)] + ["𝑥", "ﬁ", ""]
     numbered = number_rows(frame(zip(names), "name string"), ["name"], "n", start=5)
