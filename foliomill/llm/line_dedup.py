@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from foliomill.functions.columns import let
 from foliomill.llm.groups import hot_groups
 from foliomill.llm.tables import texts_of, unique_rows, unused_name
+from foliomill.operators.joins import broadcast_if_small
 from foliomill.workspace import materialize, scratch_scope
 
 _LINES_PER_WORD = 64
@@ -37,10 +38,13 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int =
 
     A null or empty text is one empty line. A document that loses every line stays, with an empty
     text. Ids and other columns are treated as the package describes.
+
+    The bitmaps are broadcast up to a measured size, about a million affected documents. Beyond
+    that the texts are shuffled once, by id, to meet them.
     """
     docs = unique_rows(docs)
     kept = unused_name(docs, "kept")
-    bitmaps = _bitmaps(docs, min_chars, min_docs).toDF("doc_id", kept)
+    bitmaps = broadcast_if_small(_bitmaps(docs, min_chars, min_docs).toDF("doc_id", kept))
     n_lines = F.size(_lines("text")).cast("long")
     return (
         docs.join(bitmaps, "doc_id", "left")

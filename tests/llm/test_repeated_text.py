@@ -6,6 +6,7 @@ import pytest
 from foliomill.llm import groups, queries
 from foliomill.llm.line_dedup import keep_bitmaps, remove_repeated_lines
 from foliomill.llm.passage_dedup import remove_repeated_passages
+from foliomill.operators import joins
 from tests.llm.corpora import DOCS, dirty, edited, odd_corpus, prose, sql_over
 from tests.support.frames import assert_rows, dicts, frame, physical_plan, table_rows
 
@@ -17,6 +18,7 @@ def skew(request, monkeypatch):
     if request.param == "hot":
         monkeypatch.setattr(groups, "HOT_ROWS", 2)
         monkeypatch.setattr(groups, "MAX_HOT_GROUPS", 2)
+        monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
 
 
 def test_sample_lines_match_sql_without_any_python(spark, sample_dir):
