@@ -1,4 +1,4 @@
-"""The command line: scrape a link queue, load result files, or vectorize a text column."""
+"""The command line: scrape or archive links, export files, load results, or vectorize texts."""
 
 import argparse
 from collections.abc import Sequence
@@ -9,43 +9,57 @@ from pyspark.sql import functions as F
 from foliomill.deadline import DEFAULT_SECONDS
 from foliomill.functions.pages import PageSelection
 from foliomill.operators.annotating import NameListAnnotator
+from foliomill.operators.archiving import Archive
 from foliomill.operators.decoding import Decoder
 from foliomill.operators.loading import ResultTables
 from foliomill.operators.normalizing import STEMMERS, NounLexicon, english_stop_words
 from foliomill.operators.scraping import ScrapeOptions, scrape_to_result_files
 from foliomill.operators.vectors import METHODS, vectorize
 from foliomill.session import build_session
+from foliomill.sources.result_files import raw_result_files
 from foliomill.sources.tables import SCHEMAS
-from foliomill.sources.web import LiveWeb, StoredWeb
+from foliomill.sources.web import LiveWeb, StoredWeb, Web
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="foliomill", description=__doc__)
     commands = parser.add_subparsers(required=True)
-    for add_command in (_add_scrape, _add_load, _add_vectorize):
+    for add_command in (_add_scrape, _add_archive, _add_export, _add_load, _add_vectorize):
         add_command(commands)
     arguments = parser.parse_args(argv)
     arguments.run(build_session(), arguments)
 
 
+def _add_web_options(command: argparse.ArgumentParser) -> None:
+    source = command.add_mutually_exclusive_group()
+    source.add_argument("--stored-web", help="Parquet of a stored crawl, to use instead of hosts")
+    source.add_argument("--from-archive", help="an archive to use instead of hosts")
+    command.add_argument("--web-index", help="folder that keeps the stored crawl's index")
+    command.add_argument("--seconds", type=float, default=DEFAULT_SECONDS, help="time per file")
+
+
+def _web(spark: SparkSession, given: argparse.Namespace) -> Web:
+    if given.stored_web:
+        return StoredWeb(spark.read.parquet(given.stored_web), given.web_index)
+    return Archive(spark, given.from_archive) if given.from_archive else LiveWeb(given.seconds)
+
+
 def _add_scrape(commands) -> None:
     command = commands.add_parser("scrape", help="scrape queued links into result files")
     command.add_argument("links", help="Parquet with link_seq, from_page and pdf_url")
-    command.add_argument("output", help="folder for the result files; if in use, OUTPUT-2 and so on")
-    command.add_argument("--stored-web", help="Parquet of a stored crawl, to use instead of hosts")
+    command.add_argument("output", help="location of the result files, which a rerun replaces")
+    _add_web_options(command)
     command.add_argument("--max-pages", type=int, default=0, help="page cap; 0 is none")
     command.add_argument("--leading-pages", type=int, default=0, help="pages that every sample has")
     command.add_argument("--sample-size", type=int, default=0, help="random pages; 0 reads all")
     command.add_argument("--budget", type=int, help="how many links to attempt")
     command.add_argument("--names", help="Parquet with the entity_name and ner values to look for")
-    command.add_argument("--seconds", type=float, default=DEFAULT_SECONDS, help="time per file")
     command.add_argument("--legacy", action="store_true", help="use the rules of earlier runs")
     command.set_defaults(run=_scrape)
 
 
 def _scrape(spark: SparkSession, given: argparse.Namespace) -> None:
     read = spark.read.parquet
-    web = StoredWeb(read(given.stored_web)) if given.stored_web else LiveWeb(given.seconds)
     options = ScrapeOptions(
         pages=PageSelection(given.max_pages, given.leading_pages, given.sample_size),
         annotator=NameListAnnotator.from_table(read(given.names)) if given.names else None,
@@ -53,11 +67,41 @@ def _scrape(spark: SparkSession, given: argparse.Namespace) -> None:
         decoder=Decoder(seconds=given.seconds),
     )
     links = spark.read.schema(SCHEMAS["pdf_links"]).parquet(given.links)
-    records = scrape_to_result_files(links, web, given.output, options, given.budget)
+    records = scrape_to_result_files(links, _web(spark, given), given.output, options, given.budget)
     outcome = ["dl_status", "scrape_status", "is_fillable"]
     records.groupBy(outcome).count().orderBy(outcome).show(truncate=False)
 
 
+def _add_archive(commands) -> None:
+    command = commands.add_parser("archive", help="download linked files into an archive")
+    command.add_argument("links", help="Parquet with pdf_url")
+    command.add_argument("archive", help="folder of the archive")
+    _add_web_options(command)
+    command.set_defaults(run=_archive)
+
+
+def _archive(spark: SparkSession, given: argparse.Namespace) -> None:
+    archive = Archive(spark, given.archive)
+    archive.add(spark.read.parquet(given.links), _web(spark, given))
+    archive.entries().groupBy("visit").count().orderBy("visit").show()
+
+
+def _add_export(commands) -> None:
+    command = commands.add_parser("export", help="write archived files to a folder")
+    command.add_argument("archive", help="folder of the archive")
+    command.add_argument("urls", help="Parquet with pdf_url")
+    command.add_argument("output", help="folder for the files")
+    command.add_argument("--listing", help="new folder for a Parquet table of URLs and paths")
+    command.set_defaults(run=_export)
+
+
+def _export(spark: SparkSession, given: argparse.Namespace) -> None:
+    listing = Archive(spark, given.archive).export(spark.read.parquet(given.urls), given.output)
+    if given.listing:
+        listing.write.parquet(given.listing)
+    listing.groupBy(F.isnotnull("file_path").alias("exported")).count().show()
+
+
 def _add_load(commands) -> None:
     command = commands.add_parser("load", help="load result files into a table for querying")
     command.add_argument("files", help="folder tree of result files")
@@ -67,9 +111,8 @@ def _add_load(commands) -> None:
 
 
 def _load(spark: SparkSession, given: argparse.Namespace) -> None:
-    texts = spark.read.text(given.files, wholetext=True, recursiveFileLookup=True)
     tables = ResultTables(spark, given.output, given.table)
-    tables.load(texts.select("_metadata.file_path", F.col("value").alias("content")))
+    tables.load(raw_result_files(spark, given.files))
     tables.all_records().groupBy("reject_reason").count().show()
 
 

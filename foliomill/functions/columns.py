@@ -1,8 +1,8 @@
 """Small building blocks for other column expressions."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _COARSE = float(2**20)
@@ -14,6 +14,19 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that hides none of the caller's."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def long_array(numbers: Iterable[int]) -> Column:
+    """A constant array of at least one whole number, which is quick to build however long it is."""
+    return F.split(F.lit(",".join(map(str, numbers))), ",").cast("array<bigint>")
+
+
 def array_sum(numbers: Column | str) -> Column:
     """The sum of an array of whole numbers."""
     return F.aggregate(numbers, F.lit(0).cast("long"), lambda total, number: total + number)

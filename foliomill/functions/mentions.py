@@ -1,12 +1,18 @@
-"""Reading entity mentions out of an annotator's answers."""
+"""Reading entity mentions out of an annotator's answers.
+
+An answer is usable if the whole of it is a JSON object with a ``sentences`` list. It is read into
+``SENTENCES_TYPE``, one array of mentions per sentence. A sentence, mention or member of the wrong
+shape is null in its place, so positions hold. Other members play no role, whatever they hold.
+"""
 
 import ast
 import json
+import re
 import warnings
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -15,27 +21,71 @@ from foliomill.records import MENTIONS_TYPE
 
 # The members of a mention as an annotator names them, in the order of MENTIONS_TYPE.
 MEMBERS = ("text", "ner", "characterOffsetBegin", "characterOffsetEnd")
-
-
-def sentence_mentions(response: Column | str) -> Column:
-    """One array of mentions per sentence of a JSON answer.
-
-    The result is null unless the whole answer is an object with a ``sentences`` list. A sentence,
-    mention or member of the wrong shape is null in its place, so positions hold.
+SENTENCES_TYPE = f"array<{MENTIONS_TYPE}>"
+
+_SEALED_ANSWER_SCHEMA = """
+    parts array<struct<
+        seal: bigint,
+        sentences: array<struct<entitymentions: array<struct<
+            text: string, ner: string, characterOffsetBegin: int, characterOffsetEnd: int>>>>>>,
+    refused string
+"""
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "refused",
+}
+_JSON_SPACE = " \t\r\n"
+# Spark would turn a name or kind that is no string into one. An escaped letter could hide that.
+_MISTYPED_STRING = r'"(?:text|ner)"\s*+:\s*+[^"n]|\\u00[67]'
+# A mention lies within the answer, its sentences, one sentence and that one's list.
+_MENTION_DEPTH = 5
+_BRACKET_OR_OTHER = re.compile(r'[\[\]{}]|(?:[^\[\]{}"]++|"(?:[^"\\]++|\\.)*+"?)++', re.DOTALL)
+
+
+def with_sentences(rows: DataFrame, response: str = "response") -> DataFrame:
+    """Replace the JSON answers in ``response`` by their ``sentences``; null for an unusable one.
+
+    The JVM reads the answers with a declared schema. Python gets only those that it cannot judge,
+    which are objects with members of the wrong shape or beyond the limits of Spark's JSON reader.
     """
-    # Spark's own JSON readers either ignore what follows the first value, or refuse sound answers
-    # for a repeated or very long member.
-    return _parsed_by(_read_answer, f"array<{MENTIONS_TYPE}>", response)
-
-
-def all_mentions(response: Column | str) -> Column:
+    answer = F.col(response)
+    trimmed = F.btrim(answer, F.lit(_JSON_SPACE))
+    in_braces = trimmed.startswith("{") & trimmed.endswith("}")
+    # Spark ignores whatever follows a first value. So the answer is read between two seals that it
+    # cannot forge, and is exactly one value if the three come out as a list of three.
+    seal = F.concat(F.lit('{"seal":'), F.xxhash64(answer).cast("string"), F.lit("}"))
+    sealed = F.concat(F.lit('{"parts":['), F.concat_ws(",", seal, answer, seal), F.lit("]}"))
+    parsed = F.from_json(F.when(in_braces, sealed), _SEALED_ANSWER_SCHEMA, _STRICT_JSON)
+
+    first, value, last = (F.get("_parsed.parts", at) for at in range(3))
+    is_judged = (
+        F.isnull("_parsed.refused")
+        & (F.array_size("_parsed.parts") == 3)
+        & (first["seal"] == F.xxhash64(answer))
+        & (last["seal"] == first["seal"])
+        & ~answer.rlike(_MISTYPED_STRING)
+    )
+    doubtful = F.when(F.isnotnull("_parsed") & ~F.col("_is_judged"), answer)
+    sentences = F.when(
+        F.col("_is_judged"), value["sentences"]["entitymentions"].cast(SENTENCES_TYPE)
+    ).otherwise(_parsed_by(read_answer, SENTENCES_TYPE, doubtful))
+    return (
+        rows.withColumn("_parsed", parsed)
+        .withColumn("_is_judged", F.coalesce(is_judged, F.lit(False)))
+        .withColumn("sentences", sentences)
+        .drop(response, "_parsed", "_is_judged")
+    )
+
+
+def all_mentions(sentences: Column | str) -> Column:
     """The mentions of every sentence in order; null for an unusable answer."""
-    return F.array_compact(F.flatten(F.array_compact(sentence_mentions(response))))
+    return F.array_compact(F.flatten(F.array_compact(sentences)))
 
 
-def first_sentence_mentions(response: Column | str) -> Column:
+def first_sentence_mentions(sentences: Column | str) -> Column:
     """The mentions of the first sentence, which is all that earlier runs kept, or null."""
-    return F.get(sentence_mentions(response), 0)
+    return F.get(sentences, 0)
 
 
 def python_notation_mentions(field: Column | str) -> Column:
@@ -46,43 +96,82 @@ def python_notation_mentions(field: Column | str) -> Column:
     return _parsed_by(_read_literal, MENTIONS_TYPE, field)
 
 
-def _parsed_by(read: Callable[[str], list | None], result_type: str, text: Column | str) -> Column:
-    arrow_type = to_arrow_type(DataType.fromDDL(result_type))
-
-    def attempt(value: str | None) -> list | None:
+def read_answer(answer: Mapping | str | None) -> list | None:
+    """The sentences of one answer, given as JSON or already parsed; None if it is unusable."""
+    if isinstance(answer, str):
         try:
-            return None if value is None else read(value)
-        except (SyntaxError, ValueError, TypeError, RecursionError, MemoryError):
+            answer = _load_json(answer)
+        except ValueError:
             return None
+    sentences = _list_in(answer, "sentences")
+    listed = (_list_in(sentence, "entitymentions") for sentence in sentences or ())
+    return sentences and [mentions and list(map(_mention, mentions)) for mentions in listed]
+
+
+def _parsed_by(read: Callable[[str], list | None], result_type: str, text: Column | str) -> Column:
+    arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     @F.arrow_udf(result_type)
     def parse_mentions(values: pa.Array) -> pa.Array:
         with warnings.catch_warnings(action="ignore"):
-            return pa.array([attempt(value) for value in values.to_pylist()], arrow_type)
+            return pa.array([read(v) if v else None for v in values.to_pylist()], arrow_type)
 
-    return parse_mentions(text)
+    # This keeps the optimizer from copying the parse into a filter.
+    return parse_mentions.asNondeterministic()(text)
 
 
-def _read_answer(answer: str) -> list | None:
-    # Python would also accept NaN and Infinity, on which ``int`` raises.
-    sentences = _list_in(json.loads(answer, parse_constant=int), "sentences")
-    listed = (_list_in(sentence, "entitymentions") for sentence in sentences or ())
-    return sentences and [mentions and list(map(_mention, mentions)) for mentions in listed]
+def _load_json(text: str) -> object:
+    try:
+        # Python would also accept NaN and Infinity, on which ``int`` raises.
+        return json.loads(text, parse_int=_short_integer, parse_constant=int)
+    except RecursionError:
+        return _load_json(_without_deep_values(text))
+
+
+def _short_integer(digits: str) -> int | None:
+    """A number too long to be an offset is not converted, since Python refuses very long ones."""
+    return int(digits) if len(digits) <= 11 else None
+
+
+def _without_deep_values(text: str) -> str:
+    """Check and then empty the lists and objects below a mention, innermost first."""
+    open_values: list[list[str]] = [[]]
+    for piece in _BRACKET_OR_OTHER.findall(text):
+        if piece in ("[", "{"):
+            open_values.append([])
+        open_values[-1].append(piece)
+        if piece in ("]", "}") and len(open_values) > 1:
+            value = "".join(open_values.pop())
+            if len(open_values) > _MENTION_DEPTH:
+                _load_json(value)
+                value = "[]"
+            open_values[-1].append(value)
+    if len(open_values) > 1:
+        raise ValueError("the text ends inside a value")
+    return "".join(open_values[0])
 
 
 def _read_literal(field: str) -> list | None:
-    mentions = ast.literal_eval(field.strip())
+    try:
+        mentions = ast.literal_eval(field.strip())
+    except (SyntaxError, ValueError, TypeError, RecursionError):
+        return None
+    except MemoryError as error:
+        # Python's parser reports a long chain of operators like this, and that is no literal.
+        if "too complex" not in str(error):
+            raise
+        return None
     is_sound = isinstance(mentions, list) and all(isinstance(m, dict) for m in mentions)
     return list(map(_mention, mentions)) if is_sound else None
 
 
-def _list_in(value: object, name: str) -> list | None:
-    member = value.get(name) if isinstance(value, dict) else None
-    return member if isinstance(member, list) else None
+def _list_in(value: object, name: str) -> list | tuple | None:
+    member = value.get(name) if isinstance(value, Mapping) else None
+    return member if isinstance(member, (list, tuple)) else None
 
 
 def _mention(value: object) -> tuple | None:
-    if not isinstance(value, dict):
+    if not isinstance(value, Mapping):
         return None
     text, ner, begin, end = map(value.get, MEMBERS)
     return _string(text), _string(ner), _offset(begin), _offset(end)
@@ -93,4 +182,4 @@ def _string(value: object) -> bytes | None:
 
 
 def _offset(value: object) -> int | None:
-    return value if type(value) is int and abs(value) < 2**31 else None
+    return value if type(value) is int and -(2**31) <= value < 2**31 else None

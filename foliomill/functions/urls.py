@@ -32,3 +32,14 @@ def file_name(url: Column | str) -> Column:
 def host(url: Column | str) -> Column:
     """The lower-case host of an HTTP or HTTPS link, without its port; null for other links."""
     return F.when(F.rlike(url, F.lit(_WEB_HOST)), F.lower(F.regexp_extract(url, _WEB_HOST, 1)))
+
+
+def safe_file_path(url: Column | str) -> Column:
+    """A relative path that only this URL gets, and that cannot lead out of its folder.
+
+    It is the URL's digest, in one of 256 folders, followed by a plain form of its file name.
+    """
+    digest = F.sha2(url, 256)
+    stem = F.regexp_replace(file_name(url), r"(?i)\.pdf\z", "")
+    plain = F.left(F.regexp_replace(stem, "[^A-Za-z0-9_-]+", "_"), F.lit(80))
+    return F.concat(F.left(digest, F.lit(2)), F.lit("/"), digest, F.lit("-"), plain, F.lit(".pdf"))

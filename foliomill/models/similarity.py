@@ -7,7 +7,9 @@
    members. If a better one could matter, the crowd is parted by bands of twice, four times and
    so on the length. Members that share far fewer bands with it than others do are passed over.
 
-The search is approximate, and a document's work does not grow with the size of its crowd.
+That search is approximate, and a document's work does not grow with the size of its crowd. The
+exact search goes on to compare every known document that a prefix filter cannot rule out as a
+better match. It misses nothing, but in a crowd of equally good matches it compares them all.
 """
 
 import numpy as np
@@ -28,16 +30,23 @@ DRAWS_PER_BAND = 5
 # A band value that more known documents than this share is crowded. A few stand for the rest.
 CROWD = 32
 CROWD_DELEGATES = 2
+# Bounds are widened by this much, so that rounding rules out no match.
+_ROUNDING = 1e-9
 
 
 def nearest_known(
-    documents: DataFrame, key: str, threshold: float = 0.7, tolerance: float = 0.05
+    documents: DataFrame,
+    key: str,
+    threshold: float = 0.7,
+    tolerance: float = 0.05,
+    exact: bool = False,
 ) -> DataFrame:
     """Pair documents with a known one that is at least ``threshold`` similar.
 
     ``documents`` has ``key``, ``text`` and ``known``: true for a known document, false for one to
     search, and null for one that counts only towards the term weights. Returns ``key``,
     ``known_key`` and their exact ``similarity``. A match within ``tolerance`` of 1 ends the search.
+    With ``exact``, every document that has a match gets its best one.
     """
     texts = materialize(
         documents.dropna(subset=["known", "text"]).select(
@@ -52,6 +61,8 @@ def nearest_known(
     )
     vectors = materialize(_vectors(documents, key, distinct))
     matches = _search(vectors, threshold, tolerance)
+    if exact:
+        matches = _make_exact(materialize(matches), vectors, threshold)
     twins = vectors.where("known").select("id", F.col("id").alias("known_key"), F.lit(1.0))
     found = matches.union(twins).join(distinct, "id").select("digest", "known_key", "similarity")
     searched = texts.where(~F.col("known")).select(F.col("id").alias(key), "digest")
@@ -100,6 +111,36 @@ def _search(vectors: DataFrame, threshold: float, tolerance: float) -> DataFrame
     return newest_per_key(close, "id", ["similarity", "known_key"])
 
 
+def _make_exact(matches: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
+    """Improve ``matches`` to the best ones, also for the documents that have none yet.
+
+    A cosine is at most the product of the two vectors' lengths from their rarest shared term on.
+    """
+    queries = vectors.where(~F.col("known"))
+    known = vectors.where("known").withColumnRenamed("id", "known_key")
+    to_beat = F.coalesce("similarity", F.lit(threshold)) - _ROUNDING
+    raised = queries.join(matches.select("id", "similarity"), "id", "left")
+    probes = _terms_with_rest(raised, "id", to_beat.alias("to_beat")).where("rest >= to_beat")
+    entries = _terms_with_rest(known, "known_key").where(F.col("rest") >= threshold - _ROUNDING)
+    rivals = (
+        SkewedRows(materialize(probes), "code", ["id"])
+        .join(entries.withColumnRenamed("rest", "known_rest").hint("merge"))
+        .where("rest * known_rest >= to_beat")
+        .select("id", "known_key")
+        .distinct()
+    )
+    close = _compare(rivals, queries, known).where(F.col("similarity") >= threshold)
+    return newest_per_key(matches.unionByName(close), "id", ["similarity", "known_key"])
+
+
+def _terms_with_rest(vectors: DataFrame, key: str, *carried: Column) -> DataFrame:
+    """Each term's ``code``, and in ``rest`` the length of its vector from that term on."""
+    cells = vectors.select(key, *carried, F.posexplode(F.arrays_zip("codes", "values")))
+    from_the_end = Window.partitionBy(key).orderBy(F.desc("pos"))
+    rest = F.sqrt(F.sum(F.col("col.values") ** 2).over(from_the_end))
+    return cells.withColumns({"code": F.col("col.codes"), "rest": rest}).drop("pos", "col")
+
+
 def _members(known: DataFrame, bands: Column) -> DataFrame:
     return known.select("known_key", "typicality", F.explode(bands).alias("band"))
 

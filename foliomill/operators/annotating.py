@@ -1,54 +1,128 @@
 """Running an entity annotator that the caller supplies over a text column."""
 
-import json
-from collections.abc import Mapping
+import logging
+import threading
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
+from dataclasses import dataclass
 from typing import Protocol
 
 import ahocorasick
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
-from foliomill.functions.mentions import all_mentions
+from foliomill.functions.mentions import SENTENCES_TYPE, all_mentions, read_answer
 from foliomill.operators.partitioning import spread
 
+log = logging.getLogger(__name__)
+
 # What every annotator is asked for.
 REQUEST_PROPERTIES = {"annotators": "ner", "outputFormat": "json"}
 
 
 class Annotator(Protocol):
-    """An entity model, or a client for one. Every task works with its own pickled copy."""
+    """An entity model, or a client for one."""
 
     def annotate(self, text: str, properties: Mapping[str, str]) -> Mapping | str:
         """Return ``{"sentences": [{"entitymentions": [...]}]}``, parsed or as JSON."""
 
 
-def annotator_answer(text: Column | str, annotator: Annotator) -> Column:
-    """The annotator's JSON answer for a text; null if the text is null or the annotator fails."""
+@dataclass(frozen=True)
+class AnnotatorService:
+    """An annotator that is opened where it is used, such as a client with a live connection.
+
+    A task calls ``connect`` at its first text, sends all its texts to that one annotator, and then
+    calls its ``close``, if it has one. If ``annotate`` may be called from several threads, raise
+    ``calls_in_flight``: a slow answer then holds up no other call.
+    """
+
+    connect: Callable[[], Annotator]
+    calls_in_flight: int = 1
+
+    def answer(self, batches: Iterable[Sequence[str | None]]) -> Iterator[list]:
+        """The work of one task: for each batch of texts, the sentences of each text or None."""
+        with closing(_Connection(self.connect)) as connection:
+            if self.calls_in_flight == 1:
+                yield from (list(map(connection.ask, texts)) for texts in batches)
+                return
+            pool, sent = ThreadPoolExecutor(self.calls_in_flight), deque()
+            try:
+                # The next batch is queued first, so the last calls of one leave no thread idle.
+                for texts in batches:
+                    sent.append(pool.map(connection.ask, texts))
+                    if len(sent) > 1:
+                        yield list(sent.popleft())
+                yield from map(list, sent)
+            finally:
+                pool.shutdown(cancel_futures=True)
+
+
+# An annotator that every task gets a pickled copy of, a function that opens one, or a service.
+AnyAnnotator = Annotator | Callable[[], Annotator] | AnnotatorService
+
 
-    def ask(text: str | None) -> str | None:
+class _Connection:
+    """Opens an annotator when it is first needed. If that fails, the next call tries again."""
+
+    def __init__(self, connect: Callable[[], Annotator]):
+        self._connect, self._annotator, self._opening = connect, None, threading.Lock()
+        self._has_failed = False
+
+    def ask(self, text: str | None) -> list | None:
         if text is None:
             return None
         try:
-            answer = annotator.annotate(text, properties=dict(REQUEST_PROPERTIES))
-            return answer if isinstance(answer, str) else json.dumps(answer)
+            with self._opening:
+                if self._annotator is None:
+                    self._annotator = self._connect()
+            answer = self._annotator.annotate(text, properties=dict(REQUEST_PROPERTIES))
+        except MemoryError:
+            raise
         except Exception:
+            if not self._has_failed:
+                log.warning("the annotator failed for the first time in this task", exc_info=True)
+            self._has_failed = True
             return None
+        return read_answer(answer)
+
+    def close(self) -> None:
+        try:
+            if hasattr(self._annotator, "close"):
+                self._annotator.close()
+        except Exception:
+            log.warning("the annotator could not be closed", exc_info=True)
+
+
+def annotated_sentences(text: Column | str, annotator: AnyAnnotator) -> Column:
+    """The mentions in each sentence of a text; null if the text is null or the annotator fails."""
+    if isinstance(annotator, AnnotatorService):
+        service = annotator
+    elif isinstance(annotator, type) or not hasattr(annotator, "annotate"):
+        service = AnnotatorService(annotator)
+    else:
+        service = AnnotatorService(lambda: annotator)
+    arrow_type = to_arrow_type(DataType.fromDDL(SENTENCES_TYPE))
 
-    @F.arrow_udf("string")
-    def annotate(texts: pa.Array) -> pa.Array:
-        return pa.array([ask(text) for text in texts.to_pylist()], pa.string())
+    @F.arrow_udf(SENTENCES_TYPE)
+    def annotate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for answers in service.answer(batch.to_pylist() for batch in batches):
+            yield pa.array(answers, arrow_type)
 
     return annotate.asNondeterministic()(text)
 
 
 def annotate_texts(
-    documents: DataFrame, key: str, annotator: Annotator, text: str = "text"
+    documents: DataFrame, key: str, annotator: AnyAnnotator, text: str = "text"
 ) -> DataFrame:
     """One row per mention that the annotator finds, with the ``key`` of its document."""
     texts = spread(documents.where(F.isnotnull(text)), key)
-    answers = texts.select(key, annotator_answer(text, annotator).alias("response"))
-    return answers.select(key, F.inline(all_mentions("response")))
+    answers = texts.select(key, annotated_sentences(text, annotator).alias("_sentences"))
+    return answers.select(key, F.inline(all_mentions("_sentences")))
 
 
 class NameListAnnotator:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foliomill.functions.forms import is_fillable_page
-from foliomill.functions.mentions import sentence_mentions
+from foliomill.functions.mentions import with_sentences
 from foliomill.functions.pages import laid_out
 from foliomill.operators.documents import PAGE_KEY, page_spans
 from foliomill.operators.joins import SkewedRows
@@ -19,8 +19,8 @@ NAMES_PER_SLICE = 256
 
 def unpack_mentions(responses: DataFrame) -> DataFrame:
     """One row per mention in each usable ``response``, with ``sentence_no`` and ``mention_no``."""
-    sentences = responses.select(
-        "pdf_id", F.posexplode(sentence_mentions("response")).alias("sentence_no", "mentions")
+    sentences = with_sentences(responses).select(
+        "pdf_id", F.posexplode("sentences").alias("sentence_no", "mentions")
     )
     mentions = sentences.select("*", F.posexplode("mentions").alias("mention_no", "mention"))
     return mentions.where(F.isnotnull("mention")).select(

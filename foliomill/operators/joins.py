@@ -39,32 +39,16 @@ def keep_matching(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 
     The wanted keys are broadcast as a Bloom filter of at most ``FILTER_WORDS`` 64-bit words,
     however many they are. No matching row is lost. Of the others, about 1 in 5,000 passes at a
-    million keys and 1 in 75 at ten million, so reduce the rows and then join them exactly.
+    million keys and 1 in 75 at ten million, so an exact join must follow.
     """
-    return _probe_filter(rows, wanted, [key], "left_semi")
-
-
-def keep_exactly(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
-    """A semi-join on a non-null ``key`` that scans the wide ``rows`` twice and moves hardly any.
-
-    The unwanted keys get a Bloom filter too. Only a row that passes both needs the exact join.
-    """
-    unwanted = rows.select(*key).join(wanted, list(key), "left_anti")
-    likely = _probe_filter(rows, wanted, key, "left_semi")
-    certain = _probe_filter(likely, unwanted, key, "left_anti")
-    doubtful = _probe_filter(likely, unwanted, key, "left_semi")
-    return certain.unionByName(doubtful.join(wanted, list(key), "left_semi"))
-
-
-def _probe_filter(rows: DataFrame, keys: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    code = F.xxhash64(*key)
+    code = F.xxhash64(key)
     word_no = F.pmod(F.shiftright(code, 18), F.lit(FILTER_WORDS))
     places = (F.shiftright(code, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
     first, second, third = (F.call_function("shiftleft", F.lit(1).cast("long"), p) for p in places)
     bits = first.bitwiseOR(second).bitwiseOR(third)
-    words = keys.groupBy(word_no.alias("_word_no")).agg(F.bit_or(bits).alias("_bits"))
+    words = wanted.groupBy(word_no.alias("_word_no")).agg(F.bit_or(bits).alias("_bits"))
     is_set = (word_no == F.col("_word_no")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(words), is_set, how)
+    return rows.join(F.broadcast(words), is_set, "left_semi")
 
 
 class SkewedRows:

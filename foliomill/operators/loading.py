@@ -5,12 +5,19 @@ from pyspark.sql import functions as F
 
 from foliomill.functions.times import time_label
 from foliomill.operators.joins import SkewedRows, keep_matching
+from foliomill.operators.ordering import newest_per_key
 from foliomill.operators.partitioning import spread
 from foliomill.records import ERROR
+from foliomill.sources.generations import MARKED, Generations
+from foliomill.sources.keyed import KeyedTable
 from foliomill.sources.result_files import parse_result_files
-from foliomill.sources.stored import KeyedTable, add_missing
+from foliomill.sources.stored import add_missing
 from foliomill.sources.tables import SCHEMAS
-from foliomill.workspace import materialize, qualified, scratch_scope
+from foliomill.workspace import materialize, qualified, scratch_scope, sql_literal
+
+# The start of a run without any time, in microseconds. Every real time comes before it.
+_NO_START = 2**63 - 1
+_NEWEST_BY = ("scraped_at", "record_id")
 
 
 def parse_and_sort_out(files: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -29,6 +36,37 @@ def describes_a_url() -> Column:
     return F.isnotnull("pdf_url") & ~F.col("dl_status").eqNullSafe(ERROR)
 
 
+def latest_per_url(records: DataFrame) -> DataFrame:
+    """The newest record that describes each URL, as :class:`LatestRecords` keeps it."""
+    return newest_per_key(records.where(describes_a_url()), "pdf_url", _NEWEST_BY)
+
+
+def replace_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Store ``rows`` as a new generation in ``folder``, and point the catalog table ``name`` at it.
+
+    Queries see the earlier rows until the new ones are complete. A table of that name that lies
+    outside ``folder`` belongs to someone else and is refused.
+    """
+    spark = rows.sparkSession
+    generations = Generations(spark, qualified(spark, folder))
+    exists = spark.catalog.tableExists(name)
+    if exists and not _location_of(spark, name).startswith(f"{generations.folder}/"):
+        raise ValueError(f"the table {name} exists, and is not stored in {folder}")
+    location = generations.next()
+    rows.write.options(**MARKED).parquet(location)
+    if exists:
+        move = f"ALTER TABLE IDENTIFIER(:name) SET LOCATION {sql_literal(location)}"
+        spark.sql(move, {"name": name})
+    else:
+        spark.catalog.createTable(name, location, "parquet", rows.schema)
+    return spark.table(name)
+
+
+def _location_of(spark: SparkSession, table: str) -> str:
+    details = spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name)", {"name": table}).collect()
+    return {row.col_name: row.data_type for row in details}.get("Location", "")
+
+
 class ResultTables:
     """Two catalog tables fed from result files: ``name``, and its quarantine ``name_rejects``."""
 
@@ -64,8 +102,7 @@ class LatestRecords:
 
     def __init__(self, spark: SparkSession, folder: str):
         schema = SCHEMAS["scrape_records"]
-        newest_by = ("scraped_at", "record_id")
-        self.table = KeyedTable(spark, f"{folder}/latest", schema, "pdf_url", newest_by)
+        self.table = KeyedTable(spark, f"{folder}/latest", schema, "pdf_url", _NEWEST_BY)
         self.set_aside = KeyedTable(spark, f"{folder}/set_aside", schema, "record_id")
 
     def merge(self, records: DataFrame) -> None:
@@ -84,15 +121,54 @@ class LatestRecords:
         self.merge(remaining)
 
 
-def file_by_run_label(records: DataFrame, folder: str) -> DataFrame:
-    """Add records to one subfolder per ``label`` of their run's start, and read them all back.
+class FiledRuns:
+    """Records in one subfolder of ``folder`` per ``label`` of their run's start.
 
-    A run starts at its earliest ``scraped_at``. Runs with equal labels, or none, share a folder.
-    Earlier runs stay, and a record that is already filed is not added again.
+    A run starts at its earliest ``scraped_at``. Runs with equal labels, or none, share a subfolder.
+    A stored map holds each run's start. When a late record moves it, the whole run is filed again
+    under its new label. The copy under the old label stays on disk, but :meth:`read` leaves it out.
     """
-    start = F.min("scraped_at")
-    labels = records.groupBy("run_id").agg(
-        time_label(start).alias("label"), time_label(start, extended=True).alias("label_extended")
-    )
-    labelled = SkewedRows(records, "run_id", ["record_id"]).join(labels, "left")
-    return add_missing(labelled, folder, ["run_id", "record_id"], partition_by=["label"])
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
+        schema = "run_id bigint, run_start bigint"
+        self.starts = KeyedTable(spark, f"{folder}/_starts", schema, "run_id")
+
+    def add(self, records: DataFrame) -> None:
+        """File the records that are not filed yet. A new start counts once its run is complete."""
+        start = F.coalesce(F.unix_micros(F.min("scraped_at")), F.lit(_NO_START))
+        with scratch_scope(self.spark):
+            known = self.starts.lookup(records).withColumnRenamed("run_start", "known_start")
+            starts = materialize(
+                records.groupBy("run_id")
+                .agg(start.alias("run_start"))
+                .join(known, "run_id", "left")
+                .withColumn("run_start", F.least("run_start", "known_start"))
+            )
+            moved = starts.where(F.col("run_start") < F.col("known_start"))
+            if not moved.isEmpty():
+                filed = SkewedRows(self.read(), "run_id", ["record_id"]).join(moved, "left_semi")
+                others = filed.join(records, ["run_id", "record_id"], "left_anti")
+                records = materialize(records.union(others.select(records.columns)))
+            began = F.timestamp_micros(F.nullif("run_start", F.lit(_NO_START)))
+            labels = starts.drop("known_start").withColumns(
+                {"label": time_label(began), "label_extended": time_label(began, extended=True)}
+            )
+            labelled = SkewedRows(records, "run_id", ["record_id"]).join(labels)
+            add_missing(labelled, self.folder, ["run_id", "run_start", "record_id"], ["label"])
+            self.starts.upsert(starts)
+
+    def read(self) -> DataFrame:
+        """Every filed record once, with the ``label`` and ``label_extended`` of its run."""
+        schema = f"{SCHEMAS['scrape_records']}, run_start long, label_extended string, label string"
+        copies = self.spark.read.schema(schema).parquet(self.folder)
+        runs = SkewedRows(copies, ["run_id", "run_start"], ["record_id"])
+        return runs.join(self.starts.read(), "left_semi").select(copies.columns).drop("run_start")
+
+
+def file_by_run_label(records: DataFrame, folder: str) -> DataFrame:
+    """Add records to the :class:`FiledRuns` in ``folder``, and read them all back."""
+    runs = FiledRuns(records.sparkSession, folder)
+    runs.add(records)
+    return runs.read()

@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from foliomill.functions.columns import long_array
 from foliomill.workspace import materialize
 
 # ``monotonically_increasing_id`` holds the partition above these bits and the row within them.
@@ -28,15 +29,17 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 0
     range_no = F.shiftright(name, _ROW_BITS).cast("int")
     sizes = dict(stored.groupBy(range_no).count().collect())
     firsts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=start)
-    first_numbers = F.split(F.lit(",".join(map(str, firsts))), ",").cast("array<bigint>")
-    return stored.withColumn(name, first_numbers[range_no] + F.col(name).bitwiseAND(_ROW_MASK))
+    return stored.withColumn(name, long_array(firsts)[range_no] + F.col(name).bitwiseAND(_ROW_MASK))
 
 
-def newest_per_key(rows: DataFrame, key: str, newest_by: Sequence[Column | str]) -> DataFrame:
+def newest_per_key(
+    rows: DataFrame, key: str | Sequence[str], newest_by: Sequence[Column | str]
+) -> DataFrame:
     """Keep each key's row with the greatest ``newest_by`` values; null counts as least."""
-    others = [name for name in rows.columns if name != key]
+    key = [key] if isinstance(key, str) else key
+    others = [name for name in rows.columns if name not in key]
     newest = F.max_by(F.struct(*others), F.struct(*newest_by))
-    return rows.groupBy(key).agg(newest.alias("row")).select(key, "row.*")
+    return rows.groupBy(*key).agg(newest.alias("row")).select(*key, "row.*")
 
 
 def first_per_group(

@@ -14,7 +14,7 @@ def task_count(rows: DataFrame) -> int:
 
     Left to itself, Spark would merge the tasks of such a stage until they are large in bytes.
     """
-    if _is_small(rows):
+    if is_small(rows):
         return _cores(rows)
     configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return max(configured, _cores(rows), (input_bytes(rows) or 0) // INPUT_BYTES_PER_TASK)
@@ -27,14 +27,15 @@ def partition_by(rows: DataFrame, *keys: Column | str) -> DataFrame:
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Deal a few small files out to all cores. Other input is parallel already and stays put."""
-    if len(rows.inputFiles()) < _cores(rows) and _is_small(rows):
+    if len(rows.inputFiles()) < _cores(rows) and is_small(rows):
         return rows.repartition(_cores(rows), *keys)
     return rows
 
 
-def _cores(rows: DataFrame) -> int:
-    return rows.sparkSession.sparkContext.defaultParallelism
+def is_small(rows: DataFrame) -> bool:
+    """Tell whether the files behind ``rows`` are too small to keep every core busy."""
+    return reads_at_most(rows, _cores(rows) * SMALL_INPUT_BYTES_PER_CORE)
 
 
-def _is_small(rows: DataFrame) -> bool:
-    return reads_at_most(rows, _cores(rows) * SMALL_INPUT_BYTES_PER_CORE)
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism

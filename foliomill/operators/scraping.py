@@ -15,12 +15,13 @@ from foliomill.functions import urls
 from foliomill.functions.forms import document_verdict
 from foliomill.functions.mentions import all_mentions, first_sentence_mentions
 from foliomill.functions.pages import PageSelection
-from foliomill.operators.annotating import Annotator, annotator_answer
+from foliomill.operators.annotating import AnyAnnotator, annotated_sentences
 from foliomill.operators.decoding import Decoder
 from foliomill.operators.downloads import attach_answers, download
 from foliomill.operators.ordering import number_rows
 from foliomill.records import FAILED, MENTIONS_TYPE, NOT_A_PDF, SUCCESS
 from foliomill.sources.folders import read_files
+from foliomill.sources.listing import Lister, list_folders
 from foliomill.sources.result_files import write_result_files
 from foliomill.sources.web import Web
 from foliomill.workspace import materialize
@@ -38,7 +39,7 @@ class ScrapeOptions:
     """
 
     pages: PageSelection = PageSelection()
-    annotator: Annotator | None = None
+    annotator: AnyAnnotator | None = None
     legacy: bool = False
     decoder: Decoder = Decoder()
 
@@ -52,8 +53,8 @@ def scrape_to_result_files(
 ) -> DataFrame:
     """Scrape queued links, write result files to ``output`` and return the records.
 
-    ``links`` has ``link_seq``, ``from_page`` and ``pdf_url``. ``budget`` limits the attempts. An
-    earlier result in ``output`` stays, and the new one goes to ``output-2`` and so on.
+    ``links`` has ``link_seq``, ``from_page`` and ``pdf_url``. ``budget`` limits the attempts. The
+    new result replaces an earlier one in ``output`` once it is complete.
     """
     records = scrape(number_links(links, budget), web, options)
     write_result_files(records, output)
@@ -102,7 +103,7 @@ def scrape_files(files: DataFrame, key: str, options: ScrapeOptions = ScrapeOpti
     """Replace the PDF bytes in ``content`` by the record fields from ``scrape_status`` on."""
     documents = options.decoder.extract(files, key, options.pages, legacy=options.legacy)
     if options.annotator is not None:
-        documents = documents.withColumn("response", annotator_answer("text", options.annotator))
+        documents = documents.withColumn("_found", annotated_sentences("text", options.annotator))
     extracted = F.col("scrape_status") == SUCCESS
     return documents.select(
         *(name for name in files.columns if name != "content"),
@@ -118,11 +119,15 @@ def scrape_files(files: DataFrame, key: str, options: ScrapeOptions = ScrapeOpti
 
 
 def scrape_folder(
-    spark: SparkSession, root: str, options: ScrapeOptions = ScrapeOptions()
+    spark: SparkSession,
+    root: str,
+    options: ScrapeOptions = ScrapeOptions(),
+    lister: Lister = list_folders,
 ) -> DataFrame:
     """``path``, ``n_bytes`` and the record fields of every ``.pdf`` file under ``root``."""
-    files = read_files(spark, root).withColumn("n_bytes", F.octet_length("content").cast("long"))
-    return scrape_files(files, "path", options)
+    files = read_files(spark, root, lister=lister)
+    measured = files.withColumn("n_bytes", F.octet_length("content").cast("long"))
+    return scrape_files(measured, "path", options)
 
 
 def texts_from_urls(
@@ -183,4 +188,4 @@ def _pages_scraped(extracted: Column, options: ScrapeOptions) -> Column:
 def _mentions(options: ScrapeOptions) -> Column:
     if options.annotator is None:
         return F.lit(None).cast(MENTIONS_TYPE)
-    return first_sentence_mentions("response") if options.legacy else all_mentions("response")
+    return first_sentence_mentions("_found") if options.legacy else all_mentions("_found")

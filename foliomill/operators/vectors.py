@@ -6,6 +6,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from foliomill.functions.columns import unused_name
 from foliomill.functions.text import alphanumeric_runs, is_term
 from foliomill.operators.corpus import Corpus
 from foliomill.operators.joins import TermLookup
@@ -137,16 +138,17 @@ def vectorize(
     """Turn a text column into vectors by one of ``METHODS``, after a :class:`Normalizer`.
 
     A ``key`` given as one name must be unique. With a list of names, or none for all columns but
-    the text, every row is a document of its own, and its cells carry these and a ``row_id``.
+    the text, every row is a document of its own, and its cells carry these and a ``row_id``. If
+    one of them has that name already, it stays and the new column is ``row_id_``.
     """
     if method not in METHODS:
         raise ValueError(f"unknown method {method!r}; choose from {list(METHODS)}")
     normalizer = Normalizer(stemmer, lemmatizer, stop_words)
     if isinstance(key, str):
         return METHODS[method](Corpus(documents, key, text, normalizer))
-    rows = _with_row_ids(documents, key, text)
-    cells = METHODS[method](Corpus(rows, ROW_ID, text, normalizer))
-    return rows.drop(text).hint("merge").join(cells, ROW_ID)
+    rows, row_id = _with_row_ids(documents, key, text)
+    cells = METHODS[method](Corpus(rows, row_id, text, normalizer))
+    return rows.drop(text).hint("merge").join(cells, row_id)
 
 
 def tfidf_matrix(
@@ -161,22 +163,22 @@ def tfidf_matrix(
     It has the ``key`` columns, by default all but the text, the whole vector as ascending
     ``term_ids`` and their ``weights``, and a zero-filled column for each of ``terms``.
     """
-    rows = _with_row_ids(documents, key, text)
+    rows, row_id = _with_row_ids(documents, key, text)
     names = rows.drop(text)
     terms = list(dict.fromkeys(terms))
     if hidden := {name.lower() for name in (*names.columns, "weights")}.intersection(terms):
         raise ValueError(f"the terms {sorted(hidden)} would hide other columns")
-    corpus = Corpus(rows, ROW_ID, text, normalizer).stored
+    corpus = Corpus(rows, row_id, text, normalizer).stored
     vector = F.sort_array(F.collect_list(F.struct("term_id", "value")))
     chosen = F.collect_list(F.when(F.col("term").isin(terms), F.struct("term", "value")))
     packed = (
         Vocabulary.fit(corpus)
         .tfidf(corpus)
-        .groupBy(ROW_ID)
+        .groupBy(row_id)
         .agg(vector.alias("_vector"), F.map_from_entries(chosen).alias("_chosen"))
     )
-    return names.join(packed.hint("merge"), ROW_ID, "left").select(
-        *names.drop(ROW_ID).columns,
+    return names.join(packed.hint("merge"), row_id, "left").select(
+        *names.drop(row_id).columns,
         F.coalesce("_vector.term_id", F.array()).alias("term_ids"),
         F.coalesce("_vector.value", F.array()).alias("weights"),
         *(F.coalesce(F.col("_chosen")[term], F.lit(0.0)).alias(term) for term in terms),
@@ -209,10 +211,13 @@ def dense_counts(corpus: Corpus, terms: Sequence[str]) -> DataFrame:
     return found.select(corpus.key, *(n.cast("long").alias(t) for n, t in zip(counts, terms)))
 
 
-def _with_row_ids(documents: DataFrame, key: Sequence[str] | None, text: str) -> DataFrame:
-    """The ids are stored at once, since a task that is run again might hand out others."""
+def _with_row_ids(
+    documents: DataFrame, key: Sequence[str] | None, text: str
+) -> tuple[DataFrame, str]:
+    """The rows with an id each, and its name. They are stored, as a rerun might give other ids."""
     wanted = documents if key is None else documents.select(*key, text)
-    return materialize(wanted.withColumn(ROW_ID, F.monotonically_increasing_id()))
+    row_id = unused_name(wanted, ROW_ID)
+    return materialize(wanted.withColumn(row_id, F.monotonically_increasing_id())), row_id
 
 
 def _weighted_terms(corpus: Corpus) -> DataFrame:

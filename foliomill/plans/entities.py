@@ -3,24 +3,49 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foliomill.functions.mentions import first_sentence_mentions, python_notation_mentions
+from foliomill.functions.mentions import (
+    first_sentence_mentions,
+    python_notation_mentions,
+    with_sentences,
+)
 from foliomill.models.tagger import EntityTagger
 from foliomill.operators import entities
-from foliomill.operators.annotating import annotate_texts
+from foliomill.operators.annotating import AnyAnnotator, annotate_texts
 from foliomill.operators.partitioning import spread
+from foliomill.operators.refreshing import AnnotatedRecords
 from foliomill.plans.documents import PAGE_FLAGS_SQL
 from foliomill.plans.inputs import name_annotator
 from foliomill.sources.result_files import parse_result_files
 from foliomill.sources.tables import read_table
+from foliomill.workspace import output_folder
 
 
-def entity_annotate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the listed names in every scraped text, by way of the annotator interface."""
+def entity_annotate(
+    spark: SparkSession, data_dir: str, annotator: AnyAnnotator | None = None
+) -> DataFrame:
+    """Run an annotator over every scraped text. Without one, the listed names are found."""
     records = read_table(spark, data_dir, "scrape_records")
-    mentions = annotate_texts(records, "record_id", name_annotator(spark, data_dir))
+    mentions = annotate_texts(records, "record_id", annotator or name_annotator(spark, data_dir))
     return mentions.select("record_id", "char_begin", "char_end", "text", "ner")
 
 
+def fill_missing_entities(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    annotator: AnyAnnotator | None = None,
+    n_loads: int = 1,
+) -> DataFrame:
+    """Keep the loaded records in a table in ``output``, and annotate the texts that lack entities.
+
+    Run it again to make up for calls that failed. No text is sent again once it has an answer.
+    """
+    records = AnnotatedRecords(spark, output_folder(spark, output, "annotated-records"))
+    records.add(read_table(spark, data_dir, "scrape_records"))
+    records.backfill(annotator or name_annotator(spark, data_dir), n_loads)
+    return records.table.read().select("record_id", "pdf_url", "text", "nlp", "backfilled")
+
+
 def entity_model_annotate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find people, organizations, places, dates and amounts in all of every scraped text.
 
@@ -56,8 +81,8 @@ def entity_first_sentence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill ``nlp`` as earlier runs did: the first sentence's mentions, or null for a bad answer."""
     responses = spread(read_table(spark, data_dir, "ner_responses"), "pdf_id", "response")
     # A digest stands for the answer, so that only the short first sentences are shuffled.
-    digest = F.sha2("response", 256).alias("digest")
-    answers = responses.select("pdf_id", digest, first_sentence_mentions("response").alias("nlp"))
+    parsed = with_sentences(responses.withColumn("digest", F.sha2("response", 256)))
+    answers = parsed.select("pdf_id", "digest", first_sentence_mentions("sentences").alias("nlp"))
     return answers.dropDuplicates(["pdf_id", "digest"]).drop("digest")
 
 

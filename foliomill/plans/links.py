@@ -4,13 +4,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliomill.functions import urls
+from foliomill.functions.forms import document_verdict
 from foliomill.operators import link_graph, link_reports
-from foliomill.operators.downloads import archive_downloads, attach_answers, download, open_archive
+from foliomill.operators.archiving import Archive
+from foliomill.operators.decoding import PATIENT_DECODER
+from foliomill.operators.downloads import attach_answers, download
 from foliomill.operators.joins import SkewedRows
 from foliomill.plans.inputs import stored_web
 from foliomill.records import FILLABLE, NOT_FILLABLE
+from foliomill.sources.folders import with_content
 from foliomill.sources.tables import read_table
-from foliomill.workspace import output_folder
+from foliomill.workspace import materialize, output_folder
 
 
 def url_prepare(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,10 +66,8 @@ FROM ({_ANSWERED_LINKS_SQL})
 
 def pdf_archive(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Archive every linked file, then list the archive with the number of namesakes of each."""
-    archive = open_archive(spark, output_folder(spark, output, "archive"))
-    links = read_table(spark, data_dir, "pdf_links")
-    archive_downloads(links, stored_web(spark, data_dir), archive)
-    entries = archive.describe(*_size_and_digest())
+    archive = _filled_archive(spark, data_dir, output)
+    entries = materialize(archive.read(measures=_size_and_digest()))
     namesakes = entries.groupBy("file_name").agg(F.count("*").alias("same_name"))
     listing = SkewedRows(entries, "file_name", ["pdf_url"]).join(namesakes)
     return listing.select("pdf_url", "file_name", "same_name", "n_bytes", "sha256")
@@ -79,6 +81,38 @@ FROM (SELECT DISTINCT pdf_url, file_name, n_bytes, sha256
 """
 
 
+def export_form_files(
+    spark: SparkSession, data_dir: str, output: str | None = None, archive: Archive | None = None
+) -> DataFrame:
+    """Write the known fillable forms from an archive to files in ``output``, and check each file.
+
+    Without an ``archive``, a new one is first filled from the link queue. A form that the archive
+    lacks is reported and not downloaded. Size, digest and verdict are those of the written file.
+    """
+    archive = archive or _filled_archive(spark, data_dir)
+    folder = output_folder(spark, output, "forms")
+    listing = archive.export(form_catalog(spark, data_dir), folder)
+    paths = listing.select("pdf_url", F.col("file_path").alias("path")).dropna()
+    written = with_content(paths, folder)
+    checks = PATIENT_DECODER.inspect(written.select("pdf_url", "content", *_size_and_digest()))
+    checks = checks.withColumn("is_fillable", document_verdict(F.col("annotated_pages")))
+    return listing.join(checks, "pdf_url", "left").select(
+        "pdf_url",
+        "file_name",
+        F.isnotnull("file_path").alias("exported"),
+        "file_path",
+        "n_bytes",
+        "sha256",
+        "is_fillable",
+    )
+
+
+def _filled_archive(spark: SparkSession, data_dir: str, folder: str | None = None) -> Archive:
+    archive = Archive(spark, output_folder(spark, folder, "archive"))
+    archive.add(read_table(spark, data_dir, "pdf_links"), stored_web(spark, data_dir))
+    return archive
+
+
 def referrer_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each referring page: the links that download, their pages and their fillable forms."""
     links = read_table(spark, data_dir, "pdf_links")

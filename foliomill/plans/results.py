@@ -6,18 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliomill.operators import history
-from foliomill.operators.loading import LatestRecords, ResultTables, file_by_run_label
+from foliomill.operators.decoded_records import decoded_records
+from foliomill.operators.loading import (
+    LatestRecords,
+    ResultTables,
+    file_by_run_label,
+    replace_table,
+)
 from foliomill.operators.partitioning import spread
+from foliomill.plans.documents import DOCUMENT_TEXTS_SQL, DOCUMENT_VERDICTS_SQL
+from foliomill.plans.entities import MENTIONS_SQL
 from foliomill.sources.result_files import read_result_files, write_result_files
 from foliomill.sources.tables import read_table
 from foliomill.workspace import output_folder
 
 
 def scrape_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Export the loaded records as result files, and return those files as they read back."""
+    """Export the loaded records as the result files of ``output``, and read them back."""
     records = spread(read_table(spark, data_dir, "scrape_records"), "record_id")
-    folder = write_result_files(records, output_folder(spark, output, "export"))
-    return read_result_files(spark, folder)
+    location = output_folder(spark, output, "export")
+    write_result_files(records, location)
+    return read_result_files(spark, location)
 
 
 EXPORTED_RECORDS_SQL = """
@@ -38,6 +47,45 @@ def load_result_files(
     return tables.all_records()
 
 
+def load_decoded_documents(
+    spark: SparkSession, data_dir: str, output: str | None = None, table: str | None = None
+) -> DataFrame:
+    """Load what an outside decoder produced into the catalog table ``table``, as whole records.
+
+    A second run replaces the table's rows.
+    """
+    sources = ("pdf_pages", "page_annotations", "ner_responses")
+    parts = (read_table(spark, data_dir, source) for source in sources)
+    name = table or f"decoded_documents_{uuid.uuid4().hex}"
+    return replace_table(decoded_records(*parts), output_folder(spark, output, "decoded"), name)
+
+
+DECODED_RECORDS_SQL = f"""
+WITH pages AS (
+    SELECT pdf_id, count(*)::INT AS num_pages
+    FROM (SELECT pdf_id, page_no FROM pdf_pages UNION SELECT pdf_id, page_no FROM page_annotations)
+    GROUP BY pdf_id),
+answered AS (
+    SELECT pdf_id, bool_or(CASE WHEN json_valid(response)
+                                THEN json_type(response, '$.sentences') = 'ARRAY' END) AS usable
+    FROM ner_responses GROUP BY pdf_id),
+found AS (
+    SELECT pdf_id, list(struct_pack(text, ner, char_begin, char_end)
+                        ORDER BY char_begin NULLS FIRST, char_end NULLS FIRST,
+                                 text NULLS FIRST, ner NULLS FIRST) AS mentions
+    FROM (SELECT DISTINCT pdf_id, text, ner, char_begin, char_end FROM ({MENTIONS_SQL}))
+    GROUP BY pdf_id)
+SELECT pdf_id, coalesce(scrape_status, 'Failed') AS scrape_status, num_pages,
+       if(text IS NULL, 0, n_pages)::INT AS num_pages_scraped,
+       coalesce(is_fillable, 'Fillable Check: Failed') AS is_fillable, text,
+       CASE WHEN usable AND text IS NOT NULL THEN coalesce(mentions, []) END AS nlp
+FROM pages FULL JOIN answered USING (pdf_id)
+LEFT JOIN ({DOCUMENT_TEXTS_SQL}) USING (pdf_id)
+LEFT JOIN ({DOCUMENT_VERDICTS_SQL}) USING (pdf_id)
+LEFT JOIN found USING (pdf_id)
+"""
+
+
 def scrape_table_upsert(
     spark: SparkSession, data_dir: str, output: str | None = None, n_loads: int = 3
 ) -> DataFrame:

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from foliomill.functions.pages import PageSelection
 from foliomill.operators.corpus import Corpus
+from foliomill.operators.loading import latest_per_url
 from foliomill.operators.normalizing import Normalizer
+from foliomill.operators.refreshing import refresh_records
 from foliomill.operators.scraping import (
     ScrapeOptions,
     links_lacking_text,
@@ -16,10 +18,12 @@ from foliomill.operators.scraping import (
 from foliomill.operators.vectors import tfidf_vectors
 from foliomill.plans.inputs import name_annotator, stop_list, stored_web
 from foliomill.records import RECORD_FIELDS, SUCCESS
-from foliomill.sources.stored import KeyedTable
+from foliomill.sources.generations import Generations
+from foliomill.sources.keyed import KeyedTable
+from foliomill.sources.result_files import read_result_files, write_result_files
 from foliomill.sources.tables import read_table
 from foliomill.sources.web import LiveWeb, Web
-from foliomill.workspace import materialize, next_version, output_folder
+from foliomill.workspace import materialize, next_version, output_folder, scratch_scope
 
 _PLAIN_FIELDS = [name for name in RECORD_FIELDS if name != "nlp"]
 _NEW_RECORDS_SCHEMA = (
@@ -105,6 +109,24 @@ def scrape_new_links(spark: SparkSession, data_dir: str, output: str | None = No
     return table.read()
 
 
+def refresh_result_files(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Replace the result files in ``output`` by one record for each PDF URL that is linked now.
+
+    Files that have not changed since their newest loaded record are not scraped again. An empty
+    ``output`` first gets those records, so that it has a result to serve while the refresh runs.
+    """
+    location = output_folder(spark, output, "results")
+    with scratch_scope(spark):
+        earlier = materialize(latest_per_url(read_table(spark, data_dir, "scrape_records")))
+        if Generations(spark, location).current() is None:
+            write_result_files(earlier, location)
+        links, web = read_table(spark, data_dir, "pdf_links"), stored_web(spark, data_dir)
+        write_result_files(refresh_records(earlier, links, web), location)
+    return read_result_files(spark, location)
+
+
 def links_to_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Go from links to a stored table of TF-IDF vectors, each with its file's form verdict."""
     links = read_table(spark, data_dir, "pdf_links").select("pdf_url").distinct()

@@ -10,10 +10,12 @@ BATCH_BYTES = 32 << 20
 BATCH_ROWS = 4096
 
 
-def content_batches(rows: Iterable[tuple], schema: StructType) -> Iterator[pa.RecordBatch]:
-    """Group tuples that have a ``content`` field into Arrow batches, closing each when full."""
+def content_batches(
+    rows: Iterable[tuple], schema: StructType, field: str = "content"
+) -> Iterator[pa.RecordBatch]:
+    """Group tuples with their bytes in ``field`` into Arrow batches, closing each when full."""
     row_type = pa.struct(to_arrow_schema(schema))
-    content = schema.names.index("content")
+    content = schema.names.index(field)
     held, n_bytes = [], 0
     for row in rows:
         held.append(row)

@@ -1,62 +1,37 @@
-"""Reading a folder tree of stored files.
+"""Reading and writing a folder tree with one file per row.
 
 Spark's ``binaryFile`` source holds the whole file list in one process, and silently leaves out
-empty files and names that start with ``_`` or ``.``. Here the executors list the tree, one level
-per job, and every file gets a row.
+empty files and names that start with ``_`` or ``.``. Here the executors list the tree, and every
+file gets a row.
 """
 
 from collections.abc import Iterator
-from functools import reduce
-from itertools import batched
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from foliomill.operators.partitioning import partition_by
-from foliomill.sources.batches import BATCH_ROWS, content_batches
-from foliomill.workspace import materialize, qualified
+from foliomill.sources.batches import content_batches
+from foliomill.sources.listing import Lister, list_files, list_folders, open_folder
+from foliomill.workspace import make_folder, materialize, qualified
 
 
-def open_folder(root: str) -> fs.FileSystem:
-    """A file system whose paths are relative to ``root``, a folder named with its scheme."""
-    file_system, base = fs.FileSystem.from_uri(quote(root, safe="/:@"))
-    return fs.SubTreeFileSystem(base, file_system)
+def read_files(
+    spark: SparkSession, root: str, suffix: str = ".pdf", lister: Lister = list_folders
+) -> DataFrame:
+    """``path`` and ``content`` of each file under ``root`` that ends in ``suffix``, in any case."""
+    listed = list_files(spark, root, lister)
+    return with_content(listed.where(F.lower("path").endswith(suffix.lower())), root)
 
 
-def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """One row with the relative ``path`` of each file at any depth under ``root``."""
-    root = qualified(spark, root)
-
-    def list_children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree = open_folder(root)
-        for folder in (path for batch in batches for path in batch["path"].to_pylist()):
-            for children in batched(tree.get_file_info(fs.FileSelector(folder)), BATCH_ROWS):
-                paths = [child.path for child in children]
-                folders = [child.type == fs.FileType.Directory for child in children]
-                yield pa.record_batch({"path": paths, "is_folder": folders})
-
-    levels = []
-    folders = spark.range(1).select(F.lit("").alias("path"))
-    while not levels or not folders.isEmpty():
-        listing = partition_by(folders, "path").mapInArrow(
-            list_children, "path string, is_folder boolean"
-        )
-        levels.append(materialize(listing))
-        folders = levels[-1].where("is_folder").select("path")
-    return reduce(DataFrame.union, levels).where(~F.col("is_folder")).select("path")
-
-
-def read_files(spark: SparkSession, root: str, suffix: str = ".pdf") -> DataFrame:
-    """``path`` and ``content`` of each file under ``root`` that ends in ``suffix``, in any case.
-
-    ``content`` is null for a file that cannot be opened.
-    """
-    root = qualified(spark, root)
-    schema = StructType.fromDDL("path string, content binary")
+def with_content(files: DataFrame, root: str) -> DataFrame:
+    """Add the ``content`` at each ``path`` under ``root``; null if the file cannot be opened."""
+    root = qualified(files.sparkSession, root)
+    schema = StructType([*files.schema, StructField("content", BinaryType())])
 
     def read(tree: fs.FileSystem, path: str) -> bytes | None:
         try:
@@ -67,8 +42,32 @@ def read_files(spark: SparkSession, root: str, suffix: str = ".pdf") -> DataFram
 
     def read_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree = open_folder(root)
-        paths = (path for batch in batches for path in batch["path"].to_pylist())
-        return content_batches(((path, read(tree, path)) for path in paths), schema)
+        rows = (row for batch in batches for row in batch.to_pylist())
+        return content_batches(((*row.values(), read(tree, row["path"])) for row in rows), schema)
+
+    return partition_by(files, "path").mapInArrow(read_all, schema)
 
-    wanted = list_files(spark, root).where(F.lower("path").endswith(suffix.lower()))
-    return partition_by(wanted, "path").mapInArrow(read_all, schema)
+
+def write_files(files: DataFrame, root: str) -> DataFrame:
+    """Write each ``content`` to its distinct ``path`` under ``root``; returns the other columns.
+
+    A file is written under a name of its task attempt and then moved to its path. So a task that is
+    lost or run twice leaves no partial file there.
+    """
+    root = qualified(files.sparkSession, root)
+    make_folder(files.sparkSession, root)
+
+    def write_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tree, attempt, folders = open_folder(root), TaskContext.get().taskAttemptId(), {""}
+        for batch in batches:
+            for path, content in zip(batch["path"].to_pylist(), batch["content"]):
+                if (folder := path.rpartition("/")[0]) not in folders:
+                    tree.create_dir(folder)
+                    folders.add(folder)
+                unfinished = f"{path}.{attempt}.part"
+                with tree.open_output_stream(unfinished, compression=None) as stream:
+                    stream.write(content.as_py() or b"")
+                tree.move(unfinished, path)
+            yield batch.drop_columns("content")
+
+    return materialize(files.mapInArrow(write_all, files.drop("content").schema))

@@ -3,10 +3,14 @@
 A file starts with a header. Backticks separate fields and CR LF ends records. A field that holds
 a backtick, a double quote or a line break is double-quoted, with inner quotes doubled. Null is an
 empty field, so an empty string reads back as null.
+
+A location holds the files of each run as one of its :class:`Generations`.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +18,8 @@ from pyspark.sql import functions as F
 from foliomill.functions.columns import let
 from foliomill.operators.ordering import row_within_task
 from foliomill.records import DOWNLOAD_STATUSES, ERROR, MENTIONS_TYPE, RECORD_FIELDS
-from foliomill.workspace import next_version
+from foliomill.sources.generations import GENERATION, MARKED, Generations
+from foliomill.workspace import list_paths
 
 SEPARATOR = "`"
 RECORD_END = "\r\n"
@@ -30,14 +35,41 @@ _WHOLE_RECORD = rf"{_FIELD}(?:`{_FIELD})*+\r\n"
 _HEADER = r'\A(?:"pdf_id(?:"|\z)|(?:"")?pdf_id)(?:`|\r\n|\z)'
 
 
-def write_result_files(records: DataFrame, folder: str) -> str:
-    """Write the record fields of ``records``, with ``nlp`` as JSON, and return their folder.
+def write_result_files(records: DataFrame, location: str) -> str:
+    """Replace the result at ``location`` by ``records``, and return the folder of the new files.
 
-    Nothing is removed or mixed: if ``folder`` is in use, the files go to ``folder-2`` and so on.
+    Until the last file is written, and if the job fails, the location gives its earlier result.
     """
-    spark = records.sparkSession
-    folder = next_version(spark, folder)
+    folder = Generations(records.sparkSession, location).next()
+    write_record_folder(records, folder)
+    return folder
+
+
+def read_result_files(spark: SparkSession, location: str) -> DataFrame:
+    """The current result at ``location``, which may also be one finished folder of result files."""
+    folder = Generations(spark, location).current()
+    if folder is None and not list_paths(spark, location, "_SUCCESS"):
+        raise FileNotFoundError(f"{location} holds no finished result")
+    return read_record_folders(spark, [folder or f"{location}/part-*"])
 
+
+def raw_result_files(spark: SparkSession, root: str) -> DataFrame:
+    """``file_path`` and ``content`` of the files in a tree, without those that a rerun replaced."""
+    files = spark.read.text(root, wholetext=True, recursiveFileLookup=True)
+    folders = {path.rpartition("/")[0] for path in files.inputFiles()}
+    generations = {unquote(f) for f in folders if f.rpartition("/")[2].startswith(GENERATION)}
+    locations = {folder.rpartition("/")[0] for folder in generations}
+    current = [Generations(spark, location).current() for location in locations]
+    # A path is given as a URI, in which a plus sign stands for itself.
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    generation = F.regexp_extract(path, f"(.*/{GENERATION}[^/]*)/[^/]*$", 1)
+    wanted = files.where(generation.isin("", *filter(None, current)))
+    return wanted.select("_metadata.file_path", F.col("value").alias("content"))
+
+
+def write_record_folder(records: DataFrame, folder: str) -> None:
+    """Write the record fields of ``records``, with ``nlp`` as JSON, to a new ``folder``."""
+    spark = records.sparkSession
     # The lines are built here because Spark's CSV writer turns a line feed inside a field into
     # the record ending.
     records = records.withColumn("nlp", F.to_json("nlp"))
@@ -46,16 +78,14 @@ def write_result_files(records: DataFrame, folder: str) -> str:
     opening = spark.range(1, numPartitions=1).select(F.lit(None).cast("string").alias("line"))
     header = F.when(row_within_task() == 0, SEPARATOR.join(RECORD_FIELDS))
     lines = opening.union(records.select(line)).select(F.concat_ws(RECORD_END, header, "line"))
-    options = {"maxRecordsPerFile": 0, "mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
-    lines.write.mode("append").options(**options).text(folder, lineSep=RECORD_END)
-    return folder
+    lines.write.options(**MARKED, maxRecordsPerFile=0).text(folder, lineSep=RECORD_END)
 
 
-def read_result_files(spark: SparkSession, folder: str | list[str]) -> DataFrame:
-    """Read back what :func:`write_result_files` wrote."""
+def read_record_folders(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+    """Read back what :func:`write_record_folder` wrote."""
     schema = ", ".join(f"{name} {_NUMBER_FIELDS.get(name, 'string')}" for name in RECORD_FIELDS)
     records = spark.read.csv(
-        folder,
+        list(folders),
         schema=schema,
         header=True,
         sep=SEPARATOR,

@@ -12,14 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliomill.operators.joins import keep_matching
-from foliomill.operators.ordering import first_per_group, newest_per_key
-from foliomill.sources.result_files import read_result_files, write_result_files
+from foliomill.sources.generations import MARKED
+from foliomill.sources.result_files import read_record_folders, write_record_folder
 from foliomill.workspace import list_paths
 
 _MARKER = re.compile(r"(.*/load=(\d+)/attempt=[^/]+)/_SUCCESS")
-# Ends the name of a load that holds the whole table and so makes all earlier ones obsolete.
-_WHOLE = "-whole"
-_MARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
 
 
 def add_missing(
@@ -33,7 +30,7 @@ def add_missing(
     return reader.parquet(folder)
 
 
-class _LoadFolders:
+class LoadFolders:
     """The numbered loads under ``folder``, each with the columns of ``schema``."""
 
     def __init__(self, spark: SparkSession, folder: str, schema: str):
@@ -49,22 +46,27 @@ class _LoadFolders:
         return dict(sorted(found.items()))
 
     def read_load(self, number: int) -> DataFrame:
-        """The rows of one load, without looking at any other."""
+        """The rows that one load wrote, without looking at any other."""
         return self._read(list(self.loads(number).values())).drop("load")
 
     def last_load(self) -> DataFrame:
         """The rows of the finished load with the highest number."""
         return self._read(list(self.loads().values())[-1:]).drop("load")
 
-    def _write(self, rows: DataFrame, load_no: int | None, suffix: str = "") -> None:
+    def _write(self, rows: DataFrame, load_no: int | None) -> None:
+        self._save(self._conform(rows), self._new_attempt(load_no))
+
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        return rows.select(self._empty.columns).to(self._empty.schema)
+
+    def _new_attempt(self, load_no: int | None) -> str:
         if load_no is None:
             load_no = max(self.loads(), default=-1) + 1
         attempt = len(list_paths(self.spark, self.folder, f"load={load_no}/attempt=*"))
-        folder = f"{self.folder}/load={load_no}/attempt={attempt:04d}{suffix}"
-        self._save(rows.select(self._empty.columns).to(self._empty.schema), folder)
+        return f"{self.folder}/load={load_no}/attempt={attempt:04d}"
 
     def _save(self, rows: DataFrame, folder: str) -> None:
-        rows.write.options(**_MARKED).parquet(folder)
+        rows.write.options(**MARKED).parquet(folder)
 
     def _read(self, folders: Sequence[str]) -> DataFrame:
         layout = self._empty.withColumn("load", F.lit(None).cast("long"))
@@ -74,7 +76,7 @@ class _LoadFolders:
         return reader.parquet(*folders).select(layout.columns)
 
 
-class AppendTable(_LoadFolders):
+class AppendTable(LoadFolders):
     """A table to which each numbered load adds its rows exactly once."""
 
     def append(self, rows: DataFrame, load_no: int | None = None) -> None:
@@ -90,13 +92,13 @@ class ResultFileTable(AppendTable):
     """An :class:`AppendTable` of scrape records whose loads are result files."""
 
     def _save(self, rows: DataFrame, folder: str) -> None:
-        write_result_files(rows, folder)
+        write_record_folder(rows, folder)
 
     def _read(self, folders: Sequence[str]) -> DataFrame:
-        return read_result_files(self.spark, list(folders)) if folders else self._empty
+        return read_record_folders(self.spark, folders) if folders else self._empty
 
 
-class ShelvedTable(_LoadFolders):
+class ShelvedTable(LoadFolders):
     """Rows that come in loads numbered from 0 without gaps, and are fetched by an integer ``key``.
 
     Ranges of keys are dealt to ``SHELVES`` partitions, and a fetch opens only those of its keys.
@@ -158,78 +160,4 @@ class ShelvedTable(_LoadFolders):
 
     def _save(self, rows: DataFrame, folder: str) -> None:
         in_order = rows.hint("rebalance", "shelf").sortWithinPartitions("shelf", self.key)
-        in_order.write.options(**_MARKED).partitionBy("shelf").parquet(folder)
-
-
-class KeyedTable(_LoadFolders):
-    """A table with one row per non-null ``key``, which loads insert or update.
-
-    The row with the greatest ``newest_by`` values wins, in whichever load it comes. Without
-    ``newest_by``, a load must have unique keys and its rows replace the stored ones.
-
-    A load writes only the rows that it changes. After ``max_parts`` of those, the next one writes
-    the whole table, so that a reader never has to merge more parts than that.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        schema: str,
-        key: str,
-        newest_by: Sequence[str] = (),
-        max_parts: int = 32,
-    ):
-        super().__init__(spark, folder, schema)
-        self.key = key
-        self.newest_by = newest_by
-        self.max_parts = max_parts
-
-    def upsert(self, rows: DataFrame, load_no: int | None = None) -> None:
-        """Insert the rows with new keys and update the stored rows that ``rows`` outdate."""
-        parts = self._parts(load_no)
-        changes = rows.select(self._empty.columns)
-        if self.newest_by:
-            changes = self._newer_than_stored(changes, parts)
-        if len(parts) < self.max_parts:
-            self._write(changes, load_no)
-        else:
-            self._write(self._overlay(self._merge(parts), changes), load_no, _WHOLE)
-
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        return self._merge(self._parts())
-
-    def obsolete_folders(self) -> list[str]:
-        """The loads that new readers no longer open, for a retention job to remove."""
-        current = set(self._parts())
-        return [folder for folder in self.loads().values() if folder not in current]
-
-    def _merge(self, parts: Sequence[str]) -> DataFrame:
-        oldest = self._read(parts[:1]).drop("load")
-        if len(parts) <= 1:
-            return oldest
-        changes = first_per_group(self._read(parts[1:]), [self.key], [F.desc("load")], 1, "_age")
-        return self._overlay(oldest, changes.drop("_age", "load"))
-
-    def _parts(self, load_no: int | None = None) -> list[str]:
-        """The last whole load and those after it. A stream finds them just before its own load."""
-        folders = []
-        if load_no is not None and load_no > self.max_parts:
-            folders = list(self.loads(*range(load_no - self.max_parts, load_no + 1)).values())
-        if not any(folder.endswith(_WHOLE) for folder in folders):
-            folders = list(self.loads().values())
-        wholes = [at for at, folder in enumerate(folders) if folder.endswith(_WHOLE)]
-        return folders[max(wholes, default=0) :]
-
-    def _newer_than_stored(self, rows: DataFrame, parts: Sequence[str]) -> DataFrame:
-        newest = newest_per_key(rows, self.key, self.newest_by)
-        if not parts:
-            return newest
-        version = F.struct(*self.newest_by)
-        rivals = keep_matching(self._read(parts), rows, self.key).select(self.key, version)
-        outdated = (F.col(self.key) == F.col("_key")) & (version <= F.col("_version"))
-        return newest.join(rivals.toDF("_key", "_version"), outdated, "left_anti")
-
-    def _overlay(self, older: DataFrame, changes: DataFrame) -> DataFrame:
-        return older.join(changes, self.key, "left_anti").select(older.columns).unionByName(changes)
+        in_order.write.options(**MARKED).partitionBy("shelf").parquet(folder)

@@ -11,9 +11,11 @@ from collections import defaultdict, deque
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 from dataclasses import dataclass
+from datetime import UTC, datetime
+from email.utils import parsedate_to_datetime
 from itertools import islice
 from threading import Thread
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,9 +24,9 @@ from pyspark.sql.types import StructType
 
 from foliomill.deadline import DEFAULT_SECONDS
 from foliomill.functions.urls import host
-from foliomill.operators.joins import keep_matching
-from foliomill.operators.partitioning import partition_by, spread
+from foliomill.operators.partitioning import partition_by
 from foliomill.sources.batches import content_batches
+from foliomill.sources.indexed import IndexedTable
 
 HTTP_OK = 200
 ANSWER_SCHEMA = "request_url string, http_status int, content binary, download_error string"
@@ -37,30 +39,50 @@ class Web(Protocol):
     """Anything that can answer requests."""
 
     def fetch(self, requests: DataFrame) -> DataFrame:
-        """Answer each distinct ``request_url`` with at most one row in ``ANSWER_SCHEMA``.
+        """Answer each distinct ``request_url``, and no other, with at most one row.
 
-        A successful download has ``content`` and no ``download_error``. A request without a row
-        got no answer.
+        The rows are in ``ANSWER_SCHEMA``. A successful download has ``content`` and no
+        ``download_error``. A request without a row got no answer.
+        """
+
+
+class DatedWeb(Web, Protocol):
+    """A web that can tell when its files last changed."""
+
+    def modified_times(self, requests: DataFrame) -> DataFrame:
+        """``modified_at`` for each distinct ``request_url`` that would download, reading no body.
+
+        The time is null where the host reports none.
         """
 
 
-@dataclass(frozen=True)
 class StoredWeb:
-    """Answers requests from a table of ``(url, http_status, content)`` with unique URLs."""
+    """Answers requests from a table of ``(url, http_status, content)`` with unique URLs.
+
+    A crawl in Parquet is indexed at the first request, and from then on only the files that hold a
+    requested URL are read. Name an ``index_folder`` to keep that index for later applications.
+    """
 
-    files: DataFrame
+    def __init__(self, files: DataFrame, index_folder: str | None = None):
+        self._files = files.withColumnRenamed("url", "request_url")
+        self._indexed = IndexedTable(self._files, "request_url", index_folder)
 
     def fetch(self, requests: DataFrame) -> DataFrame:
-        files = spread(self.files, "url").withColumnRenamed("url", "request_url")
         served = F.col("http_status").eqNullSafe(HTTP_OK)
         problem = F.concat(F.lit("HTTP status "), F.col("http_status").cast("string"))
-        return keep_matching(files, requests, "request_url").select(
+        return self._indexed.fetch(requests).select(
             "request_url",
             "http_status",
             F.when(served, F.coalesce("content", F.lit(b""))).alias("content"),
             F.when(~served, F.coalesce(problem, F.lit("no answer"))).alias("download_error"),
         )
 
+    def modified_times(self, requests: DataFrame) -> DataFrame:
+        """This needs the table to have the column ``modified_at``."""
+        served = self._files.where(F.col("http_status") == HTTP_OK)
+        wanted = requests.select("request_url").distinct()
+        return served.select("request_url", "modified_at").join(wanted, "request_url", "left_semi")
+
 
 def web_opener() -> urllib.request.OpenerDirector:
     """An opener that follows redirects and knows only HTTP and HTTPS, as links are untrusted."""
@@ -79,6 +101,13 @@ def web_opener() -> urllib.request.OpenerDirector:
     return opener
 
 
+class _Reply(NamedTuple):
+    http_status: int | None = None
+    content: bytes | None = None
+    error: str | None = None
+    modified_at: datetime | None = None
+
+
 @dataclass(frozen=True)
 class LiveWeb:
     """Downloads from real hosts.
@@ -97,18 +126,25 @@ class LiveWeb:
     make_opener: Callable[[], urllib.request.OpenerDirector] = web_opener
 
     def fetch(self, requests: DataFrame) -> DataFrame:
-        schema = StructType.fromDDL(ANSWER_SCHEMA)
+        return self._ask(requests, "GET").drop("modified_at")
+
+    def modified_times(self, requests: DataFrame) -> DataFrame:
+        served = self._ask(requests, "HEAD").where(F.isnull("download_error"))
+        return served.select("request_url", "modified_at")
+
+    def _ask(self, requests: DataFrame, method: str) -> DataFrame:
+        schema = StructType.fromDDL(f"{ANSWER_SCHEMA}, modified_at timestamp")
 
         def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             wanted = (row for batch in batches for row in batch.to_pylist())
-            return content_batches(self.download_all(wanted), schema)
+            return content_batches(self.download_all(wanted, method), schema)
 
         lot = F.xxhash64("request_url")
         distinct = requests.select("request_url").distinct().withColumn("host", host("request_url"))
         lanes = partition_by(distinct, "host", F.pmod(lot, self.connections_per_host))
         return lanes.sortWithinPartitions(lot).mapInArrow(answer, schema)
 
-    def download_all(self, requests: Iterable[dict]) -> Iterator[tuple]:
+    def download_all(self, requests: Iterable[dict], method: str = "GET") -> Iterator[tuple]:
         """The work of one task: an answer for each ``request_url`` and ``host``, as it arrives.
 
         Requests wait in a queue per host, where they hold up neither a thread nor another host.
@@ -126,7 +162,7 @@ class LiveWeb:
                     return
                 while idle and len(running) < self.downloads_per_task:
                     name = idle.popleft()
-                    running[pool.submit(self._download, opener, queues[name][0])] = name
+                    running[pool.submit(self._download, opener, queues[name][0], method)] = name
                 for done in wait(running, return_when=FIRST_COMPLETED).done:
                     name, n_held = running.pop(done), n_held - 1
                     yield queues[name].popleft(), *done.result()
@@ -135,30 +171,42 @@ class LiveWeb:
                     else:
                         del queues[name]
 
-    def _download(self, opener: urllib.request.OpenerDirector, url: str) -> tuple:
+    def _download(self, opener: urllib.request.OpenerDirector, url: str, method: str) -> _Reply:
         # Socket timeouts cover neither name lookups nor a host that trickles its answer. So the
         # transfer gets a thread of its own, which is left behind if it is overdue.
         outcome = queue.SimpleQueue()
-        Thread(target=lambda: outcome.put(self._transfer(opener, url)), daemon=True).start()
+        Thread(target=lambda: outcome.put(self._transfer(opener, url, method)), daemon=True).start()
         try:
             return outcome.get(timeout=self.seconds)
         except queue.Empty:
-            return None, None, f"no full answer within {self.seconds:g} seconds"
+            return _Reply(error=f"no full answer within {self.seconds:g} seconds")
 
-    def _transfer(self, opener: urllib.request.OpenerDirector, url: str) -> tuple:
+    def _transfer(self, opener: urllib.request.OpenerDirector, url: str, method: str) -> _Reply:
         give_up_at, body = time.monotonic() + self.seconds, bytearray()
         try:
             address = urllib.parse.quote(url, safe=string.punctuation)
-            with opener.open(address, timeout=self.seconds) as response:
+            request = urllib.request.Request(address, method=method)
+            with opener.open(request, timeout=self.seconds) as response:
+                if method == "HEAD":
+                    changed = _http_time(response.headers.get("Last-Modified"))
+                    return _Reply(response.status, modified_at=changed)
                 while chunk := response.read1(_CHUNK_BYTES):
                     body += chunk
                     if len(body) > self.max_bytes or time.monotonic() > give_up_at:
-                        return response.status, None, "the file is too large or too slow"
+                        return _Reply(response.status, error="the file is too large or too slow")
                 if len(body) < int(response.headers.get("Content-Length") or 0):
-                    return response.status, None, "the answer was cut off"
-                return response.status, bytes(body), None
+                    return _Reply(response.status, error="the answer was cut off")
+                return _Reply(response.status, bytes(body))
         except urllib.error.HTTPError as refusal:
             refusal.close()
-            return refusal.code, None, f"HTTP status {refusal.code}"
+            return _Reply(refusal.code, error=f"HTTP status {refusal.code}")
         except Exception as error:
-            return None, None, f"{type(error).__name__}: {error}"
+            return _Reply(error=f"{type(error).__name__}: {error}")
+
+
+def _http_time(header: str | None) -> datetime | None:
+    try:
+        stated = parsedate_to_datetime(header)
+    except (ValueError, OverflowError):
+        return None
+    return stated if stated.tzinfo else stated.replace(tzinfo=UTC)

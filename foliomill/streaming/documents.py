@@ -8,7 +8,8 @@ from foliomill.operators.corpus import count_items
 from foliomill.operators.documents import PAGE_KEY, assemble_documents
 from foliomill.operators.loading import describes_a_url, parse_and_sort_out
 from foliomill.operators.vectors import idf
-from foliomill.sources.stored import AppendTable, KeyedTable, ShelvedTable
+from foliomill.sources.keyed import KeyedTable
+from foliomill.sources.stored import AppendTable, ShelvedTable
 from foliomill.sources.tables import SCHEMAS
 from foliomill.streaming.base import StreamJob
 from foliomill.workspace import materialize

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliomill.functions.urls import is_pdf_link, request_url
-from foliomill.sources.stored import AppendTable, KeyedTable
+from foliomill.sources.keyed import KeyedTable
+from foliomill.sources.stored import AppendTable
 from foliomill.streaming.base import StreamJob
 
 

@@ -8,7 +8,7 @@ import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from functools import partial
 from itertools import chain, count
@@ -64,8 +64,8 @@ def next_version(spark: SparkSession, folder: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return the stored copy, which has no lineage.
 
-    The copy lasts until the enclosing :func:`scratch_scope` or the application ends. The shuffle
-    files that went into it are released at once.
+    The copy lasts until the enclosing :func:`scratch_scope` or the application ends. Unless the
+    session has chosen otherwise, it releases the shuffle files of each finished query from here on.
     """
     return _store(rows, _scoped_tables.get())
 
@@ -88,15 +88,21 @@ def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFra
             file_system.delete(path, True)
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """Make a folder in the shared one that lasts until the application ends."""
+    folder = new_folder(spark, "scratch")
+    file_system, path = _locate(spark, folder)
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return folder
+
+
 def _store(rows: DataFrame, scope: list[str] | None) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark, "scratch")
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, True)
-    try:
-        rows.write.options(**_SCRATCH_FORMAT).parquet(folder)
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+    if spark.conf.get(_RELEASE_SHUFFLES, None) is None:
+        spark.conf.set(_RELEASE_SHUFFLES, True)
+    rows.write.options(**_SCRATCH_FORMAT).parquet(folder)
     if scope is None:
         file_system, path = _locate(spark, folder)
         file_system.deleteOnExit(path)
@@ -111,11 +117,47 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def sql_literal(location: str) -> str:
+    """Quote a path for the clauses of Spark SQL that take no parameter, such as ``LOCATION``."""
+    return "'" + location.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def list_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """Return the sorted paths under ``folder`` that match a glob ``pattern``."""
-    literal = "".join(f"\\{char}" if char in "\\*?[]{}" else char for char in folder)
-    file_system, path = _locate(spark, f"{literal}/{pattern}")
-    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
+    return sorted(status.getPath().toString() for status in _glob(spark, folder, pattern))
+
+
+def file_sizes(spark: SparkSession, folder: str, pattern: str) -> dict[str, int]:
+    """Return the length of each file under ``folder`` that matches a glob ``pattern``."""
+    return {found.getPath().toString(): found.getLen() for found in _glob(spark, folder, pattern)}
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder and its parents where they are missing."""
+    file_system, path = _locate(spark, folder)
+    file_system.mkdirs(path)
+
+
+def write_note(spark: SparkSession, location: str, text: str) -> None:
+    """Write a small new text file without running a job."""
+    file_system, path = _locate(spark, location)
+    with closing(file_system.create(path, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_note(spark: SparkSession, location: str) -> str:
+    """Read a small text file without running a job."""
+    file_system, path = _locate(spark, location)
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def is_plain_scan(rows: DataFrame) -> bool:
+    """Tell whether ``rows`` come from one stored table through projections and filters alone."""
+    node = rows._jdf.queryExecution().analyzed()
+    while node.nodeName() in ("Project", "Filter", "SubqueryAlias"):
+        node = node.child()
+    return node.nodeName() == "LogicalRelation"
 
 
 def input_bytes(rows: DataFrame) -> int | None:
@@ -132,6 +174,12 @@ def reads_at_most(rows: DataFrame, n_bytes: int) -> bool:
     return size is not None and size <= n_bytes
 
 
+def _glob(spark: SparkSession, folder: str, pattern: str) -> list:
+    literal = "".join(f"\\{char}" if char in "\\*?[]{}" else char for char in folder)
+    file_system, path = _locate(spark, f"{literal}/{pattern}")
+    return file_system.globStatus(path) or []
+
+
 def _locate(spark: SparkSession, location) -> tuple:
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

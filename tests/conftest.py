@@ -5,6 +5,7 @@ import pytest
 from foliomill.models import similarity
 from foliomill.operators import documents, entities, joins
 from foliomill.session import build_session
+from foliomill.sources import keyed
 from tests.support.awkward_tables import write_tables
 
 
@@ -55,6 +56,7 @@ def tight_limits(spark, monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_SLICE", 2)
     monkeypatch.setattr(joins, "FILTER_WORDS", 1)
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 600)
+    monkeypatch.setattr(keyed, "FEW_KEYS", 1)
     monkeypatch.setattr(documents, "PAGES_PER_BLOCK", 4)
     monkeypatch.setattr(entities, "STRETCH_CHARS", 4)
     monkeypatch.setattr(entities, "NAMES_PER_SLICE", 2)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
+from foliomill.functions.mentions import with_sentences
 from foliomill.sources.tables import SCHEMAS
 
 
@@ -34,6 +35,13 @@ def apply(expression, values: Iterable, kind: str = "string") -> list:
     return results.sort_by("at")["result"].to_pylist()
 
 
+def read_answers(answers: Iterable[str | None], pick=lambda sentences: sentences) -> list:
+    """What ``pick`` takes from the sentences of each annotator answer, in order."""
+    rows = with_sentences(frame(enumerate(answers), "at int, response string"))
+    results = rows.select("at", pick(rows["sentences"]).alias("result")).toArrow()
+    return results.sort_by("at")["result"].to_pylist()
+
+
 def dicts(rows: DataFrame) -> list[dict]:
     return rows.toArrow().to_pylist()
 

@@ -1,21 +1,110 @@
-"""An archive that was filled several times. The file bodies are made up for the test."""
+"""Filling an archive, and serving and exporting from it. The file bodies are made up."""
+
+import hashlib
+import shutil
 
 import pytest
 
-from foliomill.operators.downloads import archive_as_web, archive_downloads, open_archive
+from foliomill.operators.archiving import Archive
+from foliomill.operators.downloads import download
+from foliomill.plans import links
 from foliomill.sources.web import StoredWeb
-from tests.support.frames import assert_rows, frame
+from tests.support.crawls import (
+    BODY_BYTES,
+    FILES,
+    body_of,
+    bytes_read,
+    links_to,
+    url_of,
+    write_crawl,
+)
+from tests.support.frames import assert_rows, dicts, frame, sql_rows
+from tests.support.plain_scraping import linked_pdf, scrape_pdf
+
+
+def web_of(numbers, body: bytes) -> StoredWeb:
+    return StoredWeb(frame([(url_of(n), 200, body) for n in numbers], FILES))
+
+
+def served(archive, numbers):
+    return download(links_to(numbers), archive).select("request_url", "content")
 
 
 @pytest.mark.parametrize("filters_are_full", [False, True])
 def test_each_url_is_served_from_its_latest_visit(spark, tmp_path, request, filters_are_full):
     if filters_are_full:
         request.getfixturevalue("tight_limits")
-    archive = open_archive(spark, str(tmp_path))
-    urls = [f"http://a.test/{n}.pdf" for n in range(90)]
-    for body, visited in ((b"old", urls[:60]), (b"new", urls[30:])):
-        files = [(url, 200, body) for url in visited]
-        web = StoredWeb(frame(files, "url string, http_status int, content binary"))
-        archive_downloads(frame([(url,) for url in visited], "pdf_url string"), web, archive)
-    expected = [(url, b"old" if n < 30 else b"new") for n, url in enumerate(urls)]
-    assert_rows(archive_as_web(archive).files.select("url", "content"), expected)
+    archive = Archive(spark, str(tmp_path))
+    assert_rows(served(archive, range(5)), [])
+    archive.add(links_to(range(60)), web_of(range(200), b"old"))
+    archive.add(links_to(range(30, 90)), web_of(range(200), b"new"))
+    expected = [(url_of(n), b"old" if n < 30 else b"new") for n in range(90)]
+    assert_rows(served(archive, range(200)), expected)
+    visited = [(url_of(n + 30 * visit), visit) for visit in (0, 1) for n in range(60)]
+    assert_rows(archive.bodies.read().drop("content"), visited)
+
+
+def test_an_interrupted_visit_serves_nothing_and_a_copy_serves_all(spark, tmp_path, monkeypatch):
+    archive = Archive(spark, f"{tmp_path}/first")
+    archive.add(links_to([1, 2]), web_of([1, 2], b"old"))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(archive.index, "upsert", lambda entries: 1 / 0)
+        archive.add(links_to([1, 2]), web_of([1, 2], b"lost"))
+    archive.add(links_to([2]), web_of([2], b"new"))
+    assert archive.obsolete_folders() == [archive.bodies.loads()[1]]
+    shutil.copytree(tmp_path / "first", tmp_path / "copy")
+    expected = [(url_of(1), b"old"), (url_of(2), b"new")]
+    assert_rows(served(Archive(spark, f"{tmp_path}/copy"), [1, 2]), expected)
+
+
+def test_a_request_reads_about_what_it_asks_for(spark, tmp_path):
+    archive, visit_bytes = Archive(spark, f"{tmp_path}/archive"), 3000 * BODY_BYTES
+    web = StoredWeb(write_crawl(tmp_path / "crawl", 3, 1000))
+    for _ in range(2):
+        archive.add(links_to(range(3000)), web)
+    archive_bytes = sum(file.stat().st_size for file in tmp_path.glob("archive/bodies/*/*/part-*"))
+    with bytes_read(spark) as so_far:
+        listing = dicts(archive.export(links_to([5, 1234, 2999]), f"{tmp_path}/out"))
+        assert so_far() < archive_bytes / 10
+    written = {r["pdf_url"]: (tmp_path / "out" / r["file_path"]).read_bytes() for r in listing}
+    assert written == {url_of(n): body_of(n) for n in (5, 1234, 2999)}
+    with bytes_read(spark) as so_far:
+        n_bytes = served(archive, range(3000)).selectExpr("sum(length(content))").first()[0]
+        assert n_bytes == visit_bytes < so_far() < 1.2 * visit_bytes
+
+
+def test_every_url_gets_a_file_of_its_own_inside_the_folder(spark, tmp_path, tight_limits):
+    names = ["a/x.pdf", "b/x.pdf", "b/X.pdf", "?f=.pdf", ".pdf/..", "..%2F..\\é\x00.pdf", "y.pdf"]
+    urls = [f"http://a.test/{name}" for name in (*names, "z" * 3000 + ".pdf")]
+    bodies = {url: b"" if url.endswith("y.pdf") else url.encode() for url in urls}
+    web = StoredWeb(frame([(url, 200, body or None) for url, body in bodies.items()], FILES))
+    bodies |= {f"{urls[0]}#page={n}": bodies[urls[0]] for n in range(5)}
+    archive = Archive(spark, f"{tmp_path}/archive")
+    archive.add(frame(zip(bodies), "pdf_url string"), web)
+
+    del bodies[urls[1]]
+    lacking = [None, f"{urls[0]}#never-linked", "http://a.test/other.pdf"]
+    wanted, folder = frame(zip([*bodies, *bodies, *lacking]), "pdf_url string"), tmp_path / "a b/c"
+    assert_rows(archive.export(wanted.limit(0), str(folder)), [])
+    assert folder.is_dir()
+    for _ in range(2):
+        paths = dict(archive.export(wanted, str(folder)).select("pdf_url", "file_path").collect())
+        assert [paths.pop(url) for url in lacking] == [None] * 3
+        assert {url: (folder / path).read_bytes() for url, path in paths.items()} == bodies
+        assert sum(path.is_file() for path in folder.rglob("*")) == len(bodies)
+
+
+def test_the_known_forms_are_exported(spark, data_dir, tmp_path):
+    archived = {row["pdf_url"]: row for row in sql_rows(data_dir, links.ARCHIVE_LISTING_SQL)}
+    forms = [row["pdf_url"] for row in sql_rows(data_dir, links.FORM_CATALOG_SQL)]
+    listing = dicts(links.export_form_files(spark, data_dir, str(tmp_path)))
+    assert sorted(row["pdf_url"] for row in listing) == sorted(forms)
+    assert len(list(tmp_path.glob("*/*"))) == len(archived.keys() & forms) > 0
+    for row in listing:
+        if entry := archived.get(row["pdf_url"]):
+            digest = hashlib.sha256((tmp_path / row["file_path"]).read_bytes()).hexdigest()
+            verdict = scrape_pdf(linked_pdf(data_dir, row["pdf_url"]))["is_fillable"]
+            assert all(row[name] == entry[name] for name in ("file_name", "n_bytes", "sha256"))
+            assert (row["exported"], row["sha256"], row["is_fillable"]) == (True, digest, verdict)
+        else:
+            assert list(row.values())[2:] == [False, None, None, None, None]

@@ -1,8 +1,9 @@
-"""The three commands, run one after the other."""
+"""The commands, run one after the other."""
 
 import os
 
 from foliomill.cli import main
+from foliomill.sources.result_files import read_result_files
 from tests.support.frames import assert_rows, dicts
 from tests.support.plain_scraping import scrape_queue
 
@@ -25,3 +26,17 @@ def test_from_links_to_vectors(spark, awkward_dir, tmp_path, capsys):
     first = dicts(spark.read.parquet(f"{tmp_path}/vectors").where("pdf_id = 0"))
     counts = {cell["term"]: cell["value"] for cell in first}
     assert counts["quill"] == 2 and "and" not in counts
+
+
+def test_from_links_to_an_archive_and_out_again(spark, awkward_dir, tmp_path):
+    links, web = (f"{awkward_dir}/{name}.parquet" for name in ("pdf_links", "web_files"))
+    main(f"archive {links} {tmp_path}/archive --stored-web {web}".split())
+    main(f"export {tmp_path}/archive {links} {tmp_path}/files --listing {tmp_path}/listing".split())
+    exported = spark.read.parquet(f"{tmp_path}/listing").dropna(subset="file_path").collect()
+    downloaded = {r["pdf_url"] for r in scrape_queue(awkward_dir) if r["dl_status"] == "Success"}
+    assert {row.pdf_url for row in exported} == downloaded
+    assert all((tmp_path / "files" / row.file_path).is_file() for row in exported)
+
+    main(f"scrape {links} {tmp_path}/results --from-archive {tmp_path}/archive".split())
+    written = read_result_files(spark, f"{tmp_path}/results")
+    assert_rows(written.select("pdf_id", "dl_status", "num_pages"), scrape_queue(awkward_dir))

@@ -13,7 +13,7 @@ from foliomill.operators.entities import unpack_mentions
 from foliomill.plans import documents, entities
 from foliomill.records import FILLABLE, NOT_FILLABLE
 from tests.support import plain_text
-from tests.support.frames import apply, assert_rows, dicts, frame, table_rows
+from tests.support.frames import assert_rows, dicts, frame, read_answers, table_rows
 
 
 def mention(text: str) -> dict:
@@ -83,7 +83,7 @@ def test_all_sentences_against_the_first():
         f"{two},{two}": (None, None),
         two.replace('"', "'"): (None, None),
     }
-    found = zip(apply(all_mentions, cases), apply(first_sentence_mentions, cases))
+    found = zip(read_answers(cases, all_mentions), read_answers(cases, first_sentence_mentions))
     assert list(found) == list(cases.values())
 
 

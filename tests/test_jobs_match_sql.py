@@ -13,6 +13,7 @@ STATED_IN_SQL = {
     links.broken_links: links.BROKEN_LINKS_SQL,
     links.url_gate_audit: links.MISJUDGED_LINKS_SQL,
     results.scrape_csv: results.EXPORTED_RECORDS_SQL,
+    results.load_decoded_documents: results.DECODED_RECORDS_SQL,
     results.scrape_table_upsert: results.LATEST_RECORDS_SQL,
     results.run_label: results.RUN_LABELS_SQL,
     results.host_status_rollup: results.HOST_TOTALS_SQL,

@@ -146,6 +146,23 @@ def test_the_search_finds_the_best_in_a_crowd_of_near_copies():
     check_nearest(pairs, dense_tfidf(dict(enumerate(texts))), range(150), range(150, 750))
 
 
+def test_the_exact_search_finds_the_best_matches_that_the_quick_one_misses():
+    luck, template, others = random.Random(8), INVENTED_WORDS[:60], INVENTED_WORDS[60:]
+    words = [luck.sample(template, 45) + luck.sample(others, 1) for _ in range(400)]
+    words += [luck.sample(others, 30) for _ in range(400)]
+    texts, known = dict(enumerate(map(" ".join, words))), range(0, 800, 2)
+    rows = [(key, text, key in known) for key, text in texts.items()]
+    documents, vectors = frame(rows, "key int, text string, known boolean"), dense_tfidf(texts)
+    known_vectors = np.array([vectors[key] for key in known])
+    best = {key: (known_vectors @ vectors[key]).max() for key in texts if key not in known}
+    quick, exact = (
+        {key: value for key, _, value in nearest_known(documents, "key", exact=mode).collect()}
+        for mode in (False, True)
+    )
+    assert exact == pytest.approx({key: value for key, value in best.items() if value >= 0.7})
+    assert all(value <= exact[key] + 1e-9 for key, value in quick.items()) and quick != exact
+
+
 def test_work_grows_in_step_with_a_crowd_of_loose_copies(monkeypatch):
     compare, n_pairs = search._compare, Counter()
 

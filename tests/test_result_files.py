@@ -2,12 +2,22 @@
 
 import ast
 import random
+from pathlib import Path
+
+import pytest
+from pyspark.sql import functions as F
 
 from foliomill.functions.mentions import MEMBERS
 from foliomill.operators.loading import LatestRecords
-from foliomill.plans import entities, results
+from foliomill.plans import entities, results, scraping
 from foliomill.records import RECORD_FIELDS
-from foliomill.sources.result_files import parse_result_files, read_result_files, write_result_files
+from foliomill.sources.generations import Generations
+from foliomill.sources.result_files import (
+    parse_result_files,
+    raw_result_files,
+    read_result_files,
+    write_result_files,
+)
 from foliomill.sources.tables import read_table
 from tests.support.frames import assert_rows, dicts, frame, sql_rows, table_rows
 from tests.support.plain_scraping import load_files
@@ -29,17 +39,70 @@ def test_any_text_survives_writing_and_reading(spark, tmp_path):
     records = records_of([*texts, '"`' * 200_000])
     write_result_files(records, str(tmp_path))
     assert_rows(read_result_files(spark, str(tmp_path)), dicts(records))
-    files = spark.read.text(str(tmp_path), wholetext=True).toDF("content")
+    files = raw_result_files(spark, str(tmp_path))
     assert_rows(parse_result_files(files).select(*RECORD_FIELDS[:-1]), dicts(records))
 
 
-def test_writing_again_gives_a_fresh_result_and_removes_nothing(spark, tmp_path):
-    output = f"{tmp_path}/results"
-    assert write_result_files(records_of(["a", "b"]), output) == output
-    assert write_result_files(records_of([]), output) == f"{output}-2"
+def test_writing_again_replaces_the_result_and_removes_nothing(spark, tmp_path):
+    output = tmp_path / "results"
+    write_result_files(records_of(["a", "b"]), str(output))
+    write_result_files(read_result_files(spark, str(output)).where("text = 'a'"), str(output))
+    assert_rows(read_result_files(spark, str(output)), dicts(records_of(["a"])))
+    newest = write_result_files(records_of([]), str(output))
+    assert_rows(read_result_files(spark, str(output)), [])
     header = "`".join(RECORD_FIELDS).encode() + b"\r\n"
-    assert [path.read_bytes() for path in tmp_path.glob("results-2/part-*")] == [header]
-    assert_rows(read_result_files(spark, output), dicts(records_of(["a", "b"])))
+    assert [path.read_bytes() for path in Path(newest).glob("part-*")] == [header]
+    first, _ = Generations(spark, str(output)).obsolete_folders()
+    assert_rows(read_result_files(spark, first), dicts(records_of(["a", "b"])))
+    assert list(tmp_path.iterdir()) == [output]
+
+
+def test_a_crashed_run_leaves_the_earlier_result(spark, tmp_path):
+    output, earlier = f"{tmp_path}/100% é+", records_of(["a", "b"])
+    with pytest.raises(FileNotFoundError):
+        read_result_files(spark, output)
+    write_result_files(records_of(["replaced"]), output)
+    write_result_files(earlier, output)
+    crash = F.when(F.col("pdf_id") == 1, F.raise_error("lost"))
+    with pytest.raises(Exception, match="lost"):
+        write_result_files(records_of(["c", "d"]).repartition(2).withColumn("text", crash), output)
+    # Made up for the test: a run that died while its files were being moved into place.
+    unfinished = Path(Generations(spark, output).next())
+    unfinished.mkdir()
+    (unfinished / "part-00000.txt").write_bytes(b"0`p`u`Failed``````\r\n")
+    assert_rows(read_result_files(spark, output), dicts(earlier))
+
+    (tmp_path / "loose.csv").write_bytes(b"0`p`loose`Failed``````\r\n")
+    loaded = parse_result_files(raw_result_files(spark, str(tmp_path)))
+    assert_rows(loaded.select("pdf_url"), zip(["a", "b", "loose"]))
+    write_result_files(records_of(["e"]), output)
+    assert_rows(read_result_files(spark, output), dicts(records_of(["e"])))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        scraping.scrape_links,
+        scraping.scrape_links_sampled,
+        scraping.scrape_links_compat,
+        scraping.scrape_links_entities,
+        results.scrape_csv,
+    ],
+)
+def test_a_job_replaces_what_its_output_held(spark, awkward_dir, tmp_path, job):
+    write_result_files(records_of(["stale"] * 200), str(tmp_path))
+    expected = dicts(job(spark, awkward_dir, str(tmp_path)))
+    assert_rows(read_result_files(spark, str(tmp_path)).select("pdf_id", "dl_status"), expected)
+
+
+def test_a_second_load_replaces_the_decoded_documents(spark, awkward_dir, sample_dir, tmp_path):
+    folder = f"{tmp_path}/it's 100%"
+    for data_dir in (sample_dir, awkward_dir):
+        results.load_decoded_documents(spark, data_dir, folder, "decoded")
+        expected = sql_rows(data_dir, results.DECODED_RECORDS_SQL)
+        assert_rows(spark.sql("SELECT * FROM decoded"), expected)
+    with pytest.raises(ValueError, match="not stored in"):
+        results.load_decoded_documents(spark, awkward_dir, f"{tmp_path}/elsewhere", "decoded")
 
 
 def test_garbled_files_split_as_they_do_by_hand():

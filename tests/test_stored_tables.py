@@ -3,7 +3,8 @@
 import pytest
 
 from foliomill.sources import stored
-from foliomill.sources.stored import KeyedTable, ShelvedTable
+from foliomill.sources.keyed import KeyedTable
+from foliomill.sources.stored import ShelvedTable
 from tests.support.frames import assert_rows, frame
 
 SCHEMA = "id bigint, n int"
@@ -60,9 +61,9 @@ def test_a_missing_load_is_reported(spark, tmp_path):
 
 
 def test_late_upserts_list_only_recent_loads(spark, tmp_path, listed):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, "id", max_parts=2)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, "id", fan_in=2)
     for load_no in range(6):
         listed.clear()
         table.upsert(frame([(-1, load_no), (load_no, 0)], SCHEMA), load_no)
-        assert load_no <= 2 or not any("load=*" in pattern for pattern in listed)
+        assert load_no == 0 or not any("load=*" in pattern for pattern in listed)
     assert_rows(table.read(), [(-1, 5), *((key, 0) for key in range(6))])

@@ -4,6 +4,7 @@ import http.client
 import io
 import time
 import urllib.request
+from datetime import UTC, datetime
 from types import SimpleNamespace
 
 from pyspark.sql import functions as F
@@ -74,6 +75,17 @@ def test_live_downloads_follow_redirects_and_turn_every_problem_into_a_row(tmp_p
     assert_rows(fetched.select("pdf_url", "dl_status", "http_status", "content"), expected)
 
 
+def test_hosts_are_asked_when_their_files_changed():
+    answers = {
+        "/dated.pdf": (200, "Last-Modified: Wed, 01 May 2024 10:00:00 GMT", b""),
+        "/garbled.pdf": (200, "Last-Modified: yesterday", b""),
+        "/short.pdf": ANSWERS["/short.pdf"],
+    }
+    addresses = [f"http://h.example{path}" for path in (*answers, "/missing.pdf")]
+    times = scripted_web(answers).modified_times(frame(zip(addresses), "request_url string"))
+    assert_rows(times, zip(addresses, [datetime(2024, 5, 1, 10, tzinfo=UTC), None, None]))
+
+
 def test_a_large_host_is_shared_by_a_limited_number_of_tasks():
     links = frame([(f"http://h.example/{n}.pdf",) for n in range(60)], "pdf_url string")
     answers = download(links, scripted_web(ANSWERS, connections_per_host=4))

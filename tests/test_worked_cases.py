@@ -20,7 +20,7 @@ from foliomill.plans import documents, entities, features, files, forms, links,
 from foliomill.records import FILLABLE, MENTIONS_TYPE, NOT_FILLABLE
 from foliomill.sources.tables import SCHEMAS, read_table
 from tests.support import plain_text
-from tests.support.frames import apply, arrow_table, assert_rows, dicts, frame, table_rows
+from tests.support.frames import arrow_table, assert_rows, dicts, frame, read_answers, table_rows
 from tests.support.plain_scraping import load_files
 
 MARCH, MAY = datetime(2023, 3, 4, 9, 5, 7, 120, UTC), datetime(2024, 5, 1, tzinfo=UTC)
@@ -152,6 +152,18 @@ def test_runs_are_filed_side_by_side_and_once(spark, tables, tmp_path):
     assert_rows(filed.select("record_id"), [record[:1] for record in RECORDS])
 
 
+def test_a_late_earlier_record_moves_its_whole_run(spark, tables, tmp_path, tight_limits):
+    records = read_table(spark, tables, "scrape_records")
+    file_by_run_label(records, str(tmp_path))
+    times = {1: MARCH.replace(hour=8, minute=0), 2: MAY.replace(day=9), 3: MAY}
+    failure = 0, None, "d.pdf", "Failed", *[None] * 6
+    late = [(10 + run, run, at, *failure) for run, at in times.items()]
+    for load in (frame(late, "scrape_records"), records):
+        filed = file_by_run_label(load, str(tmp_path))
+        expected = [(1, "3_4_8_0", 4), (2, "5_1_0_0", 3), (3, "5_1_0_0", 2)]
+        assert_rows(filed.groupBy("run_id", "label").count(), expected)
+
+
 @pytest.mark.parametrize("job", [files.extract_guard, features.vectorize_new_records])
 def test_a_job_can_run_again_into_the_same_output(spark, tables, tmp_path, job):
     first = dicts(job(spark, tables, f"{tmp_path}/out"))
@@ -166,7 +178,7 @@ def test_an_answer_counts_exactly_if_all_of_it_is_json(read):
     extras = ['"x": 1, "x": 2', f'"x": "{"y" * 21_000_000}"', '"x": NaN']
     answers = [f"{{{extra}, {good[1:]}" for extra in extras] + [f"{good},1]", good + ",{}] junk"]
     found = [{"text": "Al", "ner": "PERSON", "char_begin": 0, "char_end": None}]
-    assert apply(read, answers) == [found, found, None, None, None]
+    assert read_answers(answers, read) == [found, found, None, None, None]
 
 
 @pytest.mark.parametrize("step", [1, 10**9])
@@ -193,6 +205,14 @@ def test_rows_with_equal_keys_stay_separate_documents(key):
     assert_rows(tfidf_matrix(rows, ["tax", "zzz"], key), expected)
 
 
+@pytest.mark.parametrize("name, key", [("row_id", None), ("ROW_ID", ["ROW_ID"])])
+def test_a_column_named_row_id_keeps_its_values(name, key):
+    rows = frame([(77, "tax tax"), (88, "fee")], f"{name} int, text string")
+    cells = vectorize(rows, key).select(name, "term", "value")
+    assert_rows(cells, [(77, "tax", 2), (88, "fee", 1)])
+    assert_rows(tfidf_matrix(rows, ["tax"], key).select(name, "tax"), [(77, 1.0), (88, 0.0)])
+
+
 def test_result_files_become_a_matrix(spark, data_dir):
     loaded = load_files(table_rows(data_dir, "result_files"))
     records = [record for record in loaded if not record["reject_reason"]]
