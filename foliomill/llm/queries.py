@@ -19,6 +19,9 @@ from foliomill.llm.token_store import write_token_store
 from foliomill.llm.tokenizing import ID_TYPE, TextEncoder, tokenizer_file
 from foliomill.llm.toxicity import ToxicityModel, train_toxicity
 from foliomill.llm.vector_search import quantize, top_inner_products
+from foliomill.llm.warc_archive import PAGE_ID_FIELD, archive_pages
+from foliomill.llm.warc_files import read_warc_files, write_warc_files
+from foliomill.llm.warc_records import list_records
 from foliomill.workspace import output_folder
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -145,3 +148,20 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Archive every page, deliver the archive as WARC files, and list what those files hold.
+
+    A page that repeats an earlier one's html is a revisit of it, however short that html is.
+    """
+    folder = output_folder(spark, output, "web-archive")
+    archive = archive_pages(read_table(spark, data_dir, "pages"), f"{folder}/store")
+    write_warc_files(archive.records(), f"{folder}/warc")
+    return list_records(read_warc_files(spark, f"{folder}/warc"), PAGE_ID_FIELD).select(
+        F.col("id").cast("long").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.col("refers_to").cast("long"),
+    )
