@@ -2,15 +2,18 @@
 
 With the markup stripped, the text in a sliding window of lines surges where the article begins and
 dives to nothing where it ends (Chen, "General web content extraction based on the line-block
-distribution function", 2010). An advert or a wrapper can make it dive within the article too, so
-the stretches that resume in the same box are kept as well.
+distribution function", 2010). The text from each surge to its dive is kept. Two refinements follow:
+
+- A long teaser or sidebar surges too. So on a page with a headline or a marked article, only the
+  surges in the element that frames the article count.
+- A caption or subheading between two boxes is too short to surge. It stays if it lies in the
+  article and is marked up as prose.
 """
 
 import re
-from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate, groupby
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,17 +34,29 @@ class LineBlocks:
     surge_chars: int = 120
 
     def main_text(self, html: str | None) -> str:
-        lines = page_lines(_OVERLONG_REFERENCE.sub(r"&#\1", html or ""), self.window)
-        stretches = list(self.stretches([line.weight for line in lines]))
-        # A marked article may be too short to surge beside the rest of its page.
-        stretches += self.stretches([line.weight * line.in_article for line in lines])
-        if not stretches:
+        lines = page_lines(_OVERLONG_REFERENCE.sub(r"&#\1", html or ""))
+        headline = next((at for at, line in enumerate(lines) if line.is_headline), None)
+        surges = self._surges(lines, headline)
+        if not surges:
             return ""
-        candidates = (self._with_headline(lines, *stretch) for stretch in stretches)
-        best = max(candidates, key=lambda places: _merit([lines[at] for at in places]))
-        if not any(lines[at].in_article for at in best):
-            best = sorted({*best, *self._other_parts(lines, best)})
-        return " ".join(lines[at].text for at in best)
+        if headline is not None and all(places[-1] < headline for places in surges):
+            headline = None
+        frame = _frame(lines, surges, headline)
+        begin = 0 if headline is None or frame.article else headline
+        framed = {at for at in range(begin, len(lines)) if frame.holds(lines[at].element)}
+        kept = {
+            at
+            for places in surges
+            if not framed.isdisjoint(places) or _continues(frame, lines[places[0]])
+            for at in places
+        }
+        if headline is not None:
+            kept.add(headline)
+        if frame.parent is None:
+            framed &= set(range(min(kept), max(kept)))
+        homes = {lines[at].element.box for at in kept}
+        kept.update(at for at in framed if lines[at].is_prose or lines[at].element.box in homes)
+        return " ".join(lines[at].text for at in sorted(kept))
 
     def stretches(self, weights: Sequence[int]) -> Iterator[tuple[int, int]]:
         """The lines from the foot of each surge to the next dive, with the end excluded.
@@ -60,78 +75,46 @@ class LineBlocks:
                 yield foot, at
             foot, surged = at + self.window, False
 
-    def _with_headline(self, lines: list[Line], start: int, end: int) -> list[int]:
-        """The places of a stretch's text. A headline often has a box of its own, just before."""
-        places = [at for at in range(start, end) if lines[at].text]
-        before = range(max(0, start - 4 * self.window), start)
-        headline = max((at for at in (*before, *places) if lines[at].is_headline), default=end)
-        if headline < start and not lines[headline].in_article:
-            if _weight(lines[headline + 1 : start]) < self.surge_chars / 2:
-                return [headline, *places]
-        return places
-
-    def _other_parts(self, lines: list[Line], best: list[int]) -> Iterator[int]:
-        """The places of what belongs to an unmarked article beyond the dives around ``best``."""
-        runs = groupby(range(len(lines)), lambda at: bool(lines[at].text))
-        parts = [{at: lines[at] for at in run} for has_text, run in runs if has_text]
-        core = [lines[at] for at in best]
-        following = next((part for part in parts if min(part) > best[-1]), {})
-        if following and self._introduces(core, [*following.values()]):
-            yield from following
-            core = [*following.values()]
-        home = _fullest_box(core)
-        if not home.parent:
-            return
-        at_home = [at for part in parts for at, line in part.items() if line.element.box is home]
-        begin = next((at for at in best if lines[at].is_headline), at_home[0])
-        for part in parts:
-            is_enclosed = max(part) < at_home[-1]
-            if min(part) >= begin and self._resumes(home, [*part.values()], is_enclosed):
-                yield from (at for at in part if not lines[at].element.box.holds(home.parent))
-
-    def _introduces(self, opening: list[Line], body: list[Line]) -> bool:
-        """Whether ``opening`` is only a headline and a standfirst, beside a much longer text."""
-        around = _fullest_box(opening).parent
-        return (
-            any(line.is_headline for line in opening)
-            and _weight(opening) < min(3 * self.surge_chars, _weight(body) / 2)
-            and _n_paragraphs(opening) <= 1 < _n_paragraphs(body)
-            and not body[0].is_heading
-            and bool(around and around.parent and around.holds(body[0].element))
-        )
-
-    def _resumes(self, home: Element, part: list[Line], is_enclosed: bool) -> bool:
-        """Whether ``part`` is more text, an exhibit or a section of ``home``, or its twin."""
-        first, box = part[0].element, _fullest_box(part)
-        if not home.holds(first):
-            is_twin = bool(home.classes) and box.kind == home.kind and not part[0].is_heading
-            return is_twin and _weight(part) >= self.surge_chars
-        if home.holds(first.exhibit) or any(line.element.box is home for line in part):
-            return True
-        return _n_paragraphs(part) > 1 and (is_enclosed or first.block.tag == "h2")
-
-
-def _weight(lines: list[Line]) -> int:
-    return sum(line.weight for line in lines)
-
-
-def _fullest_box(lines: list[Line]) -> Element:
-    weights = Counter()
-    for line in lines:
-        weights[line.element.box] += line.weight
-    return max(weights, key=weights.get)
-
-
-def _n_paragraphs(lines: list[Line]) -> int:
-    """The most that share a box, which teasers and comments seldom do."""
-    paragraphs = (line for line in lines if line.weight > LABEL_CHARS and not line.is_heading)
-    return max(Counter(line.element.box for line in paragraphs).values(), default=0)
-
-
-def _merit(lines: list[Line]) -> tuple[int, int]:
-    """Long comments or teasers must not outweigh a short article, so its marks count first."""
-    marks = any(line.in_article for line in lines) + any(line.is_headline for line in lines)
-    return marks, _weight(lines)
+    def _surges(self, lines: list[Line], headline: int | None) -> list[list[int]]:
+        """The places of the text in each stretch.
+
+        The marked article under the headline may be too short to surge beside the rest of its page,
+        so it is also measured alone.
+        """
+        stretches = set(self.stretches([line.weight for line in lines]))
+        if headline is not None and (article := lines[headline].element.article):
+            weights = [line.weight * article.holds(line.element) for line in lines]
+            if sum(weights) > weights[headline]:
+                stretches.update(self.stretches(weights))
+        return [[at for at in range(*stretch) if lines[at].text] for stretch in sorted(stretches)]
+
+
+def _frame(lines: list[Line], surges: list[list[int]], headline: int | None) -> Element:
+    """The least element around the headline and the first two paragraphs that surge after it.
+
+    A marked article is its own frame. Without a headline or a mark, the frame is the whole page.
+    """
+    if headline is None:
+        fullest = max(surges, key=lambda places: sum(lines[at].weight for at in places))
+        first = lines[fullest[0]].element
+        return first.article or first.page
+    following = sorted({at for places in surges for at in places if at > headline})
+    if (article := lines[headline].element.article) and following:
+        if article.holds(lines[following[0]].element):
+            return article
+    paragraphs = [lines[at].element for at in following if lines[at].weight > LABEL_CHARS][:2]
+    if paragraphs and paragraphs[0].article:
+        return paragraphs[0].article
+    frame = lines[headline].element.box
+    while not all(map(frame.holds, paragraphs or [lines[at].element for at in following[-1:]])):
+        frame = frame.parent
+    return frame
+
+
+def _continues(frame: Element, line: Line) -> bool:
+    """Whether ``line`` goes on, without a heading, in a second box of the frame's class."""
+    is_twin = bool(frame.classes) and line.element.box.kind == frame.kind
+    return is_twin and not line.is_heading and not frame.article
 
 
 def extract_main_text(pages: DataFrame, blocks: LineBlocks = LineBlocks()) -> DataFrame:

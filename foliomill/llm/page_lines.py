@@ -1,7 +1,8 @@
 """Stripping a web page down to lines of text, with blank lines where its layout changes.
 
-Pages are often served as a single line, so the lines are not taken from the source. Each block
-gives one, and the layout boxes that close and open between two blocks give the blank ones.
+Pages are often served as a single line, so the lines are not taken from the source. Each block of
+text gives one. Where a layout box begins or ends between two of them, every block tag that is
+stripped there leaves a blank line.
 """
 
 import math
@@ -10,6 +11,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import takewhile
 from typing import NamedTuple
 
 
@@ -43,12 +45,16 @@ _FURNITURE_WORDS = _names(
     " modal newsletter subscribe signup login ad ads advert adverts advertisement advertising"
     " sponsor sponsored promo comment comments reply replies"
 )
+# Words that only say where or how an element is laid out, as in "sidebar-left" or "comment-list".
+_LAYOUT_WORDS = _names(
+    "site page global main primary secondary top bottom left right inner outer inline sticky mobile"
+    " box bar block area section panel slot unit wrap wrapper container list item items form body"
+    " links buttons icons post posts article articles stories user reader thread js"
+)
 
 # The usual classes of an article's own header.
 _OWN_HEADER = re.compile(r"(?:article|post|entry|story)[-_]*header", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z][a-z0-9]*|[A-Z0-9][A-Za-z0-9]*")
-# A class such as "has-sidebar" or "tag-social" does not say what its element is.
-_MODIFIER = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _MAX_LINK_SHARE = 0.7
 # Names, dates and captions are at most this long, and paragraphs are longer.
@@ -66,10 +72,13 @@ class Element:
     number: int = -1
     end: float = math.inf
     holds_main: bool = False
+    # Whether it holds the first heading of the article that it lies in.
+    opens_article: bool = False
     dropped: bool = False
 
     def __post_init__(self):
         parent = self.parent
+        self.page = parent.page if parent else self
         self.block = self if self.tag in _BLOCKS else parent.block
         self.box = self if self.tag in _BOXES else parent.box
         self.article = parent and parent.article or (self if self.tag == "article" else None)
@@ -92,19 +101,23 @@ class Line(NamedTuple):
     weight: int = 0
     # The innermost element around the beginning of the text.
     element: Element | None = None
+    # How many blocks have begun or ended before the line, and how many of those were boxes.
+    n_edges: int = 0
+    n_box_edges: int = 0
     is_headline: bool = False
 
-    @property
-    def in_article(self) -> bool:
-        return bool(self.element and self.element.article)
-
     @property
     def is_heading(self) -> bool:
         return self.element.block.tag in _HEADINGS
 
+    @property
+    def is_prose(self) -> bool:
+        """Whether it is a paragraph, heading, item or exhibit, and not just text in a box."""
+        return self.element.block.tag not in _BOXES or bool(self.element.exhibit)
+
 
-def page_lines(html: str, gap: int) -> list[Line]:
-    """The lines of a page without its furniture. ``gap`` blank lines part unrelated boxes."""
+def page_lines(html: str) -> list[Line]:
+    """The lines of a page without its markup and furniture."""
     reader = _BlockReader()
     reader.feed(html)
     reader.close()
@@ -112,14 +125,12 @@ def page_lines(html: str, gap: int) -> list[Line]:
     comments = set(_comment_lines(shown, reader.elements))
     shown = [line for at, line in enumerate(shown) if line.weight and at not in comments]
     first_h1 = next((line for line in shown if line.element.block.tag == "h1"), None)
-    titled = _named_by_title(shown, " ".join(reader.title.split()))
+    headline = _named_by_title(shown, " ".join(reader.title.split())) or first_h1
     lines = []
     for line in shown:
-        opens_page = line is first_h1 and not line.in_article
-        if lines and (opens_page or not _related(lines[-1].element, line.element)):
-            lines += [Line()] * gap
-        is_headline = line is first_h1 or line is titled
-        lines.append(line._replace(is_headline=True) if is_headline else line)
+        if lines and line.n_box_edges > lines[-1].n_box_edges:
+            lines += [Line()] * (line.n_edges - lines[-1].n_edges)
+        lines.append(line._replace(is_headline=True) if line is headline else line)
     return lines
 
 
@@ -163,23 +174,17 @@ def _is_signed(post: Element, first: Line, second: Line) -> bool:
     return post.tag in ("div", "article")
 
 
-def _related(a: Element, b: Element) -> bool:
-    """Whether two blocks lie in one article or table, in one box, a box apart, or in twin boxes.
+def _telling_words(names: str) -> set[str]:
+    """The words of those classes and ids that name furniture and nothing else.
 
-    The box that holds the main content has no twin, but its header leads to any box beside it.
+    A name such as "has-sidebar" or "related-work" does not say that its element is furniture.
     """
-    if a.article or b.article:
-        return a.article is b.article
-    a, b = a.box, b.box
-    if a.reason == "header" and a.parent.holds(b):
-        return True
-    if b.parent and b.parent.box is a or a.parent and a.parent.box is b:
-        return True
-    while a is not b and a.parent and b.parent and not (a.holds_main or b.holds_main):
-        if a.tag != b.tag or a.classes != b.classes and a.tag != "td":
-            break
-        a, b = a.parent.box, b.parent.box
-    return a is b
+    telling = set()
+    for name in names.split():
+        words = {word.lower() for word in _NAME_WORD.findall(name) if not word[0].isdigit()}
+        if not words - _FURNITURE_WORDS - _HEADER_WORDS - _LAYOUT_WORDS:
+            telling |= words
+    return telling
 
 
 def _reason_to_drop(tag: str, attributes: dict, names: str) -> str | None:
@@ -189,8 +194,7 @@ def _reason_to_drop(tag: str, attributes: dict, names: str) -> str | None:
     if tag in _FURNITURE or attributes.get("role") in _FURNITURE_ROLES:
         return "furniture"
     # The id of a heading repeats its text.
-    named = tag not in _HEADINGS and tag != "main"
-    words = set(map(str.lower, _NAME_WORD.findall(_MODIFIER.sub("", names)) if named else ()))
+    words = set() if tag in _HEADINGS or tag == "main" else _telling_words(names)
     if tag == "form" or words & _FURNITURE_WORDS:
         return "named"
     if tag == "header" or attributes.get("role") == "banner" or words & _HEADER_WORDS:
@@ -221,7 +225,8 @@ class _BlockReader(HTMLParser):
         self.elements: list[Element] = []
         self.title = ""
         self._n_open: Counter = Counter()
-        self._blocks: list[list[tuple[Element, str]]] = [[]]
+        self._n_edges = self._n_box_edges = 0
+        self._blocks: dict[tuple[int, int], list[tuple[Element, str]]] = defaultdict(list)
 
     def lines(self) -> Iterator[Line]:
         """A line for each block that is not furniture."""
@@ -232,16 +237,17 @@ class _BlockReader(HTMLParser):
                 element.in_content or _OWN_HEADER.search(element.classes)
             )
             excused = element.holds_main and (element.reason == "named" or is_own_header)
+            excused = excused or element.opens_article and is_own_header
             element.dropped = element.parent.dropped or bool(element.reason) and not excused
-        for pieces in filter(None, self._blocks):
+        for edges, pieces in self._blocks.items():
             shown = [(element, text) for element, text in pieces if not element.dropped]
             if text := " ".join("".join(text for _, text in shown).split()):
                 opener = next(element for element, piece in shown if piece.strip())
-                yield Line(text, _weight(opener.block, shown, len(text)), opener)
+                yield Line(text, _weight(opener.block, shown, len(text)), opener, *edges)
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in _BLOCKS:
-            self._blocks.append([])
+            self._pass_edge(tag)
             while tag in _ENDED_BY.get(inner := self._stack[-1].block.tag, ()):
                 self._close(inner)
         elif tag == "a":
@@ -250,25 +256,30 @@ class _BlockReader(HTMLParser):
             return
         attributes = dict(attrs)
         names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}"
-        reason = _reason_to_drop(tag, attributes, names)
+        # In a code listing, classes name the parts of the code.
+        reason = _reason_to_drop(tag, attributes, "" if self._n_open["pre"] else names)
         classes = attributes.get("class") or ""
         element = Element(tag, self._stack[-1], classes, reason, len(self.elements))
         self._stack.append(element)
         self.elements.append(element)
         self._n_open[tag] += 1
+        if tag in _HEADINGS and element.article and not element.article.opens_article:
+            for outer in takewhile(lambda outer: outer.article, reversed(self._stack)):
+                outer.opens_article = True
         if tag in ("main", "h1") or attributes.get("role") == "main":
             while element and not element.holds_main:
                 element.holds_main, element = True, element.parent
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in _BLOCKS:
-            self._blocks.append([])
-        self._close(tag)
+        if self._n_open[tag]:
+            self._close(tag)
+        else:
+            self._pass_edge(tag)
 
     def handle_data(self, data: str) -> None:
         if self._stack[-1].tag == "title":
             self.title = self.title or data
-        self._blocks[-1].append((self._stack[-1], data))
+        self._blocks[self._n_edges, self._n_box_edges].append((self._stack[-1], data))
 
     def parse_marked_section(self, start: int, report: int = 1) -> int:
         """Browsers skip ``<![...]>`` like a comment, where the base class may raise."""
@@ -280,3 +291,8 @@ class _BlockReader(HTMLParser):
             closed = self._stack.pop()
             closed.end = len(self.elements)
             self._n_open[closed.tag] -= 1
+            self._pass_edge(closed.tag)
+
+    def _pass_edge(self, tag: str) -> None:
+        self._n_edges += tag in _BLOCKS
+        self._n_box_edges += tag in _BOXES

@@ -2,9 +2,10 @@
 
 import html
 import re
+from itertools import groupby
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from foliomill.llm import queries
@@ -79,6 +80,60 @@ def test_steps_and_sections_are_not_taken_for_comments():
         assert LineBlocks().main_text(page) == " ".join(re.sub("<[^>]*>", " ", page).split())
 
 
+STORY = f"<h2>Title</h2><p>{A}</p><p>{B}</p>"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<article class='post social-policy'>{STORY}</article>",
+        f"<div class=content-sidebar-wrap><article>{STORY}</article></div>",
+        f"<article><h1>Title</h1><div class='entry-content sharing-enabled'><p>{A}<p>{B}</div>",
+        f"<h1>Title</h1><div class=elementor-widget-container><p>{A}<p>{B}</div>",
+        f"<article>{BODY}<section id=related-work><h2>Related work</h2><p>None.</section>",
+        f"<article>{BODY}<pre>x <i class=hljs-comment>#a</i> <i class=comment>#b</i></pre>",
+        f"<article><header><h2>Title</h2></header><p>{A}<p>{B}</article>",
+        f"<div>{BODY}<table><tr><th>Year<th>Sum<tr><td>1<td>2</table></div>",
+    ],
+)
+def test_no_part_of_an_article_is_lost(page):
+    whole = " ".join(re.sub("<[^>]*>", " ", page).split())
+    assert LineBlocks().main_text(FURNITURE + page) == whole
+
+
+def test_a_mark_outranks_more_text_only_under_the_headline():
+    story = f"<div><p>{A}<p>{B}<p>{RANT}</div>"
+    assert LineBlocks().main_text(f"<article>Read on</article>{story}") == f"{A} {B} {RANT}"
+    assert LineBlocks().main_text(f"<article><h1>Hi</h1><p>Yes.</article>{story}") == "Hi Yes."
+
+
+def test_the_window_and_the_threshold_move_the_boundaries():
+    page = f"{INSERT}<div>{A}</div>{'<div></div>' * 3}<div>{B}</div>"
+    assert LineBlocks().main_text(page) == f"{A} {B}"
+    assert LineBlocks(surge_chars=250).main_text(page) == A
+    assert LineBlocks(surge_chars=20).main_text(page) == f"{NOISE} {A} {B}"
+    assert LineBlocks(window=4, surge_chars=250).main_text(page) == f"{NOISE} {A}"
+    assert LineBlocks(window=9, surge_chars=250).main_text(page) == f"{NOISE} {A} {B}"
+
+
+@given(
+    boxes=st.lists(st.tuples(st.integers(1, 4), st.integers(1, 30)), min_size=1, max_size=9),
+    window=st.integers(1, 8),
+    surge=st.integers(1, 300),
+)
+def test_a_page_without_hints_is_cut_as_by_plain_line_blocks(boxes, window, surge):
+    source = []
+    for seed, (depth, n_words) in enumerate(boxes):
+        source += ["<div>"] * depth + [prose(seed, n_words)] + ["</div>"] * depth
+    lines = [re.sub("<[^>]*>", "", line) for line in source]
+    blocks = [sum(map(len, lines[at : at + window])) for at in range(len(lines))]
+    kept = []
+    for _, stretch in groupby(zip(blocks, lines), lambda pair: pair[0] > 0):
+        sums, texts = zip(*stretch)
+        kept += filter(None, texts) if max(sums) >= min(surge, max(blocks)) else []
+    assert LineBlocks(window, surge).main_text("".join(source)) == " ".join(kept)
+
+
 def test_stretches_run_from_the_foot_of_a_surge_to_its_dive():
     weights = [9, 0, 0, 0, 4, 0, 70, 80, 0, 0, 3, 0, 0, 0, 30, 0, 0, 0, 200]
     assert list(LineBlocks().stretches(weights)) == [(4, 11), (18, 19)]
@@ -90,7 +145,12 @@ def test_references_inline_markup_and_white_space():
     assert LineBlocks().main_text(f"&#{'0' * 5000}65; &#{'9' * 5000};") == "A �"
 
 
-@given(st.lists(st.sampled_from([*"<>&;/='! x", *MENU.split(">"), "<![", "<p>", "</div>", "<td>"])))
+SHARDS = [*"<>&;/='! x", *MENU.split(">"), "<![", A, "<div class=t>", "<article>", "</article>"]
+SHARDS += "<p> <div> </div> <td> <h1> </h1> <h2> <header> <pre>".split()
+
+
+@settings(max_examples=500)
+@given(st.lists(st.sampled_from(SHARDS)))
 def test_broken_markup_never_raises(parts):
     assert isinstance(LineBlocks().main_text("".join(parts)), str)
 
