@@ -11,6 +11,7 @@ has to fit on one machine.
 """
 
 import math
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,16 +32,22 @@ _CANDIDATES_AT_ONCE = 2048
 _SPARSE = 1 / 32
 # Room for the rounding of a bound, as a share of the product of the norms.
 _ROUNDING = 1e-9
-# Two vectors with squared norms below this have an inner product that fits in 64 bits.
-_MAX_SQUARED_NORM = 2.0**62
+# Below this product of their norms, two vectors can be multiplied in 64 bits.
+_SAFE_PRODUCT = 2.0**62
+# Stands for any score of this size or more until it is known whether it is among the best.
+_OVERFLOW = 2**63 - 2
 
 
 def quantize(vector: Column | str, steps: int = 256) -> Column:
-    """``floor(steps * x)`` of each component, and null for one that is not a finite number."""
+    """``floor(steps * x)`` of each component as a double, and null for one that is not finite."""
+    largest = sys.float_info.max
 
     def whole(component: Column) -> Column:
         scaled = component.cast("double") * steps
-        return F.when(F.abs(scaled) < _MAX_SQUARED_NORM, F.floor(scaled))
+        # A double that is too large for 64-bit arithmetic is a whole number already.
+        huge = F.signum(scaled) * F.least(F.abs(scaled), F.lit(largest))
+        fitting = F.when(F.abs(scaled) < _SAFE_PRODUCT, F.floor(scaled).cast("double"))
+        return fitting.when(F.abs(component.cast("double")) <= largest, huge)
 
     return F.transform(vector, whole)
 
@@ -48,11 +55,11 @@ def quantize(vector: Column | str, steps: int = 256) -> Column:
 def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     """For each query the ``k`` best candidates other than itself, or all if there are fewer.
 
-    Both tables have ``vec_id`` and an integer ``vector``. Returns ``query_id``, ``rank`` (from 1),
-    ``vec_id`` and ``score``. Ties go to the smaller id, and shorter vectors are padded with zeros.
-    A row takes no part if its id, its vector or a component is null, or if its norm reaches 2^31,
-    where scores could overflow. Of rows that share an id the greatest vector counts. Other columns
-    are ignored, and an empty table gives no rows.
+    Both tables have ``vec_id`` and a ``vector`` of whole numbers of any size. Returns ``query_id``,
+    ``rank`` (from 1), ``vec_id`` and the exact ``score``; only a returned score that overflows 64
+    bits raises an error. Ties go to the smaller id, and shorter vectors are padded with zeros. A
+    row takes no part if its id, its vector or a component is null. Of rows that share an id the
+    greatest vector counts. Other columns are ignored, and an empty table gives no rows.
     """
     if k < 1:
         raise ValueError("k must be positive")
@@ -69,7 +76,9 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int) -> Dat
         return copied.groupBy("row", "column")
 
     def search_tile(some_queries: pa.Table, some_candidates: pa.Table) -> pa.Table:
-        return _search(_Block(some_queries, n_dims), _Block(some_candidates, n_dims), k)
+        # The bounds of a huge vector may overflow, and then rule nothing out.
+        with np.errstate(over="ignore", invalid="ignore"):
+            return _search(_Block(some_queries, n_dims), _Block(some_candidates, n_dims), k)
 
     best_of_tiles = (
         tiles(queries, "row", n_rows, "column", n_columns)
@@ -77,7 +86,9 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int) -> Dat
         .applyInArrow(search_tile, "query_id long, vec_id long, score long")
     )
     best = first_per_group(best_of_tiles, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
-    return best.select("query_id", "rank", "vec_id", "score")
+    problem = F.format_string("the score of %d and %d overflows 64 bits", "query_id", "vec_id")
+    score = F.when(F.abs("score") < _OVERFLOW, F.col("score")).otherwise(F.raise_error(problem))
+    return best.select("query_id", "rank", "vec_id", score.alias("score"))
 
 
 def segment_statistics(vectors: np.ndarray) -> Iterator[np.ndarray]:
@@ -93,9 +104,8 @@ def segment_statistics(vectors: np.ndarray) -> Iterator[np.ndarray]:
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    rows = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    squared_norm = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    return unique_rows(rows, "vec_id", "vector").where(squared_norm < _MAX_SQUARED_NORM)
+    rows = rows.select(F.col("vec_id").cast("long"), "vector")
+    return unique_rows(rows, "vec_id", "vector").where(F.forall("vector", F.isnotnull))
 
 
 class _Block:
@@ -105,9 +115,12 @@ class _Block:
         rows = rows.sort_by("vec_id")
         self.ids = rows["vec_id"].to_numpy()
         sizes = pc.list_value_length(rows["vector"]).to_numpy()
-        self.vectors = np.zeros((len(rows), n_dims), np.int64)
-        self.vectors[np.arange(n_dims) < sizes[:, None]] = pc.list_flatten(rows["vector"])
-        margin = math.sqrt(_ROUNDING) * np.linalg.norm(self.vectors, axis=1, keepdims=True)
+        components = pc.list_flatten(rows["vector"]).to_numpy()
+        self.vectors = np.zeros((len(rows), n_dims), np.result_type(components, np.int64))
+        self.vectors[np.arange(n_dims) < sizes[:, None]] = components
+        self.integers = self.vectors.astype(np.int64, copy=False)
+        self.norms = np.linalg.norm(self.vectors, axis=1)
+        margin = math.sqrt(_ROUNDING) * self.norms[:, None]
         self.levels = [np.hstack([level, margin]) for level in segment_statistics(self.vectors)]
 
 
@@ -131,7 +144,7 @@ def _search_some(queries: _Block, chosen: np.ndarray, candidates: _Block, k: int
         # The first steps are small, since nothing can be ruled out before some scores are known.
         step = min(max(done, 4 * k), _CANDIDATES_AT_ONCE, len(candidates.ids) - done)
         query, other = _survivors(queries, chosen, candidates, done + np.arange(step), to_reach)
-        scores = _paired_products(queries.vectors, query, candidates.vectors, other)
+        scores = _exact_scores(queries, query, candidates, other)
         best = np.hstack([best, np.stack([query, other, scores])[:, scores >= to_reach[query]]])
         best = best[:, np.lexsort((best[1], -best[2], best[0]))]
         rank = np.arange(best.shape[1]) - np.searchsorted(best[0], best[0])
@@ -147,17 +160,25 @@ def _survivors(
     alive = queries.ids[rows, None] != candidates.ids[columns]
     levels = zip(queries.levels, candidates.levels)
     for ours, theirs in levels:
-        alive &= ours[rows] @ theirs[columns].T >= to_reach[rows, None]
+        alive &= ~(ours[rows] @ theirs[columns].T < to_reach[rows, None])
         if np.count_nonzero(alive) < _SPARSE * alive.size:
             break
     row, column = alive.nonzero()
     query, other = rows[row], columns[column]
     for ours, theirs in levels:
-        alive = _paired_products(ours, query, theirs, other) >= to_reach[query]
+        alive = ~(_paired_products(ours, query, theirs, other) < to_reach[query])
         query, other = query[alive], other[alive]
     return query, other
 
 
+def _exact_scores(a: _Block, of_a: np.ndarray, b: _Block, of_b: np.ndarray) -> np.ndarray:
+    scores = _paired_products(a.integers, of_a, b.integers, of_b)
+    for at in np.flatnonzero(~(a.norms[of_a] * b.norms[of_b] < _SAFE_PRODUCT)):
+        score = sum(int(x) * int(y) for x, y in zip(a.vectors[of_a[at]], b.vectors[of_b[at]]))
+        scores[at] = max(-_OVERFLOW, min(score, _OVERFLOW))
+    return scores
+
+
 def _paired_products(
     a: np.ndarray, of_a: np.ndarray, b: np.ndarray, of_b: np.ndarray
 ) -> np.ndarray:

@@ -37,7 +37,7 @@ def test_bounds_tighten_and_never_fall_below_the_product():
 
 def test_odd_rows_take_no_part():
     sound = [(1, [1, 2]), (1, [1, 2]), (1, [0, 9]), (2, [3]), (3, [])]
-    unusable = [(4, None), (5, [1, None]), (None, [9, 9]), (6, [2**40, 0])]
+    unusable = [(4, None), (5, [1, None]), (None, [9, 9])]
     rows = frame([(*row, "x") for row in sound + unusable], f"{VECTORS}, score string")
     asked = rows.where("vec_id in (1, 4, 5)")
     assert_rows(top_inner_products(asked, rows, 5), [(1, 1, 2, 3), (1, 2, 3, 0)])
@@ -45,6 +45,16 @@ def test_odd_rows_take_no_part():
     assert_rows(top_inner_products(frame([], VECTORS), frame([], VECTORS), 5), [])
 
 
+def test_huge_vectors_take_part_until_a_returned_score_overflows():
+    embeddings = [[1, 0], [1e7, 0], [2, 1e308], [-1e30, 0], [0, 0]]
+    rows = frame(enumerate(embeddings), "vec_id long, embedding array<double>")
+    rows = rows.select("vec_id", quantize("embedding").alias("vector"))
+    expected = [(0, 1, 1, 65_536 * 10**7), (0, 2, 2, 65_536 * 2), (0, 3, 4, 0)]
+    assert_rows(top_inner_products(rows.where("vec_id = 0"), rows, 3), expected)
+    with pytest.raises(Exception, match="the score of 0 and 3 overflows"):
+        top_inner_products(rows.where("vec_id = 0"), rows, 4).collect()
+
+
 def test_quantizing_rounds_down_and_voids_what_is_not_finite():
     vectors = [[0.5, -0.001, 0.999], [math.nan, math.inf, -math.inf, None], None]
     assert apply(quantize, vectors, "array<float>") == [[128, -1, 255], [None] * 4, None]
