@@ -19,9 +19,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from foliomill.functions.columns import unused_name
 from foliomill.llm.batches import map_slices, map_values
 from foliomill.llm.shingles import mix, shingle_hashes
-from foliomill.llm.tables import unique_rows, unique_texts, unused_name
+from foliomill.llm.tables import unique_rows, unique_texts
 from foliomill.workspace import materialize, scratch_scope
 
 # The prior is worth this many documents per token, shared out like the classes themselves.
@@ -136,12 +137,12 @@ def maximal_segments(
 
 
 def train_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 200_000, max_weights: int = 200_000
+    docs: DataFrame, labels: DataFrame, max_examples: int = 200_000
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` marks with ``toxic`` 0 or 1.
 
-    At most ``max_examples`` labels are used, drawn by a hash of the id, and the model holds the
-    ``max_weights`` strongest tokens. Copies and near copies of a text count once. Other labels and
+    At most ``max_examples`` labels are used, drawn by a hash of the id, and the model holds every
+    telling token of their texts. Copies and near copies of a text count once. Other labels and
     labels without a document are ignored, and of conflicting ones 1 wins. Without examples of both
     kinds the model finds nothing toxic. Ids are treated as the package describes.
     """
@@ -158,7 +159,7 @@ def train_toxicity(
         n_toxic, n_clean = counts.agg(*sums).first()
         if not n_toxic or not n_clean:
             return ToxicityModel({}, MIN_TOKEN_COST, intercept=-math.inf)
-        model, *left_out = _weigh(counts, n_toxic, n_clean, max_weights)
+        model, *left_out = _weigh(counts, n_toxic, n_clean)
         return _calibrate(model, left_out, examples)
 
 
@@ -197,7 +198,7 @@ def _tally(texts: list, labels: list) -> tuple:
     return seen, [toxic.get(token, 0) for token in seen], [clean.get(token, 0) for token in seen]
 
 
-def _weigh(counts: DataFrame, n_toxic: int, n_clean: int, max_weights: int) -> list[ToxicityModel]:
+def _weigh(counts: DataFrame, n_toxic: int, n_clean: int) -> list[ToxicityModel]:
     """The model, and how it would weigh the tokens of a clean or a toxic example it never saw."""
     toxic_prior = PRIOR_STRENGTH * n_toxic / (n_toxic + n_clean)
     clean_prior = PRIOR_STRENGTH - toxic_prior
@@ -213,7 +214,7 @@ def _weigh(counts: DataFrame, n_toxic: int, n_clean: int, max_weights: int) -> l
         counts.where(weight(1, 0) > 0)
         .orderBy(weight(0, 0).desc(), "token")
         .select("token", "n_clean", F.array(weight(0, 0), weight(1, 0), weight(0, 1)))
-        .take(max_weights)
+        .collect()
     )
     # With this cost the scores are log-odds against clean text, so they drift downwards there.
     tilt = sum((n + clean_prior) / n_clean * math.expm1(w[0]) for _, n, w in telling)
