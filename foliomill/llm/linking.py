@@ -6,18 +6,24 @@ end up in one group if they are similar, yet a bucket is never expanded into its
 1. Documents with equal sets are represented by the first of them.
 2. Each member is compared with the first of its bucket. That settles a bucket of near copies in
    linear time, however large it is.
-3. Only buckets that still span several groups stay open. In a small one, members of different
-   groups are compared. Members of a crowded one, typically pages that share boilerplate, are put
-   into new buckets by their rarest shingles, of which two similar sets must share one (Xiao et
-   al., "Efficient similarity joins for near duplicate detection", 2008).
+3. Only buckets that still span several groups stay open. As long as it pays, their members are
+   compared with one further member of the bucket's largest group. That settles filled-in templates,
+   where each document is similar to only a few of the others.
+4. In a small bucket that is still open, members of different groups are compared. Members of a
+   crowded one, typically pages that share boilerplate, are put into new buckets by their rarest
+   shingles, of which two similar sets must share one (Xiao et al., "Efficient similarity joins for
+   near duplicate detection", 2008).
 
 Texts are fetched only for the candidates that a small bit sketch cannot rule out. Each shingle
-flips one bit of it, so two sketches differ in no more bits than their sets do in shingles.
+flips one bit of it, so two sketches differ in no more bits than their sets do in shingles. Joins
+are marked as merge joins, since near copies compress so well that Spark would broadcast them.
 """
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache, partial
+from itertools import count
 
 import numpy as np
 from pyspark import Broadcast
@@ -35,6 +41,8 @@ from foliomill.operators.joins import SkewedRows, keep_matching
 from foliomill.workspace import materialize, scratch_scope
 
 CROWD = 24
+# Open buckets are bridged one member at a time while they hold more pairs per member than this.
+OPEN_PAIRS_PER_MEMBER = 4
 PAIRS_PER_SLICE = 100
 SKETCH_BITS = 512
 
@@ -78,7 +86,8 @@ def similarity_groups(
         signed = materialize(map_slices(texts, sign, _SIGNED))
         worded = signed.where(F.col("n_shingles") > 0)
         sets = materialize(_first_of(worded, "digest", "node"))
-        originals = worded.join(sets.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
+        firsts = sets.select(F.col("node").alias("doc_id"))
+        originals = worded.join(firsts.hint("merge"), "doc_id", "left_semi")
         components = _link(_shared_buckets(originals), texts, signed, similarity)
 
         labelled = materialize(
@@ -129,27 +138,52 @@ def _link(
     components = connected_components(confirm(to_first))
 
     placed = members.select("bucket", "doc_id", "n_shingles", F.col("n_shingles").alias("n_left"))
-    unsettled = _open_buckets(placed, components)
+    components, unsettled = _bridge_by_pivots(placed, components, confirm)
     if unsettled.isEmpty():
         return components
     crowded = unsettled.where(F.col("n_rows") > CROWD)
     unsettled = unsettled.where(F.col("n_rows") <= CROWD)
     if not crowded.isEmpty():
-        crowd = materialize(texts.join(crowded.select("doc_id").distinct(), "doc_id", "left_semi"))
+        in_crowds = crowded.select("doc_id").distinct().hint("merge")
+        crowd = materialize(texts.join(in_crowds, "doc_id", "left_semi"))
         by_shingle = _open_buckets(_rare_shingle_buckets(crowd, similarity), components)
         unsettled = unsettled.unionByName(by_shingle)
     bridges = confirm(_across_components(unsettled, similarity))
     return components if bridges.isEmpty() else connected_components(components.union(bridges))
 
 
+def _bridge_by_pivots(
+    members: DataFrame, components: DataFrame, confirm: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, DataFrame]:
+    """Merge groups by comparing the outsiders of each open bucket with its pivot, pass by pass.
+
+    A pass is linear, and the next follows only if it took a quarter off the pairs that are left.
+    Returns the components and the buckets that stay open.
+    """
+    is_outsider = F.col("component") != F.col("largest")
+    n_members, n_before = members.count(), math.inf
+    for draw in count():
+        unsettled = _open_buckets(members, components, draw)
+        n_pairs = unsettled.where(is_outsider).agg(F.sum("n_rows")).first()[0] or 0
+        if n_pairs <= OPEN_PAIRS_PER_MEMBER * n_members or n_pairs > 0.75 * n_before:
+            return components, unsettled
+        bridges = confirm(unsettled.where(is_outsider).select("pivot", "doc_id"))
+        if bridges.isEmpty():
+            return components, unsettled
+        components = connected_components(components.union(bridges))
+        members, n_before = unsettled.select(members.columns), n_pairs
+
+
 def _confirm(
     texts: DataFrame, signed: DataFrame, similarity: Similarity, candidates: DataFrame
 ) -> DataFrame:
     """The candidate pairs that are similar by their shingles themselves, not by hashes."""
     pairs = both = materialize(_plausible(candidates.toDF("a", "b").distinct(), signed, similarity))
+    if pairs.isEmpty():
+        return pairs
     for end, other_end in (("b", "a"), ("a", "b")):
         sliced = SkewedRows(both, end, [other_end], PAIRS_PER_SLICE, like=pairs)
-        both = sliced.join(texts.toDF(end, f"{end}_text"))
+        both = sliced.join(keep_matching(texts.toDF(end, f"{end}_text"), pairs, end).hint("merge"))
 
     def compare(a: list, b: list, a_texts: list, b_texts: list) -> tuple:
         shingles = lru_cache(2)(partial(shingle_set, width=similarity.shingle_words))
@@ -176,16 +210,23 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("component", "doc_id"))
 
 
-def _open_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
-    """The members of buckets that span several components, with the ``largest`` of these."""
+def _open_buckets(members: DataFrame, components: DataFrame, draw: int = 0) -> DataFrame:
+    """The members of buckets that span several components.
+
+    They get the bucket's ``largest`` component, and as ``pivot`` a member of it chosen by ``draw``.
+    """
+    lot = F.pmod(F.xxhash64("bucket", "doc_id", F.lit(draw)), F.lit(2**40)) / 2**40
+    standing = F.col("count") + F.col("lot")
     members = materialize(_with_component(members, components))
     buckets = (
         members.groupBy("bucket", "component")
-        .count()
+        .agg(F.count("*"), F.max(lot), F.max_by("doc_id", lot))
+        .toDF("bucket", "component", "count", "lot", "pivot")
         .groupBy("bucket")
         .agg(
             F.sum("count").alias("n_rows"),
-            F.max_by("component", "count").alias("largest"),
+            F.max_by("component", standing).alias("largest"),
+            F.max_by("pivot", standing).alias("pivot"),
             F.count("*").alias("n_components"),
         )
     )

@@ -1,4 +1,6 @@
+import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -10,7 +12,7 @@ from foliomill.llm.linking import Similarity
 from foliomill.llm.near_duplicates import CirculantMinHash, near_duplicate_groups
 from foliomill.llm.shingles import shingle_hashes
 from tests.llm.corpora import DOCS, ODD_TEXTS, dirty, edited, odd_corpus, prose
-from tests.support.frames import apply, assert_rows, frame, table_rows
+from tests.support.frames import apply, assert_rows, frame, physical_plan, table_rows
 
 
 def plain_set(text, width):
@@ -58,6 +60,28 @@ def test_no_link_is_lost_in_crowded_or_hot_buckets(monkeypatch, crowd):
     assert_rows(found, plain_groups(corpus, 2))
 
 
+def test_work_on_a_template_grows_with_its_copies_and_broadcasts_no_text(monkeypatch):
+    plausible, in_slices, n_candidates = linking._plausible, linking.map_slices, Counter()
+
+    def counting(pairs, *others):
+        n_candidates[n_copies] += pairs.count()
+        return plausible(pairs, *others)
+
+    def watching(rows, *others):
+        assert "a_text" not in rows.columns or physical_plan(rows).count("SortMergeJoin") == 2
+        return in_slices(rows, *others)
+
+    monkeypatch.setattr(linking, "_plausible", counting)
+    monkeypatch.setattr(linking, "map_slices", watching)
+    luck, parts = random.Random(0), [prose(f"part {n}", 5) for n in range(50)]
+    for n_copies in (300, 1200):
+        filled = ((f"{part} {luck.choice('xy')}" for part in parts) for _ in range(n_copies))
+        corpus = dict(enumerate(map(" ".join, filled)))
+        found = near_duplicate_groups(frame(corpus.items(), DOCS), Similarity(shingle_words=2))
+        assert_rows(found, plain_groups(corpus, 2))
+    assert n_candidates[1200] <= 5 * n_candidates[300]
+
+
 def test_fingerprint_bands_find_the_same_groups():
     corpus = tangled_corpus()
     expected = [(doc_id, group) for doc_id, _, group, _ in plain_groups(corpus, 5)]
@@ -91,6 +115,20 @@ def test_signatures_estimate_the_jaccard_index_without_bias(signature):
     assert abs(np.mean(errors)) < 0.02 and np.std(errors) < 0.06
 
 
+def test_fingerprints_and_their_likeness_match_plain_arithmetic():
+    fingerprinter = Fingerprinter(bands=4)
+    a, b = fingerprinter._coefficients.reshape(2, -1).tolist()
+    texts, signatures = [prose(0, 700), edited(prose(0, 700), 0, 40)], []
+    for text in texts:
+        keys = [code >> 32 for code in shingle_hashes(text, 5).tolist()]
+        assert len(keys) == len(plain_set(text, 5))
+        signatures.append([min((p * x + q) % 2**64 >> 32 for x in keys) for p, q in zip(a, b)])
+    prints = ["".join(f"{value:08x}" for value in signature) for signature in signatures]
+    assert apply(fingerprinter.fingerprint, texts) == prints
+    share = np.mean(np.equal(*signatures))
+    assert apply(lambda pair: likeness(pair[0], pair[1]), [prints], "array<string>") == [share]
+
+
 def test_fingerprints_cover_odd_and_whole_texts():
     start = prose("start", 30_000)
     texts = [*ODD_TEXTS, start, f"{start} {prose('end', 30_000)}"]
