@@ -9,9 +9,9 @@ import string
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from foliomill.functions.columns import let
+from foliomill.functions.columns import let, unused_name
 from foliomill.llm.groups import hot_groups
-from foliomill.llm.tables import texts_of, unique_rows, unused_name
+from foliomill.llm.tables import texts_of, unique_rows
 from foliomill.operators.joins import broadcast_if_small
 from foliomill.workspace import materialize, scratch_scope
 

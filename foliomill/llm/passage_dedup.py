@@ -14,14 +14,15 @@ from dataclasses import dataclass
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from foliomill.functions.columns import unused_name
 from foliomill.llm.batches import map_slices, map_values, rows_of_each
 from foliomill.llm.groups import join_groups
 from foliomill.llm.shingles import MIXERS, RunHasher, word_hashes
-from foliomill.llm.tables import texts_of, unique_rows, unused_name
-from foliomill.operators.joins import keep_matching
+from foliomill.llm.tables import texts_of, unique_rows
+from foliomill.operators.joins import broadcast_if_small, keep_matching
 from foliomill.workspace import materialize, scratch_scope
 
 # A unit is the words from ``start`` on. Its digest has 96 bits, in ``high`` and ``low``.
@@ -30,12 +31,15 @@ _CUT_TEXT = "struct<text: string, removed: array<struct<begin: long, end: long>>
 _IS_SPACE = np.array([bytes([code]).isspace() for code in range(256)])
 
 
-def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
-    """Cut from ``text`` each passage of ``min_words`` or more that several documents hold.
+def remove_repeated_passages(
+    docs: DataFrame, min_words: int = 50, lines_only: bool = False
+) -> DataFrame:
+    """Cut from ``text`` each repeated line, and each passage that several documents hold.
 
+    Both must have ``min_words`` or more, and with ``lines_only`` no other passages are looked for.
     The occurrence in the least ``doc_id``, and there the first, stays. Passages compare by their
-    words, whatever the ASCII white space between them and the case of A to Z. What a document only
-    repeats of itself is left alone.
+    words, whatever the ASCII white space between them and the case of A to Z. Of what a document
+    only repeats of itself, whole lines go and other passages stay.
 
     Adds ``removed``, the spans ``(begin, end)`` in code points of the original text with the end
     excluded, and their total ``n_removed_chars``. A span runs from a word to a word, and all other
@@ -46,10 +50,10 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
         raise ValueError("min_words must be at least 2")
     docs = unique_rows(docs)
     cut = unused_name(docs, "cut")
-    repeats = _repeated_spans(texts_of(docs), _Units(min_words)).toDF("doc_id", cut)
+    repeats = _repeated_spans(texts_of(docs), _Units(min_words, lines_only)).toDF("doc_id", cut)
     n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s.end - s.begin)
     return (
-        docs.join(repeats, "doc_id", "left")
+        docs.join(broadcast_if_small(repeats), "doc_id", "left")
         .withColumn(cut, map_values(_cut_words, _CUT_TEXT, "text", f"{cut}.start", f"{cut}.end"))
         .withColumns({"text": F.col(cut).text, "removed": F.col(cut).removed})
         .withColumn("n_removed_chars", n_removed)
@@ -62,6 +66,7 @@ class _Units:
     """Cuts the texts of one slice into units."""
 
     min_words: int
+    lines_only: bool
 
     @property
     def anchor_words(self) -> int:
@@ -92,7 +97,7 @@ class _Units:
 
     def _anchor_of_each_run(self, hashes: np.ndarray) -> np.ndarray:
         """For each run of ``min_words``, where its shorter run with the least hash starts."""
-        if len(hashes) < self.min_words:
+        if self.lines_only or len(hashes) < self.min_words:
             return np.empty(0, np.int64)
         shorter = RunHasher(hashes).sliding(self.anchor_words)
         choices = sliding_window_view(shorter, self.min_words - self.anchor_words + 1)
@@ -106,30 +111,36 @@ def _repeated_spans(texts: DataFrame, units: _Units) -> DataFrame:
     is_anchor = F.col("n_words") < units.min_words
     with scratch_scope(texts.sparkSession) as keep:
         with scratch_scope(texts.sparkSession) as keep_found:
-            shared = _shared_units(map_slices(texts, units.paragraphs_and_anchors, _UNITS))
+            first_units = map_slices(texts, units.paragraphs_and_anchors, _UNITS)
+            shared = _shared_units(first_units, is_line=~is_anchor)
             found = keep_found(
                 shared.groupBy("doc_id").agg(
                     F.collect_list(F.when(is_anchor, F.col("start"))).alias("anchors"),
                     F.collect_list(F.when(~is_anchor & F.col("is_repeat"), span)).alias("cuts"),
                 )
             )
-        suspects = keep_matching(texts, found, "doc_id").join(found, "doc_id")
+        suspects = keep_matching(texts, found, "doc_id").join(found.hint("merge"), "doc_id")
         suspects = suspects.select("doc_id", "text", "anchors", "cuts.start", "cuts.end")
-        runs = _shared_units(map_slices(suspects, units.runs, _UNITS)).where("is_repeat")
+        runs = _shared_units(map_slices(suspects, units.runs, _UNITS), is_line=F.lit(False))
         paragraphs = found.select("doc_id", F.explode("cuts").alias("span"))
-        spans = paragraphs.union(runs.select("doc_id", span))
+        spans = paragraphs.union(runs.where("is_repeat").select("doc_id", span))
         return keep(spans.groupBy("doc_id").agg(F.sort_array(F.collect_list("span")).alias("all")))
 
 
-def _shared_units(units: DataFrame) -> DataFrame:
-    """The units whose digest several documents hold. All but the earliest are ``is_repeat``."""
+def _shared_units(units: DataFrame, is_line: Column) -> DataFrame:
+    """The lines that recur and the other units that several documents hold.
+
+    All but the earliest of each are ``is_repeat``.
+    """
     units = materialize(units)
     digests = units.groupBy("high", "low").agg(
         F.min("doc_id").alias("earliest"),
         F.max("doc_id").alias("latest"),
         F.count("*").alias("n_rows"),
+        F.bool_or(is_line).alias("is_line"),
     )
-    shared = materialize(digests.where(F.col("earliest") < F.col("latest")).drop("latest"))
+    recurs = (F.col("earliest") < F.col("latest")) | (F.col("is_line") & (F.col("n_rows") > 1))
+    shared = materialize(digests.where(recurs).drop("latest", "is_line"))
     is_repeat = (F.col("doc_id") > F.col("earliest")) | F.col("seen_before")
     return join_groups(units, shared, "high", "low").withColumn("is_repeat", is_repeat)
 

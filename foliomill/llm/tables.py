@@ -35,11 +35,3 @@ def texts_of(docs: DataFrame) -> DataFrame:
 def unique_texts(docs: DataFrame) -> DataFrame:
     """``doc_id`` and a non-null ``text``, once for each document."""
     return texts_of(unique_rows(docs.select("doc_id", "text")))
-
-
-def unused_name(rows: DataFrame, name: str) -> str:
-    """A name for a working column that hides none of the caller's."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name += "_"
-    return name

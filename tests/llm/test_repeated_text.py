@@ -58,7 +58,7 @@ def test_bitmaps_leave_out_full_words():
     assert cleaned.text.split("\n") == [line for line in lines if line != NOTICE]
 
 
-def plain_passages(corpus, width):
+def plain_passages(corpus, width, lines_only=False):
     """Long lines first, then every run of words that is not gone already, without any hashing."""
     found = {key: list(re.finditer(r"[^ \t-\r]+", corpus[key] or "")) for key in sorted(corpus)}
     gone = defaultdict(set)
@@ -74,7 +74,7 @@ def plain_passages(corpus, width):
         every = (range(at, at + width) for at in range(len(found[key]) - width + 1))
         return [run for run in every if not gone[key].issuperset(run)]
 
-    for units in (long_lines, runs):
+    for units in [long_lines] if lines_only else [long_lines, runs]:
         places = defaultdict(list)
         for key, matches in found.items():
             words = [match[0].encode().lower() for match in matches]
@@ -82,7 +82,8 @@ def plain_passages(corpus, width):
                 places[b" ".join(words[unit.start : unit.stop])].append((key, unit))
         for (owner, first), *later in places.values():
             for key, unit in later:
-                if later[-1][0] != owner and (key != owner or unit.start >= first.stop):
+                counts = units is long_lines or later[-1][0] != owner
+                if counts and (key != owner or unit.start >= first.stop):
                     gone[key].update(unit)
 
     for key, matches in found.items():
@@ -100,6 +101,12 @@ def test_sample_passages_match_a_plain_search(spark, sample_dir):
     assert_rows(queries.deduplicated_passages(spark, sample_dir), plain_passages(corpus, 50))
 
 
+def test_hashing_only_lines_matches_a_plain_search(sample_dir):
+    corpus = {row["doc_id"]: row["text"] for row in table_rows(sample_dir, "documents")}
+    cleaned = remove_repeated_passages(frame(corpus.items(), DOCS), lines_only=True)
+    assert_rows(cleaned, plain_passages(corpus, 50, lines_only=True))
+
+
 def test_passages_go_wherever_they_stand(skew):
     passage, too_short, own = prose("passage", 50), prose("short", 49), prose("own", 60)
     rewrapped = passage.replace(" ", " \n", 30).replace("b", "B")
@@ -110,6 +117,7 @@ def test_passages_go_wherever_they_stand(skew):
         103: f"{own}\n{own}",
         104: "la " * 170,
         105: "la " * 60,
+        106: f"{prose('refrain', 60)} " * 2,
     }
     corpus |= {200 + seed: edited(prose("base", 400), seed, 4) for seed in range(12)}
     cleaned = remove_repeated_passages(dirty(corpus, "cut", "removed"))
@@ -117,7 +125,8 @@ def test_passages_go_wherever_they_stand(skew):
     assert rows[100]["text"] == f"first {passage}\n{too_short}\nagain "
     assert rows[101]["text"] == f"😀 before  after {too_short} end"
     assert rows[101]["removed"] == [{"begin": 9, "end": 9 + len(passage)}]
-    assert (rows[102]["text"], rows[103]["removed"]) == ("\nrest", [])
+    assert (rows[102]["text"], rows[103]["text"]) == ("\nrest", f"{own}\n")
+    assert rows[106]["removed"] == []
     assert rows == {row["doc_id"]: row | {"cut": "cut"} for row in plain_passages(corpus, 50)}
 
 
