@@ -30,7 +30,11 @@ class Layout(NamedTuple):
 
 def pack_documents(docs: DataFrame, encoder: TextEncoder, capacity: int) -> DataFrame:
     """The packed corpus: ``sequence_id``, its ``ids``, and the ``pieces`` that these come from."""
-    placed = place_pieces(cut_pieces(docs, encoder, capacity), capacity)
+    return join_pieces(place_pieces(cut_pieces(docs, encoder, capacity), capacity))
+
+
+def join_pieces(placed: DataFrame) -> DataFrame:
+    """Put placed pieces together into the sequences that :func:`pack_documents` returns."""
     origin = F.struct("offset", "length", "doc_id", "start")
     return placed.groupBy("sequence_id").agg(
         F.expr("listagg(ids) WITHIN GROUP (ORDER BY offset)").alias("ids"),

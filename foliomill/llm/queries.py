@@ -44,11 +44,13 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing_report(_documents(spark, data_dir))
 
 
-def packing_report(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def packing_report(
+    docs: DataFrame, tokenizer_dir: str | None = None, with_ids: bool = False
+) -> DataFrame:
     """Each piece's place in its document and in its sequence, with a checksum of its ids."""
     encoder = TextEncoder(tokenizer_file(VOCABULARY, tokenizer_dir), end_id=2)
-    pieces = cut_pieces(docs, encoder, SEQUENCE_TOKENS)
-    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    pieces = cut_pieces(docs, encoder, SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("ids"))
+    return place_pieces(pieces if with_ids else pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
 def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
