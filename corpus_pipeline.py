@@ -41,8 +41,11 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and give each piece its place in a sequence of 1,024 tokens."""
-    return packing_report(docs)
+    """Tokenize the documents into pieces of ``ids``, and place each in a sequence of 1,024 tokens.
+
+    ``foliomill.llm.packing.join_pieces`` turns the result into one row per sequence.
+    """
+    return packing_report(docs, with_ids=True)
 
 
 STAGES = [
