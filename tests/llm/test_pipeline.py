@@ -1,7 +1,12 @@
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from foliomill.llm.packing import join_pieces
+from foliomill.llm.queries import VOCABULARY
 from foliomill.llm.tables import DOCUMENT_COLUMNS
+from foliomill.llm.tokenizing import ID_TYPE, tokenizer_file
 from foliomill.workspace import materialize
 from tests.llm.corpora import dirty, edited, odd_corpus, prose
 from tests.support.frames import assert_rows, dicts, frame
@@ -45,7 +50,18 @@ def test_every_stage_takes_effect_and_spares_the_rest(spark, corpus_dir):
         assert_rows(docs, [(key, text, "xx", None, len(text)) for key, text in texts.items()])
     packed = dicts(corpus_pipeline.pack(spark, docs, corpus_dir))
     assert {row["doc_id"] for row in packed} == set(texts)
-    assert_rows(corpus_pipeline.run(spark, corpus_dir), packed)
+    result = corpus_pipeline.run(spark, corpus_dir)
+    assert_rows(result, packed)
+
+    pieces = {key: [] for key in texts}
+    for sequence in dicts(join_pieces(result)):
+        ids = np.frombuffer(sequence["ids"], ID_TYPE).tolist()
+        for offset, length, doc_id, start in map(dict.values, sequence["pieces"]):
+            pieces[doc_id].append((start, ids[offset : offset + length]))
+    tokenizer = Tokenizer.from_file(str(tokenizer_file(VOCABULARY)))
+    for key, text in texts.items():
+        *ids, end_id = (token for _, piece in sorted(pieces[key]) for token in piece)
+        assert (tokenizer.decode(ids), end_id) == (text, 2)
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
