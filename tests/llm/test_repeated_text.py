@@ -1,3 +1,4 @@
+import hashlib
 import re
 from collections import defaultdict
 
@@ -27,6 +28,23 @@ def test_sample_lines_match_sql_without_any_python(spark, sample_dir):
     assert_rows(result, sql_over(sample_dir, "documents", queries.DEDUPLICATED_LINES_SQL))
 
 
+def test_sample_lines_match_a_plain_count(spark, sample_dir):
+    documents = table_rows(sample_dir, "documents")
+    corpus = {row["doc_id"]: (row["text"] or "").encode().split(b"\n") for row in documents}
+    holders = defaultdict(set)
+    for doc_id, lines in corpus.items():
+        for line in lines:
+            holders[line.strip().lower()].add(doc_id)
+    owners = {k: max(ids) for k, ids in holders.items() if len(ids) >= 5 and len(k.decode()) >= 40}
+    expected = []
+    for doc_id, lines in corpus.items():
+        kept = [line for line in lines if owners.get(line.strip().lower(), doc_id) == doc_id]
+        digest = hashlib.sha256(b"\n".join(kept)).hexdigest()
+        expected.append((doc_id, len(lines), len(lines) - len(kept), digest))
+    assert owners
+    assert_rows(queries.deduplicated_lines(spark, sample_dir), expected)
+
+
 def test_a_line_in_five_documents_stays_only_in_the_last(skew):
     short, in_four = "é" * 39, "four documents hold this line, however often"
     changed = {

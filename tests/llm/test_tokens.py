@@ -183,6 +183,14 @@ def test_odd_texts_round_trip_however_few_words_are_common(monkeypatch, ranked_i
     assert_rows(encoded.select("*", codec.decode("ids")), expected)
 
 
+def test_the_round_trip_covers_odd_and_empty_tables(ranked_ids):
+    corpus, codec = odd_corpus(), BytePairCodec(tokenizer_file(queries.MULTILINGUAL_RANKS))
+    expected = [(key, pack_ids(ranked_ids(t)), (t or "").encode()) for key, t in corpus.items()]
+    result = codec.round_trip(dirty(corpus, "decoded", "ids"))
+    assert_rows(result.select("doc_id", "ids", "decoded"), expected)
+    assert dicts(codec.round_trip(frame([], DOCS))) == []
+
+
 def test_decoding_odd_ids(ranked_ids):
     codec, (a,) = BytePairCodec(tokenizer_file(queries.MULTILINGUAL_RANKS)), ranked_ids("a")
     packed = [None, b"", pack_ids([a, 2**32 - 1, a]), pack_ids([a])]
