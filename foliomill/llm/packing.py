@@ -18,6 +18,7 @@ from foliomill.llm.batches import map_slices
 from foliomill.llm.tables import unique_texts
 from foliomill.llm.tokenizing import ID_TYPE, TextEncoder
 from foliomill.operators.ordering import number_rows
+from foliomill.operators.partitioning import partition_by
 from foliomill.workspace import materialize
 
 
@@ -79,7 +80,8 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     ranked = number_rows(pieces.select("length", *key), ["length", *key], "rank")
     locate = partial(_locate, _slots(plan_sequences(counts, capacity)))
     schema = "doc_id long, piece int, sequence_id long, offset long"
-    return pieces.join(map_slices(ranked.select(*key, "rank"), locate, schema), key)
+    places = map_slices(ranked.select(*key, "rank"), locate, schema)
+    return partition_by(pieces, *key).join(places.hint("merge"), key)
 
 
 def plan_sequences(counts: Mapping[int, int], capacity: int) -> list[Layout]:

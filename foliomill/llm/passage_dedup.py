@@ -22,7 +22,7 @@ from foliomill.llm.batches import map_slices, map_values, rows_of_each
 from foliomill.llm.groups import join_groups
 from foliomill.llm.shingles import MIXERS, RunHasher, word_hashes
 from foliomill.llm.tables import texts_of, unique_rows
-from foliomill.operators.joins import broadcast_if_small, keep_matching
+from foliomill.operators.joins import keep_matching
 from foliomill.workspace import materialize, scratch_scope
 
 # A unit is the words from ``start`` on. Its digest has 96 bits, in ``high`` and ``low``.
@@ -53,7 +53,7 @@ def remove_repeated_passages(
     repeats = _repeated_spans(texts_of(docs), _Units(min_words, lines_only)).toDF("doc_id", cut)
     n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s.end - s.begin)
     return (
-        docs.join(broadcast_if_small(repeats), "doc_id", "left")
+        docs.join(repeats.hint("merge"), "doc_id", "left")
         .withColumn(cut, map_values(_cut_words, _CUT_TEXT, "text", f"{cut}.start", f"{cut}.end"))
         .withColumns({"text": F.col(cut).text, "removed": F.col(cut).removed})
         .withColumn("n_removed_chars", n_removed)
