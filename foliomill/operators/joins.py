@@ -15,6 +15,7 @@ ROWS_PER_SLICE = 10_000
 MAX_HOT_KEYS = 10_000
 
 FILTER_WORDS = 1 << 21
+MAX_PARTITIONS = 1024
 BROADCAST_BYTES = 96 << 20
 # A stored table that fits the budget even after growing this much in memory is not measured.
 _UNPACKING_FACTOR = 24
@@ -51,6 +52,18 @@ def keep_matching(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return rows.join(F.broadcast(words), is_set, "left_semi")
 
 
+def keep_partitions(stored: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """Prune a table that is partitioned by ``column`` to the values in ``wanted``, null included.
+
+    If these are more than ``MAX_PARTITIONS`` nothing is pruned, so an exact join must follow.
+    """
+    values = [value for (value,) in wanted.select(column).distinct().take(MAX_PARTITIONS + 1)]
+    if len(values) > MAX_PARTITIONS:
+        return stored
+    is_listed = F.col(column).isin([value for value in values if value is not None])
+    return stored.where(is_listed | F.isnull(column) if None in values else is_listed)
+
+
 class SkewedRows:
     """Rows prepared for joins on a ``key`` of one or more columns that may be very unevenly used.
 

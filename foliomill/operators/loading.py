@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliomill.functions.times import time_label
-from foliomill.operators.joins import SkewedRows, keep_matching
+from foliomill.operators.joins import SkewedRows, keep_matching, keep_partitions
 from foliomill.operators.ordering import newest_per_key
 from foliomill.operators.partitioning import spread
 from foliomill.records import ERROR
@@ -13,7 +13,7 @@ from foliomill.sources.keyed import KeyedTable
 from foliomill.sources.result_files import parse_result_files
 from foliomill.sources.stored import add_missing
 from foliomill.sources.tables import SCHEMAS
-from foliomill.workspace import materialize, qualified, scratch_scope, sql_literal
+from foliomill.workspace import make_folder, materialize, qualified, scratch_scope, sql_literal
 
 # The start of a run without any time, in microseconds. Every real time comes before it.
 _NO_START = 2**63 - 1
@@ -68,7 +68,11 @@ def _location_of(spark: SparkSession, table: str) -> str:
 
 
 class ResultTables:
-    """Two catalog tables fed from result files: ``name``, and its quarantine ``name_rejects``."""
+    """Two catalog tables fed from result files: ``name``, and its quarantine ``name_rejects``.
+
+    A ledger notes each file's path before any of its records is stored. So the records of a file
+    that it lacks are new, and a load of such files reads none of the stored records.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, name: str):
         self.spark = spark
@@ -76,25 +80,41 @@ class ResultTables:
         self.folder = qualified(spark, folder)
         self.name = name
         self.rejects_name = f"{name}_rejects"
+        self.ledger = KeyedTable(spark, f"{self.folder}/ledger", "file_path string", "file_path")
 
     def load(self, files: DataFrame) -> None:
         """Load ``(file_path, content)``. Records that are already stored are not added again."""
         with scratch_scope(self.spark):
             accepted, rejected = parse_and_sort_out(files.select("file_path", "content"))
-            self._add_new(accepted, self.name, f"{self.folder}/accepted")
-            self._add_new(rejected, self.rejects_name, f"{self.folder}/rejected")
+            self._create(self.name, f"{self.folder}/accepted", accepted)
+            self._create(self.rejects_name, f"{self.folder}/rejected", rejected)
+            known = self._note(accepted.select("file_path").union(rejected.select("file_path")))
+            for table, records in ((self.name, accepted), (self.rejects_name, rejected)):
+                if known is not None:
+                    stored = keep_matching(self.spark.table(table), known, "file_path")
+                    records = records.join(stored, ["file_path", "record_no"], "left_anti")
+                records.write.insertInto(table)
 
     def all_records(self) -> DataFrame:
         """Accepted and rejected records together, told apart by ``reject_reason``."""
         rejected = self.spark.table(self.rejects_name).drop("raw_record")
         return rejected.unionByName(self.spark.table(self.name), allowMissingColumns=True)
 
-    def _add_new(self, records: DataFrame, table: str, folder: str) -> None:
+    def _create(self, table: str, folder: str, like: DataFrame) -> None:
         if not self.spark.catalog.tableExists(table):
-            records.limit(0).write.mode("ignore").parquet(folder)
-            self.spark.catalog.createTable(table, folder, "parquet", records.schema)
-        stored = keep_matching(self.spark.table(table), records, "file_path")
-        records.join(stored, ["file_path", "record_no"], "left_anti").write.insertInto(table)
+            make_folder(self.spark, folder)
+            self.spark.catalog.createTable(table, folder, "parquet", like.schema)
+
+    def _note(self, paths: DataFrame) -> DataFrame | None:
+        """Enter ``paths`` in the ledger. Returns those that may have stored records, if any do."""
+        if self.ledger.loads():
+            known = materialize(self.ledger.lookup(paths))
+            self.ledger.upsert(paths.distinct().join(known, "file_path", "left_anti"))
+            return None if known.isEmpty() else known
+        # Tables may have been filled, or copied here, without their ledger.
+        stored = self.all_records().select("file_path")
+        self.ledger.upsert(paths.union(stored).distinct())
+        return paths if stored.inputFiles() else None
 
 
 class LatestRecords:
@@ -148,23 +168,34 @@ class FiledRuns:
             )
             moved = starts.where(F.col("run_start") < F.col("known_start"))
             if not moved.isEmpty():
-                filed = SkewedRows(self.read(), "run_id", ["record_id"]).join(moved, "left_semi")
+                filed = self._filed(moved.selectExpr("run_id", "known_start AS run_start"))
                 others = filed.join(records, ["run_id", "record_id"], "left_anti")
                 records = materialize(records.union(others.select(records.columns)))
-            began = F.timestamp_micros(F.nullif("run_start", F.lit(_NO_START)))
-            labels = starts.drop("known_start").withColumns(
-                {"label": time_label(began), "label_extended": time_label(began, extended=True)}
-            )
+            labels = _with_labels(starts.drop("known_start"))
             labelled = SkewedRows(records, "run_id", ["record_id"]).join(labels)
             add_missing(labelled, self.folder, ["run_id", "run_start", "record_id"], ["label"])
             self.starts.upsert(starts)
 
-    def read(self) -> DataFrame:
-        """Every filed record once, with the ``label`` and ``label_extended`` of its run."""
+    def read(self, runs: DataFrame | None = None) -> DataFrame:
+        """Every filed record once, with the ``label`` and ``label_extended`` of its run.
+
+        Give ``runs`` to get just the records of their ``run_id``, from just their subfolders.
+        """
+        return self._filed(self.starts.read() if runs is None else self.starts.lookup(runs))
+
+    def _filed(self, starts: DataFrame) -> DataFrame:
         schema = f"{SCHEMAS['scrape_records']}, run_start long, label_extended string, label string"
-        copies = self.spark.read.schema(schema).parquet(self.folder)
+        stored = self.spark.read.schema(schema).parquet(self.folder)
+        copies = keep_partitions(stored, _with_labels(starts), "label")
         runs = SkewedRows(copies, ["run_id", "run_start"], ["record_id"])
-        return runs.join(self.starts.read(), "left_semi").select(copies.columns).drop("run_start")
+        return runs.join(starts, "left_semi").select(copies.columns).drop("run_start")
+
+
+def _with_labels(starts: DataFrame) -> DataFrame:
+    began = F.timestamp_micros(F.nullif("run_start", F.lit(_NO_START)))
+    return starts.withColumns(
+        {"label": time_label(began), "label_extended": time_label(began, extended=True)}
+    )
 
 
 def file_by_run_label(records: DataFrame, folder: str) -> DataFrame:

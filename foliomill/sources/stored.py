@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foliomill.operators.joins import keep_matching
+from foliomill.operators.joins import keep_matching, keep_partitions
 from foliomill.sources.generations import MARKED
 from foliomill.sources.result_files import read_record_folders, write_record_folder
 from foliomill.workspace import list_paths
@@ -22,10 +22,16 @@ _MARKER = re.compile(r"(.*/load=(\d+)/attempt=[^/]+)/_SUCCESS")
 def add_missing(
     rows: DataFrame, folder: str, key: Sequence[str], partition_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Append the rows whose ``key`` a plain Parquet folder lacks, and return all that it holds."""
+    """Append the rows whose ``key`` a plain Parquet folder lacks, and return all that it holds.
+
+    A row is looked for only in its own partition, so the key must determine ``partition_by``.
+    """
     reader = rows.sparkSession.read.schema(rows.schema)
     if list_paths(rows.sparkSession, folder, "*"):
-        rows = rows.join(reader.parquet(folder), list(key), "left_anti").select(rows.columns)
+        stored = reader.parquet(folder)
+        for column in partition_by:
+            stored = keep_partitions(stored, rows, column)
+        rows = rows.join(stored, list(key), "left_anti").select(rows.columns)
     rows.write.mode("append").partitionBy(*partition_by).parquet(folder)
     return reader.parquet(folder)
 
