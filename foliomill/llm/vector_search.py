@@ -34,6 +34,8 @@ _SPARSE = 1 / 32
 _ROUNDING = 1e-9
 # Below this product of their norms, two vectors can be multiplied in 64 bits.
 _SAFE_PRODUCT = 2.0**62
+# Below this one, every partial sum of their inner product is exact as a double.
+_EXACT_IN_DOUBLES = 2.0**52
 # Stands for any score of this size or more until it is known whether it is among the best.
 _OVERFLOW = 2**63 - 2
 
@@ -119,6 +121,7 @@ class _Block:
         self.vectors = np.zeros((len(rows), n_dims), np.result_type(components, np.int64))
         self.vectors[np.arange(n_dims) < sizes[:, None]] = components
         self.integers = self.vectors.astype(np.int64, copy=False)
+        self.doubles = self.vectors.astype(np.float64, copy=False)
         self.norms = np.linalg.norm(self.vectors, axis=1)
         margin = math.sqrt(_ROUNDING) * self.norms[:, None]
         self.levels = [np.hstack([level, margin]) for level in segment_statistics(self.vectors)]
@@ -172,6 +175,13 @@ def _survivors(
 
 
 def _exact_scores(a: _Block, of_a: np.ndarray, b: _Block, of_b: np.ndarray) -> np.ndarray:
+    """Score pairs that lie close together by one matrix product, and any others one by one."""
+    if len(of_a):
+        rows, columns = (slice(of.min(), of.max() + 1) for of in (of_a, of_b))
+        ours, theirs = a.doubles[rows], b.doubles[columns]
+        is_dense = len(of_a) >= _SPARSE * len(ours) * len(theirs)
+        if is_dense and a.norms[rows].max() * b.norms[columns].max() < _EXACT_IN_DOUBLES:
+            return (ours @ theirs.T)[of_a - rows.start, of_b - columns.start].astype(np.int64)
     scores = _paired_products(a.integers, of_a, b.integers, of_b)
     for at in np.flatnonzero(~(a.norms[of_a] * b.norms[of_b] < _SAFE_PRODUCT)):
         score = sum(int(x) * int(y) for x, y in zip(a.vectors[of_a[at]], b.vectors[of_b[at]]))

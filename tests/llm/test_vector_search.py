@@ -16,7 +16,7 @@ def test_sample_neighbours_match_sql(spark, large_dir):
     assert_rows(queries.nearest_vectors(spark, large_dir), expected)
 
 
-@pytest.mark.parametrize("n_dims, reach", [(1, 2), (3, 2), (37, 10**8)])
+@pytest.mark.parametrize("n_dims, reach", [(1, 2), (3, 2), (37, 10**7), (37, 10**8)])
 def test_many_blocks_with_ties_and_copies_match_brute_force(monkeypatch, n_dims, reach):
     monkeypatch.setattr(vector_search, "COMPONENTS_PER_BLOCK", 150 * n_dims)
     vectors = np.random.default_rng(n_dims).integers(-reach, reach + 1, (900, n_dims))
