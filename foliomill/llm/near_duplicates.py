@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from foliomill.llm.linking import Similarity, similarity_groups
 from foliomill.llm.tables import unique_rows
+from foliomill.operators.joins import broadcast_if_small
+from foliomill.workspace import materialize
 
 _SHINGLES_AT_ONCE = 512
 
@@ -68,7 +70,10 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The first document of each of the :func:`near_duplicate_groups`, with all its columns."""
+    """The first document of each of the :func:`near_duplicate_groups`, with all its columns.
+
+    The ids of the copies are broadcast up to a measured size. Only beyond it are texts shuffled.
+    """
     groups = near_duplicate_groups(docs, similarity)
-    copies = groups.where(~F.col("kept")).select("doc_id")
+    copies = broadcast_if_small(materialize(groups.where(~F.col("kept")).select("doc_id")))
     return unique_rows(docs).join(copies, "doc_id", "left_anti")
