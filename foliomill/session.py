@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from foliomill.sources.keyed import FEW_KEYS
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -13,6 +15,8 @@ SETTINGS = {
     ),
     # A row may hold a whole PDF file, and 4,096 of those would not fit in one batch.
     "spark.sql.parquet.columnarReaderBatchSize": "256",
+    # Beyond this many wanted keys, the reader skips only the pages outside their whole range.
+    "spark.sql.parquet.pushdown.inFilterThreshold": str(FEW_KEYS),
     # Streams and iterations run the same few dozen stages again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression slows the building of large plans.

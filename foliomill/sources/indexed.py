@@ -2,12 +2,13 @@
 
 A narrow index gives each key its *place*: its file and its row number there. Keys are joined to the
 index, never to the wide rows. The places then prune the scan to the files that hold a wanted row,
-and pick those rows out with one bit per row. So no wide row is shuffled, and a small request reads
-a small part of the table.
+and pick those rows out with one bit per row. Where a file gives only a few rows, their keys go to
+the Parquet reader instead, which skips the row groups and pages without them. So no wide row is
+shuffled, and a small request reads a small part of the table.
 """
 
 import hashlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property, reduce
 
 from pyspark.errors import AnalysisException
@@ -20,6 +21,8 @@ from foliomill.sources import keyed
 from foliomill.workspace import input_bytes, is_plain_scan, materialize, scratch_folder
 
 PLACE_SCHEMA = "file_id bigint, row_no bigint"
+# A sparse request is split into about this many scans, each of up to ``keyed.FEW_KEYS`` keys.
+KEYED_SCANS = 16
 # Spark's bitmaps hold 2^15 bits.
 _BITMAP_BITS = 15
 _BYTES_PER_ENTRY = 96
@@ -54,19 +57,39 @@ class PlacedRows:
         files = places.groupBy("file_id").agg(*extent).collect()
         if not files:
             return self.table.limit(0)
-        table = self.table
-        if sum(file.n_wanted for file in files) <= keyed.FEW_KEYS:
-            table = table.where(F.col(self.key).isin([key for key, *_ in places.collect()]))
-        *earlier, last = (self._pick(table, places, file_ids) for file_ids in _passes(files))
-        rows = reduce(DataFrame.union, [*map(materialize, earlier), last])
+        is_few = sum(file.n_wanted for file in files) <= KEYED_SCANS * keyed.FEW_KEYS
+        most_keys = keyed.FEW_KEYS if is_few else 0
+        sparse = [file for file in files if file.n_wanted <= most_keys]
+        dense = [file for file in files if file.n_wanted > most_keys]
+        passes = [self._pick(places, ids) for ids in _pack(dense, _bytes, joins.BROADCAST_BYTES)]
+        parts = [*self._seek(places, sparse), *map(materialize, passes[:-1]), *passes[-1:]]
+        rows = reduce(DataFrame.union, parts)
         return partition_by(rows, self.key) if _is_one_small_file(self.table) else rows
 
-    def _pick(self, table: DataFrame, places: DataFrame, file_ids: Sequence[int]) -> DataFrame:
-        listed = ", ".join(f"{file_id}L" for file_id in file_ids)
+    def _seek(self, places: DataFrame, files: Sequence[Row]) -> Iterator[DataFrame]:
+        """Scans that each hand a few keys to the Parquet reader. No file is in two of them.
+
+        A key also opens a row group in every other file of its scan, so all scans are put to use.
+        """
+        if not files:
+            return
+        listed = places.where(_is_among("file_id", [file.file_id for file in files])).collect()
+        place = f"concat({self._file_id}, ':', _metadata.row_index)"
+        for file_ids in _pack(files, lambda file: file.n_wanted, -(-len(listed) // KEYED_SCANS)):
+            chosen = set(file_ids)
+            wanted = [row for row in listed if row.file_id in chosen]
+            exact = ", ".join(f"'{row.file_id}:{row.row_no}'" for row in wanted)
+            yield self.table.where(
+                _is_among(self._file_id, file_ids)
+                & F.col(self.key).isin([key for key, *_ in wanted])
+                & F.expr(f"{place} IN ({exact})")
+            )
+
+    def _pick(self, places: DataFrame, file_ids: Sequence[int]) -> DataFrame:
         block, bit = _block_and_bit(F.col("row_no"))
         bitmap = F.substring(F.bitmap_construct_agg(bit), 1, F.shiftright(F.max(bit), 3) + 1)
         bitmaps = (
-            places.where(f"file_id IN ({listed})")
+            places.where(_is_among("file_id", file_ids))
             .groupBy(F.col("file_id").alias("_file_id"), block.alias("_block"))
             .agg(bitmap.alias("_bitmap"))
         )
@@ -77,7 +100,7 @@ class PlacedRows:
             & (block == F.col("_block"))
             & (F.getbit(byte.cast("int"), bit % 8) == 1)
         )
-        in_files = table.where(f"{self._file_id} IN ({listed})")
+        in_files = self.table.where(_is_among(self._file_id, file_ids))
         return in_files.join(F.broadcast(bitmaps), is_wanted, "left_semi")
 
 
@@ -132,14 +155,23 @@ def _block_and_bit(row_no: Column) -> tuple[Column, Column]:
     return F.shiftright(row_no, _BITMAP_BITS), (row_no % (1 << _BITMAP_BITS)).cast("int")
 
 
-def _passes(files: Sequence[Row]) -> Iterator[list[int]]:
-    """The files in groups whose bitmaps fit in a broadcast."""
-    group, n_bytes = [], 0
+def _is_among(expression: str, numbers: Sequence[int]) -> Column:
+    return F.expr(f"{expression} IN ({', '.join(f'{number}L' for number in numbers)})")
+
+
+def _bytes(file: Row) -> int:
+    """An upper bound on the size of a file's bitmaps in a broadcast."""
+    return file.last_row // 8 + _BYTES_PER_ENTRY * (1 + (file.last_row >> _BITMAP_BITS))
+
+
+def _pack(files: Sequence[Row], cost: Callable[[Row], int], budget: int) -> Iterator[list[int]]:
+    """The ids of the files, in groups that stay within ``budget`` or hold a single file."""
+    group, spent = [], 0
     for file in files:
-        needed = file.last_row // 8 + _BYTES_PER_ENTRY * (1 + (file.last_row >> _BITMAP_BITS))
-        if group and n_bytes + needed > joins.BROADCAST_BYTES:
+        if group and spent + cost(file) > budget:
             yield group
-            group, n_bytes = [], 0
+            group, spent = [], 0
         group.append(file.file_id)
-        n_bytes += needed
-    yield group
+        spent += cost(file)
+    if group:
+        yield group
