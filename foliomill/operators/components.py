@@ -34,14 +34,32 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     components = steps.pop().toDF("node", "component")
     for leaders in reversed(steps):
-        followed = SkewedRows(leaders, "leader", ["node"]).join(
-            components.withColumnRenamed("node", "leader"), "left"
-        )
-        final = F.coalesce("component", "leader").alias("component")
-        components = materialize(followed.select("node", final))
+        components = _follow(leaders, components)
     return components
 
 
+def add_edges(components: DataFrame, edges: DataFrame) -> DataFrame:
+    """The :func:`connected_components` of a graph after it has gained the stored ``edges``.
+
+    Only the new edges are searched, redrawn between the components that they join.
+    """
+    edges = edges.toDF("a", "b")
+    ends = edges.select(F.explode(F.array("a", "b")).alias("node"))
+    leader = F.coalesce(F.max("component"), "node").alias("leader")
+    nodes = components.unionByName(ends, allowMissingColumns=True)
+    leaders = materialize(nodes.groupBy("node").agg(leader))
+    return _follow(leaders, connected_components(_between_leaders(edges, leaders)))
+
+
+def _follow(leaders: DataFrame, of_leaders: DataFrame) -> DataFrame:
+    """Each node with the component of its leader, or with the leader itself if that has none."""
+    followed = SkewedRows(leaders, "leader", ["node"]).join(
+        of_leaders.withColumnRenamed("node", "leader"), "left"
+    )
+    final = F.coalesce("component", "leader").alias("component")
+    return materialize(followed.select("node", final))
+
+
 def _between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     redrawn = edges
     for end, other_end in (("a", "b"), ("b", "a")):
