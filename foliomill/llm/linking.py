@@ -36,7 +36,7 @@ from foliomill.llm.batches import map_slices, rows_of_each
 from foliomill.llm.groups import hot_groups, join_groups
 from foliomill.llm.shingles import mix, shingle_hashes, shingle_set
 from foliomill.llm.tables import unique_texts
-from foliomill.operators.components import connected_components
+from foliomill.operators.components import add_edges, connected_components
 from foliomill.operators.joins import SkewedRows, keep_matching
 from foliomill.workspace import materialize, scratch_scope
 
@@ -149,7 +149,7 @@ def _link(
         by_shingle = _open_buckets(_rare_shingle_buckets(crowd, similarity), components)
         unsettled = unsettled.unionByName(by_shingle)
     bridges = confirm(_across_components(unsettled, similarity))
-    return components if bridges.isEmpty() else connected_components(components.union(bridges))
+    return components if bridges.isEmpty() else add_edges(components, bridges)
 
 
 def _bridge_by_pivots(
@@ -170,7 +170,7 @@ def _bridge_by_pivots(
         bridges = confirm(unsettled.where(is_outsider).select("pivot", "doc_id"))
         if bridges.isEmpty():
             return components, unsettled
-        components = connected_components(components.union(bridges))
+        components = add_edges(components, bridges)
         members, n_before = unsettled.select(members.columns), n_pairs
 
 
