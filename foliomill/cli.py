@@ -24,8 +24,8 @@ from foliomill.sources.web import LiveWeb, StoredWeb, Web
 def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="foliomill", description=__doc__)
     commands = parser.add_subparsers(required=True)
-    for add_command in (_add_scrape, _add_archive, _add_export, _add_load, _add_vectorize):
-        add_command(commands)
+    for add in (_add_scrape, _add_archive, _add_compact, _add_export, _add_load, _add_vectorize):
+        add(commands)
     arguments = parser.parse_args(argv)
     arguments.run(build_session(), arguments)
 
@@ -77,15 +77,31 @@ def _add_archive(commands) -> None:
     command.add_argument("links", help="Parquet with pdf_url")
     command.add_argument("archive", help="folder of the archive")
     _add_web_options(command)
+    command.add_argument("--only-missing", action="store_true", help="download no file again")
     command.set_defaults(run=_archive)
 
 
 def _archive(spark: SparkSession, given: argparse.Namespace) -> None:
     archive = Archive(spark, given.archive)
-    archive.add(spark.read.parquet(given.links), _web(spark, given))
+    add = archive.add_missing if given.only_missing else archive.add
+    add(spark.read.parquet(given.links), _web(spark, given))
     archive.entries().groupBy("visit").count().orderBy("visit").show()
 
 
+def _add_compact(commands) -> None:
+    command = commands.add_parser("compact", help="compact an archive and list what may be removed")
+    command.add_argument("archive", help="folder of the archive")
+    command.add_argument("--min-live-share", type=float, default=0.5, help="1 leaves no old body")
+    command.set_defaults(run=_compact)
+
+
+def _compact(spark: SparkSession, given: argparse.Namespace) -> None:
+    archive = Archive(spark, given.archive)
+    archive.compact(given.min_live_share)
+    for folder in archive.obsolete_folders():
+        print(folder)
+
+
 def _add_export(commands) -> None:
     command = commands.add_parser("export", help="write archived files to a folder")
     command.add_argument("archive", help="folder of the archive")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from foliomill.functions import urls
 from foliomill.operators.downloads import download
-from foliomill.operators.joins import SkewedRows
+from foliomill.operators.joins import SkewedRows, broadcast_if_small
 from foliomill.operators.ordering import newest_per_key
 from foliomill.sources.folders import write_files
 from foliomill.sources.generations import MARKED
@@ -36,6 +36,21 @@ class _Bodies(AppendTable):
         in_order = rows.hint("rebalance", "request_url").sortWithinPartitions("request_url")
         in_order.write.options(**MARKED, **_BODY_FORMAT).parquet(folder)
 
+    def next_load(self) -> int:
+        return max(self.loads(), default=-1) + 1
+
+    def put(self, bodies: DataFrame, load_no: int) -> DataFrame:
+        """Store a load, and return the key and the place of each of its bodies."""
+        self.append(bodies, load_no)
+        return _placed(self.read_load(load_no)).places("visit")
+
+    def files(self) -> DataFrame:
+        """The ``load`` and ``n_stored`` bodies of each ``file_id``, without reading a body."""
+        if not (folders := list(self.loads().values())):
+            return self.spark.createDataFrame([], "load bigint, file_id bigint, n_stored bigint")
+        places = _placed(self._read(folders)).places("load")
+        return places.groupBy("load", "file_id").agg(F.count("*").alias("n_stored"))
+
 
 class Archive:
     """The downloads in ``folder``. They are keyed by URL, so files of the same name are all kept.
@@ -57,14 +72,50 @@ class Archive:
 
         The index is committed last, so an interrupted visit changes nothing that is served.
         """
-        visit = max(self.bodies.loads(), default=-1) + 1
         with scratch_scope(self.spark):
-            linked = materialize(_with_requests(links.where(urls.is_pdf_link("pdf_url"))))
-            served = download(linked, web).where(F.isnull("download_error"))
-            self.bodies.append(served.withColumn("visit", F.lit(visit)), visit)
-            places = _placed(self.bodies.read_load(visit)).places("visit")
-            entries = SkewedRows(linked, "request_url", ["pdf_url"]).join(places)
-            self.index.upsert(entries.withColumn("file_name", urls.file_name("pdf_url")))
+            linked = _pdf_requests(links)
+            self._enter(linked, self._visit(linked, web))
+
+    def add_missing(self, links: DataFrame, web: Web) -> None:
+        """Like :meth:`add`, but download only the addresses that the archive has no body for.
+
+        Earlier entries stay as they are. A new link to an archived address gets its latest body.
+        """
+        with scratch_scope(self.spark):
+            linked = _pdf_requests(links)
+            known = materialize(self.index.lookup(linked))
+            unlisted = materialize(linked.join(known.hint("merge"), "pdf_url", "left_anti"))
+            held = materialize(_latest_places(known))
+            by_address = SkewedRows(unlisted, "request_url", ["pdf_url"])
+            lacking = materialize(by_address.join(held.hint("merge"), "left_anti"))
+            self._enter(unlisted, self._visit(lacking, web).unionByName(held))
+
+    def usage(self) -> DataFrame:
+        """Each ``load`` that holds bodies: how many (``n_stored``), and how many are ``n_live``."""
+        live = self.index.read().groupBy("file_id").agg(F.count_distinct("row_no").alias("n_live"))
+        files = self.bodies.files().join(live, "file_id", "left").fillna(0, "n_live")
+        return files.groupBy("load").agg(*(F.sum(n).alias(n) for n in ("n_stored", "n_live")))
+
+    def compact(self, min_live_share: float = 0.5) -> None:
+        """Copy the live bodies out of the loads in which they are less than ``min_live_share``.
+
+        Those loads then count among the :meth:`obsolete_folders`. At a share of 1, the other loads
+        hold exactly the indexed bodies. Nothing is downloaded, every body keeps its ``visit``, and
+        the index is committed last, so an interruption changes nothing that is served.
+        """
+        if not 0 <= min_live_share <= 1:
+            raise ValueError("min_live_share must be between 0 and 1")
+        n_live = F.col("n_live")
+        is_thin = (n_live > 0) & (n_live < min_live_share * F.col("n_stored"))
+        if not (thin := [row.load for row in self.usage().where(is_thin).collect()]):
+            return
+        with scratch_scope(self.spark):
+            files = self.bodies.files().where(F.col("load").isin(thin))
+            files = broadcast_if_small(materialize(files))
+            moving = materialize(self.index.read().join(files, "file_id", "left_semi"))
+            places = self.bodies.put(self._bodies_at(moving), self.bodies.next_load())
+            entries = SkewedRows(moving.drop("file_id", "row_no"), _BODY_KEY, ["pdf_url"])
+            self.index.upsert(entries.join(places.hint("merge")))
 
     def entries(self, wanted: DataFrame | None = None) -> DataFrame:
         """The index entries of the ``pdf_url`` values in ``wanted``, compared exactly, or all."""
@@ -85,8 +136,7 @@ class Archive:
 
     def fetch(self, requests: DataFrame) -> DataFrame:
         """Answer each ``request_url`` that is archived with the body of its latest visit."""
-        places = self.index.lookup(requests).drop("pdf_url", "file_name")
-        return self._bodies_at(newest_per_key(places, "request_url", ["visit"])).select(
+        return self._bodies_at(_latest_places(self.index.lookup(requests))).select(
             "request_url",
             F.lit(HTTP_OK).alias("http_status"),
             "content",
@@ -112,13 +162,23 @@ class Archive:
     def obsolete_folders(self) -> list[str]:
         """What no entry needs any more, for a retention job to remove.
 
-        The latest visit is never listed, since its index may still be on the way.
+        The latest load is never listed, since its index may still be on the way.
         """
         earlier = list(self.bodies.loads().items())[:-1]
-        needed = {visit for (visit,) in self.index.read().select("visit").distinct().collect()}
-        replaced = [folder for visit, folder in earlier if visit not in needed]
+        needed = {row.load for row in self.usage().where(F.col("n_live") > 0).collect()}
+        replaced = [folder for load_no, folder in earlier if load_no not in needed]
         return replaced + self.index.obsolete_folders()
 
+    def _visit(self, linked: DataFrame, web: Web) -> DataFrame:
+        """Download and store the bodies behind some links, and return their places."""
+        visit = self.bodies.next_load()
+        served = download(linked, web).where(F.isnull("download_error"))
+        return self.bodies.put(served.withColumn("visit", F.lit(visit)), visit)
+
+    def _enter(self, linked: DataFrame, places: DataFrame) -> None:
+        entries = SkewedRows(linked, "request_url", ["pdf_url"]).join(places)
+        self.index.upsert(entries.withColumn("file_name", urls.file_name("pdf_url")))
+
     def _bodies_at(self, places: DataFrame) -> DataFrame:
         # The files are listed once, and again only after a further visit.
         loads = self.bodies.loads()
@@ -132,5 +192,13 @@ def _placed(bodies: DataFrame) -> PlacedRows:
     return PlacedRows(bodies, "request_url", files_by="file_name")
 
 
+def _latest_places(entries: DataFrame) -> DataFrame:
+    return newest_per_key(entries.drop("pdf_url", "file_name"), "request_url", ["visit"])
+
+
+def _pdf_requests(links: DataFrame) -> DataFrame:
+    return materialize(_with_requests(links.where(urls.is_pdf_link("pdf_url"))))
+
+
 def _with_requests(links: DataFrame) -> DataFrame:
     return links.select("pdf_url").distinct().withColumn("request_url", urls.request_url("pdf_url"))

@@ -57,6 +57,53 @@ def test_an_interrupted_visit_serves_nothing_and_a_copy_serves_all(spark, tmp_pa
     assert_rows(served(Archive(spark, f"{tmp_path}/copy"), [1, 2]), expected)
 
 
+def test_only_missing_addresses_are_downloaded(spark, tmp_path, tight_limits):
+    archive = Archive(spark, str(tmp_path))
+    archive.add_missing(links_to(range(6)), web_of(range(4), b"old"))
+    anchors = [f"{url_of(1)}#page={n}" for n in range(5)]
+    queued = frame(zip([*map(url_of, range(8)), *anchors, *anchors, None]), "pdf_url string")
+    archive.add_missing(queued, web_of(range(7), b"new"))
+    expected = [(url_of(n), b"old" if n < 4 else b"new") for n in range(7)]
+    assert_rows(archive.bodies.read().drop("visit"), expected)
+    assert_rows(archive.read().drop("file_name"), expected + [(url, b"old") for url in anchors])
+
+
+@pytest.mark.parametrize("is_large", [False, True])
+def test_compaction_leaves_exactly_the_indexed_bodies(spark, tmp_path, request, is_large):
+    if is_large:
+        request.getfixturevalue("tight_limits")
+    archive, anchors = Archive(spark, str(tmp_path)), [f"{url_of(5)}#{n}" for n in range(3)]
+    archive.compact()
+    assert archive.obsolete_folders() == []
+    first_links = frame(zip([*map(url_of, range(20)), *anchors]), "pdf_url string")
+    archive.add(first_links, web_of(range(20), b"old"))
+    archive.add(links_to(range(4, 20)), web_of(range(20), b"new"))
+    archive.compact(min_live_share=0.25)
+    assert_rows(archive.usage(), [(0, 20, 5), (1, 16, 16)])
+
+    archive.compact(min_live_share=1)
+    for folder in archive.obsolete_folders():
+        shutil.rmtree(folder.removeprefix("file:"))
+    assert_rows(archive.usage(), [(1, 16, 16), (2, 5, 5)])
+    latest = [(url_of(n), b"old" if n < 4 else b"new") for n in range(20)]
+    assert_rows(served(archive, range(20)), latest)
+    assert_rows(archive.read().drop("file_name"), latest + [(url, b"old") for url in anchors])
+
+
+def test_an_interrupted_compaction_frees_nothing_that_is_served(spark, tmp_path, monkeypatch):
+    archive = Archive(spark, str(tmp_path))
+    archive.add(links_to([1, 2, 3]), web_of([1, 2, 3], b"old"))
+    archive.add(links_to([2, 3]), web_of([2, 3], b"new"))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(archive.index, "upsert", lambda entries: 1 / 0)
+        archive.compact()
+    assert archive.obsolete_folders() == []
+    archive.compact()
+    obsolete = archive.obsolete_folders()
+    assert [n for n, folder in archive.bodies.loads().items() if folder in obsolete] == [0, 2]
+    assert_rows(served(archive, [1, 2]), [(url_of(1), b"old"), (url_of(2), b"new")])
+
+
 def test_a_request_reads_about_what_it_asks_for(spark, tmp_path):
     archive, visit_bytes = Archive(spark, f"{tmp_path}/archive"), 3000 * BODY_BYTES
     web = StoredWeb(write_crawl(tmp_path / "crawl", 3, 1000))

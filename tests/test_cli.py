@@ -4,6 +4,7 @@ import os
 
 from foliomill.cli import main
 from foliomill.sources.result_files import read_result_files
+from tests.support.crawls import links_to, write_crawl
 from tests.support.frames import assert_rows, dicts
 from tests.support.plain_scraping import scrape_queue
 
@@ -40,3 +41,15 @@ def test_from_links_to_an_archive_and_out_again(spark, awkward_dir, tmp_path):
     main(f"scrape {links} {tmp_path}/results --from-archive {tmp_path}/archive".split())
     written = read_result_files(spark, f"{tmp_path}/results")
     assert_rows(written.select("pdf_id", "dl_status", "num_pages"), scrape_queue(awkward_dir))
+
+
+def test_compacting_an_archive_lists_the_folder_that_it_frees(tmp_path, capsys):
+    write_crawl(tmp_path / "crawl", 1, 4)
+    archive = f"{tmp_path}/archive --stored-web {tmp_path}/crawl"
+    for n_links, options in ((3, ""), (2, ""), (4, "--only-missing")):
+        links_to(range(n_links)).write.parquet(f"{tmp_path}/links-{n_links}")
+        main(f"archive {tmp_path}/links-{n_links} {archive} {options}".split())
+    capsys.readouterr()
+    main(["compact", f"{tmp_path}/archive"])
+    (freed,) = (line for line in capsys.readouterr().out.splitlines() if "/bodies/" in line)
+    assert "/bodies/load=0/" in freed
