@@ -1,8 +1,10 @@
 """A time limit for the work on one row inside a Python worker."""
 
 import signal
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, wait
 from contextlib import contextmanager
+from threading import Thread
 
 DEFAULT_SECONDS = 20.0
 
@@ -25,3 +27,22 @@ def deadline(seconds: float) -> Iterator[None]:
     finally:
         signal.setitimer(signal.ITIMER_REAL, 0)
         signal.signal(signal.SIGALRM, previous)
+
+
+def wait_for[T](work: Callable[[], T], seconds: float) -> T:
+    """The result of ``work``, or :class:`Overdue`. Unlike a :func:`deadline`, any thread may call.
+
+    The work gets a thread of its own, which is left behind if it is overdue.
+    """
+    outcome = Future()
+
+    def run() -> None:
+        try:
+            outcome.set_result(work())
+        except BaseException as error:
+            outcome.set_exception(error)
+
+    Thread(target=run, daemon=True).start()
+    if not wait([outcome], seconds).done:
+        raise Overdue
+    return outcome.result()

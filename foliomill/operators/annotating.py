@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from foliomill.deadline import Overdue, deadline, wait_for
 from foliomill.functions.mentions import SENTENCES_TYPE, all_mentions, read_answer
 from foliomill.operators.partitioning import spread
 
@@ -39,14 +40,23 @@ class AnnotatorService:
     A task calls ``connect`` at its first text, sends all its texts to that one annotator, and then
     calls its ``close``, if it has one. If ``annotate`` may be called from several threads, raise
     ``calls_in_flight``: a slow answer then holds up no other call.
+
+    A call fails once it has taken ``seconds``; 0 is no limit. A lone call is then interrupted and
+    its annotator replaced. One of several is left to finish, and the next is sent meanwhile, up to
+    twice ``calls_in_flight`` in all.
     """
 
     connect: Callable[[], Annotator]
     calls_in_flight: int = 1
+    seconds: float = 0
+
+    def __post_init__(self):
+        if self.calls_in_flight < 1 or self.seconds < 0:
+            raise ValueError("calls_in_flight must be positive and seconds must not be negative")
 
     def answer(self, batches: Iterable[Sequence[str | None]]) -> Iterator[list]:
         """The work of one task: for each batch of texts, the sentences of each text or None."""
-        with closing(_Connection(self.connect)) as connection:
+        with closing(_Connection(self)) as connection:
             if self.calls_in_flight == 1:
                 yield from (list(map(connection.ask, texts)) for texts in batches)
                 return
@@ -69,21 +79,19 @@ AnyAnnotator = Annotator | Callable[[], Annotator] | AnnotatorService
 class _Connection:
     """Opens an annotator when it is first needed. If that fails, the next call tries again."""
 
-    def __init__(self, connect: Callable[[], Annotator]):
-        self._connect, self._annotator, self._opening = connect, None, threading.Lock()
+    def __init__(self, service: AnnotatorService):
+        self._service, self._annotator, self._opening = service, None, threading.Lock()
+        self._lanes = threading.Semaphore(2 * service.calls_in_flight)
         self._has_failed = False
 
     def ask(self, text: str | None) -> list | None:
         if text is None:
             return None
         try:
-            with self._opening:
-                if self._annotator is None:
-                    self._annotator = self._connect()
-            answer = self._annotator.annotate(text, properties=dict(REQUEST_PROPERTIES))
+            answer = self._call_in_time(text) if self._service.seconds else self._call(text)
         except MemoryError:
             raise
-        except Exception:
+        except (Exception, Overdue):
             if not self._has_failed:
                 log.warning("the annotator failed for the first time in this task", exc_info=True)
             self._has_failed = True
@@ -91,12 +99,39 @@ class _Connection:
         return read_answer(answer)
 
     def close(self) -> None:
+        annotator, self._annotator = self._annotator, None
         try:
-            if hasattr(self._annotator, "close"):
-                self._annotator.close()
+            if hasattr(annotator, "close"):
+                annotator.close()
         except Exception:
             log.warning("the annotator could not be closed", exc_info=True)
 
+    def _call_in_time(self, text: str) -> Mapping | str:
+        seconds = self._service.seconds
+        if self._service.calls_in_flight > 1:
+            if not self._lanes.acquire(timeout=seconds):
+                raise Overdue
+            return wait_for(lambda: self._call_in_lane(text), seconds)
+        try:
+            with deadline(seconds):
+                return self._call(text)
+        except Overdue:
+            # On the same connection, the late answer could pass for that of the next text.
+            self.close()
+            raise
+
+    def _call_in_lane(self, text: str) -> Mapping | str:
+        try:
+            return self._call(text)
+        finally:
+            self._lanes.release()
+
+    def _call(self, text: str) -> Mapping | str:
+        with self._opening:
+            if self._annotator is None:
+                self._annotator = self._service.connect()
+        return self._annotator.annotate(text, properties=dict(REQUEST_PROPERTIES))
+
 
 def annotated_sentences(text: Column | str, annotator: AnyAnnotator) -> Column:
     """The mentions in each sentence of a text; null if the text is null or the annotator fails."""

@@ -1,7 +1,6 @@
 """Where downloads come from: a stored crawl, or the live web."""
 
 import math
-import queue
 import string
 import time
 import urllib.error
@@ -14,7 +13,6 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 from email.utils import parsedate_to_datetime
 from itertools import islice
-from threading import Thread
 from typing import NamedTuple, Protocol
 
 import pyarrow as pa
@@ -22,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from foliomill.deadline import DEFAULT_SECONDS
+from foliomill.deadline import DEFAULT_SECONDS, Overdue, wait_for
 from foliomill.functions.urls import host
 from foliomill.operators.partitioning import partition_by
 from foliomill.sources.batches import content_batches
@@ -172,13 +170,10 @@ class LiveWeb:
                         del queues[name]
 
     def _download(self, opener: urllib.request.OpenerDirector, url: str, method: str) -> _Reply:
-        # Socket timeouts cover neither name lookups nor a host that trickles its answer. So the
-        # transfer gets a thread of its own, which is left behind if it is overdue.
-        outcome = queue.SimpleQueue()
-        Thread(target=lambda: outcome.put(self._transfer(opener, url, method)), daemon=True).start()
+        # Socket timeouts cover neither name lookups nor a host that trickles its answer.
         try:
-            return outcome.get(timeout=self.seconds)
-        except queue.Empty:
+            return wait_for(lambda: self._transfer(opener, url, method), self.seconds)
+        except Overdue:
             return _Reply(error=f"no full answer within {self.seconds:g} seconds")
 
     def _transfer(self, opener: urllib.request.OpenerDirector, url: str, method: str) -> _Reply:
