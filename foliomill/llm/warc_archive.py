@@ -51,6 +51,19 @@ class ContentArchive:
         )
         return joined.union(self.heads.where(~has_payload).select(*RECORD_KEY, "head", F.lit(b"")))
 
+    def faults(self) -> DataFrame:
+        """The place and ``address`` of each record that cannot be rebuilt; none in a sound archive.
+
+        Its ``fault`` is ``lost`` or ``damaged``. A payload is hashed once and where it lies,
+        however many records share it.
+        """
+        is_intact = _address().eqNullSafe(F.col("address")).alias("is_intact")
+        checked = materialize(self.payloads.select("address", is_intact))
+        needing = self.heads.select(*RECORD_KEY, "address").dropna(subset="address")
+        fault = F.when(F.isnull("is_intact"), "lost").when(~F.col("is_intact"), "damaged")
+        judged = SkewedRows(needing, "address", RECORD_KEY).join(checked.hint("merge"), "left")
+        return judged.select(*RECORD_KEY, "address", fault.alias("fault")).dropna(subset="fault")
+
 
 def archive_records(records: DataFrame, folder: str) -> ContentArchive:
     """Archive WARC records, such as those of ``read_warc_files``, in an empty or absent folder.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from foliomill.llm import groups, queries, warc_archive
 from foliomill.llm.warc_archive import ContentArchive, archive_pages, archive_records
 from foliomill.llm.warc_files import read_warc_files, write_warc_files
-from foliomill.llm.warc_records import list_records
+from foliomill.llm.warc_records import RECORD_SCHEMA, list_records
 from tests.llm.corpora import ODD_TEXTS, prose
 from tests.support.frames import assert_rows, dicts, frame, physical_plan, table_rows
 
@@ -134,6 +134,20 @@ def test_damage_and_colliding_addresses_are_noticed(spark, tmp_path, monkeypatch
         archive_pages(pages, f"{tmp_path}/other")
 
 
+def test_every_record_of_a_damaged_or_lost_payload_is_named(spark, tmp_path, tight_limits):
+    payloads = [b"sound", None, b"", b"lost", *[b"damaged"] * 6]
+    records = frame([("f", n, b"head", body) for n, body in enumerate(payloads)], RECORD_SCHEMA)
+    assert_rows(archive_records(records, f"{tmp_path}/archive").faults(), [])
+    for file in tmp_path.glob("archive/payloads/part-*"):
+        stored = pq.read_table(file)
+        rows = [r | {"payload": b"sound"} for r in stored.to_pylist() if r["payload"] != b"lost"]
+        pq.write_table(pa.Table.from_pylist(rows, stored.schema), file)
+        file.with_name(f".{file.name}.crc").unlink()
+    faulty = list(enumerate(payloads))[3:]
+    expected = [("f", n, hashlib.sha256(body).digest(), body.decode()) for n, body in faulty]
+    assert_rows(ContentArchive(spark, f"{tmp_path}/archive").faults(), expected)
+
+
 def test_no_pages_give_an_empty_archive(spark, tmp_path):
     frame([], PAGES).write.parquet(f"{tmp_path}/pages.parquet")
     assert_rows(queries.archived_pages(spark, str(tmp_path)), [])
