@@ -22,11 +22,12 @@ from foliomill.llm.batches import map_slices, map_values, rows_of_each
 from foliomill.llm.groups import join_groups
 from foliomill.llm.shingles import MIXERS, RunHasher, word_hashes
 from foliomill.llm.tables import texts_of, unique_rows
-from foliomill.operators.joins import keep_matching
+from foliomill.operators.joins import broadcast_if_small, keep_matching
 from foliomill.workspace import materialize, scratch_scope
 
 # A unit is the words from ``start`` on. Its digest has 96 bits, in ``high`` and ``low``.
 _UNITS = "doc_id long, high long, low int, start int, n_words int, seen_before boolean"
+_SPANS = "struct<start: array<int>, end: array<int>>"
 _CUT_TEXT = "struct<text: string, removed: array<struct<begin: long, end: long>>>"
 _IS_SPACE = np.array([bytes([code]).isspace() for code in range(256)])
 
@@ -45,6 +46,8 @@ def remove_repeated_passages(
     excluded, and their total ``n_removed_chars``. A span runs from a word to a word, and all other
     characters stay as they are. A document that loses all its words stays. Null texts, ids and
     other columns are treated as the package describes.
+
+    The spans are broadcast up to a measured size. Only beyond it are all texts shuffled.
     """
     if min_words < 2:
         raise ValueError("min_words must be at least 2")
@@ -53,7 +56,7 @@ def remove_repeated_passages(
     repeats = _repeated_spans(texts_of(docs), _Units(min_words, lines_only)).toDF("doc_id", cut)
     n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s.end - s.begin)
     return (
-        docs.join(repeats.hint("merge"), "doc_id", "left")
+        docs.join(broadcast_if_small(repeats), "doc_id", "left")
         .withColumn(cut, map_values(_cut_words, _CUT_TEXT, "text", f"{cut}.start", f"{cut}.end"))
         .withColumns({"text": F.col(cut).text, "removed": F.col(cut).removed})
         .withColumn("n_removed_chars", n_removed)
@@ -106,7 +109,7 @@ class _Units:
 
 
 def _repeated_spans(texts: DataFrame, units: _Units) -> DataFrame:
-    """``doc_id`` and the spans of words to remove, which may overlap."""
+    """``doc_id`` and the spans of words to remove: one per passage, however many runs it has."""
     span = F.struct("start", (F.col("start") + F.col("n_words")).alias("end"))
     is_anchor = F.col("n_words") < units.min_words
     with scratch_scope(texts.sparkSession) as keep:
@@ -124,7 +127,9 @@ def _repeated_spans(texts: DataFrame, units: _Units) -> DataFrame:
         runs = _shared_units(map_slices(suspects, units.runs, _UNITS), is_line=F.lit(False))
         paragraphs = found.select("doc_id", F.explode("cuts").alias("span"))
         spans = paragraphs.union(runs.where("is_repeat").select("doc_id", span))
-        return keep(spans.groupBy("doc_id").agg(F.sort_array(F.collect_list("span")).alias("all")))
+        gathered = spans.groupBy("doc_id").agg(F.collect_list("span").alias("spans"))
+        merged = map_values(_merge_spans, _SPANS, "spans.start", "spans.end")
+        return keep(gathered.select("doc_id", merged.alias("spans")))
 
 
 def _shared_units(units: DataFrame, is_line: Column) -> DataFrame:
@@ -164,6 +169,10 @@ def _stretches(flags: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(flags, prepend=False, append=False)).reshape(-1, 2)
 
 
+def _merge_spans(starts: list, ends: list) -> tuple:
+    return tuple(_stretches(_covered(max(ends), starts, ends)).T.tolist())
+
+
 def _cut_words(text: str | None, starts: list | None, ends: list | None) -> tuple:
     if not starts:
         return text or "", []

@@ -148,6 +148,15 @@ def test_passages_go_wherever_they_stand(skew):
     assert rows == {row["doc_id"]: row | {"cut": "cut"} for row in plain_passages(corpus, 50)}
 
 
+def test_the_runs_of_a_long_passage_reach_the_texts_as_one_span(monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 20_000)
+    passage = prose("passage", 20_000)
+    cleaned = remove_repeated_passages(frame([(1, f"a {passage}"), (2, f"b {passage} c")], DOCS))
+    plan = physical_plan(cleaned)
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+    assert_rows(cleaned.select("doc_id", "text"), [(1, f"a {passage}"), (2, "b  c")])
+
+
 @pytest.mark.parametrize("remove", [remove_repeated_lines, remove_repeated_passages])
 def test_no_documents_give_no_rows(remove):
     assert dicts(remove(frame([], DOCS))) == []
