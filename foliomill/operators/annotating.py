@@ -19,6 +19,7 @@ from pyspark.sql.types import DataType
 from foliomill.deadline import Overdue, deadline, wait_for
 from foliomill.functions.mentions import SENTENCES_TYPE, all_mentions, read_answer
 from foliomill.operators.partitioning import spread
+from foliomill.sources.batches import slices
 
 log = logging.getLogger(__name__)
 
@@ -145,7 +146,7 @@ def annotated_sentences(text: Column | str, annotator: AnyAnnotator) -> Column:
 
     @F.arrow_udf(SENTENCES_TYPE)
     def annotate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for answers in service.answer(batch.to_pylist() for batch in batches):
+        for answers in service.answer(texts for batch in batches for (texts,) in slices(batch)):
             yield pa.array(answers, arrow_type)
 
     return annotate.asNondeterministic()(text)

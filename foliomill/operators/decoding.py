@@ -4,7 +4,7 @@ A file is opened once, in Python, where its pages are drawn and read. Judging th
 joining the text are column expressions.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -16,6 +16,7 @@ from pyspark.sql.types import DataType
 from foliomill.deadline import DEFAULT_SECONDS, Overdue, deadline
 from foliomill.functions.pages import PageSelection, drawn_pages, joined_text
 from foliomill.records import ANNOTS_TYPE, FAILED, SUCCESS
+from foliomill.sources.batches import slices
 from foliomill.sources.pdf import PDF_HEADER, PlainPdf
 
 _DECODED_TYPE = f"""struct<
@@ -72,12 +73,14 @@ class Decoder:
         arrow_type = to_arrow_type(result_type)
 
         @F.arrow_udf(result_type)
-        def decode_pdf(contents: pa.Array, keys: pa.Array) -> pa.Array:
-            decoded = [
-                self._decode_file(content.as_py(), key, selection, annotations, legacy)
-                for content, key in zip(contents, keys.to_pylist())
-            ]
-            return pa.array(decoded, arrow_type)
+        def decode_pdf(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+            for batch in batches:
+                for contents, keys in slices(*batch):
+                    decoded = [
+                        self._decode_file(content, key, selection, annotations, legacy)
+                        for content, key in zip(contents, keys)
+                    ]
+                    yield pa.array(decoded, arrow_type)
 
         # Saying that the outcome depends on the clock also keeps the optimizer from copying the
         # call into a filter, which would decode each file twice.

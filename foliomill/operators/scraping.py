@@ -20,11 +20,11 @@ from foliomill.operators.decoding import Decoder
 from foliomill.operators.downloads import attach_answers, download
 from foliomill.operators.ordering import number_rows
 from foliomill.records import FAILED, MENTIONS_TYPE, NOT_A_PDF, SUCCESS
+from foliomill.sources.batches import materialize_in_slices
 from foliomill.sources.folders import read_files
 from foliomill.sources.listing import Lister, list_folders
 from foliomill.sources.result_files import write_result_files
 from foliomill.sources.web import Web
-from foliomill.workspace import materialize
 
 _CUT_OFF_ACCURACY = 100_000
 
@@ -83,7 +83,7 @@ def scrape(
 
     Adds the record fields from ``dl_status`` on, ``page_nos`` with the pages read, and ``error``.
     """
-    outcomes = materialize(scrape_answers(download(links, web), options))
+    outcomes = materialize_in_slices(scrape_answers(download(links, web), options))
     return (
         attach_answers(links, outcomes, link_key)
         .withColumn("error", F.coalesce("download_error", "error"))
@@ -140,7 +140,9 @@ def texts_from_urls(
     """``pdf_url``, ``status`` and ``text`` for each distinct URL, with no form check or ids."""
     links = rows.select(F.col(url_column).alias("pdf_url")).dropna()
     documents = decoder.extract(download(links, web), "request_url", pages, annotations=False)
-    texts = materialize(documents.select("request_url", "download_error", "scrape_status", "text"))
+    texts = materialize_in_slices(
+        documents.select("request_url", "download_error", "scrape_status", "text")
+    )
     status = (
         F.when(F.col("dl_status") == NOT_A_PDF, NOT_A_PDF)
         .when(F.col("dl_status") == FAILED, f"Download: {FAILED}")

@@ -1,13 +1,19 @@
-"""Handing whole files from a Python task to Spark in batches of bounded size."""
+"""Handing whole files and texts between Spark and a Python task in batches of bounded size."""
 
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from foliomill.workspace import materialize
+
 BATCH_BYTES = 32 << 20
 BATCH_ROWS = 4096
+# Pages and mentions take many times as much room in Python as their file or text does in Arrow.
+SLICE_BYTES = 1 << 20
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def content_batches(
@@ -25,3 +31,28 @@ def content_batches(
             held, n_bytes = [], 0
     if held:
         yield pa.RecordBatch.from_struct_array(pa.array(held, row_type))
+
+
+def slices(*columns: pa.Array) -> Iterator[list[list]]:
+    """The ``columns`` of a batch as lists, in slices of at most ``SLICE_BYTES`` or else one row."""
+    half = len(columns[0]) // 2
+    if half and sum(column.nbytes for column in columns) > SLICE_BYTES:
+        yield from slices(*(column[:half] for column in columns))
+        yield from slices(*(column[half:] for column in columns))
+    else:
+        yield [column.to_pylist() for column in columns]
+
+
+def materialize_in_slices(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but Spark sends Python only about ``SLICE_BYTES`` at a time.
+
+    A batch size that the session has chosen itself is kept.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_ARROW_BATCH_BYTES, None) is not None:
+        return materialize(rows)
+    settings.set(_ARROW_BATCH_BYTES, SLICE_BYTES)
+    try:
+        return materialize(rows)
+    finally:
+        settings.unset(_ARROW_BATCH_BYTES)

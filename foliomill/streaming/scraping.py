@@ -9,10 +9,10 @@ from foliomill.models.naive_bayes import NaiveBayes
 from foliomill.operators.downloads import attach_answers, download
 from foliomill.operators.scraping import ScrapeOptions, number_links, scrape, scrape_answers
 from foliomill.records import MENTIONS_TYPE
+from foliomill.sources.batches import materialize_in_slices
 from foliomill.sources.stored import AppendTable, ResultFileTable
 from foliomill.sources.web import Web
 from foliomill.streaming.base import StreamJob
-from foliomill.workspace import materialize
 
 
 class LinkScraper(StreamJob):
@@ -121,7 +121,7 @@ class LinkScorer(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if self.scores.loads(batch_id):
             return
-        files = materialize(scrape_answers(download(batch, self.web)))
+        files = materialize_in_slices(scrape_answers(download(batch, self.web)))
         scored = self.model.score(files, "request_url")
         self.scores.append(attach_answers(batch, scored, ["link_seq"]), batch_id)
 
