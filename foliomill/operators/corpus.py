@@ -1,5 +1,6 @@
 """A keyed text column seen as documents made of words."""
 
+import math
 from collections.abc import Callable, Sequence
 from functools import cached_property
 
@@ -9,8 +10,13 @@ from pyspark.sql import functions as F
 from foliomill.functions.text import is_term, ngrams, substring_count, words
 from foliomill.operators.joins import TermLookup
 from foliomill.operators.normalizing import Normalizer
-from foliomill.operators.partitioning import partition_by, spread
-from foliomill.workspace import materialize
+from foliomill.operators.partitioning import partition_by, spread, task_count
+from foliomill.workspace import input_bytes, materialize
+
+# Counting, weighing and ranking the terms of a text takes some forty times its size in memory.
+TEXT_BYTES_PER_TASK = 4 << 20
+# How far prose is taken to shrink in a file, where it is not measured.
+_PACKING_FACTOR = 4
 
 
 class Corpus:
@@ -42,6 +48,26 @@ class Corpus:
         lines = materialize(spread(self.texts, self.key).select(self.key, line))
         return Corpus(lines, self.key, normalizer=self.normalizer, split=_at_spaces)
 
+    @cached_property
+    def n_tasks(self) -> int:
+        """The tasks for work by document: enough to give each at most ``TEXT_BYTES_PER_TASK``.
+
+        Stored words are measured. Other texts may be costly to compute, so their files are judged.
+        """
+        if self._split is _at_spaces:
+            n_bytes = self.texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        else:
+            n_bytes = (input_bytes(self.texts) or 0) * _PACKING_FACTOR
+        return max(task_count(self.texts), math.ceil(n_bytes / TEXT_BYTES_PER_TASK))
+
+    def by_document(self, rows: DataFrame) -> DataFrame:
+        """Hash the texts, or other ``rows`` of these documents, by ``key`` into ``n_tasks``."""
+        return partition_by(rows, self.key, n_tasks=self.n_tasks)
+
+    def look_up(self, rows: DataFrame, lookup: TermLookup) -> DataFrame:
+        """Attach a table of terms to ``rows`` that lie :meth:`by_document`, and keep them so."""
+        return lookup.attach(rows, [self.key], self.n_tasks)
+
     def containing(self, wanted: Sequence[str]) -> "Corpus":
         """The documents that hold any of the given words."""
         found = F.exists(self.words(), lambda word: word.isin(list(wanted)))
@@ -80,7 +106,7 @@ class Corpus:
         """``key`` and ``term`` for each occurrence of a term, hashed by ``key``."""
         if self.normalizer.needs_word_table:
             return self.stored._occurrences_by_lookup()
-        texts = partition_by(self.texts, self.key)
+        texts = self.by_document(self.texts)
         return self._only_terms(texts.select(self.key, F.explode(self.words()).alias("term")))
 
     def counts(self) -> DataFrame:

@@ -148,17 +148,21 @@ class TermLookup:
             self._frequent = table.where(magnitude > highest_rare)
             self._rare = table.where(magnitude <= highest_rare)
 
-    def attach(self, rows: DataFrame, partitioned_by: Sequence[str] = ()) -> DataFrame:
+    def attach(
+        self, rows: DataFrame, partitioned_by: Sequence[str] = (), n_tasks: int | None = None
+    ) -> DataFrame:
         """Add the table's columns to ``rows``, dropping the rows whose term it lacks.
 
-        Name the columns that ``rows`` are hashed by in ``partitioned_by`` to keep that layout.
+        To keep the layout of hashed ``rows``, name their ``partitioned_by`` and ``n_tasks``.
         """
         frequent = rows.join(F.broadcast(self._frequent), self._key)
         if self._rare is None:
             return frequent
         others = rows.join(F.broadcast(self._frequent.select(self._key)), self._key, "left_anti")
         rare = SkewedRows(others, self._key, rows.columns).join(self._rare.hint("merge"))
-        return frequent.unionByName(partition_by(rare, *partitioned_by) if partitioned_by else rare)
+        if partitioned_by:
+            rare = partition_by(rare, *partitioned_by, n_tasks=n_tasks)
+        return frequent.unionByName(rare)
 
 
 def _first_over_budget(sizes: Sequence[tuple[int, int]]) -> int | None:

@@ -20,9 +20,9 @@ def task_count(rows: DataFrame) -> int:
     return max(configured, _cores(rows), (input_bytes(rows) or 0) // INPUT_BYTES_PER_TASK)
 
 
-def partition_by(rows: DataFrame, *keys: Column | str) -> DataFrame:
+def partition_by(rows: DataFrame, *keys: Column | str, n_tasks: int | None = None) -> DataFrame:
     """Hash ``rows`` by ``keys``. Later groupings and windows on these keys need no shuffle."""
-    return rows.repartition(task_count(rows), *keys)
+    return rows.repartition(n_tasks or task_count(rows), *keys)
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:

@@ -58,7 +58,7 @@ class Vocabulary:
         return self._cells(corpus).select(corpus.key, "term", "term_id", _tfidf(corpus.key))
 
     def _cells(self, corpus: Corpus) -> DataFrame:
-        return TermLookup(self.table, "term", "doc_freq").attach(corpus.counts(), [corpus.key])
+        return corpus.look_up(corpus.counts(), TermLookup(self.table, "term", "doc_freq"))
 
 
 def count_vectors(corpus: Corpus) -> DataFrame:
@@ -74,7 +74,7 @@ def tfidf_vectors(corpus: Corpus, weighed_by: Corpus | None = None) -> DataFrame
     if weighed_by is None:
         corpus = weighed_by = corpus.stored
     weights = materialize(_weighted_terms(weighed_by).drop("corpus_freq"))
-    cells = TermLookup(weights, "term", "doc_freq").attach(corpus.counts(), [corpus.key])
+    cells = corpus.look_up(corpus.counts(), TermLookup(weights, "term", "doc_freq"))
     return cells.select(corpus.key, "term", "occurrences", "doc_freq", _tfidf(corpus.key))
 
 
@@ -113,8 +113,8 @@ def legacy_vectors(corpus: Corpus) -> DataFrame:
     weights = totals.where(is_term("token")).withColumn("idf", idf(n_tokens, F.col("corpus_freq")))
     vocabulary = materialize(weights.withColumnRenamed("token", "term"))
     lookup = TermLookup(vocabulary, "term", "corpus_freq")
-    counts = Corpus(corpus.texts, corpus.key, split=alphanumeric_runs).counts()
-    cells = lookup.attach(counts, [corpus.key])
+    runs = Corpus(corpus.texts, corpus.key, split=alphanumeric_runs)
+    cells = runs.look_up(runs.counts(), lookup)
     return cells.select(corpus.key, "term", "occurrences", _tfidf(corpus.key))
 
 
