@@ -4,6 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from foliomill.operators import corpus, joins
+from foliomill.operators.corpus import Corpus
+from foliomill.operators.normalizing import Normalizer
+from foliomill.operators.term_reports import best_terms
 from foliomill.operators.vectors import vectorize
 from foliomill.workspace import materialize
 from tests.support.frames import assert_rows, dicts
@@ -38,3 +41,8 @@ def check_small_tasks(job, monkeypatch) -> None:
 def test_vectors_are_built_in_tasks_of_bounded_text(documents, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     check_small_tasks(lambda: vectorize(documents, "id", method="tfidf"), monkeypatch)
+
+
+def test_terms_are_ranked_in_tasks_of_bounded_text(documents, monkeypatch):
+    steps = Normalizer(stop_words=["and"])
+    check_small_tasks(lambda: best_terms(Corpus(documents, "id", normalizer=steps)), monkeypatch)
