@@ -36,7 +36,7 @@ def cluster_documents(
     previous_spread = math.inf
     while True:
         with scratch_scope(vectors.sparkSession) as keep:
-            measured = keep(_measure(vectors, members, corpus.key))
+            measured = keep(_measure(vectors, members, corpus.stored))
         totals = measured.agg(F.count("nearer"), F.count("*"), F.sum("distance"))
         strays, total, spread = totals.first()
         if strays <= tolerance * total:
@@ -69,11 +69,11 @@ def _rough_clusters(corpus: Corpus, k: int, seed: int) -> DataFrame:
     return placed.select(corpus.key, F.col("prediction").alias("cluster"))
 
 
-def _measure(vectors: DataFrame, members: DataFrame, key: str) -> DataFrame:
+def _measure(vectors: DataFrame, members: DataFrame, corpus: Corpus) -> DataFrame:
     """Each document's distance to its cluster's mean, and any cluster that is ``nearer``."""
     sizes = dict(sorted(members.groupBy("cluster").count().collect())) or {0: 0}
-    slots = range(len(sizes))
-    cells = vectors.join(members.hint("merge"), key)
+    key, slots = corpus.key, range(len(sizes))
+    cells = corpus.by_document(vectors).join(corpus.by_document(members).hint("shuffle_hash"), key)
     value = F.col("value")
     mean = [sum_or_zero(F.when(F.col("cluster") == c, value)) / n for c, n in sizes.items()]
     means = materialize(

@@ -1,15 +1,18 @@
 """Work by document takes more tasks, not larger ones, as the texts grow."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
+from foliomill.models import clusters
 from foliomill.operators import corpus, joins
 from foliomill.operators.corpus import Corpus
 from foliomill.operators.normalizing import Normalizer
 from foliomill.operators.term_reports import best_terms
 from foliomill.operators.vectors import vectorize
 from foliomill.workspace import materialize
-from tests.support.frames import assert_rows, dicts
+from tests.support.frames import assert_rows, dicts, physical_plan
 
 TEXT = "tax forms and fees " * 50 + "roof permits"
 N_DOCUMENTS = 600
@@ -46,3 +49,18 @@ def test_vectors_are_built_in_tasks_of_bounded_text(documents, monkeypatch, broa
 def test_terms_are_ranked_in_tasks_of_bounded_text(documents, monkeypatch):
     steps = Normalizer(stop_words=["and"])
     check_small_tasks(lambda: best_terms(Corpus(documents, "id", normalizer=steps)), monkeypatch)
+
+
+def test_cluster_means_are_summed_in_bounded_tasks_without_a_sort(documents, monkeypatch):
+    plans = []
+
+    def watched(rows):
+        if "mean" in rows.columns:
+            plans.append(physical_plan(rows))
+        return materialize(rows)
+
+    use_small_tasks(monkeypatch)
+    monkeypatch.setattr(clusters, "materialize", watched)
+    assert clusters.cluster_documents(Corpus(documents, "id"), k=2).count() == N_DOCUMENTS
+    n_tasks = re.findall(r"hashpartitioning\(id#\w+, (\d+)\)", plans[0])
+    assert min(map(int, n_tasks)) >= N_DOCUMENTS / DOCUMENTS_PER_TASK and "Sort" not in plans[0]
