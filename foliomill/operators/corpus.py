@@ -56,6 +56,8 @@ class Corpus:
         """
         if self._split is _at_spaces:
             n_bytes = self.texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        elif self.normalizer.needs_word_table:
+            return self.stored.n_tasks
         else:
             n_bytes = (input_bytes(self.texts) or 0) * _PACKING_FACTOR
         return max(task_count(self.texts), math.ceil(n_bytes / TEXT_BYTES_PER_TASK))
@@ -141,21 +143,21 @@ class Corpus:
 
     def _tokens_by_lookup(self) -> DataFrame:
         # A text without words stays in the join as the empty word, which has no token.
-        placed = partition_by(self.texts, self.key).select(
+        placed = self.by_document(self.texts).select(
             self.key, F.isnotnull("text").alias("has_text"), F.posexplode_outer(self.words())
         )
         kept = F.collect_list(F.when(F.isnotnull("token"), F.struct("pos", "token")))
         in_order = F.when(F.bool_or("has_text"), F.sort_array(kept)["token"])
         return (
-            self._word_lookup.attach(placed.withColumn("word", F.nvl("col", F.lit(""))), [self.key])
+            self.look_up(placed.withColumn("word", F.nvl("col", F.lit(""))), self._word_lookup)
             .groupBy(self.key)
             .agg(in_order.alias("tokens"), F.count("pos").alias("n_words"))
         )
 
     def _occurrences_by_lookup(self) -> DataFrame:
-        texts = partition_by(self.texts, self.key)
+        texts = self.by_document(self.texts)
         every_word = texts.select(self.key, F.explode(self.words()).alias("word"))
-        tokens = self._word_lookup.attach(every_word, [self.key])
+        tokens = self.look_up(every_word, self._word_lookup)
         return tokens.where(is_term("token")).select(self.key, F.col("token").alias("term"))
 
     @cached_property

@@ -12,7 +12,7 @@ from foliomill.operators.corpus import Corpus
 from foliomill.operators.joins import TermLookup
 from foliomill.operators.normalizing import Normalizer
 from foliomill.operators.ordering import first_per_group
-from foliomill.operators.partitioning import partition_by, spread
+from foliomill.operators.partitioning import spread
 from foliomill.operators.vectors import tfidf_vectors
 from foliomill.workspace import materialize
 
@@ -147,11 +147,11 @@ def _count_cells(corpus: Corpus, word_table: DataFrame, columns: Sequence[str])
     # Within one document, 64-bit hashes tell terms apart as well as the terms themselves.
     codes = [F.when(F.isnotnull(column), F.xxhash64(column)).alias(column) for column in columns]
     lookup = TermLookup(word_table.select("word", "word_freq", *codes), "word", "word_freq")
-    distinct_words = partition_by(corpus.texts, corpus.key).select(
+    distinct_words = corpus.by_document(corpus.texts).select(
         corpus.key, F.explode(F.array_distinct(corpus.words())).alias("word")
     )
     return (
-        lookup.attach(distinct_words, [corpus.key])
+        corpus.look_up(distinct_words, lookup)
         .groupBy(corpus.key)
         .agg(*(F.size(F.collect_set(column)).alias(column) for column in columns))
         .agg(*(sum_or_zero(column).alias(column) for column in columns))

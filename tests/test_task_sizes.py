@@ -10,7 +10,7 @@ from foliomill.operators import corpus, joins
 from foliomill.operators.corpus import Corpus
 from foliomill.operators.normalizing import Normalizer
 from foliomill.operators.term_reports import best_terms
-from foliomill.operators.vectors import vectorize
+from foliomill.operators.vectors import tfidf_vectors, vectorize
 from foliomill.workspace import materialize
 from tests.support.frames import assert_rows, dicts, physical_plan
 
@@ -64,3 +64,9 @@ def test_cluster_means_are_summed_in_bounded_tasks_without_a_sort(documents, mon
     assert clusters.cluster_documents(Corpus(documents, "id"), k=2).count() == N_DOCUMENTS
     n_tasks = re.findall(r"hashpartitioning\(id#\w+, (\d+)\)", plans[0])
     assert min(map(int, n_tasks)) >= N_DOCUMENTS / DOCUMENTS_PER_TASK and "Sort" not in plans[0]
+
+
+@pytest.mark.parametrize("job", [tfidf_vectors, Corpus.tokens])
+def test_words_are_normalized_in_tasks_of_bounded_text(documents, monkeypatch, job):
+    steps = Normalizer(stemmer="porter", stop_words=["and"])
+    check_small_tasks(lambda: job(Corpus(documents, "id", normalizer=steps)), monkeypatch)
