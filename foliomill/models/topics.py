@@ -1,12 +1,11 @@
 """Learning the subjects of a corpus with latent Dirichlet allocation."""
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from foliomill.models.lda import TopicModel
 from foliomill.operators.corpus import Corpus
+from foliomill.workspace import materialize
 
 _SHARES_TYPE = "array<struct<topic:int,share:double,leading_terms:array<string>>>"
 
@@ -30,25 +29,24 @@ def model_topics(
         return documents.select(corpus.key, F.inline(F.lit(None).cast(_SHARES_TYPE)))
 
     def feature(term: Column) -> Column:
-        return F.pmod(F.xxhash64(term), F.lit(n_features)).cast("string")
-
-    documents = documents.withColumn("terms", F.transform("terms", feature))
-    counter = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=n_features)
-    counter = counter.fit(documents)
-    counts = counter.transform(documents).drop("terms")
-    model = LDA(k=k, maxIter=iterations, subsamplingRate=1, learningOffset=1, seed=seed).fit(counts)
-
-    features = counter.vocabulary
-    topics = sorted(model.describeTopics(terms_shown).collect())
-    leading = [[features[at] for at in topic.termIndices] for topic in topics]
-    shown_as = dict(
+        return F.pmod(F.xxhash64(term), F.lit(n_features)).cast("int")
+
+    bag = F.sort_array(F.transform("terms", feature)).alias("bag")
+    documents = materialize(documents.select(corpus.key, bag))
+    names = materialize(
         corpus.stored.frequencies()
         .groupBy(feature(F.col("term")).alias("feature"))
-        .agg(F.max_by("term", F.struct("corpus_freq", "term")))
-        .where(F.col("feature").isin(sum(leading, [])))
-        .collect()
+        .agg(
+            F.max_by("term", F.struct("corpus_freq", "term")).alias("term"),
+            F.sum("corpus_freq").alias("total"),
+        )
     )
-    leading_terms = F.lit([[shown_as[name] for name in names] for names in leading])
-    mix = F.posexplode(vector_to_array("topicDistribution")).alias("topic", "share")
-    shares = model.transform(counts).select(corpus.key, mix)
+    ranked = names.orderBy(F.desc("total"), F.col("feature").cast("string"))
+    features = ranked.select("feature").toArrow()["feature"].to_numpy()
+    model = TopicModel.fit(documents, features, k, iterations, seed)
+
+    leading = model.leading_features(terms_shown)
+    shown_as = dict(names.where(F.col("feature").isin(sum(leading, []))).drop("total").collect())
+    leading_terms = F.lit([[shown_as[feature] for feature in topic] for topic in leading])
+    shares = documents.select(corpus.key, F.posexplode(model.shares("bag")).alias("topic", "share"))
     return shares.withColumn("leading_terms", leading_terms[F.col("topic")])
